@@ -1,0 +1,78 @@
+"""The grid on which trees see homes.
+
+A cell is a location together with one bin of each numeric feature, packed into a bigint. No tree
+can tell the homes of a cell apart, so trees are grown from totals per cell and evaluated once
+per cell. The number of cells is bounded by the grid, however many listings there are.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from hearthline.functions.listings import NUMERIC_FEATURES
+from hearthline.functions.numbers import magnitude_bucket
+from hearthline.models.base import TrainingSet
+from hearthline.models.features import with_location_code
+from hearthline.models.subtrees import BIN_BITS, LOCATION
+
+MAX_BINS = 1 << BIN_BITS
+
+# Bin edges are chosen among the gaps between buckets that are about 0.4% wide.
+BUCKETS_PER_UNIT = 256
+
+
+@dataclass(frozen=True)
+class CellGrid:
+    """The known locations, and the edges between the bins of each numeric feature."""
+
+    locations: list[str]
+    edges: list[list[float]]
+
+    def with_cell(self, homes: DataFrame) -> DataFrame:
+        """Add each home's ``cell``."""
+        bins = [F.expr(_bin_search(name, at)) for name, at in zip(NUMERIC_FEATURES, self.edges)]
+        codes = enumerate([*bins, F.col("location_code")])
+        cell = sum(F.shiftleft(code.cast("bigint"), BIN_BITS * feature) for feature, code in codes)
+        located = with_location_code(homes, self.locations)
+        return located.withColumn("cell", cell).drop("location_code")
+
+
+def cell_codes() -> Column:
+    """Unpack ``cell`` into an array of its bins, followed by its location code."""
+    shifted = [F.shiftright("cell", BIN_BITS * feature) for feature in range(LOCATION + 1)]
+    return F.array(*(code % MAX_BINS for code in shifted[:LOCATION]), shifted[LOCATION])
+
+
+def learn_grid(data: TrainingSet) -> CellGrid:
+    """Cut each feature into bins of similar size, by exact counts that no file layout affects."""
+    numbers = F.array(*(F.col(name).cast("double") for name in NUMERIC_FEATURES))
+    buckets = sorted(
+        data.rows.select(F.posexplode(numbers).alias("feature", "value"))
+        .groupBy("feature", magnitude_bucket(F.col("value"), BUCKETS_PER_UNIT))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows"))
+        .collect()
+    )
+    if not buckets:
+        raise ValueError("There are no listings to train on")
+    by_feature = ([b for b in buckets if b.feature == feature] for feature in range(LOCATION))
+    return CellGrid(data.locations, [_edges(own) for own in by_feature])
+
+
+def _edges(buckets: list[Row]) -> list[float]:
+    gaps = range(len(buckets) - 1)
+    if len(buckets) > MAX_BINS:
+        before = np.cumsum([0, *(bucket.rows for bucket in buckets)])
+        gaps = np.flatnonzero(np.diff(before[:-1] * MAX_BINS // before[-1]))
+    return [buckets[gap].high / 2 + buckets[gap + 1].low / 2 for gap in gaps]
+
+
+def _bin_search(column: str, edges: list[float], first_bin: int = 0) -> str:
+    """SQL that finds a value's bin by bisection."""
+    if not edges:
+        return str(first_bin)
+    middle = len(edges) // 2
+    lower = _bin_search(column, edges[:middle], first_bin)
+    upper = _bin_search(column, edges[middle + 1 :], first_bin + middle + 1)
+    return f"if({column} <= {edges[middle]!r}D, {lower}, {upper})"

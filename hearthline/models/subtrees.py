@@ -1,0 +1,114 @@
+"""The in-task half of the tree learner: growing and walking one subtree of bounded size.
+
+The root is node 1, and node k has the children 2k and 2k + 1. A cell goes to the second if its
+bin is above the node's ``split`` or, where ``feature`` is the location, if its code equals it.
+"""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+BIN_BITS = 6
+LOCATION = 3
+LEAF = -1
+
+# A split must remove more than this share of the node's squared prices; less is rounding noise.
+MIN_GAIN = 1e-16
+
+
+def _codes(cells: np.ndarray) -> np.ndarray:
+    codes = cells >> (BIN_BITS * np.arange(LOCATION + 1))[:, None]
+    codes[:LOCATION] &= (1 << BIN_BITS) - 1
+    return codes
+
+
+def _goes_right(codes: np.ndarray, feature: np.ndarray, split: np.ndarray) -> np.ndarray:
+    code = codes[feature, np.arange(len(feature))]
+    return np.where(feature == LOCATION, code == split, code > split)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and each key's index in them, without a sort if they are dense."""
+    if keys.max() > 32 * len(keys):
+        return np.unique(keys, return_inverse=True)
+    present = np.zeros(keys.max() + 1, bool)
+    present[keys] = True
+    distinct = np.flatnonzero(present)
+    index = np.empty(len(present), np.intp)
+    index[distinct] = np.arange(len(distinct))
+    return distinct, index[keys]
+
+
+def _best_split(
+    feature: int, code: np.ndarray, member: np.ndarray, weight: np.ndarray, residual: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every node of a level, the fall in squared error and the split that achieves it."""
+    bits = int(code.max()).bit_length()
+    pairs, pair = _distinct(member << bits | code)
+    owner, split = pairs >> bits, pairs & ((1 << bits) - 1)
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    side = np.array([np.bincount(pair, weight), np.bincount(pair, residual)])
+    whole = np.add.reduceat(side[0], starts)[owner]
+    if feature != LOCATION:
+        running = side.cumsum(axis=1)
+        side = running - (running - side)[:, starts[owner]]
+    allowed = (side[0] < whole) & ((feature != LOCATION) | (split > 0))
+    gain = allowed * side[1] ** 2 * whole / (side[0] * np.maximum(whole - side[0], 1))
+    # Single precision turns gains that differ only by the order of summation into ties.
+    gain = gain.astype(np.float32)
+    best = np.maximum.reduceat(gain, starts)
+    return best, np.minimum.reduceat(np.where(gain == best[owner], split, 1 << bits), starts)
+
+
+def grow_subtree(tree: int, root: int, cells: pa.Table, max_depth: int) -> pa.Table:
+    """All nodes from ``root`` down, given the ``weight`` and price ``total`` of its cells."""
+    codes = _codes(cells["cell"].to_numpy())
+    weight, total = cells["weight"].to_numpy().astype(float), cells["total"].to_numpy()
+    nodes, member, levels = np.array([root]), np.zeros(len(weight), np.intp), []
+    for depth in range(root.bit_length() - 1, max_depth + 1):
+        size = np.bincount(member, weight)
+        value = np.bincount(member, total) / size
+        feature, split = np.full(len(nodes), LEAF), np.zeros(len(nodes), int)
+        levels.append((nodes, feature, split, value))
+        if depth == max_depth:
+            break
+        best, residual = MIN_GAIN * size * value**2, total - weight * value[member]
+        for candidate, code in enumerate(codes):
+            gain, at = _best_split(candidate, code, member, weight, residual)
+            better = gain > best
+            best[better], feature[better], split[better] = gain[better], candidate, at[better]
+        going_on = np.flatnonzero(feature[member] != LEAF)
+        if not len(going_on):
+            break
+        codes, weight, total = codes.take(going_on, axis=1), weight[going_on], total[going_on]
+        member = member[going_on]
+        sides, member = _distinct(2 * member + _goes_right(codes, feature[member], split[member]))
+        nodes = 2 * nodes[sides // 2] + sides % 2
+    node, feature, split, value = map(np.concatenate, zip(*levels))
+    numbers = np.broadcast_arrays(tree, root, node, feature, split)
+    columns = [*(column.astype(np.int32) for column in numbers), value]
+    return pa.table(columns, names=["tree", "root", "node", "feature", "split", "value"])
+
+
+def walk_subtree(cells: pa.Table, nodes: pa.Table, depths: Sequence[int]) -> pa.Table:
+    """Set each cell's ``depth_<d>`` to the value of the last node it meets within that depth."""
+    if not len(cells) or not len(nodes):
+        return cells.slice(0, 0)
+    nodes = nodes.sort_by("node").select(["node", "feature", "split", "value"])
+    ids, feature, split, value = (column.to_numpy() for column in nodes.columns)
+    first_child = np.searchsorted(ids, 2 * ids.astype(np.int64))
+    codes, at = _codes(cells["cell"].to_numpy()), np.zeros(len(cells), np.intp)
+    for depth in range(int(ids[0]).bit_length() - 1, max(depths) + 1):
+        if depth in depths:
+            name = f"depth_{depth}"
+            cells = cells.set_column(cells.column_names.index(name), name, pa.array(value[at]))
+        child = first_child[at] + _goes_right(codes, feature[at], split[at])
+        at = np.where(feature[at] == LEAF, at, child)
+    return cells
+
+
+# These functions travel with the tasks that call them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
