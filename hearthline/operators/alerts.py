@@ -6,6 +6,7 @@ Each check gives one measurement per variant and time step: ``variant``, ``step_
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,13 @@ from hearthline.operators.series import rates_by_variant
 
 @dataclass(frozen=True)
 class AlertRules:
-    """What counts as a problem. Steps with fewer than ``min_requests`` never raise an alert."""
+    """What counts as a problem.
+
+    A step with few requests never raises an alert, and a tail percentile needs more than a share.
+    """
 
     min_requests: int = 10
+    min_timed_requests: int = 100
     error_step: timedelta = 5 * MINUTE
     max_error_share: float = 0.05
     latency_step: timedelta = HOUR
@@ -107,12 +112,12 @@ def raise_alerts(
     rules: AlertRules = AlertRules(),
 ) -> DataFrame:
     """The episodes of all three checks."""
-    floor = rules.min_requests
     errors = error_shares(samples, rules)
     latencies = tail_latencies(predictions, rules)
     answers = feedback_shares(predictions, feedback, rules)
-    return (
-        episodes(errors, "high_error_rate", rules.error_step, floor)
-        .unionByName(episodes(latencies, "latency_spike", rules.latency_step, floor))
-        .unionByName(episodes(answers, "low_feedback", rules.feedback_step, floor, too_high=False))
-    )
+    alerts = [
+        episodes(errors, "high_error_rate", rules.error_step, rules.min_requests),
+        episodes(latencies, "latency_spike", rules.latency_step, rules.min_timed_requests),
+        episodes(answers, "low_feedback", rules.feedback_step, rules.min_requests, too_high=False),
+    ]
+    return reduce(DataFrame.unionByName, alerts)

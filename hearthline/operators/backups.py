@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.operators.documents import with_checked_fields
+from hearthline.operators.documents import flag_records, with_checked_fields
 from hearthline.operators.feedback import ORPHAN, flag_orphans
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import top_per_group
@@ -21,11 +21,6 @@ def line_digest() -> Column:
     return F.sha2(F.trim("line"), 256)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_record`` and ``db_error`` to the lines of any log."""
-    return with_checked_fields(lines, "line", record(db_error=TEXT))
-
-
 def parse_records(lines: DataFrame, log_type: str) -> DataFrame:
     """The well-formed lines of one log with their fields. Empty, cut and glued ones are skipped."""
     own = lines.where(F.col("log_type") == log_type)
@@ -35,7 +30,8 @@ def parse_records(lines: DataFrame, log_type: str) -> DataFrame:
 
 def tail_files(lines: DataFrame, n: int) -> DataFrame:
     """The records among each file's last ``n`` lines, numbered oldest first as ``position``."""
-    records = check_lines(top_per_group(lines, FILE, [F.desc("line_no")], n)).where("is_record")
+    last_lines = top_per_group(lines, FILE, [F.desc("line_no")], n)
+    records = flag_records(last_lines, "line").where("is_record")
     position = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_no"))
     return records.select(*FILE, "line_no", position.alias("position"), "line")
 

@@ -1,57 +1,56 @@
 """Typed columns from JSON text, where a bad field costs only that field.
 
-``from_json`` alone is too lenient for this: it reads any value into a string field, and it stops
-at the end of the first object without noticing what was glued on after it.
+``from_json`` alone is too lenient for this. It reads any value into a string field, forgives
+syntax errors inside the fields it converts, and ignores whatever follows the first object.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from hearthline.functions.numbers import finite
 from hearthline.functions.times import parse_utc
-from hearthline.schemas import DOUBLE, LONG, TEXT, TIME, record
+from hearthline.schemas import DOUBLE, TEXT, TIME, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "__checksum__"
 
 
-def with_fields(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Add the top-level fields of valid JSON; absent and mistyped ones are null."""
-    parsed = F.from_json(column, record(**_parsed_as(schema)), _STANDARD_JSON)
-    fields = _fields(F.col("parsed"), schema)
-    return _parsed_once(rows, parsed).withColumns(fields).drop("parsed")
+def is_json_object(text: Column) -> Column:
+    """Whether the text, apart from surrounding white space, is exactly one valid JSON object.
 
+    It is scanned as the first element of an array whose second is a checksum of that text. The
+    checksum only turns up in second place if nothing was cut off or added.
+    """
+    checksum = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), checksum.cast(TEXT), F.lit("}]"))
+    elements = F.from_json(sealed, f"array<struct<{_SEAL}: bigint>>", _STANDARD_JSON)
+    return text.rlike(r"\A\s*+\{") & F.get(elements, 1)[_SEAL].eqNullSafe(checksum)
 
-def with_checked_fields(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Like ``with_fields``, for any text. ``is_record`` marks exactly one valid JSON object.
 
-    The text is parsed as the first element of an array whose second is a checksum of that text.
-    The checksum only turns up in second place if nothing was cut off or added.
-    """
-    checksum = F.xxhash64(column)
-    sealed = F.concat(F.lit("["), column, F.lit(',{"seal":'), checksum.cast(TEXT), F.lit("}]"))
-    parsed = F.from_json(sealed, ArrayType(record(**_parsed_as(schema), seal=LONG)), _STANDARD_JSON)
-    document = F.when(F.get("parsed", 1)["seal"] == checksum, F.get("parsed", 0))
-    return (
-        _parsed_once(rows, parsed)
-        .withColumn("parsed", document)
-        .withColumns({"is_record": F.col("parsed").isNotNull(), **_fields(F.col("parsed"), schema)})
-        .drop("parsed")
-    )
+def with_fields(rows: DataFrame, document: Column | str, schema: StructType) -> DataFrame:
+    """Add the top-level fields of valid JSON; absent and mistyped ones are null."""
+    # Text is read as a variant, which remembers whether the value was really a string.
+    read_as = {f.name: VariantType() if f.dataType in (TEXT, TIME) else f.dataType for f in schema}
+    parsed = F.from_json(document, record(**read_as), _STANDARD_JSON)
+    fields = {f.name: _typed(F.col("parsed")[f.name], f.dataType) for f in schema}
+    return _computed_once(rows, "parsed", parsed).withColumns(fields).drop("parsed")
 
 
-def _parsed_once(rows: DataFrame, parsed: Column) -> DataFrame:
-    """Add ``parsed`` through a generator, so that filters on it do not repeat the parse."""
-    return rows.withColumn("parsed", F.explode(F.array(parsed)))
+def flag_records(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``is_record``: whether the column holds exactly one valid JSON object."""
+    return _computed_once(rows, "is_record", is_json_object(F.col(column)))
 
 
-def _parsed_as(schema: StructType) -> dict[str, DataType]:
-    """Text is read as a variant, which remembers whether the value was really a string."""
-    return {f.name: VariantType() if f.dataType in (TEXT, TIME) else f.dataType for f in schema}
+def with_checked_fields(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
+    """Add ``is_record`` and, for records, their fields. The column may hold any text."""
+    document = F.when(F.col("is_record"), F.col(column))
+    return with_fields(flag_records(rows, column), document, schema)
 
 
-def _fields(document: Column, schema: StructType) -> dict[str, Column]:
-    return {field.name: _typed(document[field.name], field.dataType) for field in schema}
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that filters on it do not repeat the parse."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _typed(value: Column, data_type: DataType) -> Column:

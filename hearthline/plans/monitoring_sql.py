@@ -182,7 +182,7 @@ WITH hours AS (
     SELECT *, direction * (value - threshold) AS excess,
         lag(step_start + step) OVER (PARTITION BY alert, variant ORDER BY step_start)
             IS DISTINCT FROM step_start AS opens
-    FROM measurements WHERE n >= 10 AND excess > 0
+    FROM measurements WHERE n >= CASE alert WHEN 'latency_spike' THEN 100 ELSE 10 END AND excess > 0
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY alert, variant ORDER BY step_start) AS run
     FROM breaches

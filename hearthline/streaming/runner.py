@@ -30,14 +30,14 @@ class StreamJob:
     result: Callable[[], DataFrame]
     output_mode: str = "append"
 
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        """Hand a batch to the sink, and drop any scratch tables that it needed."""
+        with scratch_scope(batch.sparkSession):
+            self.sink(batch, number)
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with a trigger such as ``processingTime="10 seconds"``."""
-
-        def write(batch: DataFrame, number: int) -> None:
-            with scratch_scope(batch.sparkSession):
-                self.sink(batch, number)
-
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(write)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", child(self.folder, "checkpoints", self.name))
         return (writer.trigger(**trigger) if trigger else writer).start()
 

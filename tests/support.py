@@ -1,14 +1,17 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -58,6 +61,13 @@ def mapping(rows: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan's text, which after an action is the plan that ran."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -71,6 +81,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Stop the job in the block when it makes this call of a function, as a crash would."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise RuntimeError("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, name, stop)
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
