@@ -10,9 +10,16 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def report_round(value: Column | str, digits: int = 2) -> Column:
-    """A figure as reports show it: 0 without data, rounded with halves to even."""
-    return F.bround(F.coalesce(value, F.lit(0.0)), digits)
+def two_decimals(value: Column) -> Column:
+    """Round to two decimals with halves to even. Only near-ties need slow decimal arithmetic."""
+    cents = value * 100
+    is_clear = (F.abs(cents - F.rint(cents)) < 0.499) & (F.abs(cents) < 1e12)
+    return F.when(is_clear, F.rint(cents) / 100 + 0.0).otherwise(F.bround(value, 2))
+
+
+def report_round(value: Column | str) -> Column:
+    """A figure as reports show it: to two decimals, and 0 without data."""
+    return two_decimals(F.coalesce(value, F.lit(0.0)))
 
 
 def population_sd(value: Column | str) -> Column:

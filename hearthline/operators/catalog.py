@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hearthline.functions import keys
 from hearthline.functions.keys import CANDIDATE, PRODUCTION
 from hearthline.functions.times import instant
+from hearthline.operators.columns import with_columns_once
 from hearthline.operators.documents import with_checked_fields
 from hearthline.operators.joins import lookup_join
 from hearthline.schemas import DOUBLE, LONG, TEXT, record
@@ -27,8 +28,8 @@ REPORT_FIELDS = {
 
 def with_model_version(objects: DataFrame) -> DataFrame:
     """Add the ``model_role`` and ``model_version`` of each key; the version is null if none."""
-    version = keys.version_in("object_key", keys.MODEL_PATTERN)
-    return objects.withColumns({"model_role": keys.role_in("object_key"), "model_version": version})
+    role, version = keys.role_in("object_key"), keys.version_in("object_key", keys.MODEL_PATTERN)
+    return with_columns_once(objects, {"model_role": role, "model_version": version})
 
 
 def _version_of(role: str) -> Column:
@@ -67,14 +68,18 @@ def plan_training(objects: DataFrame) -> DataFrame:
     """
     key = F.col("object_key")
 
-    def newest(pattern: str) -> Column:
-        version = keys.version_in(key, pattern)
+    def newest(tier: str) -> Column:
+        version = F.col(tier)
         ranked = F.struct((-version).alias("rank"), key.alias("key"), version.alias("version"))
         return F.min(F.when(version.isNotNull(), ranked))
 
-    dataset = F.coalesce(newest(keys.RAW_DATASET_PATTERN), newest(keys.PROCESSED_DATASET_PATTERN))
+    tiers = {
+        "raw": keys.version_in(key, keys.RAW_DATASET_PATTERN),
+        "processed": keys.version_in(key, keys.PROCESSED_DATASET_PATTERN),
+    }
+    dataset = F.coalesce(*map(newest, tiers))
     projects = (
-        with_model_version(objects)
+        with_columns_once(with_model_version(objects), tiers)
         .groupBy("project")
         .agg(
             dataset.alias("dataset"),

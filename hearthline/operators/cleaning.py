@@ -21,6 +21,7 @@ from hearthline.functions.listings import (
 )
 from hearthline.functions.numbers import population_sd
 from hearthline.functions.text import is_missing, strip_padding
+from hearthline.operators.columns import with_columns_once
 from hearthline.operators.joins import lookup_join
 from hearthline.sources.workspace import materialize
 
@@ -44,20 +45,14 @@ def with_parsed_fields(raw: DataFrame) -> DataFrame:
 
     A listing is complete only if no column is missing, even one that no model uses.
     """
-    area_text = F.col("total_sqft")
-    parsed = raw.withColumns(
-        {
-            "is_complete": ~reduce(or_, (is_missing(field) for field in raw.schema)),
-            "bhk": bedrooms(F.col("size")),
-            "area": square_feet(area_text),
-        }
-    )
-    return parsed.withColumns(
-        {
-            "is_range": F.col("area").isNotNull() & looks_like_range(area_text),
-            "price_per_sqft": unit_price(F.col("price"), F.col("area")),
-        }
-    )
+    area_text, area = F.col("total_sqft"), F.col("area")
+    is_complete = ~reduce(or_, (is_missing(field) for field in raw.schema))
+    parsed = {"bhk": bedrooms(F.col("size")), "area": square_feet(area_text)}
+    derived = {
+        "is_range": area.isNotNull() & looks_like_range(area_text),
+        "price_per_sqft": unit_price(F.col("price"), area),
+    }
+    return with_columns_once(raw, {**parsed, "is_complete": is_complete}).withColumns(derived)
 
 
 def _row_rules(rules: CleaningRules) -> dict[str, Column]:
@@ -71,10 +66,14 @@ def _row_rules(rules: CleaningRules) -> dict[str, Column]:
 
 
 def usable_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Complete listings with a positive area and enough bedrooms, without their free text."""
+    """Complete listings with a positive area and enough bedrooms.
+
+    They are kept as a narrow scratch table, so that the passes that follow parse no text.
+    """
     usable = reduce(DataFrame.where, _row_rules(rules).values(), with_parsed_fields(raw))
     identity = ["listing_id"] if "listing_id" in raw.columns else []
-    return usable.select(*identity, "location", "area", "bath", "price", "bhk", "price_per_sqft")
+    figures = ["area", "bath", "price", "bhk", "price_per_sqft"]
+    return materialize(usable.select(*identity, "location", *figures))
 
 
 def category_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -133,7 +132,6 @@ def collapse_rare(
 
 
 def _within_price_band(raw: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The survivors of the price band, kept as a narrow table for the passes that follow."""
     usable = usable_listings(raw, rules)
     flagged = flag_band(usable, "location", "price_per_sqft", rules.band_deviations)
     return materialize(flagged.where("is_kept").select(*usable.columns))

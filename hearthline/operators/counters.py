@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.text import is_blank
 from hearthline.operators.feedback import names_prediction
-from hearthline.operators.joins import lookup_join
+from hearthline.operators.joins import lookup_join, sharing_a_key
 
 REQUESTS_TOTAL = "predictions_total"
 ERRORS_TOTAL = "prediction_errors_total"
@@ -40,11 +40,8 @@ def feedback_counters(posts: DataFrame, predictions: DataFrame) -> DataFrame:
     """
     typed = posts.where(~is_blank(F.col("feedback_type")))
     unnamed = typed.where(~names_prediction())
-    sessions = (
-        predictions.groupBy("session_id")
-        .agg(F.min("ts").alias("first_ts"))
-        .join(unnamed.select("session_id").distinct(), "session_id", "left_semi")
-    )
+    answered = sharing_a_key(predictions, unnamed, "session_id")
+    sessions = answered.groupBy("session_id").agg(F.min("ts").alias("first_ts"))
     attributable = lookup_join(unnamed, sessions, ["session_id"], "inner").where("first_ts <= ts")
     accepted = typed.where(names_prediction()).unionByName(attributable.drop("first_ts"))
     return accepted.groupBy(

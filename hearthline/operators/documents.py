@@ -10,11 +10,15 @@ from pyspark.sql.types import DataType, StructType, VariantType
 
 from hearthline.functions.numbers import finite
 from hearthline.functions.times import parse_utc
+from hearthline.operators.columns import with_columns_once
 from hearthline.schemas import DOUBLE, TEXT, TIME, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "__checksum__"
 
+# Text is read as a variant, which remembers whether the value was really a string.
+_READ_AS = {TEXT: VariantType(), TIME: TEXT}
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the text, apart from surrounding white space, is exactly one valid JSON object.
@@ -30,16 +34,15 @@ def is_json_object(text: Column) -> Column:
 
 def with_fields(rows: DataFrame, document: Column | str, schema: StructType) -> DataFrame:
     """Add the top-level fields of valid JSON; absent and mistyped ones are null."""
-    # Text is read as a variant, which remembers whether the value was really a string.
-    read_as = {f.name: VariantType() if f.dataType in (TEXT, TIME) else f.dataType for f in schema}
+    read_as = {field.name: _READ_AS.get(field.dataType, field.dataType) for field in schema}
     parsed = F.from_json(document, record(**read_as), _STANDARD_JSON)
     fields = {f.name: _typed(F.col("parsed")[f.name], f.dataType) for f in schema}
-    return _computed_once(rows, "parsed", parsed).withColumns(fields).drop("parsed")
+    return with_columns_once(rows, {"parsed": parsed}).withColumns(fields).drop("parsed")
 
 
 def flag_records(rows: DataFrame, column: str) -> DataFrame:
     """Add ``is_record``: whether the column holds exactly one valid JSON object."""
-    return _computed_once(rows, "is_record", is_json_object(F.col(column)))
+    return with_columns_once(rows, {"is_record": is_json_object(F.col(column))})
 
 
 def with_checked_fields(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -48,15 +51,12 @@ def with_checked_fields(rows: DataFrame, column: str, schema: StructType) -> Dat
     return with_fields(flag_records(rows, column), document, schema)
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that filters on it do not repeat the parse."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _typed(value: Column, data_type: DataType) -> Column:
     if data_type == DOUBLE:
         return finite(value)
-    if data_type not in (TEXT, TIME):
-        return value
-    text = F.when(F.schema_of_variant(value) == "STRING", value.cast(TEXT))
-    return parse_utc(text) if data_type == TIME else text
+    if data_type == TIME:
+        return parse_utc(value)
+    if data_type == TEXT:
+        # Of all JSON values, only strings convert to bytes.
+        return value.try_cast("binary").cast(TEXT)
+    return value

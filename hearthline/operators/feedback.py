@@ -45,12 +45,8 @@ def names_prediction() -> Column:
 
 def flag_orphans(rows: DataFrame, predictions: DataFrame) -> DataFrame:
     """Add ``is_orphan``: ``prediction_id`` is unknown. As with a foreign key, null passes."""
-    known = (
-        rows.select("prediction_id")
-        .distinct()
-        .join(predictions.select("id"), F.col("prediction_id") == F.col("id"), "left_semi")
-        .withColumn("is_orphan", F.lit(False))
-    )
+    named = rows.select("prediction_id").distinct()
+    known = join_feedback(named, predictions, F.lit(False).alias("is_orphan"))
     is_orphan = F.coalesce("is_orphan", F.col("prediction_id").isNotNull())
     return lookup_join(rows, known, ["prediction_id"]).withColumn("is_orphan", is_orphan)
 

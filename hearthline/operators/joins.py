@@ -36,11 +36,23 @@ def lookup_join(
     keys = list(keys)
     if estimated_bytes(lookup) > TRUSTED_ESTIMATE_BYTES:
         lookup = materialize(lookup)
-        if estimated_bytes(lookup) > BROADCAST_BYTES or lookup.count() > BROADCAST_ROWS:
+        if not _fits_a_broadcast(lookup):
             return _join_around_hot_keys(rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), keys, how)
 
 
+def sharing_a_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``others``. If those keys are few, nothing is shuffled."""
+    return lookup_join(rows, others.select(key).distinct(), [key], "inner")
+
+
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    size = estimated_bytes(table)
+    if size <= TRUSTED_ESTIMATE_BYTES:
+        return True
+    return size <= BROADCAST_BYTES and table.count() <= BROADCAST_ROWS
+
+
 def _join_around_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str
 ) -> DataFrame:
@@ -66,7 +78,8 @@ def as_of_join(
     a key with a large share of all events is still spread over many tasks.
     """
     timeline = (
-        events.select(key, "ts", F.struct("ts", value).alias("event"))
+        sharing_a_key(events, rows, key)
+        .select(key, "ts", F.struct("ts", value).alias("event"))
         .unionByName(rows.select(key, "ts", F.struct("*").alias("row")), allowMissingColumns=True)
         .withColumn("step", floor_to("ts", step))
     )

@@ -17,9 +17,9 @@ REQUIRED_FIELDS = ("total_sqft", "location", "bhk", "bath")
 TRAFFIC_SHARES = {CANDIDATE: 0.2, PRODUCTION: 0.8}
 
 
-def once_per_request(posts: DataFrame) -> DataFrame:
-    """Drop redelivered posts, which are copies under the same ``request_id``."""
-    return posts.dropDuplicates(["request_id"])
+def once_per_request(posts: DataFrame, *needed: str) -> DataFrame:
+    """Drop redelivered posts, which are exact copies. Name columns to shuffle only those."""
+    return (posts.select("request_id", *needed) if needed else posts).distinct()
 
 
 def type_requests(requests: DataFrame) -> DataFrame:

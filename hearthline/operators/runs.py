@@ -19,32 +19,22 @@ def run_records(runs: DataFrame) -> DataFrame:
     Parameters that were not tuned are prefixed ``default_``. A failed run still has its algorithm.
     """
 
-    def fact(kind: str, name: Column, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), name.alias("name"), value.alias("value"))
+    def facts(kind: str, entries: Column | str) -> DataFrame:
+        return runs.select("*", F.lit(kind).alias("kind"), F.inline(entries))
 
-    def facts(kind: str, entries: Column, prefix: str = "") -> Column:
-        return F.transform(
-            entries, lambda entry: fact(kind, F.concat(F.lit(prefix), entry["name"]), entry["value"])
-        )
-
-    tuned, every, metrics = (
-        F.coalesce(name, F.array()) for name in ("tuned_params", "all_params", "metrics")
-    )
-    untuned = F.filter(every, lambda entry: ~F.array_contains(tuned["name"], entry["name"]))
-    all_facts = F.concat(
-        F.array(fact("run", F.lit("model_type"), F.col("model_type"))),
-        facts("tuned", tuned),
-        facts("default", untuned, "default_"),
-        facts("metric", metrics),
-    )
-    is_metric = F.col("kind") == "metric"
-    return (
-        runs.select("run_id", "experiment_id", F.inline(all_facts))
-        .withColumn("text_value", F.when(~is_metric, F.col("value")))
-        .withColumn("metric_value", F.when(is_metric, parse_decimal(F.col("value"))))
-        .where(~is_metric | F.col("metric_value").isNotNull())
-        .select(*RUN_RECORDS.names)
+    name, value = F.col("name"), F.col("value")
+    algorithm = F.struct(F.lit("model_type").alias("name"), F.col("model_type").alias("value"))
+    was_tuned = F.array_contains("tuned_params.name", name).eqNullSafe(True)
+    defaults = facts("default", "all_params").where(~was_tuned)
+    texts = (
+        facts("run", F.array(algorithm))
+        .unionByName(facts("tuned", "tuned_params"))
+        .unionByName(defaults.withColumn("name", F.concat(F.lit("default_"), name)))
+        .withColumn("text_value", value)
     )
+    metrics = facts("metric", "metrics").withColumn("metric_value", parse_decimal(value))
+    numbers = metrics.where(F.col("metric_value").isNotNull())
+    return texts.unionByName(numbers, allowMissingColumns=True).select(*RUN_RECORDS.names)
 
 
 def best_runs(runs: DataFrame, metric: str = "r2") -> DataFrame:

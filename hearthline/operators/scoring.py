@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import NUMERIC_FEATURES, location_key
-from hearthline.functions.numbers import finite
+from hearthline.functions.numbers import finite, two_decimals
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import top_per_group
 
@@ -26,7 +26,7 @@ def priceable(homes: DataFrame) -> DataFrame:
 
 def quoted_price(estimate: Column | str = "estimate") -> Column:
     """An estimate as users see it. Negative prices are not clamped."""
-    return F.bround(finite(estimate), 2)
+    return two_decimals(finite(estimate))
 
 
 def newest_bundles(bundles: DataFrame) -> DataFrame:
@@ -58,27 +58,38 @@ def location_weights(bundles: DataFrame) -> DataFrame:
     )
 
 
-def with_estimates(homes: DataFrame, bundles: DataFrame, on: str = "variant") -> DataFrame:
-    """Add the unrounded ``estimate`` of the bundle that ``on`` picks, and ``is_known``.
+def _terms() -> Column:
+    slopes = (F.col("weights")[i].alias(name) for i, name in enumerate(NUMERIC_FEATURES))
+    return F.struct("intercept", *slopes).alias("terms")
+
+
+def _priced(homes: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
+    """Turn each home's ``terms`` and its location's weight into ``estimate`` and ``is_known``."""
+    weighed = lookup_join(homes.withColumn("location_key", location_key()), weights, keys)
+    products = (F.col(f"terms.{name}") * F.col(name) for name in NUMERIC_FEATURES)
+    estimate = sum(products, F.col("terms.intercept")) + F.zeroifnull("location_weight")
+    priced = {
+        "estimate": F.when(F.col("location").isNotNull(), estimate),
+        "is_known": F.col("location_weight").isNotNull(),
+    }
+    return weighed.withColumns(priced).drop("terms", "location_weight")
+
+
+def with_estimates(homes: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Add the unrounded ``estimate`` of each home's ``variant``, and whether it ``is_known``.
 
     A location that the bundle does not know adds nothing. The estimate is null for a home that
     is incomplete or has no bundle.
     """
-    slopes = {f"per_{name}": F.col("weights")[i] for i, name in enumerate(NUMERIC_FEATURES)}
-    terms = bundles.withColumns(slopes).select(*dict.fromkeys([on, "variant"]), "intercept", *slopes)
-    weighed = lookup_join(
-        lookup_join(homes, terms, [on]).withColumn("location_key", location_key()),
-        location_weights(bundles),
-        ["variant", "location_key"],
-    )
-    products = (F.col(slope) * F.col(name) for slope, name in zip(slopes, NUMERIC_FEATURES))
-    estimate = sum(products, F.col("intercept")) + F.zeroifnull("location_weight")
-    return weighed.withColumns(
-        {
-            "estimate": F.when(F.col("location").isNotNull(), estimate),
-            "is_known": F.col("location_weight").isNotNull(),
-        }
-    ).drop("intercept", "location_weight", *slopes)
+    with_terms = lookup_join(homes, bundles.select("variant", _terms()), ["variant"])
+    return _priced(with_terms, location_weights(bundles), ["variant", "location_key"])
+
+
+def with_role_estimates(homes: DataFrame, bundles: DataFrame, role: str) -> DataFrame:
+    """Price all homes with one role's newest bundle."""
+    newest = bundles.where(F.col("model_role") == role).orderBy(F.desc("model_version")).limit(1)
+    with_terms = homes.withColumn("terms", newest.select(_terms()).scalar())
+    return _priced(with_terms, location_weights(newest).drop("variant"), ["location_key"])
 
 
 def with_every_estimate(homes: DataFrame, bundles: DataFrame) -> DataFrame:
@@ -89,7 +100,8 @@ def with_every_estimate(homes: DataFrame, bundles: DataFrame) -> DataFrame:
 
 def with_newest_estimates(homes: DataFrame, bundles: DataFrame) -> DataFrame:
     """Price each home with the newest bundle of its ``model_role``, named in ``variant``."""
-    return with_estimates(homes, newest_bundles(bundles), on="model_role")
+    newest = newest_bundles(bundles).select("model_role", "variant")
+    return with_estimates(lookup_join(homes, newest, ["model_role"]), bundles)
 
 
 def most_requested_unknown(predictions: DataFrame, bundles: DataFrame, top: int) -> DataFrame:

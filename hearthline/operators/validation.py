@@ -41,6 +41,8 @@ def bin_residuals(points: DataFrame, bins: int) -> DataFrame:
     low, high, min_price, max_price = points.agg(
         F.min("predicted"), F.max("predicted"), F.min("actual"), F.max("actual")
     ).first()
+    if low is None:
+        points = points.limit(0)
     if low == high:
         number = F.lit(1)
     else:

@@ -15,10 +15,11 @@ from hearthline.operators.feedback import (
 )
 from hearthline.operators.requests import once_per_request
 from hearthline.schemas import DOUBLE, LONG, TEXT, TIME, record
+from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.logs import append_feedback
 from hearthline.sources.tables import DeliveryTable, delivery_label, read_table
-from hearthline.sources.workspace import cached, output_folder
+from hearthline.sources.workspace import materialize, output_folder, scratch_scope
 
 RECEIPTS = record(
     request_id=LONG,
@@ -56,13 +57,19 @@ def record_delivery(
     """
     spark = posts.sparkSession
     receipts = receipt_table(spark, folder)
-    fresh = receipts.unseen(once_per_request(posts), "request_id", delivery)
-    with cached(fresh), cached(screen_posts(fresh, predictions)) as screened:
-        accepted = screened.where(F.col("status") != REJECTED)
+    with scratch_scope(spark):
+        fresh = materialize(receipts.unseen(once_per_request(posts), "request_id", delivery))
+        screened = materialize(screen_posts(fresh, predictions))
+        accepted = screened.where(F.col("status") != REJECTED).withColumnRenamed("request_id", "id")
         feedback = accepted.withColumn("is_orphan", F.col("status") == ORPHAN)
-        append_feedback(feedback.withColumnRenamed("request_id", "id"), folder, delivery)
         counts = accepted.groupBy("service", "feedback_type").agg(F.count("*").alias("total"))
-        _accepted_table(spark, folder).write(counts, delivery)
+        concurrently(
+            spark,
+            [
+                lambda: append_feedback(feedback, folder, delivery),
+                lambda: _accepted_table(spark, folder).write(counts, delivery),
+            ],
+        )
         receipts.write(screened, delivery)
 
 
@@ -77,10 +84,9 @@ def record_feedback(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def classify_detail_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give untyped posts from the detailed form their type: a price, a comment or nothing."""
-    posts = classify_posts(once_per_request(read_table(spark, data_dir, "feedback_requests")))
-    return posts.select(
-        "request_id", "feedback_type", "type_source", "feedback_value", "feedback_text"
-    )
+    posts = classify_posts(read_table(spark, data_dir, "feedback_requests"))
+    columns = ("feedback_type", "type_source", "feedback_value", "feedback_text")
+    return once_per_request(posts, *columns)
 
 
 def daily_feedback_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from hearthline.sources.files import child
 from hearthline.sources.frames import single_row
 from hearthline.sources.listings import with_listing_ids
 from hearthline.sources.logs import log_table
-from hearthline.sources.tables import KeyedTable, read_table
+from hearthline.sources.tables import KeyedTable, read_table, without_keys_in
 
 JOURNAL = record(
     cycle_start=TIME,
@@ -83,6 +83,12 @@ class Lifecycle:
         added = log_table(self.spark, self.registry.store, name).read()
         return history.unionByName(added.select(*history.columns))
 
+    def _open_requests(self, start: datetime, end: datetime) -> DataFrame:
+        """A cycle's requests, except any whose id the history has logged already."""
+        requests = _during(read_table(self.spark, self.data_dir, "prediction_requests"), start, end)
+        history = read_table(self.spark, self.data_dir, "prediction_logs")
+        return without_keys_in(requests, history.select(F.col("id").alias("request_id")))
+
     def _run_cycle(self, start: datetime, end: datetime) -> None:
         previous = self._completed(start).first()
         trained = {}
@@ -107,8 +113,7 @@ class Lifecycle:
         self.journal.append(single_row(self.spark, entry, JOURNAL))
 
     def _serve(self, start: datetime, end: datetime) -> dict:
-        store = self.registry.store
-        requests = _during(read_table(self.spark, self.data_dir, "prediction_requests"), start, end)
+        store, requests = self.registry.store, self._open_requests(start, end)
         serve_delivery(requests, Deployment.of(self.registry, TRAFFIC_SHARES), store, _label(end))
         answers = _during(answer_table(self.spark, store).read(), start, end)
         counts = F.count_if(F.isnull("error_type")), F.count("error_type")

@@ -74,10 +74,12 @@ def running_mean_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each service's request, error and feedback counters from the raw posts."""
-    requests = once_per_request(read_table(spark, data_dir, "prediction_requests"))
-    posts = once_per_request(read_table(spark, data_dir, "feedback_requests"))
+    requests = type_requests(read_table(spark, data_dir, "prediction_requests"))
+    answers = counters.request_counters(once_per_request(requests, "ts", "service", "error_type"))
+    posts = read_table(spark, data_dir, "feedback_requests")
+    posts = once_per_request(posts, "ts", "service", "prediction_id", "feedback_type", "session_id")
     accepted = counters.feedback_counters(posts, read_table(spark, data_dir, "prediction_logs"))
-    return counters.request_counters(type_requests(requests)).drop("last_ts").unionByName(accepted)
+    return answers.drop("last_ts").unionByName(accepted)
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:

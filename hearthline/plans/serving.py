@@ -26,7 +26,7 @@ from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.logs import append_predictions, log_table
 from hearthline.sources.tables import DeliveryTable, delivery_label, read_table
-from hearthline.sources.workspace import cached, output_folder
+from hearthline.sources.workspace import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -95,8 +95,9 @@ def serve_delivery(
     """
     spark = requests.sparkSession
     outcomes = answer_table(spark, folder)
-    fresh = outcomes.unseen(once_per_request(requests), "request_id", delivery)
-    with cached(deployment.answer(fresh)) as answers:
+    with scratch_scope(spark):
+        fresh = outcomes.unseen(once_per_request(requests), "request_id", delivery)
+        answers = materialize(deployment.answer(fresh))
         total, failed = answers.agg(F.count("*"), F.count("error_type")).first()
         log.info("Delivery %s has %d new requests, of which %d failed", delivery, total, failed)
         predictions = (
@@ -128,8 +129,8 @@ def serve_predictions(
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the fields of raw requests, and name the fields that make a request fail."""
-    typed = type_requests(once_per_request(read_table(spark, data_dir, "prediction_requests")))
-    return typed.select("request_id", *REQUIRED_FIELDS, "bad_fields", "error_type")
+    requests = read_table(spark, data_dir, "prediction_requests")
+    return type_requests(once_per_request(requests, *REQUIRED_FIELDS))
 
 
 def assign_variants(
@@ -140,9 +141,9 @@ def assign_variants(
 ) -> DataFrame:
     """Split requests between the arms by ``weights``, so that equal keys always meet the same."""
     weights = weights or {ARMS[role]: share for role, share in TRAFFIC_SHARES.items()}
-    requests = once_per_request(read_table(spark, data_dir, "prediction_requests"))
-    arm = route(routing_key(key), weights)
-    return requests.select("request_id", "session_id", arm.alias("arm"))
+    requests = read_table(spark, data_dir, "prediction_requests")
+    routed = requests.withColumn("arm", route(routing_key(key), weights))
+    return once_per_request(routed, "session_id", "arm")
 
 
 def route_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +160,7 @@ def shadow_score_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     homes = scoring.logged_homes(read_table(spark, data_dir, "prediction_logs"))
     bundles = read_table(spark, data_dir, "model_bundles")
     for role, arm in ARMS.items():
-        scored = scoring.with_newest_estimates(homes.withColumn("model_role", F.lit(role)), bundles)
-        homes = scored.select(
+        homes = scoring.with_role_estimates(homes, bundles, role).select(
             *homes.columns,
             scoring.quoted_price().alias(f"{arm}_price"),
             F.col("is_known").alias(f"{arm}_knows"),

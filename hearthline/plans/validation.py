@@ -78,11 +78,9 @@ def validate_model(
 def residual_diagnostics(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The production model's two validation plots, binned so that they suit any data size."""
     listings = read_table(spark, data_dir, "training_listings")
-    scored = scoring.with_newest_estimates(
-        listings.withColumn("model_role", F.lit(PRODUCTION)),
-        read_table(spark, data_dir, "model_bundles"),
-    )
-    return bin_residuals(residuals(scored.dropna(subset="variant")), bins)
+    bundles = read_table(spark, data_dir, "model_bundles")
+    scored = scoring.with_role_estimates(listings, bundles, PRODUCTION)
+    return bin_residuals(residuals(scored), bins)
 
 
 def validation_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

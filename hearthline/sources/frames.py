@@ -25,7 +25,7 @@ def single_row(spark: SparkSession, values: Mapping[str, object], schema: Struct
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that must be small, failing clearly instead of running out of memory."""
-    collected = rows.take(limit + 1)
+    collected = rows.coalesce(1).take(limit + 1)
     if len(collected) > limit:
         raise ValueError(f"Found more than {limit:,} {what}")
     return collected

@@ -44,6 +44,12 @@ def within_range_of(stored: DataFrame, offered: DataFrame, columns: Sequence[str
     return stored
 
 
+def without_keys_in(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The rows whose key, made of the columns of ``stored_keys``, is not among those."""
+    keys = stored_keys.columns
+    return rows.join(within_range_of(stored_keys, rows, keys), keys, "left_anti")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """An append-only table that stores each key once, however often it is offered.
@@ -117,8 +123,7 @@ class DeliveryTable:
         """The rows of a delivery whose key no other delivery has stored."""
         if not exists(self.spark, self.path):
             return rows
-        stored = within_range_of(self.read_others(delivery), rows, [key])
-        return rows.join(stored.select(key), key, "left_anti")
+        return without_keys_in(rows, self.read_others(delivery).select(key))
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame:
         """Treat numbered deliveries as upserts: each key's row from the last that holds it."""

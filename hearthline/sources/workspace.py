@@ -72,13 +72,3 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, table = locate(spark, path)
             file_system.delete(table, True)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Their lineage stays, so lost blocks are rebuilt."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -12,7 +12,7 @@ from hearthline.schemas import BACKUP_RECORDS, LONG, TEXT, record
 from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.tables import DeliveryTable
-from hearthline.sources.workspace import cached, output_folder
+from hearthline.sources.workspace import materialize, output_folder
 from hearthline.streaming.runner import StreamJob, replay
 
 _ANY_RECORD = record(**{f.name: f.dataType for fields in BACKUP_RECORDS.values() for f in fields})
@@ -62,12 +62,12 @@ def ingest_job(lines: DataFrame, folder: str) -> StreamJob:
     tallies = DeliveryTable(spark, child(folder, "file_tallies"), _TALLIES)
 
     def ingest(batch: DataFrame, number: int) -> None:
-        with cached(with_checked_fields(batch, "line", _ANY_RECORD).drop("line")) as checked:
-            writes = [partial(tallies.write, _per_file(_line_tallies(checked)), number)]
-            for log_type in BACKUP_RECORDS:
-                own = checked.where(F.col("is_record") & (F.col("log_type") == log_type))
-                writes.append(partial(record_table(spark, folder, log_type).write, own, number))
-            concurrently(batch.sparkSession, writes)
+        checked = materialize(with_checked_fields(batch, "line", _ANY_RECORD).drop("line"))
+        writes = [partial(tallies.write, _per_file(_line_tallies(checked)), number)]
+        for log_type in BACKUP_RECORDS:
+            own = checked.where(F.col("is_record") & (F.col("log_type") == log_type))
+            writes.append(partial(record_table(spark, folder, log_type).write, own, number))
+        concurrently(batch.sparkSession, writes)
 
     def counts() -> DataFrame:
         return _per_file(tallies.read()).select(

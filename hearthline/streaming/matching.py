@@ -11,7 +11,7 @@ from hearthline.functions.times import WEEK, interval_text, shifted
 from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.tables import DeliveryTable, within_range_of
-from hearthline.sources.workspace import cached, output_folder
+from hearthline.sources.workspace import materialize, output_folder
 from hearthline.streaming.runner import StreamJob, replay
 
 _KEY = "prediction_id"
@@ -76,14 +76,13 @@ def matching_job(
         earlier = within_range_of(seen.read_others(number), new_feedback, [_KEY])
         known = earlier.unionByName(new_predictions)
         released = waiting.read_others(number).join(new_predictions, _KEY)
-        with cached(new_feedback.join(known, _KEY, "left")) as looked_up:
-            found = _scored(looked_up.unionByName(released).where(in_time))
-            writes = [
-                lambda: matches.write(found, number),
-                lambda: waiting.write(looked_up.where(made_at.isNull()), number),
-                lambda: seen.write(new_predictions, number),
-            ]
-            concurrently(batch.sparkSession, writes)
+        looked_up = materialize(new_feedback.join(known, _KEY, "left").unionByName(released))
+        writes = [
+            lambda: matches.write(_scored(looked_up.where(in_time)), number),
+            lambda: waiting.write(looked_up.where(made_at.isNull()), number),
+            lambda: seen.write(new_predictions, number),
+        ]
+        concurrently(batch.sparkSession, writes)
 
     arrivals = predictions.unionByName(feedback, allowMissingColumns=True)
     return StreamJob(arrivals, folder, "feedback_matches", match, matches.read)

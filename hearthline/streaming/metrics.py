@@ -13,7 +13,7 @@ from hearthline.functions.times import DAY, MINUTE, interval_text
 from hearthline.operators import drift
 from hearthline.operators.counters import request_counters
 from hearthline.operators.latency import cumulative_histogram
-from hearthline.operators.requests import once_per_request, type_requests
+from hearthline.operators.requests import type_requests
 from hearthline.operators.snapshots import MONITORED_FEATURES, with_features
 from hearthline.sources.workspace import output_folder
 from hearthline.streaming.runner import StreamJob, replay, upserting
@@ -22,7 +22,7 @@ from hearthline.streaming.runner import StreamJob, replay, upserting
 def _outcomes_once(requests: DataFrame, lateness: timedelta | None) -> DataFrame:
     outcomes = type_requests(requests).select("request_id", "ts", "service", "error_type")
     if lateness is None:
-        return once_per_request(outcomes)
+        return outcomes.dropDuplicates(["request_id"])
     # Copies of a request share its time, and having that in the key lets old state expire.
     watermarked = outcomes.withWatermark("ts", interval_text(lateness))
     return watermarked.dropDuplicates(["request_id", "ts"])

@@ -56,7 +56,8 @@ def test_versions_in_keys(check):
 
 
 def test_reported_figures_have_halves_to_even_and_zero_for_no_data(check):
-    check(numbers.report_round, {0.125: 0.12, 0.375: 0.38, None: 0.0}, "double")
+    cases = {0.125: 0.12, 0.375: 0.38, 1.015: 1.02, -7.126: -7.13, 1e307: 1e307, None: 0.0}
+    check(numbers.report_round, cases, "double")
 
 
 def test_magnitude_buckets_keep_the_order(spark):
