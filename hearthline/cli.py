@@ -36,7 +36,13 @@ _MODULES = (
 )
 
 # How to read each type of parameter. Others, such as rule sets, can only be given from Python.
-_CONVERTERS = {str: str, str | None: str, int: int, datetime: datetime.fromisoformat}
+_READINGS = {
+    str: {"type": str},
+    str | None: {"type": str},
+    int: {"type": int},
+    datetime: {"type": datetime.fromisoformat},
+    bool: {"action": argparse.BooleanOptionalAction},
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -58,21 +64,25 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthline")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
-            if (convert := _CONVERTERS.get(parameter.annotation)) is None:
-                continue
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=convert)
-            else:
-                option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-                command.add_argument(option, type=convert, default=default, help=f"({default})")
+            _add_argument(command, parameter)
         command.add_argument("--save-to", help="write the result there as Parquet, not to screen")
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if (reading := _READINGS.get(parameter.annotation)) is None:
+        return
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **reading)
+    else:
+        option = "--" + parameter.name.replace("_", "-")
+        command.add_argument(option, default=parameter.default, help="[%(default)s]", **reading)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result."""
     arguments = vars(build_parser().parse_args(argv))

@@ -15,6 +15,7 @@ ASSUMED_VERSION = 1
 
 # Names and keys, as formats that both Python's % and Spark's format_string fill in.
 VARIANT_NAME = "price_check_%s%s"
+MODELS_FOLDER = "models"
 MODEL_PREFIX = "models/price_check_%s%s/"
 RAW_KEY = "data/raw/train_V%s.csv"
 LEGACY_RAW_KEY = "data/raw/train.csv"
@@ -30,6 +31,8 @@ RAW_DATASET_PATTERN = r"\Adata/raw/train_V([0-9]+)\.csv"
 PROCESSED_DATASET_PATTERN = r"\Adata/processed/train_V([0-9]+)\.csv"
 MODEL_PATTERN = r"\Amodels/price_check_(?:BO|CO)([0-9]+)/"
 
+# Patterns whose first group is a role.
+VARIANT_PATTERN = r"price_check_(BO|CO)0*([1-9][0-9]*)"
 _ROLE_PATTERN = r"\Amodels/price_check_(BO|CO)"
 
 

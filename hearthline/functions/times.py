@@ -30,6 +30,11 @@ def utc_text(moment: datetime) -> str:
     return as_utc(moment).replace(tzinfo=None).isoformat(sep=" ")
 
 
+def utc_label(moment: datetime) -> str:
+    """The moment in a form that suits the name of a folder, such as ``20240131T000000``."""
+    return utc_text(moment).translate(str.maketrans(" ", "T", "-:"))
+
+
 def micros(length: timedelta) -> int:
     """A duration in whole microseconds."""
     return length // timedelta(microseconds=1)

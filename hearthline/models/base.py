@@ -44,7 +44,7 @@ class Model(Protocol):
         """Add the unrounded ``estimate`` to homes that have all their features."""
 
     def export(self, folder: str) -> dict:
-        """Write any distributed parts into the folder, and return the rest as plain values."""
+        """Add any distributed parts to the folder, and return the rest as plain values."""
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> "Model":

@@ -14,7 +14,7 @@ from hearthline.models.base import Setting, TrainingSet
 from hearthline.models.features import with_location_code
 from hearthline.models.splits import FOLDS
 from hearthline.operators.validation import regression_metrics
-from hearthline.sources.files import child
+from hearthline.sources.files import child, unique_name
 
 _COLUMNS = {"featuresCol": "features", "labelCol": "price", "predictionCol": "estimate"}
 
@@ -42,12 +42,13 @@ class MllibModel:
         return scored.select(*homes.columns, "estimate")
 
     def export(self, folder: str) -> dict:
-        self.pipeline.write().overwrite().save(child(folder, "pipeline"))
-        return {"locations": self.locations}
+        name = unique_name("pipeline")
+        self.pipeline.save(child(folder, name))
+        return {"locations": self.locations, "pipeline": name}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> "MllibModel":
-        return cls(state["locations"], PipelineModel.load(child(folder, "pipeline")))
+        return cls(state["locations"], PipelineModel.load(child(folder, state["pipeline"])))
 
 
 @dataclass(frozen=True)

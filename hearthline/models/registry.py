@@ -6,6 +6,7 @@ The registry expects one writer at a time.
 """
 
 import json
+import re
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 
@@ -20,7 +21,7 @@ from hearthline.models.features import data_columns
 from hearthline.models.linear import LinearModel
 from hearthline.models.storage import load_model, save_bundle
 from hearthline.schemas import LONG, MODEL_BUNDLES, TEXT, record
-from hearthline.sources.files import child
+from hearthline.sources.files import child, names_in
 from hearthline.sources.frames import collect_at_most, single_row
 from hearthline.sources.tables import KeyedTable
 
@@ -76,9 +77,9 @@ class Registry:
 
     def bundles(self) -> DataFrame:
         """The versions in service, shaped like ``model_bundles``. Only linear ones have weights."""
-        withdrawn = [event.variant for event in self._history() if event.event == ROLLED_BACK]
-        live = (F.col("event") == REGISTERED) & ~F.col("variant").isin(withdrawn)
-        return self.events.read().where(live).select(*MODEL_BUNDLES.names)
+        is_live = F.col("variant").isin([event.variant for event in self._in_service()])
+        live = self.events.read().where((F.col("event") == REGISTERED) & is_live)
+        return live.select(*MODEL_BUNDLES.names)
 
     def load(self, variant: str) -> tuple[Model, dict]:
         """A registered version's model and metadata."""
@@ -92,9 +93,11 @@ class Registry:
 
     def nonlinear_models(self) -> dict[str, Model]:
         """By variant, the models in service that cannot be scored from their bundle's weights."""
-        variants = self.bundles().where(F.col("weights").isNull()).select("variant")
-        rows = collect_at_most(variants, MAX_EVENTS, "model versions")
-        return {row.variant: self.load(row.variant)[0] for row in rows}
+        return {
+            event.variant: load_model(self.spark, self.folder(_release(event)))
+            for event in self._in_service()
+            if event.intercept is None
+        }
 
     def folder(self, release: Release) -> str:
         """Where a release's files lie."""
@@ -109,14 +112,18 @@ class Registry:
         """Claim the role's next version for a run, or return what the run claimed before.
 
         By default, a deployment's first model is production and later ones are candidates.
+        Model folders from before the registry was kept count as versions too.
         """
         history = self._history()
         if claimed := [event for event in history if event.run == run]:
             return _release(claimed[0])
+        taken = {(event.model_role, event.model_version) for event in history}
+        unregistered = self._model_folders() - taken
         if role is None:
-            is_live = any(e.event == REGISTERED and e.model_role == PRODUCTION for e in history)
-            role = CANDIDATE if is_live else PRODUCTION
-        versions = [event.model_version for event in history if event.model_role == role]
+            roles = [event.model_role for event in history if event.event == REGISTERED]
+            roles += [own_role for own_role, _ in unregistered]
+            role = CANDIDATE if PRODUCTION in roles else PRODUCTION
+        versions = [version for own_role, version in taken | unregistered if own_role == role]
         release = Release(run, role, max(versions, default=keys.ASSUMED_VERSION) + 1, **dataset)
         self._record(RESERVED, release)
         return release
@@ -158,15 +165,25 @@ class Registry:
             raise LookupError(f"{candidate} is not a registered candidate in {self.store}")
         if ROLLED_BACK not in own:
             self._record(ROLLED_BACK, Release(run, CANDIDATE, own[REGISTERED].model_version))
-        candidates = self.bundles().where(F.col("model_role") == CANDIDATE)
-        if previous := candidates.agg(F.max_by("variant", "model_version")).first()[0]:
-            self._publish(CANDIDATE, *self.load(previous))
+        if candidates := [event for event in self._in_service() if event.model_role == CANDIDATE]:
+            previous = max(candidates, key=lambda event: event.model_version)
+            self._publish(CANDIDATE, *self.load(previous.variant))
+
+    def _in_service(self) -> list[Row]:
+        history = self._history()
+        withdrawn = {event.variant for event in history if event.event == ROLLED_BACK}
+        return [e for e in history if e.event == REGISTERED and e.variant not in withdrawn]
+
+    def _model_folders(self) -> set[tuple[str, int]]:
+        names = names_in(self.spark, child(self.store, keys.MODELS_FOLDER))
+        matches = (re.fullmatch(keys.VARIANT_PATTERN, name) for name in names)
+        return {(match[1], int(match[2])) for match in matches if match}
 
     def _publish(self, role: str, model: Model, metadata: dict) -> None:
         save_bundle(self.spark, model, child(self.store, keys.SERVICES[role]), metadata)
 
     def _history(self) -> list[Row]:
-        headers = self.events.read().drop("data_columns", "weights")
+        headers = self.events.read().drop("data_columns", "weights").coalesce(1)
         return collect_at_most(headers, MAX_EVENTS, "registry events")
 
     def _record(self, event: str, release: Release, **details: object) -> None:

@@ -23,7 +23,7 @@ from hearthline.models.splits import FOLDS, SEED
 from hearthline.models.subtrees import LEAF, LOCATION, MIN_GAIN, grow_subtree, walk_subtree
 from hearthline.operators.joins import lookup_join
 from hearthline.schemas import DOUBLE, INT, record
-from hearthline.sources.files import child
+from hearthline.sources.files import child, unique_name
 from hearthline.sources.workspace import materialize
 
 # Node numbers double with every level and must fit 32 bits.
@@ -138,8 +138,10 @@ class TreeModel:
         return lookup_join(placed, materialize(estimates), ["cell"]).drop("cell")
 
     def export(self, folder: str) -> dict:
-        self.trees.nodes.write.mode("overwrite").parquet(child(folder, "nodes"))
+        table = unique_name("nodes")
+        self.trees.nodes.write.parquet(child(folder, table))
         return {
+            "nodes": table,
             "locations": self.grid.locations,
             "edges": self.grid.edges,
             "shared_levels": self.trees.shared_levels,
@@ -150,7 +152,7 @@ class TreeModel:
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> "TreeModel":
         grid = CellGrid(state["locations"], state["edges"])
-        nodes = spark.read.schema(NODES).parquet(child(folder, "nodes"))
+        nodes = spark.read.schema(NODES).parquet(child(folder, state["nodes"]))
         return cls(grid, Trees(nodes, state["shared_levels"]), state["n_trees"], state["max_depth"])
 
 

@@ -137,7 +137,9 @@ def with_promoted_copies(objects: DataFrame, candidates: DataFrame, as_of: datet
     return objects.unionByName(new_copies, allowMissingColumns=True)
 
 
-def summarize_rollback(removed: DataFrame, remaining: DataFrame, candidates: DataFrame) -> DataFrame:
+def summarize_rollback(
+    removed: DataFrame, remaining: DataFrame, candidates: DataFrame
+) -> DataFrame:
     """Per project with a candidate: what was removed, and which candidate is now the latest."""
     gone = removed.groupBy("project").agg(
         F.count("*").alias("removed_objects"), F.sum("size_bytes").alias("removed_bytes")

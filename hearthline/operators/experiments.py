@@ -92,7 +92,7 @@ def _scored_feedback(predictions: DataFrame, feedback: DataFrame, *by: Column) -
 
 
 def _quality(scored: DataFrame, rules: PromotionRules) -> DataFrame:
-    """Each variant's feedback figures per ``as_of``, where there is enough feedback to judge."""
+    """Each variant's feedback figures per ``as_of``, where there is enough feedback."""
     has_prices = F.sum("error_count") >= rules.min_reported_prices
     opinion = F.zeroifnull(pooled_mean("opinion_sum", "opinion_count"))
     figures = scored.groupBy("as_of", "variant").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import finite
-from hearthline.functions.times import floor_to, utc_date
+from hearthline.functions.times import HOUR, floor_to, utc_date
 from hearthline.operators.distributions import summarize
 from hearthline.operators.windows import Rolling
 
@@ -24,8 +24,8 @@ LATENCY_FIGURES = {
     "max": "max_latency_ms",
 }
 
-# The approximate percentiles are off by at most one rank in this many.
-SKETCH_ACCURACY = 5000
+# A KLL sketch of this size is typically off by one rank in 10,000, a tenth of what is allowed.
+SKETCH_SIZE = 8192
 
 
 def _timed(predictions: DataFrame) -> DataFrame:
@@ -47,18 +47,35 @@ def latency_summary(predictions: DataFrame, rolling: Rolling | None = None) -> D
 
 
 def approximate_tail_latency(predictions: DataFrame) -> DataFrame:
-    """Sketched tail percentiles per variant and ``period``: each UTC date, and 'all'."""
-    periods = F.array(utc_date("ts").cast("string"), F.lit("all"))
-    tail = F.percentile_approx("ms", list(TAIL_PERCENTILES.values()), SKETCH_ACCURACY)
-    return (
+    """Tail percentiles within 0.1% in rank, per variant and ``period``: each date, and 'all'.
+
+    Each hour is sketched on its own and the hours are merged, so that no task has to take in a
+    sketch from every task that read the log.
+    """
+    hours = (
         _timed(predictions)
-        .withColumn("period", F.explode(periods))
-        .groupBy("variant", "period")
+        .groupBy("variant", floor_to("ts", HOUR).alias("hour"))
         .agg(
             F.count("*").alias("n_values"),
             F.min("ms").alias("min_ms"),
             F.max("ms").alias("max_ms"),
-            *(tail[index].alias(f"{name}_ms") for index, name in enumerate(TAIL_PERCENTILES)),
+            F.kll_sketch_agg_double("ms", SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    tail = [
+        F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(f"{name}_ms")
+        for name, share in TAIL_PERCENTILES.items()
+    ]
+    periods = F.array(utc_date("hour").cast("string"), F.lit("all"))
+    return (
+        hours.withColumn("period", F.explode(periods))
+        .groupBy("variant", "period")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.min("min_ms").alias("min_ms"),
+            F.max("max_ms").alias("max_ms"),
+            *tail,
         )
     )
 

@@ -25,15 +25,9 @@ def _digest() -> Column:
 def fingerprints(rows: DataFrame, content: Sequence[str], by: str) -> DataFrame:
     """A digest of the content of each group, and one of the whole table with ``scope`` 'all'."""
     groups = rows.groupBy(by).agg(F.count("*").alias("n_rows"), *_hash_sums(content))
-    totals = groups.rollup(by).agg(
-        (F.grouping(by) == 1).alias("is_whole"),
-        *(F.sum(name).alias(name) for name in ("n_rows", *_HASH_SUMS)),
-    )
-    return totals.select(
-        F.when(F.col("is_whole"), "all").otherwise(by).alias("scope"),
-        F.when(F.col("is_whole"), "").otherwise(F.col(by)).alias(by),
-        "n_rows",
-        _digest(),
+    whole = groups.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", *_HASH_SUMS)))
+    return groups.select(F.lit(by).alias("scope"), by, "n_rows", _digest()).union(
+        whole.select(F.lit("all"), F.lit(""), "n_rows", _digest())
     )
 
 

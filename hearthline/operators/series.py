@@ -19,6 +19,8 @@ from hearthline.operators.windows import Rolling
 CPU_PERCENT = "system_cpu_percent"
 MEMORY_PERCENT = "system_memory_percent"
 DURATION_BUCKET = "prediction_duration_seconds_bucket"
+DURATION_SUM = "prediction_duration_seconds_sum"
+DURATION_COUNT = "prediction_duration_seconds_count"
 
 SERIES = ("instance", "metric", "variant", "label")
 
@@ -96,6 +98,29 @@ def gauges_by_variant(samples: DataFrame, step: timedelta) -> DataFrame:
     )
 
 
+def mean_duration_by_variant(samples: DataFrame, step: timedelta) -> DataFrame:
+    """The instances' total response time over their total requests, as each step left them.
+
+    An instance counts with its last scrape that has both figures, so they are of the same moment.
+    """
+
+    def reading(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("value")))
+
+    totals = ("total_seconds", "total_count")
+    return (
+        _fresh(samples, DURATION_SUM, DURATION_COUNT)
+        .groupBy("instance", "variant", "ts")
+        .agg(reading(DURATION_SUM).alias(totals[0]), reading(DURATION_COUNT).alias(totals[1]))
+        .dropna()
+        .groupBy("instance", "variant", floor_to("ts", step).alias("step_start"))
+        .agg(*(F.max_by(name, "ts").alias(name) for name in totals))
+        .groupBy("variant", "step_start")
+        .agg(F.count("*").alias("n_instances"), *(F.sum(name).alias(name) for name in totals))
+        .withColumn("mean_seconds", F.try_divide(*totals))
+    )
+
+
 def histogram_quantile(buckets: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """Add up cumulative bucket counts per group, giving ``total_count`` and the ``quantile``.
 

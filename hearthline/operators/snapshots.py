@@ -56,7 +56,9 @@ def reconcile_snapshots(predictions: DataFrame, snapshots: DataFrame) -> DataFra
     stored = (
         with_features(snapshots.dropna(subset="prediction_id"), with_location=True)
         .groupBy(F.col("prediction_id").alias("id"))
-        .agg(F.count("*").alias("copies"), F.min(content).alias("low"), F.max(content).alias("high"))
+        .agg(
+            F.count("*").alias("copies"), F.min(content).alias("low"), F.max(content).alias("high")
+        )
     )
     logged = _logged_values()
     numbers = (logged[name].cast(DOUBLE).alias(name) for name in MONITORED_FEATURES)

@@ -11,8 +11,7 @@ from hearthline.operators import drift
 from hearthline.operators.distributions import describe_numeric
 from hearthline.operators.scoring import most_requested_unknown
 from hearthline.operators.snapshots import MONITORED_FEATURES, with_features
-from hearthline.sources.files import child
-from hearthline.sources.jsonl import write_report
+from hearthline.sources.files import child, write_report
 from hearthline.sources.tables import read_table
 from hearthline.sources.workspace import output_folder
 
@@ -30,7 +29,7 @@ def _delivered_check(
 ) -> DataFrame:
     """Run the check and deliver it as one JSON document, with its status and every feature."""
     check = drift.check_drift(read_table(spark, data_dir, "feature_logs"), as_of)
-    return write_report(check, child(output_folder(spark, output_dir, "reports"), "drift"))
+    return write_report(check, child(output_folder(spark, output_dir, "reports"), "drift.json"))
 
 
 def drift_report(

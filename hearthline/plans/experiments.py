@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.times import DEFAULT_AS_OF, instant, utc_text
+from hearthline.functions.times import DAY, DEFAULT_AS_OF, instant, micros, utc_text
 from hearthline.models.registry import Registry
 from hearthline.operators import drift, experiments
 from hearthline.operators.experiments import PromotionRules
@@ -93,6 +93,21 @@ def evaluate_ab_test(
     return concurrently(spark, [decide, lambda: _warn_of_drift(spark, data_dir, as_of)])[0]
 
 
+def variant_exposure(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every variant's requests of the past day, and the whole days since its first request."""
+    predictions = read_table(spark, data_dir, "prediction_logs")
+    age = F.unix_micros(instant(as_of)) - F.unix_micros("first_ts")
+    return (
+        experiments.first_requests(predictions)
+        .where(age >= 0)
+        .withColumn("days_live", F.floor(age / micros(DAY)))
+        .join(experiments.variant_traffic(predictions, as_of), "variant", "left")
+        .fillna(0, ["requests"])
+    )
+
+
 def ab_decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the hourly decision over the whole log, without acting on it."""
     bundles = read_table(spark, data_dir, "model_bundles")

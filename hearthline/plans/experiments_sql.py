@@ -55,6 +55,12 @@ def _decisions(instants: str) -> str:
 
 EVALUATE_AB_TEST = _decisions(f"(SELECT {AS_OF} AS as_of)")
 
+VARIANT_EXPOSURE = f"""
+SELECT variant, min(ts) AS first_ts, date_sub('day', first_ts, {AS_OF}) AS days_live,
+    count(*) FILTER (ts > {AS_OF} - INTERVAL 1 DAY) AS requests
+FROM {PREDICTIONS} WHERE ts <= {AS_OF} GROUP BY variant
+"""
+
 AB_DECISION_HISTORY = f"""
 SELECT * FROM ({_decisions(_instants("hour"))})
 WHERE production IS NOT NULL AND candidate IS NOT NULL

@@ -15,7 +15,6 @@ from hearthline.operators.feedback import (
 )
 from hearthline.operators.requests import once_per_request
 from hearthline.schemas import DOUBLE, LONG, TEXT, TIME, record
-from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.logs import append_feedback
 from hearthline.sources.tables import DeliveryTable, delivery_label, read_table
@@ -23,6 +22,7 @@ from hearthline.sources.workspace import materialize, output_folder, scratch_sco
 
 RECEIPTS = record(
     request_id=LONG,
+    service=TEXT,
     prediction_id=LONG,
     status=TEXT,
     feedback_type=TEXT,
@@ -33,8 +33,7 @@ RECEIPTS = record(
 _ACCEPTED = record(service=TEXT, feedback_type=TEXT, total=LONG)
 
 
-def receipt_table(spark: SparkSession, folder: str) -> DeliveryTable:
-    """What became of every post so far."""
+def _receipt_table(spark: SparkSession, folder: str) -> DeliveryTable:
     return DeliveryTable(spark, child(folder, "feedback_receipts"), RECEIPTS)
 
 
@@ -42,6 +41,11 @@ def _accepted_table(spark: SparkSession, folder: str) -> DeliveryTable:
     return DeliveryTable(spark, child(folder, "feedback_counts"), _ACCEPTED)
 
 
+def feedback_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every feedback post that was taken in to a folder."""
+    return _receipt_table(spark, folder).read().drop("service")
+
+
 def accepted_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The running count of posts that were not rejected, by service and type."""
     counts = _accepted_table(spark, folder).read()
@@ -53,24 +57,19 @@ def record_delivery(
 ) -> None:
     """Screen, store and count the posts that no other delivery held.
 
-    The receipts are written last, so a delivery that stopped anywhere can be recorded again.
+    A post counts as handled only once it has a receipt, and that is written after the feedback
+    and its backup. So a delivery that stopped anywhere can be recorded again.
     """
     spark = posts.sparkSession
-    receipts = receipt_table(spark, folder)
+    receipts, is_accepted = _receipt_table(spark, folder), F.col("status") != REJECTED
     with scratch_scope(spark):
         fresh = materialize(receipts.unseen(once_per_request(posts), "request_id", delivery))
         screened = materialize(screen_posts(fresh, predictions))
-        accepted = screened.where(F.col("status") != REJECTED).withColumnRenamed("request_id", "id")
-        feedback = accepted.withColumn("is_orphan", F.col("status") == ORPHAN)
-        counts = accepted.groupBy("service", "feedback_type").agg(F.count("*").alias("total"))
-        concurrently(
-            spark,
-            [
-                lambda: append_feedback(feedback, folder, delivery),
-                lambda: _accepted_table(spark, folder).write(counts, delivery),
-            ],
-        )
+        stored = {"id": F.col("request_id"), "is_orphan": F.col("status") == ORPHAN}
+        append_feedback(screened.where(is_accepted).withColumns(stored), folder, delivery)
         receipts.write(screened, delivery)
+    kinds = receipts.read_one(delivery).where(is_accepted).groupBy("service", "feedback_type")
+    _accepted_table(spark, folder).write(kinds.agg(F.count("*").alias("total")), delivery)
 
 
 def record_feedback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +78,7 @@ def record_feedback(spark: SparkSession, data_dir: str, output_dir: str | None =
     predictions = read_table(spark, data_dir, "prediction_logs")
     folder = output_folder(spark, output_dir, "logs")
     record_delivery(posts, predictions, folder, delivery_label(posts, "request_id"))
-    return receipt_table(spark, folder).read()
+    return feedback_receipts(spark, folder)
 
 
 def classify_detail_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

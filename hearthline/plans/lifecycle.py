@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.times import DAY, DEFAULT_AS_OF, as_utc, instant
+from hearthline.functions.times import DAY, DEFAULT_AS_OF, as_utc, instant, utc_label
 from hearthline.models.registry import Registry
 from hearthline.operators import drift
 from hearthline.operators.cleaning import clean_listings
@@ -16,7 +16,7 @@ from hearthline.operators.feedback import RECORDED
 from hearthline.operators.requests import TRAFFIC_SHARES
 from hearthline.operators.windows import trailing_window
 from hearthline.plans.experiments import decide_and_apply
-from hearthline.plans.feedback import receipt_table, record_delivery
+from hearthline.plans.feedback import feedback_receipts, record_delivery
 from hearthline.plans.serving import Deployment, answer_table, serve_delivery
 from hearthline.plans.training import open_registry, release_candidate
 from hearthline.schemas import DOUBLE, FLAG, INT, LONG, TABLES, TEXT, TIME, record
@@ -95,18 +95,18 @@ class Lifecycle:
         if previous is None or previous.retrain_next:
             trained = release_candidate(self.registry, self._listings, start)
         traffic = self._serve(start, end)
-        judgement, advice = concurrently(
-            self.spark, [lambda: self._judge(start, end), lambda: self._check_drift(end)]
+        verdict, advice = concurrently(
+            self.spark, [lambda: self._decide(start, end), lambda: self._check_drift(end)]
         )
         # Promotion and rollback both end a test, and the next one needs a new candidate.
-        retrain_next = judgement["decision"] != SKIP or advice["action"] == drift.RETRAIN
+        retrain_next = verdict["decision"] != SKIP or advice["action"] == drift.RETRAIN
         entry = {
             "cycle_start": start,
             "cycle_end": end,
             "trained_recipe": trained.get("model_type"),
             "trained_score": trained.get("test_score"),
             **traffic,
-            **judgement,
+            **verdict,
             **advice,
             "retrain_next": retrain_next,
         }
@@ -114,16 +114,17 @@ class Lifecycle:
 
     def _serve(self, start: datetime, end: datetime) -> dict:
         store, requests = self.registry.store, self._open_requests(start, end)
-        serve_delivery(requests, Deployment.of(self.registry, TRAFFIC_SHARES), store, _label(end))
+        deployment = Deployment.of(self.registry, TRAFFIC_SHARES)
+        serve_delivery(requests, deployment, store, utc_label(end))
         answers = _during(answer_table(self.spark, store).read(), start, end)
         counts = F.count_if(F.isnull("error_type")), F.count("error_type")
         return dict(zip(("answered", "failed"), answers.agg(*counts).first()))
 
-    def _judge(self, start: datetime, end: datetime) -> dict:
+    def _decide(self, start: datetime, end: datetime) -> dict:
         store, predictions = self.registry.store, self._whole_log("prediction_logs")
         posts = _during(read_table(self.spark, self.data_dir, "feedback_requests"), start, end)
-        record_delivery(posts, predictions, store, _label(end))
-        receipts = _during(receipt_table(self.spark, store).read(), start, end, "feedback_ts")
+        record_delivery(posts, predictions, store, utc_label(end))
+        receipts = _during(feedback_receipts(self.spark, store), start, end, "feedback_ts")
         recorded = receipts.where(F.col("status") == RECORDED).count()
         feedback = self._whole_log("user_feedback")
         verdict = decide_and_apply(self.registry, predictions, feedback, end)
@@ -138,10 +139,6 @@ def _during(rows: DataFrame, start: datetime, end: datetime, ts: str = "ts") ->
     return trailing_window(rows, ts, end - start, end)
 
 
-def _label(end: datetime) -> str:
-    return f"cycle-{end:%Y%m%dT%H%M%S}"
-
-
 def model_lifecycle_loop(
     spark: SparkSession,
     data_dir: str,

@@ -33,10 +33,17 @@ _PROFILE = record(
 
 
 def preprocess_file(
-    spark: SparkSession, input_path: str, output_path: str, rules: CleaningRules = CleaningRules()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    rules: CleaningRules = CleaningRules(),
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Clean an uploaded CSV, write the training data set as CSV and return the clean rows."""
-    clean = materialize(cleaning.clean_listings(read_upload(spark, input_path), rules))
+    """Clean an uploaded CSV, write the training data set as CSV and return the clean rows.
+
+    Without ``multi_line``, no field may hold a line break, and many tasks can read a single file.
+    """
+    clean = materialize(cleaning.clean_listings(read_upload(spark, input_path, multi_line), rules))
     write_processed(clean, output_path)
     log.info("Wrote %d clean listings to %s", clean.count(), output_path)
     return clean

@@ -10,8 +10,7 @@ from hearthline.operators import alerts, counters, latency, series
 from hearthline.operators.feedback import VERDICT_COUNTS, satisfaction
 from hearthline.operators.requests import once_per_request, type_requests
 from hearthline.operators.windows import Rolling, trailing_window
-from hearthline.sources.files import child
-from hearthline.sources.jsonl import write_report
+from hearthline.sources.files import child, write_report
 from hearthline.sources.tables import read_table
 from hearthline.sources.workspace import output_folder
 
@@ -48,7 +47,7 @@ def variant_metrics_report(
             *VERDICT_COUNTS,
         )
     )
-    return write_report(report, child(output_folder(spark, output_dir, "reports"), "metrics"))
+    return write_report(report, child(output_folder(spark, output_dir, "reports"), "metrics.json"))
 
 
 def rolling_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +91,11 @@ def histogram_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.p95_by_variant(read_table(spark, data_dir, "metric_samples"), RATE_STEP)
 
 
+def scraped_mean_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variants' mean response time over time, from their instances' scraped totals."""
+    return series.mean_duration_by_variant(read_table(spark, data_dir, "metric_samples"), RATE_STEP)
+
+
 def gauge_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's CPU and memory use, minute by minute."""
     return series.gauges_by_variant(read_table(spark, data_dir, "metric_samples"), MINUTE)

@@ -130,6 +130,19 @@ _LATEST_BY_STEP = _latest(f"(SELECT *, {_STEP} AS step_start FROM {_SAMPLES})",
 
 HISTOGRAM_P95 = f"SELECT * FROM {_p95(_LATEST_BY_STEP, 'variant, step_start')}"
 
+SCRAPED_MEAN_LATENCY = f"""
+WITH closing AS (
+    SELECT variant, {_STEP} AS step_start, s.value AS seconds, c.value AS requests
+    FROM {_SAMPLES} s JOIN {_SAMPLES} c USING (instance, variant, ts)
+    WHERE s.metric = 'prediction_duration_seconds_sum'
+        AND c.metric = 'prediction_duration_seconds_count'
+    QUALIFY ts = max(ts) OVER (PARTITION BY instance, variant, step_start)
+)
+SELECT variant, step_start, count(*) AS n_instances, sum(seconds) AS total_seconds,
+    sum(requests) AS total_count, total_seconds / nullif(total_count, 0) AS mean_seconds
+FROM closing GROUP BY variant, step_start
+"""
+
 GAUGE_SERIES = f"""
 SELECT variant, metric, date_trunc('minute', ts) AS step_start, count(*) AS n_instances,
     avg(value) AS mean_value, max(value) AS max_value,

@@ -67,12 +67,17 @@ class Deployment:
         routed = scoring.with_live_variant(typed, self.bundles, "ts")
         is_valid = F.col("error_type").isNull() & F.col("variant").isNotNull()
 
-        is_nonlinear = is_valid & F.col("variant").isin(list(self.nonlinear))
-        scored = scoring.with_estimates(routed.where(~is_nonlinear), self.bundles)
-        scored = scored.select(*routed.columns, "estimate")
-        for variant, model in self.nonlinear.items():
+        nonlinear = []
+        if self.nonlinear:
+            routed = materialize(routed)
+            asked = routed.where(is_valid & F.col("variant").isin(list(self.nonlinear)))
+            nonlinear = [row.variant for row in asked.select("variant").distinct().collect()]
+
+        linear = routed.where(~(is_valid & F.col("variant").isin(nonlinear)))
+        scored = scoring.with_estimates(linear, self.bundles).select(*routed.columns, "estimate")
+        for variant in nonlinear:
             own = routed.where(is_valid & (F.col("variant") == variant))
-            scored = scored.unionByName(model.transform(own))
+            scored = scored.unionByName(self.nonlinear[variant].transform(own))
         outcome = {
             "prediction": F.when(is_valid, scoring.quoted_price()),
             "error_type": F.when(~is_valid, PREDICTION_FAILED),

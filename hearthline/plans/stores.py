@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.times import DEFAULT_AS_OF, utc_text
+from hearthline.functions.times import DEFAULT_AS_OF, utc_label
 from hearthline.operators import catalog
 from hearthline.schemas import LONG, TEXT, record
-from hearthline.sources.files import child
+from hearthline.sources.files import child, written_once
 from hearthline.sources.tables import KeyedTable, read_table, table_path
 from hearthline.sources.workspace import output_folder
 
@@ -39,15 +39,18 @@ def collect_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _audited(audit: KeyedTable, rows: DataFrame, as_of: datetime) -> DataFrame:
     """Log the rows under this run, and return what the log holds for it; first attempts win."""
-    run = utc_text(as_of)
+    run = utc_label(as_of)
     audit.append_new(rows.withColumn("run", F.lit(run)))
     return audit.read().where(F.col("run") == run).drop("run")
 
 
-def _write_listing(listing: DataFrame, folder: str) -> DataFrame:
-    path = table_path(folder, "stored_objects")
-    listing.write.mode("overwrite").parquet(path)
-    return listing.sparkSession.read.schema(listing.schema).parquet(path)
+def _write_listing(listing: DataFrame, folder: str, change: str, as_of: datetime) -> DataFrame:
+    """Keep a run's listing in a folder of its own, which can be the next run's ``data_dir``."""
+    spark = listing.sparkSession
+    path = table_path(child(folder, f"{change}-{utc_label(as_of)}"), "stored_objects")
+    with written_once(spark, path) as draft:
+        listing.write.parquet(draft)
+    return spark.read.schema(listing.schema).parquet(path)
 
 
 def promote_candidates(
@@ -61,7 +64,8 @@ def promote_candidates(
     folder = output_folder(spark, output_dir, "stores")
     audit = KeyedTable(spark, child(folder, "promotions"), PROMOTIONS, ["run", "project"])
     candidates = _audited(audit, catalog.latest_candidates(objects), as_of)
-    return _write_listing(catalog.with_promoted_copies(objects, candidates, as_of), folder)
+    merged = catalog.with_promoted_copies(objects, candidates, as_of)
+    return _write_listing(merged, folder, "promoted", as_of)
 
 
 def rollback_candidates(
@@ -82,4 +86,5 @@ def rollback_candidates(
     )
     removed = _audited(removals, flagged.where("is_candidate_file"), as_of)
     kept = flagged.where(~F.col("is_candidate_file")).select(*objects.columns)
-    return catalog.summarize_rollback(removed, _write_listing(kept, folder), candidates)
+    remaining = _write_listing(kept, folder, "rolled-back", as_of)
+    return catalog.summarize_rollback(removed, remaining, candidates)

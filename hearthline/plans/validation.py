@@ -15,28 +15,30 @@ from hearthline.models.linear import LinearModel
 from hearthline.models.storage import load_model
 from hearthline.operators import scoring
 from hearthline.operators.feedback import join_feedback
-from hearthline.operators.validation import bin_residuals, regression_metrics, residuals
+from hearthline.operators.validation import METRICS, bin_residuals, regression_metrics, residuals
+from hearthline.schemas import DOUBLE, LONG, TEXT, record
 from hearthline.session import concurrently
-from hearthline.sources.files import child, write_document
+from hearthline.sources.files import child, unique_name, write_document
 from hearthline.sources.frames import local_frame
 from hearthline.sources.listings import read_processed
 from hearthline.sources.tables import read_table
 from hearthline.sources.workspace import output_folder
 
-RESIDUALS_FOLDER = "validation/residuals"
-
-_REPORT = "n_rows bigint, mse double, rmse double, mae double, r2 double, validated_at string"
+_REPORT = {"n_rows": LONG, **dict.fromkeys(METRICS, DOUBLE), "validated_at": TEXT}
 
 
 def file_validation(model: Model, listings: DataFrame, folder: str, as_of: datetime) -> dict:
-    """Score labelled listings, and file the report and the plots' points in a model's folder."""
-    spark, path = listings.sparkSession, child(folder, RESIDUALS_FOLDER)
+    """Score labelled listings, and file the report in a model's folder.
+
+    The report names, under ``points``, the table behind the two validation plots.
+    """
+    spark, table = listings.sparkSession, unique_name("validation/points")
     points = residuals(model.transform(listings))
-    points.write.mode("overwrite").parquet(path)
-    points = spark.read.schema(points.schema).parquet(path)
+    points.write.parquet(child(folder, table))
+    points = spark.read.schema(points.schema).parquet(child(folder, table))
     metrics = regression_metrics(points, actual="actual", estimate="predicted").first()
     report = {**metrics.asDict(), "timestamp": utc_text(as_of)}
-    write_document(spark, child(folder, VALIDATION_FILE), report)
+    write_document(spark, child(folder, VALIDATION_FILE), {**report, "points": table})
     return report
 
 
@@ -50,7 +52,7 @@ def validate_saved_model(
     """Validate the model in a folder against a processed data set."""
     model = load_model(spark, model_path)
     report = file_validation(model, read_processed(spark, data_path), output_dir, as_of)
-    return local_frame(spark, [tuple(report.values())], _REPORT)
+    return local_frame(spark, [tuple(report.values())], record(**_REPORT))
 
 
 def validate_model(
@@ -72,7 +74,7 @@ def validate_model(
         return bundle.model_role, bundle.variant, *report.values()
 
     reports = concurrently(spark, (partial(validate, bundle) for bundle in newest))
-    return local_frame(spark, reports, f"model_role string, variant string, {_REPORT}")
+    return local_frame(spark, reports, record(model_role=TEXT, variant=TEXT, **_REPORT))
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:

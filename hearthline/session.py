@@ -1,7 +1,8 @@
 """Session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -24,13 +25,29 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, extra: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("hearthline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(extra or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

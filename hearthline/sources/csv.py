@@ -1,20 +1,26 @@
 """Headed CSV in the common dialect: quotes are doubled and fields may span lines."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from hearthline.functions.text import named, parse_decimal, parse_integer, without_missing_tokens
 from hearthline.schemas import DOUBLE, LONG, TEXT
+from hearthline.sources.files import names_in
 
 # A file whose fields span lines is read by one task, so the writer keeps files moderate.
 ROWS_PER_FILE = 2_000_000
 
+_OUTPUT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 _INFINITY = r"(?i)\A\s*[+-]?inf(inity)?\s*\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as a folder of headed files in place of any earlier output."""
+    """Write the rows as a folder of headed files, replacing earlier output and nothing else."""
+    if other := [name for name in names_in(rows.sparkSession, path) if not _OUTPUT.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not a folder of earlier CSV output: found {other[0]}")
     rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         header=True,

@@ -1,11 +1,16 @@
 """Small documents and listings on any file system that Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_REPORT_ROWS = 100_000
+
 
 def child(folder: str, *names: str) -> str:
     """Join path segments, leaving a URI's scheme as it is."""
@@ -25,10 +30,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's direct entries; none if it is absent."""
+    file_system, target = locate(spark, folder)
+    if not file_system.exists(target):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(target)]
+
+
+def unique_name(stem: str) -> str:
+    """A name that no other file or folder has."""
+    return f"{stem}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def written_once(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the block a hidden draft folder, which then becomes ``path`` unless that exists.
+
+    Readers see all of the folder or none of it, and what an earlier attempt finished stays.
+    """
+    file_system, target = locate(spark, path)
+    _, draft = locate(spark, child(target.getParent().toString(), unique_name("_draft")))
+    try:
+        yield draft.toString()
+        if not file_system.exists(target) and not file_system.rename(draft, target):
+            raise OSError(f"Could not put {path} in place")
+    finally:
+        file_system.delete(draft, True)
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
     """Store a dictionary as a single JSON file. Times are written as text."""
     file_system, target = locate(spark, path)
-    content = json.dumps(document, indent=2, default=str, allow_nan=False).encode()
+    content = json.dumps(document, indent=2, default=str).encode()
     stream = file_system.create(target, True)
     try:
         stream.write(content)
@@ -48,6 +82,15 @@ def read_document(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Deliver a short report as a JSON file, and return the rows as they were delivered."""
+    rows = report.limit(MAX_REPORT_ROWS + 1).toArrow()
+    if len(rows) > MAX_REPORT_ROWS:
+        raise ValueError(f"A report of more than {MAX_REPORT_ROWS:,} rows belongs in a table")
+    write_document(report.sparkSession, path, {"rows": rows.to_pylist()})
+    return report.sparkSession.createDataFrame(rows, report.schema)
+
+
 def list_objects(spark: SparkSession, store: str, prefix: str = "") -> DataFrame:
     """The files under a prefix of a store, shaped like ``stored_objects`` but without bodies.
 

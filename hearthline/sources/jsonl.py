@@ -1,33 +1,22 @@
-"""JSON Lines files: reports, and the backups that the logs can be rebuilt from."""
+"""The JSON Lines backups that the logs can be rebuilt from."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthline.operators.joins import lookup_join
 from hearthline.schemas import BACKUP_LINES
-from hearthline.sources.files import child, exists, locate
+from hearthline.sources.files import child, exists, locate, written_once
 from hearthline.sources.frames import local_frame
 from hearthline.sources.workspace import materialize
 
 _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Deliver a report as JSON Lines, nulls included, and return it as delivered."""
-    report.write.mode("overwrite").options(ignoreNullFields=False, **_UTC_TIMES).json(path)
-    return read_report(report.sparkSession, path, report.schema)
-
-
-def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load a report that ``write_report`` delivered."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **_UTC_TIMES).json(path)
-
-
 def write_backup(records: DataFrame, folder: str, log_type: str, delivery: str | int) -> None:
-    """Add one delivery to a log's backup. Null fields, such as ``db_error``, are left out."""
+    """Add a delivery to a log's backup, once. Null fields, such as ``db_error``, are left out."""
     path = child(folder, log_type, f"delivery-{delivery}")
-    records.write.mode("overwrite").options(ignoreNullFields=True, **_UTC_TIMES).json(path)
+    with written_once(records.sparkSession, path) as draft:
+        records.write.options(ignoreNullFields=True, **_UTC_TIMES).json(draft)
 
 
 def read_backup_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,9 @@ def _require(listings: DataFrame, columns: tuple[str, ...], path: str) -> DataFr
     return listings
 
 
-def read_upload(spark: SparkSession, path: str) -> DataFrame:
+def read_upload(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """An uploaded CSV. It may have further columns, in any order, and need not have ids."""
-    return _require(read_csv(spark, path, RAW_LISTINGS), RAW_COLUMNS, path)
+    return _require(read_csv(spark, path, RAW_LISTINGS, multi_line), RAW_COLUMNS, path)
 
 
 def write_processed(listings: DataFrame, path: str) -> None:

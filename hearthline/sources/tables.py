@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from hearthline.functions.times import utc_date
 from hearthline.schemas import TABLES, TEXT
-from hearthline.sources.files import child, exists
+from hearthline.sources.files import child, exists, written_once
 from hearthline.sources.frames import local_frame
 
 LOG_DATE = "log_date"
@@ -100,7 +100,7 @@ def delivery_label(rows: DataFrame, *columns: str) -> str:
 
 @dataclass(frozen=True)
 class DeliveryTable:
-    """A table with one folder per delivery, which a repeat of that delivery writes afresh."""
+    """A table with one folder per delivery, which a repeat of that delivery leaves as it is."""
 
     spark: SparkSession
     path: str
@@ -108,15 +108,19 @@ class DeliveryTable:
 
     def write(self, rows: DataFrame, delivery: str | int) -> None:
         """Store one delivery's rows."""
-        folder = child(self.path, f"{DELIVERY}={delivery}")
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+        with written_once(self.spark, self._folder(delivery)) as draft:
+            rows.select(*self.schema.names).write.parquet(draft)
+
+    def read_one(self, delivery: str | int) -> DataFrame:
+        """The rows of one delivery."""
+        return read_if_present(self.spark, self._folder(delivery), self.schema)
 
     def read(self) -> DataFrame:
         """The rows of all deliveries."""
         return self._labelled().drop(DELIVERY)
 
     def read_others(self, delivery: str | int) -> DataFrame:
-        """The rows of all deliveries but this one, which an earlier attempt may have begun."""
+        """The rows of all deliveries but this one, which an earlier attempt may have stored."""
         return self._labelled().where(F.col(DELIVERY) != str(delivery)).drop(DELIVERY)
 
     def unseen(self, rows: DataFrame, key: str, delivery: str | int) -> DataFrame:
@@ -131,6 +135,9 @@ class DeliveryTable:
         latest = F.max_by(F.struct(*values), F.col(DELIVERY).cast("bigint"))
         return self._labelled().groupBy(*keys).agg(latest.alias("row")).select(*keys, "row.*")
 
+    def _folder(self, delivery: str | int) -> str:
+        return child(self.path, f"{DELIVERY}={delivery}")
+
     def _labelled(self) -> DataFrame:
         schema = StructType([*self.schema, StructField(DELIVERY, TEXT)])
         return read_if_present(self.spark, self.path, schema)

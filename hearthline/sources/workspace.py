@@ -2,14 +2,13 @@
 
 import logging
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.sources.files import child, locate
+from hearthline.sources.files import child, locate, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return child(shared_folder(spark), "hearthline", f"{purpose}-{uuid.uuid4().hex}")
+    return child(shared_folder(spark), "hearthline", unique_name(purpose))
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:

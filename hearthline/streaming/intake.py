@@ -5,10 +5,11 @@ copy comes it is ignored, and the executors hold nothing from one batch to the n
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.plans.feedback import receipt_table, record_delivery
+from hearthline.plans.feedback import feedback_receipts, record_delivery
 from hearthline.plans.serving import Deployment, answer_table, serve_delivery
 from hearthline.sources.tables import read_table
 from hearthline.sources.workspace import output_folder
@@ -35,8 +36,8 @@ def feedback_job(
     def record(batch: DataFrame, number: int) -> None:
         record_delivery(batch, predictions(batch.sparkSession), folder, number)
 
-    receipts = receipt_table(posts.sparkSession, folder)
-    return StreamJob(posts, folder, "feedback", record, receipts.read)
+    receipts = partial(feedback_receipts, posts.sparkSession, folder)
+    return StreamJob(posts, folder, "feedback", record, receipts)
 
 
 def stream_serve_predictions(

@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.schemas import TABLES
-from hearthline.sources.files import child, exists
+from hearthline.session import settings
+from hearthline.sources.files import child, written_once
 from hearthline.sources.tables import DeliveryTable, read_table, table_path
 from hearthline.sources.workspace import scratch_scope
 
 REPLAY_BATCHES = 3
+FILES_PER_BATCH = 1000
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -20,7 +29,8 @@ class StreamJob:
     """A stream, what to do with each of its batches, and how to read what has come of them.
 
     The checkpoint lies in ``folder``, so starting the same job again resumes it. Spark may then
-    hand the last batch to ``sink`` a second time, under the same number.
+    hand the last batch to ``sink`` a second time, under the same number. With ``large_state``,
+    state is kept in RocksDB instead of the executors' memory.
     """
 
     stream: DataFrame
@@ -29,6 +39,7 @@ class StreamJob:
     sink: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    large_state: bool = False
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Hand a batch to the sink, and drop any scratch tables that it needed."""
@@ -39,7 +50,9 @@ class StreamJob:
         """Start with a trigger such as ``processingTime="10 seconds"``."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", child(self.folder, "checkpoints", self.name))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query keeps the settings that it was started with.
+        with settings(self.stream.sparkSession, STATE_ON_DISK if self.large_state else {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result so far."""
@@ -53,7 +66,9 @@ def upserting(totals: DataFrame, keys: Sequence[str], folder: str, name: str) ->
     return StreamJob(totals, folder, name, table.write, lambda: table.read_latest(keys), "update")
 
 
-def follow(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def follow(
+    spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the schema of an input table."""
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.option("recursiveFileLookup", True).parquet(path)
@@ -62,15 +77,15 @@ def follow(spark: SparkSession, path: str, table: str, files_per_batch: int = 10
 def replay(
     spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream a stored table in about this many batches, to backfill a streaming job.
+    """Stream a stored table, to backfill a streaming job. A large one takes more ``batches``.
 
     A batch is made of whole files. Only a table with too few is first copied into more.
     """
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         path = child(folder, "inbox", table)
-        if not exists(spark, child(path, "_SUCCESS")):
-            per_file = math.ceil(rows.count() / batches)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(path)
+        with written_once(spark, path) as draft:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(draft)
         rows = spark.read.schema(rows.schema).parquet(path)
-    return follow(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), FILES_PER_BATCH)
+    return follow(spark, path, table, files_per_batch)

@@ -19,7 +19,8 @@ FEEDBACK_TYPES = ["rating", "actual_price", "accurate", "too_high", "too_low", "
 DECIMALS = [".5", "7.", "1.2e3", " 950\t", "+800", "-5", "0", "1e-3", "1e999", "12d", "0x10", "nan"]
 DECIMALS += ["1,200", "1_000", "١٢", "", None, "900\n", "1 2", "."]
 INTEGERS = ["02", " 3 ", "+4", "-1", "0", "2.0", "2147483647", "2147483648", "two", "", None]
-TEXTS = ["fine", "", " ", None, 'a "quoted", comma', "two\nlines", "back\\slash\\", "ü😀", "x" * 5000]
+TEXTS = ["fine", "", " ", None, 'a "quoted", comma', "two\nlines", "back\\slash\\"]
+TEXTS += ["ü😀", "x" * 5000]
 
 
 class Draws(random.Random):
@@ -76,7 +77,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _raw_listing(draw: Draws, listing_id: int) -> dict:
-    places = [*LOCATIONS, " Elm Park\t", "NA", " NA", None, f"Lane {listing_id % 15}", "  "]
+    places = [*LOCATIONS, "\u00a0Elm Park\t", "NA", " NA", None, f"Lane {listing_id % 15}", "  "]
     ranges = ["1000 - 1201", "1-2-3", "a-b", "900 -", "-1e-3", "34.46Sq. Meter"]
     sizes = [" 2 BHK", "3BHK", "Studio", "3", "2\t BHK", "2147483647 BHK", "null", None]
     return {
@@ -224,12 +225,12 @@ def _samples(draw: Draws) -> list[dict]:
     kinds += [("predictions_total", "predict"), ("predictions_total", "batch")]
     kinds += [("prediction_errors_total", "prediction_failed"), ("feedback_total", "rating")]
     kinds += [("system_cpu_percent", ""), ("system_memory_percent", "")]
-    kinds += [("prediction_duration_seconds_sum", "")]
+    kinds += [("prediction_duration_seconds_sum", ""), ("prediction_duration_seconds_count", "")]
     rows = []
     for instance, scrapes in {"pod-a": 60, "pod-B": 12, "pod-c": 3, "pod-d": 1}.items():
         for variant in SERVICES[:2]:
             for metric, label in kinds:
-                series = {"instance": instance, "metric": metric, "variant": variant, "label": label}
+                series = dict(instance=instance, metric=metric, variant=variant, label=label)
                 for tick in draw.sample(range(150), scrapes):
                     value = draw.mostly(float(draw.randint(0, 50)), NAN, 0.0)
                     rows.append({**series, "ts": ago(seconds=10 * tick), "value": value})
@@ -237,7 +238,7 @@ def _samples(draw: Draws) -> list[dict]:
 
 
 def _objects(draw: Draws) -> list[dict]:
-    files = ["metadata.json", "validation/model_metrics.json", "columns.json", "x/metadata.json", ""]
+    files = ["metadata.json", "validation/model_metrics.json", "model.json", "x/metadata.json", ""]
     folders = ["price_check_BO{}", "price_check_CO{}", "price_check_co{}", "price_check_CO{}x"]
     patterns = [f"models/{folder}/{file}" for folder in folders for file in files]
     patterns += ["data/raw/train_V{}.csv", "data/raw/train_V{}.csv.bak", "data/raw/train.csv"]

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hearthline.operators import joins
-from hearthline.session import build_session
+from hearthline.session import build_session, settings
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def nothing_fits_a_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def nothing_fits_a_broadcast(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> Iterator[None]:
     """Make joins take the route they take when both sides are huge."""
     monkeypatch.setattr(joins, "TRUSTED_ESTIMATE_BYTES", -1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)

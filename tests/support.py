@@ -68,19 +68,6 @@ def physical_plan(rows: DataFrame) -> str:
     return output.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
     """Stop the job in the block when it makes this call of a function, as a crash would."""

@@ -55,8 +55,8 @@ def _mutations(count):
     for _ in range(count):
         line = draw.choice(LINES[:6])
         for _ in range(draw.randint(1, 2)):
-            at = draw.randrange(len(line))
-            line = line[:at] + draw.choice(['"', *"{}[],:0e. ", ""]) + line[at + draw.randint(0, 2) :]
+            at, inserted = draw.randrange(len(line)), draw.choice(['"', *"{}[],:0e. ", ""])
+            line = line[:at] + inserted + line[at + draw.randint(0, 2) :]
         yield line
 
 

@@ -45,6 +45,6 @@ def test_a_row_exactly_a_week_old_is_on_neither_side_so_the_baseline_stands_in(s
 def test_without_current_rows_the_report_says_so(spark, tmp_path):
     data_dir = _data(tmp_path / "data", (ago(days=-1), {"bhk": 50}), (None, {"bhk": 50}))
     assert drift_report(spark, data_dir, str(tmp_path)).count() == 0
-    (report,) = (tmp_path / "drift").glob("*.json")
-    assert json.loads(report.read_text())["status"] == "no_current_data"
+    (report,) = json.loads((tmp_path / "drift.json").read_text())["rows"]
+    assert report["status"] == "no_current_data"
     assert dicts(monitor_drift(spark, data_dir))[0]["reason"] == "drift_check_failed"

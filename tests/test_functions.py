@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.functions import keys, listings, numbers, text, times
+from hearthline.session import settings
 from hearthline.sources.frames import local_frame
-from tests.support import AS_OF, ago, dicts, settings
+from tests.support import AS_OF, ago, dicts
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def test_bedrooms(check):
 
 def test_padding_is_stripped_from_the_ends_only(check):
     long_gap = "a" + " " * 100_000 + "b"
-    check(text.strip_padding, {" \t a  b \n": "a  b", "  ": "", long_gap: long_gap})
+    check(text.strip_padding, {"\u00a0\t a  b\u2003\n": "a  b", "  ": "", long_gap: long_gap})
 
 
 def test_versions_in_keys(check):
@@ -63,8 +64,8 @@ def test_reported_figures_have_halves_to_even_and_zero_for_no_data(check):
 def test_magnitude_buckets_keep_the_order(spark):
     values = [-1e308, -5.0, -1e-300, 0.0, 1e-300, 0.5, 3.0, 3.1, 1e308]
     rows = local_frame(spark, zip(values), "value double")
-    bucketed = dicts(rows.withColumn("bucket", numbers.magnitude_bucket(F.col("value"), 8)), "value")
-    buckets = [row["bucket"] for row in bucketed]
+    bucketed = rows.withColumn("bucket", numbers.magnitude_bucket(F.col("value"), 8))
+    buckets = [row["bucket"] for row in dicts(bucketed, "value")]
     assert buckets == sorted(buckets) and buckets[-1] - buckets[0] < 1500 * 8
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.feedback import join_feedback
 from hearthline.operators.joins import as_of_join, lookup_join
+from hearthline.session import settings
 from hearthline.sources.frames import local_frame
-from tests.support import ago, assert_same_rows, mapping, physical_plan, settings
+from tests.support import ago, assert_same_rows, mapping, physical_plan
 
 
 @pytest.fixture
@@ -56,9 +57,11 @@ def test_spark_can_split_a_much_discussed_prediction(spark, skewed, nothing_fits
 def test_as_of_join_matches_brute_force(spark):
     draw = random.Random(1)
 
+    def moment():
+        return ago(seconds=draw.choice([draw.randint(0, 90), 60 * draw.randint(0, 900)]))
+
     def draws(count):
-        seconds = (draw.choice([draw.randint(0, 90), 60 * draw.randint(0, 900)]) for _ in range(count))
-        return [(draw.choice("aaaabcd"), ago(seconds=s), n) for n, s in enumerate(seconds)]
+        return [(draw.choice("aaaabcd"), moment(), n) for n in range(count)]
 
     events, rows = draws(300), [*draws(300), ("stranger", ago(days=0), 300)]
     joined = as_of_join(

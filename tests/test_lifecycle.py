@@ -10,7 +10,7 @@ HOME = {"total_sqft": "1500", "location": "other", "bhk": "3", "bath": "2"}
 
 
 def _posts(ids, ts, **fields):
-    return [{"request_id": n, "ts": ts, "service": "s", "session_id": str(n), **fields} for n in ids]
+    return [dict(fields, request_id=n, ts=ts, service="s", session_id=str(n)) for n in ids]
 
 
 def test_the_loop_promotes_retrains_and_rolls_back_exactly_once(spark, sample_dir, tmp_path):

@@ -71,9 +71,9 @@ def test_least_squares(spark, data_dir, tmp_path):
 
 def test_ridge(spark, data_dir):
     x, y, _ = _dense(data_dir)
-    fitted = [row["weight"] for row in dicts(fitting.fit_ridge(spark, data_dir), "alpha", "position")]
+    fitted = dicts(fitting.fit_ridge(spark, data_dir), "alpha", "position")
     expected = np.concatenate([np.append(*_ridge(x, y, alpha)) for alpha in (0.1, 1, 10)])
-    assert fitted == pytest.approx(expected, abs=1e-7)
+    assert [row["weight"] for row in fitted] == pytest.approx(expected, abs=1e-7)
 
 
 def test_lasso(spark, data_dir):
@@ -94,7 +94,8 @@ def test_elastic_net(spark, data_dir):
 
 def test_grid_search_uses_consecutive_folds_and_saves_the_winners(spark, awkward_dir, tmp_path):
     x, y, _ = _dense(awkward_dir)
-    rows = dicts(fitting.grid_search_penalties(spark, awkward_dir, str(tmp_path)), "cv_mse", "alpha")
+    searched = fitting.grid_search_penalties(spark, awkward_dir, str(tmp_path))
+    rows = dicts(searched, "cv_mse", "alpha")
     ridge, lasso = ([r for r in rows if r["model_type"] == name] for name in ("ridge", "lasso"))
     for row in ridge:
         for number, fold in enumerate(np.array_split(np.arange(len(y)), 3), start=1):
@@ -109,7 +110,8 @@ def test_grid_search_uses_consecutive_folds_and_saves_the_winners(spark, awkward
 def test_mllib_finds_the_same_lasso(spark, awkward_dir, tmp_path):
     data = TrainingSet(read_table(spark, awkward_dir, "training_listings"))
     estimator = LinearRegression(elasticNetParam=1, standardization=False, tol=1e-14, maxIter=5000)
-    save_model(spark, MllibAlgorithm("mllib", estimator).fit(data, {"regParam": 0.1}), str(tmp_path))
+    fitted = MllibAlgorithm("mllib", estimator).fit(data, {"regParam": 0.1})
+    save_model(spark, fitted, str(tmp_path))
     models = load_model(spark, str(tmp_path)), Linear("own", 0.1, l1_ratio=1.0).fit(data, {})
     theirs, ours = (dicts(model.transform(data.rows), "listing_id") for model in models)
     assert [r["estimate"] for r in ours] == pytest.approx([r["estimate"] for r in theirs], abs=1e-3)

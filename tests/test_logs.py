@@ -48,6 +48,11 @@ def test_late_repeated_and_incomplete_rows(spark, tmp_path):
     assert mapping(refused, "prediction_id", "db_error") == reasons
 
 
+def test_a_delivered_table_is_logged_unchanged(spark, awkward_dir, tmp_path):
+    log = logs.append_delivered_table(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(log.drop("log_date"), read_table(spark, awkward_dir, "prediction_logs"))
+
+
 def test_what_a_failing_log_missed_is_restored_from_the_backup(spark, tmp_path):
     folder = str(tmp_path)
     _deliver(spark, folder, {"id": 1, "prediction": 10.0})
@@ -89,7 +94,8 @@ def test_backfilled_snapshots_hold_the_logged_values(spark, awkward_dir, tmp_pat
         assert row.pop("ts") == logged["ts"] and json.loads(row.pop("features")) == row
         for key, value in row.items():
             wanted = logged["sqft" if key == "total_sqft" else key]
-            assert value == (None if type(wanted) is float and not math.isfinite(wanted) else wanted)
+            is_missing = isinstance(wanted, float) and not math.isfinite(wanted)
+            assert value == (None if is_missing else wanted)
     completed = read_table(spark, str(tmp_path), "feature_logs")
     assert completed.count() == len(existing) + len(uncovered) and _has_unique_ids(completed)
 

@@ -40,7 +40,8 @@ def test_tasks_cut_their_groups_before_the_shuffle(spark):
 
 
 def test_unused_ids_stay_clear_of_all_taken_ones(spark):
-    numbered = with_unused_ids(spark.range(0, 50, 1, 4).toDF("n"), spark.range(9), spark.range(-7, 0))
+    taken = spark.range(9), spark.range(-7, 0)
+    numbered = with_unused_ids(spark.range(0, 50, 1, 4).toDF("n"), *taken)
     ids = {row["id"] for row in dicts(numbered)}
     assert len(ids) == 50 and max(ids) < -7
 

@@ -74,7 +74,8 @@ def test_sessions_keep_their_arm_and_a_fifth_meet_the_candidate(spark, sample_di
     assert len({arms[row["request_id"]] for row in requests if row["session_id"] is None}) == 2
 
     fewer = write_tables(tmp_path, prediction_requests=requests[::-7])
-    assert mapping(serving.assign_variants(spark, fewer), "request_id", "arm").items() <= arms.items()
+    arms_of_fewer = mapping(serving.assign_variants(spark, fewer), "request_id", "arm")
+    assert arms_of_fewer.items() <= arms.items()
     weighted = serving.assign_variants(spark, fewer, "user_ip", {"a": 1, "b": 0, "c": 3})
     assert {row["arm"] for row in dicts(weighted)} == {"a", "c"}
 
@@ -109,10 +110,12 @@ def test_feedback_is_stored_backed_up_and_counted_once(spark, awkward_dir, tmp_p
     with stopping_at(DeliveryTable, "write", call=2):
         feedback.record_feedback(spark, awkward_dir, folder)
     for _ in range(2):
-        status = mapping(feedback.record_feedback(spark, awkward_dir, folder), "request_id", "status")
+        receipts = dicts(feedback.record_feedback(spark, awkward_dir, folder), "request_id")
 
-    recorded, orphans = ([n for n in sorted(status) if status[n] == s] for s in ("recorded", "orphan"))
-    assert [row["id"] for row in dicts(read_table(spark, folder, "user_feedback"), "id")] == recorded
+    recorded = [row["request_id"] for row in receipts if row["status"] == "recorded"]
+    orphans = [row["request_id"] for row in receipts if row["status"] == "orphan"]
+    stored = dicts(read_table(spark, folder, "user_feedback"), "id")
+    assert [row["id"] for row in stored] == recorded and len(receipts) == 300
     parts = (tmp_path / "logs/backup/feedback").rglob("*.json")
     refused = ["db_error" in json.loads(line) for p in parts for line in p.read_text().splitlines()]
     assert (refused.count(False), refused.count(True)) == (len(recorded), len(orphans)) and orphans

@@ -11,20 +11,21 @@ from hearthline.functions.text import MISSING_TOKENS
 from hearthline.functions.times import DAY
 from hearthline.operators.windows import trailing_window
 from hearthline.schemas import DOUBLE, LONG, TEXT, record
+from hearthline.session import settings
 from hearthline.sources import files, workspace
 from hearthline.sources.csv import read_csv, write_csv
 from hearthline.sources.frames import collect_at_most, local_frame
 from hearthline.sources.jsonl import read_backup_lines
 from hearthline.sources.logs import log_table
 from hearthline.sources.tables import DeliveryTable, read_table
-from tests.support import AS_OF, ago, dicts, mapping, physical_plan, settings, table
+from tests.support import AS_OF, ago, dicts, mapping, physical_plan, table
 
 
 def test_csv_keeps_any_text_and_number(spark, tmp_path):
     draw = random.Random(6)
 
     def text():
-        return "".join(draw.choices('a ",\\\n\r\t#\'é😀﻿', k=draw.randint(1, 6)))
+        return "".join(draw.choices('a ",\\\n\r\t#\'é😀\ufeff', k=draw.randint(1, 6)))
 
     schema = record(first=TEXT, n=LONG, x=DOUBLE, last=TEXT)
     numbers = [1e-320, -0.1, 1e300, float("inf"), None]
@@ -48,6 +49,21 @@ def test_csv_types_are_inferred_after_the_tokens_are_gone(spark, tmp_path):
     assert inferred.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
 
 
+def test_csv_output_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "upload.csv").write_text("a\n1\n")
+    for path in (tmp_path, tmp_path / "upload.csv"):
+        with pytest.raises(FileExistsError, match="upload.csv"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "upload.csv").read_text() == "a\n1\n"
+
+
+def test_a_write_that_fails_leaves_nothing_behind(spark, tmp_path):
+    with pytest.raises(KeyError), files.written_once(spark, str(tmp_path / "out")) as draft:
+        spark.range(1).write.parquet(draft)
+        raise KeyError("stopped on purpose")
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_keyed_table_stores_each_key_once(spark, tmp_path):
     log = log_table(spark, str(tmp_path), "user_feedback")
     assert log.read().count() == 0
@@ -68,9 +84,9 @@ def test_a_time_window_reaches_the_scan_and_skips_dates(spark, tmp_path):
     assert "GreaterThan(ts," in plan and ">= 2024-01-30" in plan and "variant" not in plan
 
 
-def test_later_deliveries_revise_earlier_ones(spark, tmp_path):
+def test_later_deliveries_revise_earlier_ones_and_repeats_change_nothing(spark, tmp_path):
     totals = DeliveryTable(spark, str(tmp_path / "totals"), record(key=TEXT, total=LONG))
-    for number, rows in [(9, [("a", 1), ("b", 1)]), (10, [("c", 0)]), (10, [("a", 2)])]:
+    for number, rows in [(9, [("a", 1), ("b", 1)]), (10, [("a", 2)]), (10, [("c", 0)])]:
         totals.write(local_frame(spark, rows, totals.schema), number)
     assert mapping(totals.read_latest(["key"]), "key", "total") == {"a": 2, "b": 1}
 

@@ -7,7 +7,8 @@ from importlib.util import find_spec
 import pytest
 
 from hearthline.cli import jobs
-from tests.support import assert_same_rows, physical_plan, run_sql, settings
+from hearthline.session import settings
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
 def sql_of(job) -> str | None:
@@ -50,5 +51,5 @@ def test_on_awkward_data_in_another_time_zone(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", JOINING_LOOKUPS)
-def test_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, nothing_fits_a_broadcast, name):
+def test_with_lookups_too_large_to_broadcast(spark, awkward_dir, nothing_fits_a_broadcast, name):
     _check(spark, name, awkward_dir)

@@ -2,7 +2,7 @@
 
 from hearthline.functions.times import HOUR
 from hearthline.plans import stores
-from tests.support import AS_OF, assert_same_rows, dicts, mapping, read_rows, write_tables
+from tests.support import AS_OF, assert_same_rows, dicts, mapping, write_tables
 
 
 def _listing(folder, **projects):
@@ -37,7 +37,7 @@ def test_a_role_without_models_goes_on_with_version_two(spark, tmp_path):
 def test_a_promotion_retried_on_its_own_result_copies_nothing_more(spark, tmp_path):
     before, folder = _listing(tmp_path / "before", p=_models("BO1", "CO5")), str(tmp_path / "out")
     first = stores.promote_candidates(spark, before, folder).drop("copied_from").toArrow()
-    after = write_tables(tmp_path / "after", stored_objects=first.to_pylist())
+    after = f"{folder}/promoted-20240131T000000"
     assert_same_rows(stores.promote_candidates(spark, after, folder).drop("copied_from"), first)
     (entry,) = dicts(spark.read.parquet(f"{folder}/promotions"))
     assert (entry["candidate_version"], entry["production_version"]) == (5, 2)
@@ -48,7 +48,7 @@ def test_a_rollback_retried_on_its_own_result_removes_nothing_more(spark, tmp_pa
     before, folder = _listing(tmp_path / "before", p=_models("CO2", "CO9")), str(tmp_path / "out")
     first = dicts(stores.rollback_candidates(spark, before, folder))
     assert list(first[0].values()) == ["p", 9, 1, 10, 2, 1]
-    after = write_tables(tmp_path / "after", stored_objects=read_rows(folder, "stored_objects"))
+    after = f"{folder}/rolled-back-20240131T000000"
     assert dicts(stores.rollback_candidates(spark, after, folder)) == first
     removed = dicts(spark.read.parquet(f"{folder}/removed_objects"))
     assert [row["object_key"] for row in removed] == _models("CO9")

@@ -70,7 +70,8 @@ def test_a_late_snapshot_revises_open_windows(spark, tmp_path):
 
 
 def test_the_watermarked_join_finds_all_matches_within_its_lateness(spark, awkward_dir, tmp_path):
-    logs = (replay(spark, awkward_dir, t, str(tmp_path)) for t in ("prediction_logs", "user_feedback"))
+    names = ("prediction_logs", "user_feedback")
+    logs = (replay(spark, awkward_dir, name, str(tmp_path)) for name in names)
     writer = matching.watermarked_matches(*logs, lateness=30 * DAY).writeStream
     writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
     writer.trigger(availableNow=True).start(str(tmp_path / "matches")).awaitTermination()

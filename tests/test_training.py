@@ -95,8 +95,9 @@ def test_a_failing_algorithm_never_wins_and_the_earlier_wins_a_tie(spark, tiny_d
     assert outcomes == [(True, False), (False, True), (False, False)]
 
     (report,) = dicts(validate_saved_model(spark, model, data, model))
-    assert _document(tmp_path / "model/validation/model_metrics.json")["r2"] == report["r2"]
-    assert spark.read.parquet(f"{model}/validation/residuals").count() == report["n_rows"] == 500
+    filed = _document(tmp_path / "model/validation/model_metrics.json")
+    assert filed["r2"] == report["r2"]
+    assert spark.read.parquet(f"{model}/{filed['points']}").count() == report["n_rows"] == 500
 
 
 def test_validating_an_absent_model_fails_clearly(spark, tmp_path):
@@ -159,8 +160,14 @@ def test_the_first_model_of_a_store_goes_to_production(spark, tiny_dir, tmp_path
     assert (row["model_role"], row["model_version"]) == ("BO", 2)
 
 
+def test_model_folders_from_before_the_registry_keep_their_versions(spark, tmp_path):
+    for name in ("price_check_BO3", "price_check_CO08", "price_check_CO99.zip"):
+        (tmp_path / "models" / name).mkdir(parents=True)
+    assert Registry(spark, str(tmp_path)).reserve("first run").variant == "price_check_CO9"
+
+
 @pytest.mark.parametrize(("features", "n_drifted"), [({"bhk": 9}, 1), ({"bhk": 9, "bath": 9}, 2)])
-def test_retraining_needs_two_drifted_features_and_happens_once(spark, tmp_path, features, n_drifted):
+def test_two_drifted_features_cause_one_retraining(spark, tmp_path, features, n_drifted):
     snapshots = [{"id": 1, "ts": AS_OF, "features": json.dumps(features)}]
     data_dir = write_tables(tmp_path / "data", **{**awkward_tables(), "feature_logs": snapshots})
     store = str(tmp_path / "store")
@@ -169,7 +176,7 @@ def test_retraining_needs_two_drifted_features_and_happens_once(spark, tmp_path,
     )
     assert first == retry and first["n_drifted"] == n_drifted
     if n_drifted == 2:
-        assert (first["retrained"], first["candidate_version"], first["data_rows"]) == (True, 12, 203)
+        assert first["retrained"] and (first["candidate_version"], first["data_rows"]) == (12, 203)
         assert Registry(spark, store).bundles().agg(F.max("model_version")).first()[0] == 12
     else:
         assert not first["retrained"] and first["model_type"] is None

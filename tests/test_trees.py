@@ -86,7 +86,8 @@ def test_cross_validating_all_settings_at_once_equals_one_by_one(spark):
     grid = [{"n_estimators": 2, "max_depth": 6}, {"n_estimators": 5, "max_depth": 2}]
     together = TreeLearner("forest", grid=grid).cross_validate(data)
     for setting, errors in zip(grid, together):
-        assert errors == pytest.approx(TreeLearner("forest", grid=[setting]).cross_validate(data)[0])
+        (alone,) = TreeLearner("forest", grid=[setting]).cross_validate(data)
+        assert errors == pytest.approx(alone)
 
     rows = dicts(data.rows)
     prices, folds = (np.array([row[name] for row in rows]) for name in ("price", "fold"))
