@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from threading import Lock
-from typing import Any, Protocol, TypeVar
+from typing import Any, NamedTuple, Protocol, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,13 @@ class Model(Protocol):
         """Rebuild the model from what ``export`` wrote and returned."""
 
 
+class Search(NamedTuple):
+    """Each setting's mean squared error per left-out fold, and how to refit one on all rows."""
+
+    fold_errors: list[list[float]]
+    refit: Callable[[Setting], Model]
+
+
 class Algorithm(Protocol):
     """A way to fit a model, with the settings that tuning should try."""
 
@@ -63,5 +70,5 @@ class Algorithm(Protocol):
     def fit(self, data: TrainingSet, setting: Setting) -> Model:
         """Fit on all rows."""
 
-    def cross_validate(self, data: TrainingSet) -> list[list[float]]:
-        """For each setting of the grid, the mean squared error on each left-out fold."""
+    def cross_validate(self, data: TrainingSet) -> Search:
+        """Try every setting of the grid."""

@@ -8,6 +8,7 @@ and all penalties, folds and refits are solved from them without reading the lis
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import NUMERIC_FEATURES
-from hearthline.models.base import Setting, TrainingSet
+from hearthline.models.base import Search, Setting, TrainingSet
 from hearthline.models.features import Scaling, with_location_code, with_location_value
 from hearthline.models.splits import FOLDS
 from hearthline.schemas import DOUBLE
@@ -220,7 +221,7 @@ class Linear:
     def fit(self, data: TrainingSet, setting: Setting) -> LinearModel:
         return replace(self, **setting)._solve(data.summary(location_moments), data.locations)
 
-    def cross_validate(self, data: TrainingSet) -> list[list[float]]:
+    def cross_validate(self, data: TrainingSet) -> Search:
         moments = data.summary(location_moments)
 
         def error(setting: Setting, fold: int) -> float:
@@ -228,7 +229,8 @@ class Linear:
             model = replace(self, **setting)._solve(others, data.locations)
             return moments.where(moments.fold == fold).mean_squared_error(model)
 
-        return [[error(setting, fold) for fold in range(FOLDS)] for setting in self.grid]
+        errors = [[error(setting, fold) for fold in range(FOLDS)] for setting in self.grid]
+        return Search(errors, partial(self.fit, data))
 
     def objective(self, data: TrainingSet, model: LinearModel) -> float:
         """The value, at the model's weights, of the expression that is minimised."""

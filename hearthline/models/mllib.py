@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import NUMERIC_FEATURES
-from hearthline.models.base import Setting, TrainingSet
+from hearthline.models.base import Search, Setting, TrainingSet
 from hearthline.models.features import with_location_code
 from hearthline.models.splits import FOLDS
 from hearthline.operators.validation import regression_metrics
@@ -66,13 +67,14 @@ class MllibAlgorithm:
     def fit(self, data: TrainingSet, setting: Setting) -> MllibModel:
         return self._fit(data.rows, data.locations, setting)
 
-    def cross_validate(self, data: TrainingSet) -> list[list[float]]:
+    def cross_validate(self, data: TrainingSet) -> Search:
         def error(setting: Setting, fold: int) -> float:
             left_out = F.col("fold") == fold
             model = self._fit(data.rows.where(~left_out), data.locations, setting)
             return regression_metrics(model.transform(data.rows.where(left_out))).first().mse
 
-        return [[error(setting, fold) for fold in range(FOLDS)] for setting in self.grid]
+        errors = [[error(setting, fold) for fold in range(FOLDS)] for setting in self.grid]
+        return Search(errors, partial(self.fit, data))
 
     def _fit(self, rows: DataFrame, locations: list[str], setting: Setting) -> MllibModel:
         encoders = [OneHotEncoder(inputCol="category", outputCol="indicators")] if locations else []

@@ -72,7 +72,10 @@ class Registry:
 
     def adopt(self, bundles: DataFrame) -> "Registry":
         """Copy in the bundles that were deployed before this registry was kept."""
-        self.events.append_new(bundles.withColumn("event", F.lit(REGISTERED)).to(EVENTS))
+        known = [event.variant for event in self._history() if event.event == REGISTERED]
+        unknown = bundles.where(~F.col("variant").isin(known))
+        if not unknown.isEmpty():
+            self.events.append(unknown.withColumn("event", F.lit(REGISTERED)).to(EVENTS))
         return self
 
     def bundles(self) -> DataFrame:

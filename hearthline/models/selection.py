@@ -10,7 +10,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from hearthline.functions.times import as_utc
-from hearthline.models.base import Algorithm, Model, Setting, TrainingSet
+from hearthline.models.base import Algorithm, Model, Search, Setting, TrainingSet
 from hearthline.models.features import location_sizes
 from hearthline.models.linear import Linear
 from hearthline.models.splits import Split
@@ -57,9 +57,9 @@ def training_side(split: Split) -> TrainingSet:
     return TrainingSet(split.train, list(location_sizes(split.rows)))
 
 
-def best_setting(algorithm: Algorithm, fold_errors: Sequence[Sequence[float]]) -> Setting:
+def best_setting(algorithm: Algorithm, search: Search) -> Setting:
     """The setting with the lowest mean error over the folds; the earlier one wins a tie."""
-    means = [fmean(errors) for errors in fold_errors]
+    means = [fmean(errors) for errors in search.fold_errors]
     return algorithm.grid[means.index(min(means))]
 
 
@@ -87,8 +87,12 @@ class Run:
 
 def _tune(algorithm: Algorithm, data: TrainingSet, test: DataFrame) -> Run:
     try:
-        setting = best_setting(algorithm, algorithm.cross_validate(data)) if algorithm.grid else {}
-        model = algorithm.fit(data, setting)
+        if algorithm.grid:
+            search = algorithm.cross_validate(data)
+            setting = best_setting(algorithm, search)
+            model = search.refit(setting)
+        else:
+            setting, model = {}, algorithm.fit(data, {})
         return Run(algorithm, setting, model, measure(model, test))
     except Exception:
         log.exception("Training %s failed; the other algorithms go on", algorithm.name)

@@ -13,11 +13,11 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import uniform_hash
-from hearthline.models.base import Setting, TrainingSet
+from hearthline.models.base import Search, Setting, TrainingSet
 from hearthline.models.cells import MAX_BINS, CellGrid, cell_codes, learn_grid
 from hearthline.models.splits import FOLDS, SEED
 from hearthline.models.subtrees import LEAF, LOCATION, MIN_GAIN, grow_subtree, walk_subtree
@@ -55,7 +55,7 @@ class Trees:
             descended = _descend(cells, levels[-1]).where(F.col("feature") != LEAF)
             cells = materialize(descended.select(*cells.columns))
             most_cells = cells.groupBy(*_NODE).count().agg(F.max("count")).first()[0] or 0
-        nodes = cells.groupBy(*_NODE).applyInArrow(
+        nodes = _by_subtree(cells).applyInArrow(
             lambda key, own: grow_subtree(key[0].as_py(), key[1].as_py(), own, max_depth), NODES
         )
         for level in levels:
@@ -70,11 +70,24 @@ class Trees:
             reached = {f"depth_{depth}": F.col("value") for depth in depths if depth >= level}
             top = self.nodes.where(F.col("node") < 2 << level)
             cells = _descend(cells, top).withColumns(reached).select(*cells.columns)
-        subtrees = cells.groupBy(*_NODE).cogroup(self.nodes.groupBy("tree", "root"))
+        subtrees = _by_subtree(cells).cogroup(self.nodes.groupBy("tree", "root"))
         return subtrees.applyInArrow(
             lambda own, nodes: walk_subtree(own, nodes, depths), cells.schema
         )
 
+    def part(self, first: int, n_trees: int, max_depth: int) -> "Trees":
+        """Some consecutive trees, numbered from 0 again and cut off at a depth."""
+        tree, node = F.col("tree") - first, F.col("node")
+        kept = self.nodes.where(tree.between(0, n_trees - 1) & (node < 2 << max_depth))
+        feature = F.when(node < 1 << max_depth, F.col("feature")).otherwise(LEAF)
+        return replace(self, nodes=kept.withColumns({"tree": tree, "feature": feature}))
+
+
+def _by_subtree(cells: DataFrame) -> GroupedData:
+    """Subtrees are much work for few bytes, so Spark must not merge their partitions by size."""
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(partitions, *_NODE).groupBy(*_NODE)
+
 
 def _split_level(cells: DataFrame, may_split: bool) -> DataFrame:
     """The value and best split of every node that holds cells, as ``grow_subtree`` finds them."""
@@ -131,11 +144,17 @@ class TreeModel:
         return self.grid.locations
 
     def transform(self, homes: DataFrame) -> DataFrame:
+        scored = self.with_estimates_by_depth(homes, [self.max_depth])
+        return scored.withColumn("estimate", F.col("estimates")[self.max_depth]).drop("estimates")
+
+    def with_estimates_by_depth(self, homes: DataFrame, depths: Sequence[int]) -> DataFrame:
+        """Add ``estimates``, a map from each depth to the estimate of the trees cut off there."""
         placed = self.grid.with_cell(homes)
         visits = placed.select("cell").distinct().withColumn("tree", _each_tree(self.n_trees))
-        walked = self.trees.walk(visits, [self.max_depth])
-        estimates = walked.groupBy("cell").agg(F.avg(f"depth_{self.max_depth}").alias("estimate"))
-        return lookup_join(placed, materialize(estimates), ["cell"]).drop("cell")
+        means = F.array(*(F.avg(f"depth_{depth}") for depth in depths))
+        estimates = F.map_from_arrays(F.lit(list(depths)), means).alias("estimates")
+        by_cell = materialize(self.trees.walk(visits, depths).groupBy("cell").agg(estimates))
+        return lookup_join(placed, by_cell, ["cell"]).drop("cell")
 
     def export(self, folder: str) -> dict:
         table = unique_name("nodes")
@@ -198,8 +217,8 @@ class _Binned:
             self.listings.repartitionByRange(tasks, "cell", "listing_id")
             .withColumn("tree", _each_tree(n_trees))
             .withColumn("draw", draw)
+            .where(F.col("draw") >= _POISSON_CDF[0])
             .withColumn("weight", F.expr(f"CASE {branches} ELSE {len(_POISSON_CDF)} END"))
-            .where("weight > 0")
         )
 
 
@@ -234,36 +253,24 @@ class TreeLearner:
         trees = learner._grow(binned, [F.lit(True)])
         return TreeModel(binned.grid, trees, learner.n_trees, learner.max_depth)
 
-    def cross_validate(self, data: TrainingSet) -> list[list[float]]:
-        """Grow only the largest setting. The others are its first trees, cut off higher up."""
+    def cross_validate(self, data: TrainingSet) -> Search:
+        """Grow only the largest setting, once without each fold and once on all rows.
+
+        Every other setting is the first trees of that, cut off higher up.
+        """
         binned = data.summary(_Binned.of)
-        learners = {f"setting_{i}": replace(self, **setting) for i, setting in enumerate(self.grid)}
-        depths = sorted({learner.max_depth for learner in learners.values()})
-        widest = max(learners.values(), key=lambda learner: learner.n_trees)
-        n, fold, tree = widest.n_trees, F.col("fold"), F.col("tree")
-
-        def estimate(learner: TreeLearner) -> Column:
-            return F.avg(F.when(tree % n < learner.n_trees, F.col(f"depth_{learner.max_depth}")))
-
-        def mean_squared_error(name: str) -> Column:
-            in_cell = F.col("variance") + (F.col("price") - F.col(name)) ** 2
-            return F.sum(F.col("weight") * in_cell) / F.sum("weight")
-
-        subsets = [fold != left_out for left_out in range(FOLDS)]
-        trees = replace(widest, max_depth=depths[-1])._grow(binned, subsets)
-        visits = binned.totals.withColumn("tree", _each_tree(n))
-        errors = sorted(
-            trees.walk(visits.select("cell", (fold * n + tree).alias("tree")), depths)
-            .groupBy("cell", (tree / n).cast(INT).alias("fold"))
-            .agg(*(estimate(learner).alias(name) for name, learner in learners.items()))
-            .join(binned.totals, ["cell", "fold"])
-            .groupBy("fold")
-            .agg(*map(mean_squared_error, learners))
-            .collect()
-        )
-        if len(errors) < FOLDS:
-            raise ValueError(f"There are too few listings for {FOLDS} folds")
-        return [list(by_fold) for by_fold in zip(*(row[1:] for row in errors))]
+        learners = [replace(self, **setting) for setting in self.grid]
+        widest = max(learners, key=lambda learner: learner.n_trees)
+        largest = replace(widest, max_depth=max(learner.max_depth for learner in learners))
+        without_fold = [F.col("fold") != fold for fold in range(FOLDS)]
+        trees = largest._grow(binned, [*without_fold, F.lit(True)])
+
+        def refit(setting: Setting) -> TreeModel:
+            chosen = replace(self, **setting)
+            size = chosen.n_trees, chosen.max_depth
+            return TreeModel(binned.grid, trees.part(FOLDS * largest.n_trees, *size), *size)
+
+        return Search(_fold_errors(trees, largest.n_trees, binned.totals, learners), refit)
 
     def _grow(self, binned: _Binned, subsets: list[Column]) -> Trees:
         """Grow a model on each subset of the rows at once, numbering their trees consecutively."""
@@ -282,3 +289,33 @@ class TreeLearner:
         cells = sample.groupBy("cell", "tree").agg(F.array(*sums).alias("sums"))
         cells = cells.select("cell", F.inline("sums")).where("weight > 0")
         return Trees.grow(cells, self.max_depth, binned.n_cells)
+
+
+def _fold_errors(
+    trees: Trees, trees_per_fold: int, totals: DataFrame, learners: list[TreeLearner]
+) -> list[list[float]]:
+    """Each learner's mean squared error on every fold, by the trees that were grown without it."""
+    fold, tree = F.col("fold"), F.col("tree")
+
+    def estimate(learner: TreeLearner) -> Column:
+        is_member = tree % trees_per_fold < learner.n_trees
+        return F.avg(F.when(is_member, F.col(f"depth_{learner.max_depth}")))
+
+    def mean_squared_error(index: int) -> Column:
+        in_cell = F.col("variance") + (F.col("price") - F.col("estimates")[index]) ** 2
+        return F.sum(F.col("weight") * in_cell) / F.sum("weight")
+
+    visits = totals.withColumn("tree", _each_tree(trees_per_fold))
+    visits = visits.select("cell", (fold * trees_per_fold + tree).alias("tree"))
+    folds = sorted(
+        trees.walk(visits, sorted({learner.max_depth for learner in learners}))
+        .groupBy("cell", (tree / trees_per_fold).cast(INT).alias("fold"))
+        .agg(F.array(*map(estimate, learners)).alias("estimates"))
+        .join(totals, ["cell", "fold"])
+        .groupBy("fold")
+        .agg(F.array(*map(mean_squared_error, range(len(learners)))).alias("errors"))
+        .collect()
+    )
+    if len(folds) < FOLDS:
+        raise ValueError(f"There are too few listings for {FOLDS} folds")
+    return [list(errors) for errors in zip(*(row.errors for row in folds))]

@@ -41,7 +41,7 @@ class DriftRules:
 def drift_percentage(reference: Column, current: Column) -> Column:
     """The shift in percent of the signed reference mean: a zero or negative one never drifts."""
     shift = F.abs(current - reference)
-    return F.when(shift.isNull() | (reference == 0), shift * 0).otherwise(shift / reference * 100)
+    return F.when(reference != 0, shift / reference * 100).when(shift.isNotNull(), 0.0)
 
 
 def exceeds(percentage: Column, threshold: float) -> Column:

@@ -77,12 +77,12 @@ def as_of_join(
     is sorted one time step at a time, and only each step's closing event is carried forward, so
     a key with a large share of all events is still spread over many tasks.
     """
-    timeline = (
-        sharing_a_key(events, rows, key)
-        .select(key, "ts", F.struct("ts", value).alias("event"))
-        .unionByName(rows.select(key, "ts", F.struct("*").alias("row")), allowMissingColumns=True)
-        .withColumn("step", floor_to("ts", step))
-    )
+    relevant = sharing_a_key(events, rows, key)
+    timeline = materialize(
+        relevant.select(key, "ts", F.struct("ts", value).alias("event")).unionByName(
+            rows.select(key, "ts", F.struct("*").alias("row")), allowMissingColumns=True
+        )
+    ).withColumn("step", floor_to("ts", step))
     so_far = Window.partitionBy(key, "step").orderBy("ts")
     matched = timeline.withColumn("event", F.max("event").over(so_far))
     matched = matched.where(F.col("row").isNotNull())

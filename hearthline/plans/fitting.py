@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,13 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_listings")
 
 
-def _fit_and_store(algorithm: Algorithm, data: TrainingSet, setting: Setting, folder: str) -> Model:
-    """Fit a model, save it under the algorithm's name and return it as loaded from there."""
-    spark, path = data.rows.sparkSession, child(folder, algorithm.name)
+def _stored(
+    spark: SparkSession, model: Model, algorithm: Algorithm, setting: Setting, folder: str
+) -> Model:
+    """Save a model under its algorithm's name, and return it as loaded from there."""
+    path = child(folder, algorithm.name)
     metadata = {"model_type": algorithm.name, "params": algorithm.parameters(setting)}
-    save_bundle(spark, algorithm.fit(data, setting), path, metadata)
+    save_bundle(spark, model, path, metadata)
     return load_model(spark, path)
 
 
@@ -52,7 +54,8 @@ def fit_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Fit and save the least-squares model, and score all listings with the reloaded one."""
     listings = _listings(spark, data_dir)
     folder = output_folder(spark, output_dir, "models")
-    model = _fit_and_store(selection.LEAST_SQUARES, TrainingSet(listings), {}, folder)
+    fitted = selection.LEAST_SQUARES.fit(TrainingSet(listings), {})
+    model = _stored(spark, fitted, selection.LEAST_SQUARES, {}, folder)
     r2 = selection.measure(model, listings)["r2"]
     return _predictions(model, listings).withColumn("r2", F.lit(r2).cast("double"))
 
@@ -102,13 +105,9 @@ def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     split = hold_out(_listings(spark, data_dir))
     setting = {"max_depth": max(selection.TREE_DEPTHS)}
     deepest = selection.DECISION_TREE.fit(selection.training_side(split), setting)
-
-    def scored(depth: int) -> DataFrame:
-        predictions = _predictions(replace(deepest, max_depth=depth), split.rows, "is_test")
-        return predictions.select(F.lit(depth).alias("max_depth"), "*")
-
-    by_depth = concurrently(spark, (partial(scored, depth) for depth in selection.TREE_DEPTHS))
-    return reduce(DataFrame.unionByName, by_depth)
+    scored = deepest.with_estimates_by_depth(split.rows, selection.TREE_DEPTHS)
+    by_depth = scored.select("*", F.explode("estimates").alias("max_depth", "prediction"))
+    return by_depth.select("max_depth", "listing_id", "is_test", "price", "prediction")
 
 
 def fit_forest(
@@ -122,7 +121,8 @@ def fit_forest(
     split = hold_out(_listings(spark, data_dir))
     setting = {"n_estimators": n_trees, "max_depth": max_depth}
     folder = output_folder(spark, output_dir, "models")
-    model = _fit_and_store(selection.RANDOM_FOREST, selection.training_side(split), setting, folder)
+    fitted = selection.RANDOM_FOREST.fit(selection.training_side(split), setting)
+    model = _stored(spark, fitted, selection.RANDOM_FOREST, setting, folder)
     return _predictions(model, split.rows, "is_test")
 
 
@@ -134,12 +134,12 @@ def grid_search_penalties(
     folder = output_folder(spark, output_dir, "models")
     rows = []
     for algorithm in (selection.LASSO, selection.RIDGE):
-        fold_errors = algorithm.cross_validate(data)
-        best = selection.best_setting(algorithm, fold_errors)
-        _fit_and_store(algorithm, data, best, folder)
+        search = algorithm.cross_validate(data)
+        best = selection.best_setting(algorithm, search)
+        _stored(spark, search.refit(best), algorithm, best, folder)
         rows += [
             (algorithm.name, setting["alpha"], *errors, fmean(errors), setting == best)
-            for setting, errors in zip(algorithm.grid, fold_errors)
+            for setting, errors in zip(algorithm.grid, search.fold_errors)
         ]
     errors = "mse_1 double, mse_2 double, mse_3 double, cv_mse double"
     return local_frame(spark, rows, f"model_type string, alpha double, {errors}, is_best boolean")

@@ -24,7 +24,17 @@ from hearthline.operators.profiling import profile
 from hearthline.operators.validation import METRICS
 from hearthline.plans.runs import record_runs
 from hearthline.plans.validation import file_validation
-from hearthline.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, TRAINING_RUNS, record
+from hearthline.schemas import (
+    DOUBLE,
+    FLAG,
+    INT,
+    LONG,
+    MODEL_BUNDLES,
+    TEXT,
+    TIME,
+    TRAINING_RUNS,
+    record,
+)
 from hearthline.session import concurrently
 from hearthline.sources.files import child, list_objects, write_document
 from hearthline.sources.frames import local_frame, single_row
@@ -35,7 +45,7 @@ from hearthline.sources.listings import (
     with_listing_ids,
     write_processed,
 )
-from hearthline.sources.tables import read_table, table_path
+from hearthline.sources.tables import read_if_present, read_table, table_path
 from hearthline.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -83,9 +93,9 @@ _RETRAINING = record(
 
 
 def open_registry(spark: SparkSession, data_dir: str, store: str | None) -> Registry:
-    """The registry of a store, holding at least the bundles in ``data_dir``."""
-    registry = Registry(spark, output_folder(spark, store, "store"))
-    return registry.adopt(read_table(spark, data_dir, "model_bundles"))
+    """The registry of a store, holding at least the bundles in ``data_dir``, if there are any."""
+    bundles = read_if_present(spark, table_path(data_dir, "model_bundles"), MODEL_BUNDLES)
+    return Registry(spark, output_folder(spark, store, "store")).adopt(bundles)
 
 
 def run_experiment(

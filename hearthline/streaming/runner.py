@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,7 +54,8 @@ class StreamJob:
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", child(self.folder, "checkpoints", self.name))
         # A query keeps the settings that it was started with.
-        with settings(self.stream.sparkSession, STATE_ON_DISK if self.large_state else {}):
+        own_settings = STATE_ON_DISK if self.large_state else {}
+        with _STARTING, settings(self.stream.sparkSession, own_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives exactly that result, by a plan that scales."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -35,19 +36,37 @@ def _check(spark, name, data_dir):
     assert_same_rows(result, run_sql(sql_of(STATED[name]), data_dir))
 
 
+def _check_side_by_side(spark, request, data_dir):
+    """Check the jobs of all selected tests at once, since each leaves most cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(_check, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, request, sample_dir):
+    return _check_side_by_side(spark, request, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, request, awkward_dir):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return _check_side_by_side(spark, request, awkward_dir)
+
+
 def test_most_jobs_are_stated_in_sql():
-    assert len(STATED) >= 63
+    assert len(STATED) >= 66
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    _check(spark, name, sample_dir)
+def test_on_sample_data(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_in_another_time_zone(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        _check(spark, name, awkward_dir)
+def test_on_awkward_data_in_another_time_zone(on_awkward, name):
+    on_awkward[name].result()
 
 
 @pytest.mark.parametrize("name", JOINING_LOOKUPS)

@@ -79,21 +79,25 @@ def test_splitting_large_nodes_in_spark_gives_the_same_forest(
     for depth in {1, max_depth}:
         expected = _estimates(replace(in_tasks, max_depth=depth), data.rows)
         assert _estimates(replace(shared, max_depth=depth), data.rows) == pytest.approx(expected)
+        cut_off = replace(shared, trees=shared.trees.part(0, 4, depth))
+        assert _estimates(cut_off, data.rows) == pytest.approx(expected)
 
 
 def test_cross_validating_all_settings_at_once_equals_one_by_one(spark):
     data = selection.training_side(hold_out(table(spark, "training_listings", LISTINGS)))
     grid = [{"n_estimators": 2, "max_depth": 6}, {"n_estimators": 5, "max_depth": 2}]
     together = TreeLearner("forest", grid=grid).cross_validate(data)
-    for setting, errors in zip(grid, together):
-        (alone,) = TreeLearner("forest", grid=[setting]).cross_validate(data)
+    for setting, errors in zip(grid, together.fold_errors):
+        (alone,) = TreeLearner("forest", grid=[setting]).cross_validate(data).fold_errors
         assert errors == pytest.approx(alone)
+        fitted_alone = _estimates(TreeLearner("forest").fit(data, setting), data.rows)
+        assert _estimates(together.refit(setting), data.rows) == pytest.approx(fitted_alone)
 
     rows = dicts(data.rows)
     prices, folds = (np.array([row[name] for row in rows]) for name in ("price", "fold"))
     by_hand = [np.mean((prices[folds == f] - prices[folds != f].mean()) ** 2) for f in range(3)]
     stump = TreeLearner("tree", grid=[{"max_depth": 0}])
-    assert stump.cross_validate(data)[0] == pytest.approx(by_hand)
+    assert stump.cross_validate(data).fold_errors[0] == pytest.approx(by_hand)
 
 
 def test_trees_predict_the_means_of_their_leaves(spark, sample_dir):
