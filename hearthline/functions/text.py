@@ -31,8 +31,12 @@ MISSING_TOKENS = (
 
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
-_SPACE = r"\p{IsWhite_Space}"
-_PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def named(name: str) -> Column:
@@ -52,7 +56,7 @@ def parse_integer(text: Column, data_type: str = "int") -> Column:
 
 def strip_padding(text: Column) -> Column:
     """Remove Unicode white space from both ends; ``trim`` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, _PADDING, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def without_missing_tokens(text: Column) -> Column:

@@ -120,7 +120,9 @@ def location_moments(data: TrainingSet) -> Moments:
 class _Problem:
     """Moments pooled by location and centred. Location 0 is the baseline, which has no weight.
 
-    Both solvers minimise ``SSE / 2 + sum(l1 * |w|) + sum(l2 * w**2) / 2``.
+    ``rows`` and ``means`` are per location. ``gram`` holds the sums of products of the numeric
+    features and the price about their overall ``center``, and ``within`` about their locations'
+    means. Both solvers minimise ``SSE / 2 + sum(l1 * |w|) + sum(l2 * w**2) / 2``.
     """
 
     def __init__(self, moments: Moments, n_locations: int) -> None:
@@ -139,6 +141,7 @@ class _Problem:
         self.varying = np.flatnonzero(self.deviations[:N_NUMERIC])
 
     def scaling(self) -> Scaling:
+        """The mean and deviation of every feature. An indicator's follow from its share."""
         shares = self.rows[1:] / self.n
         deviations = np.append(self.deviations[:N_NUMERIC], np.sqrt(shares * (1 - shares)))
         centers = np.append(self.center[:N_NUMERIC], shares)
@@ -157,6 +160,7 @@ class _Problem:
         anchor = np.average(self.means, axis=0, weights=anchors)
         gram = self.within + _gram(self.means - anchor, left_over)
 
+        # A pseudo-inverse in standard units, so that collinear features share their weight.
         free, scale = self.varying, self.deviations[self.varying] * np.sqrt(self.n)
         system = (gram[np.ix_(free, free)] + np.diag(l2[free])) / np.outer(scale, scale)
         strengths, directions = np.linalg.eigh(system)
@@ -175,6 +179,7 @@ class _Problem:
         effect = np.append(self.deviations[:N_NUMERIC], np.ones(len(rows)))
         for _ in range(MAX_SWEEPS):
             before = weights.copy()
+            # The intercept is kept optimal throughout: minus the mean of the location weights.
             pull = rows * (self._residual_means(slopes)[1:] + rows @ offsets / self.n)
             offsets[:] = _ratio(_shrink(pull, l1[N_NUMERIC:]), rows + l2[N_NUMERIC:])
             targets = self.gram[:, -1] - (rows * offsets) @ self.means[1:]
@@ -192,10 +197,12 @@ def _gram(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    """The quotient, or 0 where there is nothing to divide by."""
     return np.divide(numerator, denominator, out=np.zeros(len(numerator)), where=denominator > 0)
 
 
 def _shrink(value: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Move towards zero, but not past it."""
     return value - np.clip(value, -by, by)
 
 

@@ -45,18 +45,24 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _best_split(
     feature: int, code: np.ndarray, member: np.ndarray, weight: np.ndarray, residual: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For every node of a level, the fall in squared error and the split that achieves it."""
+    """For every node of a level, the fall in squared error and the split that achieves it.
+
+    The arrays hold, per cell, its code for the feature, the index of its node, its weight and
+    its prices' total distance from the node's mean.
+    """
     bits = int(code.max()).bit_length()
     pairs, pair = _distinct(member << bits | code)
     owner, split = pairs >> bits, pairs & ((1 << bits) - 1)
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    side = np.array([np.bincount(pair, weight), np.bincount(pair, residual)])
-    whole = np.add.reduceat(side[0], starts)[owner]
+    sums = np.array([np.bincount(pair, weight), np.bincount(pair, residual)])
+    whole = np.add.reduceat(sums[0], starts)[owner]
+    # One side of a split is a single location, or else all bins up to the split's.
     if feature != LOCATION:
-        running = side.cumsum(axis=1)
-        side = running - (running - side)[:, starts[owner]]
-    allowed = (side[0] < whole) & ((feature != LOCATION) | (split > 0))
-    gain = allowed * side[1] ** 2 * whole / (side[0] * np.maximum(whole - side[0], 1))
+        running = sums.cumsum(axis=1)
+        sums = running - (running - sums)[:, starts[owner]]
+    side_weight, side_residual = sums
+    allowed = (side_weight < whole) & ((feature != LOCATION) | (split > 0))
+    gain = allowed * side_residual**2 * whole / (side_weight * np.maximum(whole - side_weight, 1))
     # Single precision turns gains that differ only by the order of summation into ties.
     gain = gain.astype(np.float32)
     best = np.maximum.reduceat(gain, starts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.feedback import ACTUAL_PRICE, value_of_type
 from hearthline.functions.keys import ARMS, arm_of_variant, each_role
 from hearthline.functions.numbers import finite, pooled_mean
-from hearthline.functions.times import DAY, HOUR, WEEK, ceil_to, instant, shifted, utc_date
+from hearthline.functions.times import DAY, HOUR, WEEK, as_utc, ceil_to, instant, shifted, utc_date
 from hearthline.operators.feedback import (
     flag_with_feedback,
     join_feedback,
@@ -18,8 +18,11 @@ from hearthline.operators.feedback import (
     tally_feedback,
 )
 from hearthline.operators.requests import TRAFFIC_SHARES
-from hearthline.operators.scoring import with_live_variant
+from hearthline.operators.scoring import newest_bundles, with_live_variant
 from hearthline.operators.windows import Rolling, steps_spanning, trailing_window
+from hearthline.schemas import TEXT, TIME, record
+from hearthline.sources.frames import local_frame
+from hearthline.sources.tables import within_range_of
 
 PROMOTE = "promote"
 ROLLBACK = "rollback"
@@ -195,15 +198,25 @@ def decide_promotion(
     as_of: datetime,
     rules: PromotionRules = PromotionRules(),
 ) -> DataFrame:
-    """One row with both arms' figures and the decision, from what was known at ``as_of``."""
+    """One row with both arms' figures and the decision, from what was known at ``as_of``.
+
+    This runs every hour, so the scans are narrowed to the two live variants and to the range of
+    their recent ids. Most of the history is then skipped by its file statistics.
+    """
     now = instant(as_of)
-    recent = trailing_window(predictions, "ts", rules.feedback_window, as_of)
+    saved = newest_bundles(bundles.where(F.col("saved_ts") <= now))
+    live = dict(saved.select("model_role", "variant").collect())
+    arms = [(as_utc(as_of), role, live.get(role)) for role in ARMS]
+
+    own = predictions.where(F.col("variant").isin(list(live.values())))
+    recent = trailing_window(own, "ts", rules.feedback_window, as_of)
     known = feedback.where(F.col("feedback_ts").isNull() | (F.col("feedback_ts") <= now))
+    known = within_range_of(known, recent.select(F.col("id").alias("prediction_id")))
     return _decide(
-        _live_arms(bundles.sparkSession.range(0, 1, 1, 1).select(now.alias("as_of")), bundles),
-        variant_traffic(predictions, as_of, rules.traffic_window).withColumn("as_of", now),
+        local_frame(bundles.sparkSession, arms, record(as_of=TIME, model_role=TEXT, variant=TEXT)),
+        variant_traffic(own, as_of, rules.traffic_window).withColumn("as_of", now),
         _quality(_scored_feedback(recent, known).withColumn("as_of", now), rules),
-        predictions,
+        own,
         rules,
     )
 

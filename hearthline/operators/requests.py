@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.keys import CANDIDATE, PRODUCTION
 from hearthline.functions.numbers import uniform_hash
 from hearthline.functions.text import parse_decimal, parse_integer
+from hearthline.operators.columns import with_columns_once
 
 PREDICTION_FAILED = "prediction_failed"
 REQUIRED_FIELDS = ("total_sqft", "location", "bhk", "bath")
@@ -27,13 +28,12 @@ def type_requests(requests: DataFrame) -> DataFrame:
 
     There are no range checks: zero, negative numbers and unknown locations all pass.
     """
-    typed = requests.withColumns(
-        {
-            "total_sqft": parse_decimal(F.col("total_sqft")),
-            "bhk": parse_integer(F.col("bhk")),
-            "bath": parse_integer(F.col("bath")),
-        }
-    )
+    numbers = {
+        "total_sqft": parse_decimal(F.col("total_sqft")),
+        "bhk": parse_integer(F.col("bhk")),
+        "bath": parse_integer(F.col("bath")),
+    }
+    typed = with_columns_once(requests, numbers).select(*requests.columns)
     bad_fields = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
     error_type = F.when(F.col("bad_fields") != "", PREDICTION_FAILED)
     return typed.withColumn("bad_fields", bad_fields).withColumn("error_type", error_type)

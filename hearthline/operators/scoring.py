@@ -1,7 +1,8 @@
 """Pricing homes with the linear models in a table shaped like ``model_bundles``.
 
 A home has ``total_sqft``, ``bath``, ``bhk`` and ``location``. Its estimate is a join with the
-model's weights, so no indicator vector is ever built and the homes are not shuffled.
+model's weights, so no indicator vector is ever built and the homes are not shuffled. The table
+has one row per deployed version, so lists gathered from it do not grow with the data.
 """
 
 from pyspark.sql import Column, DataFrame, Window

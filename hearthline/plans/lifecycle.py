@@ -19,7 +19,7 @@ from hearthline.plans.experiments import decide_and_apply
 from hearthline.plans.feedback import feedback_receipts, record_delivery
 from hearthline.plans.serving import Deployment, answer_table, serve_delivery
 from hearthline.plans.training import open_registry, release_candidate
-from hearthline.schemas import DOUBLE, FLAG, INT, LONG, TABLES, TEXT, TIME, record
+from hearthline.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
 from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.frames import single_row
@@ -79,7 +79,7 @@ class Lifecycle:
 
     def _whole_log(self, name: str) -> DataFrame:
         """A log's history together with what the loop has added to it."""
-        history = read_table(self.spark, self.data_dir, name).select(*TABLES[name].names)
+        history = read_table(self.spark, self.data_dir, name)
         added = log_table(self.spark, self.registry.store, name).read()
         return history.unionByName(added.select(*history.columns))
 

@@ -129,7 +129,7 @@ def run_experiment(
         )
         for run in runs
     ]
-    record_runs(local_frame(spark, rows, TRAINING_RUNS), tracking_dir)
+    record_runs(local_frame(spark, rows, TRAINING_RUNS).coalesce(1), tracking_dir)
     return runs
 
 

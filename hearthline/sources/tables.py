@@ -36,10 +36,10 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def within_range_of(stored: DataFrame, offered: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Leave out stored rows beyond the offered ones' range, so that a scan can skip their files."""
-    ranges = offered.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    for name, (low, high) in zip(columns, ranges):
+def within_range_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out rows beyond the range of each column of ``keys``, which lets a scan skip files."""
+    ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+    for name, (low, high) in zip(keys.columns, ranges):
         stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
     return stored
 
@@ -47,7 +47,7 @@ def within_range_of(stored: DataFrame, offered: DataFrame, columns: Sequence[str
 def without_keys_in(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The rows whose key, made of the columns of ``stored_keys``, is not among those."""
     keys = stored_keys.columns
-    return rows.join(within_range_of(stored_keys, rows, keys), keys, "left_anti")
+    return rows.join(within_range_of(stored_keys, rows.select(*keys)), keys, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,7 @@ class KeyedTable:
         """Store the rows whose key is not stored yet. Their keys must be filled and distinct."""
         if exists(self.spark, self.path):
             dates = [utc_date(self.dated_by).alias(LOG_DATE)] if self.keys_keep_date else []
-            offered = rows.select(*self.keys, *dates)
-            stored = within_range_of(self.read(), offered, offered.columns)
+            stored = within_range_of(self.read(), rows.select(*self.keys, *dates))
             rows = rows.join(stored.select(*self.keys), list(self.keys), "left_anti")
         self.append(rows)
 

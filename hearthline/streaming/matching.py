@@ -73,7 +73,7 @@ def matching_job(
     def match(batch: DataFrame, number: int) -> None:
         new_predictions = batch.where(F.isnull("feedback_id")).select(*predictions.columns)
         new_feedback = batch.where(F.isnotnull("feedback_id")).select(*feedback.columns)
-        earlier = within_range_of(seen.read_others(number), new_feedback, [_KEY])
+        earlier = within_range_of(seen.read_others(number), new_feedback.select(_KEY))
         known = earlier.unionByName(new_predictions)
         released = waiting.read_others(number).join(new_predictions, _KEY)
         looked_up = materialize(new_feedback.join(known, _KEY, "left").unionByName(released))

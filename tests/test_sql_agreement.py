@@ -8,7 +8,10 @@ from importlib.util import find_spec
 import pytest
 
 from hearthline.cli import jobs
+from hearthline.schemas import LOG_TIME_COLUMNS, TABLES
 from hearthline.session import settings
+from hearthline.sources.logs import log_table
+from hearthline.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 
@@ -30,18 +33,18 @@ JOINING_LOOKUPS = [
 ]
 
 
-def _check(spark, name, data_dir):
+def _check(spark, name, data_dir, plain_dir=None):
     result = STATED[name](spark, data_dir)
     assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
-    assert_same_rows(result, run_sql(sql_of(STATED[name]), data_dir))
+    assert_same_rows(result, run_sql(sql_of(STATED[name]), plain_dir or data_dir))
 
 
-def _check_side_by_side(spark, request, data_dir):
+def _check_side_by_side(spark, request, *folders):
     """Check the jobs of all selected tests at once, since each leaves most cores idle."""
     tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
     names = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(_check, spark, name, data_dir) for name in names}
+        return {name: pool.submit(_check, spark, name, *folders) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +53,17 @@ def on_sample(spark, request, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def on_awkward(spark, request, awkward_dir):
+def on_awkward(spark, request, awkward_dir, tmp_path_factory):
+    """The jobs read the tables as a cluster holds them: in many files, the logs split by date."""
+    folder = str(tmp_path_factory.mktemp("split"))
+    for name in TABLES:
+        rows = read_table(spark, awkward_dir, name)
+        if name in LOG_TIME_COLUMNS:
+            log_table(spark, folder, name).append(rows)
+        else:
+            rows.repartition(4).write.parquet(table_path(folder, name))
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        return _check_side_by_side(spark, request, awkward_dir)
+        return _check_side_by_side(spark, request, folder, awkward_dir)
 
 
 def test_most_jobs_are_stated_in_sql():
