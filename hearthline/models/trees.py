@@ -23,6 +23,7 @@ from hearthline.models.splits import FOLDS, SEED
 from hearthline.models.subtrees import LEAF, LOCATION, MIN_GAIN, grow_subtree, walk_subtree
 from hearthline.operators.joins import lookup_join
 from hearthline.schemas import DOUBLE, INT, record
+from hearthline.session import fixed_partitions
 from hearthline.sources.files import child, unique_name
 from hearthline.sources.workspace import materialize
 
@@ -50,6 +51,8 @@ class Trees:
     def grow(cls, cells: DataFrame, max_depth: int, most_cells: int) -> "Trees":
         """Grow every ``tree`` from its cells, of which none has more than ``most_cells``."""
         cells, levels = cells.withColumn("node", F.lit(1)), []
+        if most_cells > TASK_CELLS:
+            cells = materialize(cells)
         while most_cells > TASK_CELLS:
             levels.append(materialize(_split_level(cells, may_split=len(levels) < max_depth)))
             descended = _descend(cells, levels[-1]).where(F.col("feature") != LEAF)
@@ -85,8 +88,7 @@ class Trees:
 
 def _by_subtree(cells: DataFrame) -> GroupedData:
     """Subtrees are much work for few bytes, so Spark must not merge their partitions by size."""
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cells.repartition(partitions, *_NODE).groupBy(*_NODE)
+    return cells.repartition(fixed_partitions(cells.sparkSession), *_NODE).groupBy(*_NODE)
 
 
 def _split_level(cells: DataFrame, may_split: bool) -> DataFrame:
@@ -211,8 +213,7 @@ class _Binned:
         """
         draw = uniform_hash(F.lit(seed), F.col("listing_id"), F.col("tree"))
         branches = " ".join(f"WHEN draw < {p!r}D THEN {k}" for k, p in enumerate(_POISSON_CDF))
-        cores = self.listings.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, self.n_listings // TASK_LISTINGS)
+        tasks = max(fixed_partitions(self.listings.sparkSession), self.n_listings // TASK_LISTINGS)
         return (
             self.listings.repartitionByRange(tasks, "cell", "listing_id")
             .withColumn("tree", _each_tree(n_trees))

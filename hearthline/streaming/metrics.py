@@ -4,7 +4,6 @@ By default no row is too late to count, so state is kept for every request id an
 Give a job ``lateness`` to bound its state, at the price of ignoring rows that come later still.
 """
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +31,8 @@ def _outcomes_once(requests: DataFrame, lateness: timedelta | None) -> DataFrame
 def counter_job(requests: DataFrame, folder: str, lateness: timedelta | None = None) -> StreamJob:
     """Keep each service's request and error totals."""
     totals = request_counters(_outcomes_once(requests, lateness))
-    job = upserting(totals, ["service", "metric", "label"], folder, "service_counters")
-    return replace(job, large_state=True)
+    keys = ["service", "metric", "label"]
+    return upserting(totals, keys, folder, "service_counters", large_state=True)
 
 
 def rate_job(
@@ -57,8 +56,7 @@ def rate_job(
             (F.col("n_errors") / length.total_seconds()).alias("error_rate"),
         )
     )
-    job = upserting(rates, ["service", "window_start"], folder, "request_rates")
-    return replace(job, large_state=True)
+    return upserting(rates, ["service", "window_start"], folder, "request_rates", large_state=True)
 
 
 def histogram_job(predictions: DataFrame, folder: str) -> StreamJob:

@@ -1,21 +1,23 @@
 """Starting a streaming job, and replaying a stored table through one."""
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.schemas import TABLES
-from hearthline.session import settings
+from hearthline.session import fixed_partitions, settings
 from hearthline.sources.files import child, written_once
 from hearthline.sources.tables import DeliveryTable, read_table, table_path
 from hearthline.sources.workspace import scratch_scope
 
 REPLAY_BATCHES = 3
 FILES_PER_BATCH = 1000
+SMALL_STATE_PARTITIONS = 2
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,8 +34,8 @@ class StreamJob:
     """A stream, what to do with each of its batches, and how to read what has come of them.
 
     The checkpoint lies in ``folder``, so starting the same job again resumes it. Spark may then
-    hand the last batch to ``sink`` a second time, under the same number. With ``large_state``,
-    state is kept in RocksDB instead of the executors' memory.
+    hand the last batch to ``sink`` a second time, under the same number. ``own_settings``
+    override the session's for this job alone.
     """
 
     stream: DataFrame
@@ -42,7 +44,7 @@ class StreamJob:
     sink: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
-    large_state: bool = False
+    own_settings: Mapping[str, str] = field(default_factory=dict)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Hand a batch to the sink, and drop any scratch tables that it needed."""
@@ -54,8 +56,7 @@ class StreamJob:
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", child(self.folder, "checkpoints", self.name))
         # A query keeps the settings that it was started with.
-        own_settings = STATE_ON_DISK if self.large_state else {}
-        with _STARTING, settings(self.stream.sparkSession, own_settings):
+        with _STARTING, settings(self.stream.sparkSession, self.own_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -64,10 +65,21 @@ class StreamJob:
         return self.result()
 
 
-def upserting(totals: DataFrame, keys: Sequence[str], folder: str, name: str) -> StreamJob:
-    """A job that keeps a streaming aggregate in a table; a batch writes only what it changed."""
-    table = DeliveryTable(totals.sparkSession, child(folder, name), totals.schema)
-    return StreamJob(totals, folder, name, table.write, lambda: table.read_latest(keys), "update")
+def upserting(
+    totals: DataFrame, keys: Sequence[str], folder: str, name: str, large_state: bool = False
+) -> StreamJob:
+    """A job that keeps a streaming aggregate in a table; a batch writes only what it changed.
+
+    Every partition of the state costs files in every batch. So only ``large_state`` is spread
+    over all cores, and it is kept in RocksDB instead of the executors' memory.
+    """
+    spark = totals.sparkSession
+    partitions = fixed_partitions(spark) if large_state else SMALL_STATE_PARTITIONS
+    store = STATE_ON_DISK if large_state else {}
+    own = {"spark.sql.shuffle.partitions": str(partitions), **store}
+    table = DeliveryTable(spark, child(folder, name), totals.schema)
+    latest = partial(table.read_latest, keys)
+    return StreamJob(totals, folder, name, table.write, latest, "update", own)
 
 
 def follow(

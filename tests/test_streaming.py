@@ -59,6 +59,14 @@ def test_late_requests_count_unless_they_are_behind_a_watermark(spark, tmp_path,
     assert mapping(totals, "metric", "total")["predictions_total"] == total
 
 
+def test_a_job_keeps_its_settings_to_itself(spark, tmp_path):
+    _arrive(tmp_path / "inbox", "prediction_requests", {"request_id": 1, "ts": ago(hours=1)})
+    before = spark.conf.getAll
+    requests = follow(spark, str(tmp_path / "inbox"), "prediction_requests")
+    metrics.counter_job(requests, str(tmp_path)).catch_up()
+    assert list((tmp_path / "checkpoints").rglob("*.changelog")) and spark.conf.getAll == before
+
+
 def test_a_late_snapshot_revises_open_windows(spark, tmp_path):
     inbox = tmp_path / "inbox"
     for n, (bhk, action) in enumerate([(3, "none"), (9, "alert_only")]):
