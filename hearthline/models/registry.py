@@ -162,7 +162,10 @@ class Registry:
             self.register(release, model, metadata, as_of, copied_from=candidate)
 
     def roll_back(self, run: str, candidate: str) -> None:
-        """Withdraw a candidate, which puts the one before it back in service."""
+        """Withdraw a candidate, which puts the one before it back in service.
+
+        If there is none, the role's service folder still holds the withdrawn model.
+        """
         own = {event.event: event for event in self._history() if event.variant == candidate}
         if REGISTERED not in own or own[REGISTERED].model_role != CANDIDATE:
             raise LookupError(f"{candidate} is not a registered candidate in {self.store}")

@@ -16,7 +16,7 @@ _KINDS = {model.kind: model for model in (LinearModel, TreeModel, MllibModel)}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
-    """Store a model. Its JSON file names its other parts and is written last, so it is whole."""
+    """Store a model. Its JSON file names its other parts, and is written after them."""
     state = model.export(folder)
     write_document(spark, child(folder, MODEL_FILE), {"kind": model.kind, "state": state})
 

@@ -8,6 +8,7 @@ from hearthline.operators.feedback import ORPHAN, flag_orphans
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import top_per_group
 from hearthline.schemas import BACKUP_RECORDS, FEEDBACK_BACKUP, PREDICTION_BACKUP, TEXT, record
+from hearthline.sources.workspace import materialize
 
 RESTORED = "restored"
 DUPLICATE = "duplicate"
@@ -38,16 +39,13 @@ def tail_files(lines: DataFrame, n: int) -> DataFrame:
 
 def lost_predictions(lines: DataFrame, predictions: DataFrame) -> DataFrame:
     """Backed-up predictions that the log lacks, each once, with their ``line_digest``."""
-    records = (
+    records = materialize(
         parse_records(lines, PREDICTION_BACKUP)
         .dropna(subset=["variant", "ts"])
         .select(*BACKUP_RECORDS[PREDICTION_BACKUP].names, line_digest().alias("line_digest"))
     )
-    # Records without an id get a stand-in key, so that they do not all go to one task.
-    has_id = F.col("prediction_id").isNotNull()
-    key = F.coalesce("prediction_id", F.xxhash64("line_digest"))
-    lost = records.join(predictions.select("id"), (key == F.col("id")) & has_id, "left_anti")
-    return lost.drop("prediction_id", "db_error").dropDuplicates(["line_digest"])
+    lost = flag_orphans(records, predictions).where(F.col("is_orphan") | F.isnull("prediction_id"))
+    return lost.drop("prediction_id", "db_error", "is_orphan").dropDuplicates(["line_digest"])
 
 
 def refused_feedback(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from hearthline.functions.feedback import (
 )
 from hearthline.functions.numbers import finite, pooled_mean
 from hearthline.functions.text import is_blank
-from hearthline.operators.joins import as_of_join, lookup_join
+from hearthline.operators.joins import as_of_join, join_parents
 
 RECORDED = "recorded"
 ORPHAN = "orphan"
@@ -45,10 +45,9 @@ def names_prediction() -> Column:
 
 def flag_orphans(rows: DataFrame, predictions: DataFrame) -> DataFrame:
     """Add ``is_orphan``: ``prediction_id`` is unknown. As with a foreign key, null passes."""
-    named = rows.select("prediction_id").distinct()
-    known = join_feedback(named, predictions, F.lit(False).alias("is_orphan"))
+    known = predictions.select(F.col("id").alias("prediction_id"), F.lit(False).alias("is_orphan"))
     is_orphan = F.coalesce("is_orphan", F.col("prediction_id").isNotNull())
-    return lookup_join(rows, known, ["prediction_id"]).withColumn("is_orphan", is_orphan)
+    return join_parents(rows, known, "prediction_id").withColumn("is_orphan", is_orphan)
 
 
 def attribute_by_session(posts: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -76,13 +75,13 @@ def screen_posts(posts: DataFrame, predictions: DataFrame) -> DataFrame:
     return screened.withColumnRenamed("ts", "feedback_ts")
 
 
-def join_feedback(feedback: DataFrame, predictions: DataFrame, *columns: Column | str) -> DataFrame:
-    """Add the named columns of its prediction to each row that has one."""
+def join_feedback(tallies: DataFrame, predictions: DataFrame, *columns: str) -> DataFrame:
+    """Add the named columns of its prediction to each feedback tally that has one."""
     about = predictions.select(F.col("id").alias("prediction_id"), *columns)
-    return feedback.join(about, "prediction_id")
+    return tallies.join(about, "prediction_id")
 
 
-def tally_feedback(feedback: DataFrame, *by: Column) -> DataFrame:
+def tally_feedback(feedback: DataFrame, *by: Column | str) -> DataFrame:
     """Counts and sums per ``prediction_id`` and further keys. Repeated feedback counts.
 
     Joining these instead of the rows keeps a much-discussed prediction from skewing the join.
@@ -103,9 +102,7 @@ def tally_feedback(feedback: DataFrame, *by: Column) -> DataFrame:
     )
 
 
-def satisfaction(
-    feedback: DataFrame, predictions: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
+def satisfaction(feedback: DataFrame, predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Verdict counts and star ratings per variant, and per the named columns of the feedback."""
     tallies = join_feedback(tally_feedback(feedback, *by), predictions, "variant")
     totals = ("feedback_count", *VERDICT_COUNTS, "rating_sum", "rating_count")

@@ -46,6 +46,14 @@ def sharing_a_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup_join(rows, others.select(key).distinct(), [key], "inner")
 
 
+def join_parents(rows: DataFrame, parents: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a large table with a unique key onto rows of which many may share one parent.
+
+    Only the distinct keys meet the large table, and the parents they find become a lookup.
+    """
+    return lookup_join(rows, rows.select(key).distinct().join(parents, key), [key], how)
+
+
 def _fits_a_broadcast(table: DataFrame) -> bool:
     size = estimated_bytes(table)
     if size <= TRUSTED_ESTIMATE_BYTES:

@@ -14,7 +14,7 @@ from hearthline.models.base import Model
 from hearthline.models.linear import LinearModel
 from hearthline.models.storage import load_model
 from hearthline.operators import scoring
-from hearthline.operators.feedback import join_feedback
+from hearthline.operators.joins import join_parents
 from hearthline.operators.validation import METRICS, bin_residuals, regression_metrics, residuals
 from hearthline.schemas import DOUBLE, LONG, TEXT, record
 from hearthline.session import concurrently
@@ -101,10 +101,10 @@ def backtest_models_on_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = (
         read_table(spark, data_dir, "user_feedback")
         .where(F.col("feedback_type") == ACTUAL_PRICE)
-        .select("prediction_id", finite("feedback_value").alias("price"))
+        .select(F.col("prediction_id").alias("id"), finite("feedback_value").alias("price"))
         .dropna()
     )
-    cases = join_feedback(prices, homes, *homes.drop("id").columns)
+    cases = join_parents(prices, homes, "id", "inner")
     scored = scoring.with_every_estimate(cases, read_table(spark, data_dir, "model_bundles"))
     # This window sees one row per bundle.
     position = F.row_number().over(Window.orderBy(F.round("mae", 6), "variant"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.feedback import ACTUAL_PRICE, feedback_score, value_of_type
 from hearthline.functions.numbers import finite
 from hearthline.functions.times import WEEK, interval_text, shifted
+from hearthline.operators.joins import join_parents
 from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.tables import DeliveryTable, within_range_of
@@ -40,6 +41,10 @@ def _scored(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _new_and_old(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:
+    return new.withColumn(flag, F.lit(True)).unionByName(old.withColumn(flag, F.lit(False)))
+
+
 def watermarked_matches(
     predictions: DataFrame, feedback: DataFrame, lateness: timedelta, horizon: timedelta = WEEK
 ) -> DataFrame:
@@ -58,8 +63,8 @@ def matching_job(
 
     A stream-stream join without watermarks would keep both streams in state for ever, with all
     feedback on one prediction in one partition. Here the predictions seen so far, and the
-    feedback that came before its prediction, are tables. Each batch joins its new rows to the
-    other side's table, as a batch join whose skew Spark can split.
+    feedback that came before its prediction, are tables. Each batch adds the pairs of which
+    at least one side is new.
     """
     spark = predictions.sparkSession
     predictions, feedback = _prediction_side(predictions), _feedback_side(feedback)
@@ -74,12 +79,13 @@ def matching_job(
         new_predictions = batch.where(F.isnull("feedback_id")).select(*predictions.columns)
         new_feedback = batch.where(F.isnotnull("feedback_id")).select(*feedback.columns)
         earlier = within_range_of(seen.read_others(number), new_feedback.select(_KEY))
-        known = earlier.unionByName(new_predictions)
-        released = waiting.read_others(number).join(new_predictions, _KEY)
-        looked_up = materialize(new_feedback.join(known, _KEY, "left").unionByName(released))
+        asked = _new_and_old(new_feedback, waiting.read_others(number), "new_feedback")
+        known = _new_and_old(new_predictions, earlier, "new_prediction")
+        is_news = F.col("new_feedback") | F.col("new_prediction")
+        pairs = materialize(join_parents(asked, known, _KEY).where(is_news))
         writes = [
-            lambda: matches.write(_scored(looked_up.where(in_time)), number),
-            lambda: waiting.write(looked_up.where(made_at.isNull()), number),
+            lambda: matches.write(_scored(pairs.where(in_time)), number),
+            lambda: waiting.write(pairs.where(made_at.isNull()), number),
             lambda: seen.write(new_predictions, number),
         ]
         concurrently(batch.sparkSession, writes)

@@ -4,8 +4,11 @@ By default no row is too late to count, so state is kept for every request id an
 Give a job ``lateness`` to bound its state, at the price of ignoring rows that come later still.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,22 @@ from hearthline.sources.workspace import output_folder
 from hearthline.streaming.runner import StreamJob, replay, upserting
 
 
+def _without_nearby_copies(requests: DataFrame) -> DataFrame:
+    """Drop copies within each chunk of rows, so that a storm of retries is not shuffled.
+
+    Unlike the batch one, a stream's ``dropDuplicates`` sends every copy to the same task.
+    """
+
+    def first_copies(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk["request_id"], return_index=True)[1])
+
+    return requests.mapInArrow(first_copies, requests.schema)
+
+
 def _outcomes_once(requests: DataFrame, lateness: timedelta | None) -> DataFrame:
     outcomes = type_requests(requests).select("request_id", "ts", "service", "error_type")
+    outcomes = _without_nearby_copies(outcomes)
     if lateness is None:
         return outcomes.dropDuplicates(["request_id"])
     # Copies of a request share its time, and having that in the key lets old state expire.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.operators.feedback import join_feedback
-from hearthline.operators.joins import as_of_join, lookup_join
+from hearthline.operators.joins import as_of_join, join_parents, lookup_join
 from hearthline.session import settings
 from hearthline.sources.frames import local_frame
 from tests.support import ago, assert_same_rows, mapping, physical_plan
@@ -25,14 +25,17 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_large_lookup_gives_the_plain_join(skewed, lookup, nothing_fits_a_broadcast, how):
-    assert_same_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
+@pytest.mark.parametrize("join", [lookup_join, join_parents])
+def test_a_large_lookup_gives_the_plain_join(skewed, lookup, nothing_fits_a_broadcast, join, how):
+    key = ["key"] if join is lookup_join else "key"
+    assert_same_rows(join(skewed, lookup, key, how), skewed.join(lookup, "key", how))
 
 
 def test_hot_and_null_keys_never_meet_in_one_task(spark, skewed, lookup, nothing_fits_a_broadcast):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = lookup_join(skewed, lookup, ["key"]).groupBy(F.spark_partition_id()).count()
-        assert tasks.agg(F.max("count")).first()[0] < 6000 / 10
+        for joined in (lookup_join(skewed, lookup, ["key"]), join_parents(skewed, lookup, "key")):
+            tasks = joined.groupBy(F.spark_partition_id()).count()
+            assert tasks.agg(F.max("count")).first()[0] < 6000 / 10
 
 
 def test_a_small_lookup_leaves_the_rows_unshuffled(skewed, lookup):
@@ -48,7 +51,8 @@ def test_spark_can_split_a_much_discussed_prediction(spark, skewed, nothing_fits
     }
     feedback = skewed.toDF("feedback_id", "prediction_id")
     with settings(spark, tiny_tasks):
-        joined = join_feedback(feedback, spark.range(6000), (F.col("id") % 2).alias("variant"))
+        predictions = spark.range(6000).withColumn("variant", F.col("id") % 2)
+        joined = join_feedback(feedback, predictions, "variant")
         totals = joined.groupBy("variant").sum("feedback_id")
         totals.collect()
         assert "skew=true" in physical_plan(totals)
