@@ -31,8 +31,24 @@ from hearthline.session import build_session
 from hearthline.streaming import backups, intake, matching, metrics
 
 _MODULES = (
-    *(listings, features, fitting, training, validation, runs, serving, feedback, logs),
-    *(experiments, drift, monitoring, stores, lifecycle, intake, metrics, matching, backups),
+    listings,
+    features,
+    fitting,
+    training,
+    validation,
+    runs,
+    serving,
+    feedback,
+    logs,
+    experiments,
+    drift,
+    monitoring,
+    stores,
+    lifecycle,
+    intake,
+    metrics,
+    matching,
+    backups,
 )
 
 # How to read each type of parameter. Others, such as rule sets, can only be given from Python.

@@ -38,9 +38,9 @@ _ROLE_PATTERN = r"\Amodels/price_check_(BO|CO)"
 
 def version_in(key: Column | str, pattern: str) -> Column:
     """The version that the pattern finds in a key; null without a match, and for version 0."""
-    # Casting the empty text of a failed match would cost an exception for every such key.
-    digits = F.regexp_extract(key, pattern, 1)
-    return F.nullif(F.ltrim(digits, F.lit("0")), F.lit("")).try_cast("bigint")
+    digits = F.ltrim(F.regexp_extract(key, pattern, 1), F.lit("0"))
+    # Both cases leave no digits. Casting that empty text would cost an exception per key.
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def role_in(key: Column | str) -> Column:

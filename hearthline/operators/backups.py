@@ -62,7 +62,7 @@ def refused_feedback(lines: DataFrame) -> DataFrame:
 
 
 def triage_refused(refused: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Give each refused record a ``status``. Only the first copy of a line is judged."""
+    """Give each refused record a ``status``. Only the first copy of a line counts."""
     place = F.struct("instance", "line_no")
     repeated = (
         refused.groupBy("line_digest")
@@ -75,5 +75,5 @@ def triage_refused(refused: DataFrame, predictions: DataFrame) -> DataFrame:
         .when(F.col("is_orphan"), ORPHAN)
         .otherwise(RESTORED)
     )
-    judged = lookup_join(flag_orphans(refused, predictions), repeated, ["line_digest"])
-    return judged.select(*refused.columns, status.alias("status"))
+    triaged = lookup_join(flag_orphans(refused, predictions), repeated, ["line_digest"])
+    return triaged.select(*refused.columns, status.alias("status"))

@@ -146,7 +146,7 @@ def _flag_cheap_for_bedrooms(listings: DataFrame, rules: CleaningRules) -> DataF
 def clean_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Apply all cleaning rules, giving rows shaped like ``training_listings``.
 
-    Outliers are judged within locations as they were written. Only the survivors' locations are
+    Outliers are found within locations as they were written. Only the survivors' locations are
     trimmed, and only survivors count when deciding which locations are rare.
     """
     in_band = _within_price_band(raw, rules)

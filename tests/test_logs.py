@@ -73,8 +73,8 @@ def test_merging_a_backup_again_adds_nothing(spark, awkward_dir, tmp_path):
 
 def test_refused_feedback_is_stored_or_quarantined_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        judged = logs.replay_refused_feedback(spark, awkward_dir, str(tmp_path))
-    counts = mapping(judged.groupBy("status").count(), "status", "count")
+        triaged = logs.replay_refused_feedback(spark, awkward_dir, str(tmp_path))
+    counts = mapping(triaged.groupBy("status").count(), "status", "count")
     stored = read_table(spark, str(tmp_path), "user_feedback")
     assert stored.dropna(subset="feedback_ts").count() == counts.pop("restored")
     assert counts.pop("duplicate") > 0 and _has_unique_ids(stored)
