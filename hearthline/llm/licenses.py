@@ -86,7 +86,7 @@ class NoticeFinder:
         return automaton
 
     @cached_property
-    def _verifiers(self) -> dict[Notice, list[regex.Pattern]]:
+    def _verifiers(self) -> dict[Notice, list["regex.Pattern"]]:
         """For each notice, the patterns that allow 0, 1, 2 and so on edits."""
         return {
             notice: [
