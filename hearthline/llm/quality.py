@@ -91,7 +91,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_bullet_lines": _matching("lines", r"\A\s*[-*•]\s"),
-        "n_ellipsis_lines": _matching("lines", r"(?s)\A.*(?<=\S)\s*+\z(?<=\.\.\.|…)"),
+        "n_ellipsis_lines": F.size(F.filter("lines", _trails_off)),
     }
     measured = split.select(
         "doc_id", *(value.cast("long").alias(name) for name, value in measures.items())
