@@ -8,7 +8,6 @@ The probes also cut each shard into ranges of bounded size whose row counts are
 are numbered by many tasks per shard.
 """
 
-import json
 import math
 from bisect import bisect_right
 from dataclasses import dataclass
@@ -173,5 +172,5 @@ def _rank(key: Column, probes: list[int]) -> Column:
 
 
 def _longs(values: list[int]) -> Column:
-    """A literal array that costs the planner one expression, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), "array<long>")
+    """A constant array, sent to Spark in one call however long it is."""
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<long>")
