@@ -113,7 +113,7 @@ def learn_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000)
         sizes = store(nodes.groupBy("lang").agg(F.sum("n").alias("size")))
         share = F.col("n") / F.col("size")
         kept = nodes.join(sizes, "lang").orderBy(share.desc(), "gram", "lang").limit(max_nodes)
-        counts = kept.drop("size").toArrow().sort_by("gram")
+        counts = store(kept.drop("size")).toArrow().sort_by("gram")
     trees = {}
     for lang in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.equal(counts["lang"], lang))
