@@ -1,11 +1,13 @@
 """Any MLlib regressor as a contestant in model selection or as a candidate recipe."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+import weakref
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import ClassVar
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,41 +17,98 @@ from hearthline.models.base import Search, Setting, TrainingSet
 from hearthline.models.features import with_location_code
 from hearthline.models.splits import FOLDS
 from hearthline.operators.validation import regression_metrics
-from hearthline.sources.files import child, unique_name
+from hearthline.session import concurrently
+from hearthline.sources.files import child, exists, unique_name, written_once
+
+# Fits that run side by side. Each holds its own binned copy of the rows.
+PARALLEL_FITS = 4
+
+# Training rows are cut into at least SMALL_PARTITIONS parts, unless those would be tiny.
+MAX_PARTITION_ROWS, MIN_PARTITION_ROWS, SMALL_PARTITIONS = 50_000, 2_000, 8
 
 _COLUMNS = {"featuresCol": "features", "labelCol": "price", "predictionCol": "estimate"}
 
 
-def _with_category(homes: DataFrame, locations: list[str]) -> DataFrame:
-    """Add ``category`` with the baseline last, where the encoder leaves it without an indicator."""
-    n_categories = len(locations) + 1
-    category = F.pmod(F.col("location_code") - 1, F.lit(n_categories)).cast("double")
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": n_categories}}
-    coded = with_location_code(homes, locations)
-    return coded.select(*homes.columns, category.alias("category", metadata=nominal))
+def with_feature_vector(homes: DataFrame, locations: list[str]) -> DataFrame:
+    """Add the sparse vector ``features``: the three numbers, then one indicator per location."""
+    inputs, encoded = list(NUMERIC_FEATURES), homes
+    if locations:
+        # The baseline is the last category, which the encoder leaves without an indicator.
+        n_categories = len(locations) + 1
+        category = F.pmod(F.col("location_code") - 1, F.lit(n_categories)).cast("double")
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": n_categories}}
+        coded = with_location_code(homes, locations)
+        coded = coded.select("*", category.alias("category", metadata=nominal))
+        encoder = OneHotEncoder(inputCol="category", outputCol="indicators")
+        inputs, encoded = [*inputs, "indicators"], encoder.fit(coded).transform(coded)
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
+    return assembled.select(*homes.columns, "features")
 
 
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted pipeline of the feature encoding and a regressor."""
+    """A fitted regressor. Scoring is a map in the JVM, with no shuffle."""
 
     kind: ClassVar[str] = "mllib"
 
     locations: list[str]
     pipeline: PipelineModel
+    name: str = field(default_factory=partial(unique_name, "pipeline"))
 
     def transform(self, homes: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(_with_category(homes, self.locations))
+        scored = self.pipeline.transform(with_feature_vector(homes, self.locations))
         return scored.select(*homes.columns, "estimate")
 
     def export(self, folder: str) -> dict:
-        name = unique_name("pipeline")
-        self.pipeline.save(child(folder, name))
-        return {"locations": self.locations, "pipeline": name}
+        spark, path = SparkSession.active(), child(folder, self.name)
+        if not exists(spark, path):
+            with written_once(spark, path) as draft:
+                self.pipeline.save(draft)
+        return {"locations": self.locations, "pipeline": self.name}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> "MllibModel":
-        return cls(state["locations"], PipelineModel.load(child(folder, state["pipeline"])))
+        name = state["pipeline"]
+        return cls(state["locations"], PipelineModel.load(child(folder, name)), name)
+
+
+def fit_estimator(data: TrainingSet, estimator: Estimator) -> MllibModel:
+    """Fit on all rows."""
+    fitted = estimator.setParams(**_COLUMNS).fit(data.summary(_encoded))
+    return MllibModel(data.locations, PipelineModel([fitted]))
+
+
+def search_grid(
+    data: TrainingSet, grid: Sequence[Setting], estimator: Callable[[Setting], Estimator]
+) -> Search:
+    """Fit every setting without each fold, and measure it on that fold."""
+    rows = data.summary(_encoded)
+
+    def error(setting: Setting, fold: int) -> float:
+        left_out = F.col("fold") == fold
+        fitted = estimator(setting).setParams(**_COLUMNS).fit(rows.where(~left_out))
+        return regression_metrics(fitted.transform(rows.where(left_out))).first().mse
+
+    fits = [partial(error, setting, fold) for setting in grid for fold in range(FOLDS)]
+    errors = concurrently(rows.sparkSession, fits, PARALLEL_FITS)
+    if None in errors:
+        raise ValueError(f"There are too few listings for {FOLDS} folds")
+    by_setting = [errors[first : first + FOLDS] for first in range(0, len(errors), FOLDS)]
+    return Search(by_setting, lambda setting: fit_estimator(data, estimator(setting)))
+
+
+def _encoded(data: TrainingSet) -> DataFrame:
+    """The rows as vectors, cached for as long as the training set is in use.
+
+    MLlib's random draws follow the partitions and the order within them. Here both depend on the
+    ids alone, so neither the input's layout nor a lost executor changes a model.
+    """
+    n = data.rows.count()
+    parts = max(math.ceil(n / MAX_PARTITION_ROWS), min(SMALL_PARTITIONS, n // MIN_PARTITION_ROWS), 1)
+    vectors = with_feature_vector(data.rows.repartition(parts, "listing_id"), data.locations)
+    rows = vectors.sortWithinPartitions("listing_id").select("fold", "price", "features").cache()
+    weakref.finalize(data, rows.unpersist).atexit = False
+    return rows
 
 
 @dataclass(frozen=True)
@@ -65,21 +124,10 @@ class MllibAlgorithm:
         return {**given, **_COLUMNS, **setting}
 
     def fit(self, data: TrainingSet, setting: Setting) -> MllibModel:
-        return self._fit(data.rows, data.locations, setting)
+        return fit_estimator(data, self._estimator(setting))
 
     def cross_validate(self, data: TrainingSet) -> Search:
-        def error(setting: Setting, fold: int) -> float:
-            left_out = F.col("fold") == fold
-            model = self._fit(data.rows.where(~left_out), data.locations, setting)
-            return regression_metrics(model.transform(data.rows.where(left_out))).first().mse
-
-        errors = [[error(setting, fold) for fold in range(FOLDS)] for setting in self.grid]
-        return Search(errors, partial(self.fit, data))
-
-    def _fit(self, rows: DataFrame, locations: list[str], setting: Setting) -> MllibModel:
-        encoders = [OneHotEncoder(inputCol="category", outputCol="indicators")] if locations else []
-        inputs = [*NUMERIC_FEATURES, *(encoder.getOutputCol() for encoder in encoders)]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        regressor = self.estimator.copy().setParams(**_COLUMNS, **setting)
-        pipeline = Pipeline(stages=[*encoders, assembler, regressor])
-        return MllibModel(locations, pipeline.fit(_with_category(rows, locations)))
+        return search_grid(data, self.grid, self._estimator)
+
+    def _estimator(self, setting: Setting) -> Estimator:
+        return self.estimator.copy().setParams(**setting)

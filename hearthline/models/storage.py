@@ -1,4 +1,4 @@
-"""Models on disk, as JSON and Parquet."""
+"""Models on disk, as JSON and in MLlib's own format."""
 
 from pyspark.sql import SparkSession
 
@@ -7,12 +7,12 @@ from hearthline.models.base import Model
 from hearthline.models.features import write_manifest
 from hearthline.models.linear import LinearModel
 from hearthline.models.mllib import MllibModel
-from hearthline.models.trees import TreeModel
 from hearthline.sources.files import child, exists, read_document, write_document
 
 MODEL_FILE = "model.json"
+WITHDRAWN = "withdrawn"
 
-_KINDS = {model.kind: model for model in (LinearModel, TreeModel, MllibModel)}
+_KINDS = {model.kind: model for model in (LinearModel, MllibModel)}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
@@ -26,9 +26,17 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     if not exists(spark, child(folder, MODEL_FILE)):
         raise FileNotFoundError(f"There is no saved model in {folder}")
     saved = read_document(spark, child(folder, MODEL_FILE))
+    if saved["kind"] == WITHDRAWN:
+        raise FileNotFoundError(f"There is no saved model in {folder}: it was withdrawn")
     return _KINDS[saved["kind"]].restore(spark, folder, saved["state"])
 
 
+def withdraw_model(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as holding no model, until another is saved there."""
+    write_document(spark, child(folder, MODEL_FILE), {"kind": WITHDRAWN})
+    write_document(spark, child(folder, METADATA_FILE), {WITHDRAWN: True})
+
+
 def save_bundle(spark: SparkSession, model: Model, folder: str, metadata: dict) -> None:
     """Store a model with its column manifest and metadata, and check that all of it arrived."""
     write_manifest(spark, child(folder, MANIFEST_FILE), model.locations)

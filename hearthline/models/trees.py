@@ -1,238 +1,38 @@
-"""Regression trees and random forests over the numeric features and the location indicators.
+"""Regression trees and random forests, grown and scored by MLlib."""
 
-One aggregation reduces the listings to a weight and a price total per tree and cell. While any
-node has more cells than a task should hold, a whole level of all trees is split with a grouping
-and a window. The subtrees below are then shuffled out to be finished independently. The model
-stays a table of nodes and is never collected. A home costs four updates per level here, where a
-learner that sees a feature vector pays for every indicator.
-"""
-
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
-from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.ml import Estimator
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
-from hearthline.functions.numbers import uniform_hash
 from hearthline.models.base import Search, Setting, TrainingSet
-from hearthline.models.cells import MAX_BINS, CellGrid, cell_codes, learn_grid
-from hearthline.models.splits import FOLDS, SEED
-from hearthline.models.subtrees import LEAF, LOCATION, MIN_GAIN, grow_subtree, walk_subtree
-from hearthline.operators.joins import lookup_join
-from hearthline.schemas import DOUBLE, INT, record
-from hearthline.session import fixed_partitions
-from hearthline.sources.files import child, unique_name
-from hearthline.sources.workspace import materialize
+from hearthline.models.mllib import MllibModel, fit_estimator, search_grid
+from hearthline.models.splits import SEED
 
-# Node numbers double with every level and must fit 32 bits.
+# The deepest tree that MLlib grows.
 MAX_DEPTH = 30
 
-# The most cells that one task grows a subtree from, and the listings that one task resamples.
-TASK_CELLS = 250_000
-TASK_LISTINGS = 2_000_000
-
-NODES = record(tree=INT, root=INT, node=INT, feature=INT, split=INT, value=DOUBLE)
-
-_NODE = ["tree", "node"]
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(16)))
-
-
-@dataclass(frozen=True)
-class Trees:
-    """Numbered trees as a table. The first ``shared_levels`` were split by all tasks together."""
-
-    nodes: DataFrame
-    shared_levels: int
-
-    @classmethod
-    def grow(cls, cells: DataFrame, max_depth: int, most_cells: int) -> "Trees":
-        """Grow every ``tree`` from its cells, of which none has more than ``most_cells``."""
-        cells, levels = cells.withColumn("node", F.lit(1)), []
-        if most_cells > TASK_CELLS:
-            cells = materialize(cells)
-        while most_cells > TASK_CELLS:
-            levels.append(materialize(_split_level(cells, may_split=len(levels) < max_depth)))
-            descended = _descend(cells, levels[-1]).where(F.col("feature") != LEAF)
-            cells = materialize(descended.select(*cells.columns))
-            most_cells = cells.groupBy(*_NODE).count().agg(F.max("count")).first()[0] or 0
-        nodes = _by_subtree(cells).applyInArrow(
-            lambda key, own: grow_subtree(key[0].as_py(), key[1].as_py(), own, max_depth), NODES
-        )
-        for level in levels:
-            nodes = nodes.unionByName(level)
-        return cls(materialize(nodes), len(levels))
-
-    def walk(self, cells: DataFrame, depths: Sequence[int]) -> DataFrame:
-        """For each ``tree`` and ``cell``, the value ``depth_<d>`` of the tree cut at each depth."""
-        values = {f"depth_{depth}": F.lit(None).cast(DOUBLE) for depth in depths}
-        cells = cells.withColumns({"node": F.lit(1), **values})
-        for level in range(self.shared_levels):
-            reached = {f"depth_{depth}": F.col("value") for depth in depths if depth >= level}
-            top = self.nodes.where(F.col("node") < 2 << level)
-            cells = _descend(cells, top).withColumns(reached).select(*cells.columns)
-        subtrees = _by_subtree(cells).cogroup(self.nodes.groupBy("tree", "root"))
-        return subtrees.applyInArrow(
-            lambda own, nodes: walk_subtree(own, nodes, depths), cells.schema
-        )
-
-    def part(self, first: int, n_trees: int, max_depth: int) -> "Trees":
-        """Some consecutive trees, numbered from 0 again and cut off at a depth."""
-        tree, node = F.col("tree") - first, F.col("node")
-        kept = self.nodes.where(tree.between(0, n_trees - 1) & (node < 2 << max_depth))
-        feature = F.when(node < 1 << max_depth, F.col("feature")).otherwise(LEAF)
-        return replace(self, nodes=kept.withColumns({"tree": tree, "feature": feature}))
-
-
-def _by_subtree(cells: DataFrame) -> GroupedData:
-    """Subtrees are much work for few bytes, so Spark must not merge their partitions by size."""
-    return cells.repartition(fixed_partitions(cells.sparkSession), *_NODE).groupBy(*_NODE)
-
-
-def _split_level(cells: DataFrame, may_split: bool) -> DataFrame:
-    """The value and best split of every node that holds cells, as ``grow_subtree`` finds them."""
-    weight, total, code = F.col("weight"), F.col("total"), F.col("code")
-    is_indicator = F.col("feature") == LOCATION
-    whole = Window.partitionBy(*_NODE, "feature")
-    size = F.sum(weight).over(whole).cast(DOUBLE)
-    value = F.sum(total).over(whole) / size
-    side_weight = F.when(is_indicator, weight).otherwise(F.sum(weight).over(whole.orderBy(code)))
-    side_total = F.when(is_indicator, total).otherwise(F.sum(total).over(whole.orderBy(code)))
-    spread = F.try_divide(size, side_weight * (size - side_weight))
-    gain = ((side_total - side_weight * value) ** 2 * spread).cast("float")
-    allowed = F.lit(may_split) & (gain > MIN_GAIN * size * value**2) & (~is_indicator | (code > 0))
-    option = F.when(allowed, F.struct((-gain).alias("loss"), "feature", code.cast(INT).alias("at")))
-    best = F.min("option")
-    return (
-        cells.select(*_NODE, weight, total, F.posexplode(cell_codes()).alias("feature", "code"))
-        .groupBy(*_NODE, "feature", code)
-        .agg(F.sum(weight).alias("weight"), F.sum(total).alias("total"))
-        .select(*_NODE, value.alias("value"), option.alias("option"))
-        .groupBy(*_NODE)
-        .agg(
-            F.col("node").alias("root"),
-            F.coalesce(best["feature"], F.lit(LEAF)).alias("feature"),
-            F.zeroifnull(best["at"]).alias("split"),
-            F.max("value").alias("value"),
-        )
-    )
-
-
-def _descend(cells: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join each cell to its node, and move it on to the child it belongs in, if there is one."""
-    feature, split, node = F.col("feature"), F.col("split"), F.col("node")
-    code = F.get(cell_codes(), feature)
-    goes_right = F.when(feature == LOCATION, code == split).otherwise(code > split)
-    next_node = F.when(feature == LEAF, node).otherwise(2 * node + goes_right.cast(INT))
-    return lookup_join(cells, nodes, _NODE, "inner").withColumn("node", next_node)
-
-
-@dataclass(frozen=True)
-class TreeModel:
-    """The mean of one or more trees."""
-
-    kind: ClassVar[str] = "trees"
-
-    grid: CellGrid
-    trees: Trees
-    n_trees: int
-    max_depth: int
-
-    @property
-    def locations(self) -> list[str]:
-        """The locations that the trees can split on."""
-        return self.grid.locations
-
-    def transform(self, homes: DataFrame) -> DataFrame:
-        scored = self.with_estimates_by_depth(homes, [self.max_depth])
-        return scored.withColumn("estimate", F.col("estimates")[self.max_depth]).drop("estimates")
+# The split statistics that one task gathers at a time.
+TASK_MEMORY_MB = 64
 
-    def with_estimates_by_depth(self, homes: DataFrame, depths: Sequence[int]) -> DataFrame:
-        """Add ``estimates``, a map from each depth to the estimate of the trees cut off there."""
-        placed = self.grid.with_cell(homes)
-        visits = placed.select("cell").distinct().withColumn("tree", _each_tree(self.n_trees))
-        means = F.array(*(F.avg(f"depth_{depth}") for depth in depths))
-        estimates = F.map_from_arrays(F.lit(list(depths)), means).alias("estimates")
-        by_cell = materialize(self.trees.walk(visits, depths).groupBy("cell").agg(estimates))
-        return lookup_join(placed, by_cell, ["cell"]).drop("cell")
-
-    def export(self, folder: str) -> dict:
-        table = unique_name("nodes")
-        self.trees.nodes.write.parquet(child(folder, table))
-        return {
-            "nodes": table,
-            "locations": self.grid.locations,
-            "edges": self.grid.edges,
-            "shared_levels": self.trees.shared_levels,
-            "n_trees": self.n_trees,
-            "max_depth": self.max_depth,
-        }
-
-    @classmethod
-    def restore(cls, spark: SparkSession, folder: str, state: dict) -> "TreeModel":
-        grid = CellGrid(state["locations"], state["edges"])
-        nodes = spark.read.schema(NODES).parquet(child(folder, state["nodes"]))
-        return cls(grid, Trees(nodes, state["shared_levels"]), state["n_trees"], state["max_depth"])
-
-
-def _each_tree(n_trees: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))
-
-
-@dataclass(frozen=True)
-class _Binned:
-    """A training set on its grid, with the listings' count, mean and variance per cell and fold."""
-
-    grid: CellGrid
-    listings: DataFrame
-    totals: DataFrame
-    n_listings: int
-    n_cells: int
-
-    @classmethod
-    def of(cls, data: TrainingSet) -> "_Binned":
-        grid = learn_grid(data)
-        listings = grid.with_cell(data.rows).select("listing_id", "cell", "fold", "price")
-        totals = materialize(
-            listings.groupBy("cell", "fold").agg(
-                F.count("*").alias("weight"),
-                F.avg("price").alias("price"),
-                F.var_pop("price").alias("variance"),
-            )
-        )
-        sizes = totals.agg(F.sum("weight"), F.count_distinct("cell")).first()
-        return cls(grid, listings, totals, *sizes)
-
-    def resampled(self, n_trees: int, seed: int) -> DataFrame:
-        """A resample with replacement for each tree, as a Poisson ``weight`` per listing.
-
-        The weights are hashes, so a task that runs again draws the same ones. Ranging the
-        listings by cell lets each task sum its draws before they are shuffled.
-        """
-        draw = uniform_hash(F.lit(seed), F.col("listing_id"), F.col("tree"))
-        branches = " ".join(f"WHEN draw < {p!r}D THEN {k}" for k, p in enumerate(_POISSON_CDF))
-        tasks = max(fixed_partitions(self.listings.sparkSession), self.n_listings // TASK_LISTINGS)
-        return (
-            self.listings.repartitionByRange(tasks, "cell", "listing_id")
-            .withColumn("tree", _each_tree(n_trees))
-            .withColumn("draw", draw)
-            .where(F.col("draw") >= _POISSON_CDF[0])
-            .withColumn("weight", F.expr(f"CASE {branches} ELSE {len(_POISSON_CDF)} END"))
-        )
+# Deeper trees are too large to send to the tasks in every pass, so rows remember their nodes.
+SHALLOW_DEPTH = 10
 
 
 @dataclass(frozen=True)
 class TreeLearner:
-    """One tree on all rows or, given ``n_estimators``, a forest of trees on resamples.
+    """One tree, or with ``n_estimators`` a forest on resamples, with all features at every split.
 
-    Every feature is available at every split.
+    A numeric feature has at most ``max_bins`` bins. A leaf holds at least ``min_leaf_share`` of
+    the rows, which bounds the size of a deep model however large the data is.
     """
 
     name: str
     max_depth: int = MAX_DEPTH
     n_estimators: int | None = None
+    max_bins: int = 64
+    min_leaf_share: float = 1e-5
     seed: int = SEED
     grid: Sequence[Setting] = ()
 
@@ -240,83 +40,28 @@ class TreeLearner:
         if not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be from 0 to {MAX_DEPTH}")
 
-    @property
-    def n_trees(self) -> int:
-        """How many trees a model has."""
-        return self.n_estimators or 1
-
     def parameters(self, setting: Setting) -> dict:
-        fixed = {name: getattr(self, name) for name in ("max_depth", "n_estimators", "seed")}
-        return {**fixed, "max_bins": MAX_BINS, **setting}
+        fixed = {name: value for name, value in vars(self).items() if name not in ("name", "grid")}
+        return {**fixed, **setting}
 
-    def fit(self, data: TrainingSet, setting: Setting) -> TreeModel:
-        learner, binned = replace(self, **setting), data.summary(_Binned.of)
-        trees = learner._grow(binned, [F.lit(True)])
-        return TreeModel(binned.grid, trees, learner.n_trees, learner.max_depth)
+    def fit(self, data: TrainingSet, setting: Setting) -> MllibModel:
+        return fit_estimator(data, self._estimator(setting))
 
     def cross_validate(self, data: TrainingSet) -> Search:
-        """Grow only the largest setting, once without each fold and once on all rows.
-
-        Every other setting is the first trees of that, cut off higher up.
-        """
-        binned = data.summary(_Binned.of)
-        learners = [replace(self, **setting) for setting in self.grid]
-        widest = max(learners, key=lambda learner: learner.n_trees)
-        largest = replace(widest, max_depth=max(learner.max_depth for learner in learners))
-        without_fold = [F.col("fold") != fold for fold in range(FOLDS)]
-        trees = largest._grow(binned, [*without_fold, F.lit(True)])
-
-        def refit(setting: Setting) -> TreeModel:
-            chosen = replace(self, **setting)
-            size = chosen.n_trees, chosen.max_depth
-            return TreeModel(binned.grid, trees.part(FOLDS * largest.n_trees, *size), *size)
-
-        return Search(_fold_errors(trees, largest.n_trees, binned.totals, learners), refit)
-
-    def _grow(self, binned: _Binned, subsets: list[Column]) -> Trees:
-        """Grow a model on each subset of the rows at once, numbering their trees consecutively."""
-        if self.n_estimators:
-            sample = binned.resampled(self.n_estimators, self.seed)
-        else:
-            sample = binned.totals.withColumn("tree", F.lit(0))
-        sums = [
-            F.struct(
-                (index * self.n_trees + F.col("tree")).alias("tree"),
-                F.sum(F.when(chosen, F.col("weight"))).alias("weight"),
-                F.sum(F.when(chosen, F.col("weight") * F.col("price"))).alias("total"),
-            )
-            for index, chosen in enumerate(subsets)
-        ]
-        cells = sample.groupBy("cell", "tree").agg(F.array(*sums).alias("sums"))
-        cells = cells.select("cell", F.inline("sums")).where("weight > 0")
-        return Trees.grow(cells, self.max_depth, binned.n_cells)
-
-
-def _fold_errors(
-    trees: Trees, trees_per_fold: int, totals: DataFrame, learners: list[TreeLearner]
-) -> list[list[float]]:
-    """Each learner's mean squared error on every fold, by the trees that were grown without it."""
-    fold, tree = F.col("fold"), F.col("tree")
-
-    def estimate(learner: TreeLearner) -> Column:
-        is_member = tree % trees_per_fold < learner.n_trees
-        return F.avg(F.when(is_member, F.col(f"depth_{learner.max_depth}")))
-
-    def mean_squared_error(index: int) -> Column:
-        in_cell = F.col("variance") + (F.col("price") - F.col("estimates")[index]) ** 2
-        return F.sum(F.col("weight") * in_cell) / F.sum("weight")
-
-    visits = totals.withColumn("tree", _each_tree(trees_per_fold))
-    visits = visits.select("cell", (fold * trees_per_fold + tree).alias("tree"))
-    folds = sorted(
-        trees.walk(visits, sorted({learner.max_depth for learner in learners}))
-        .groupBy("cell", (tree / trees_per_fold).cast(INT).alias("fold"))
-        .agg(F.array(*map(estimate, learners)).alias("estimates"))
-        .join(totals, ["cell", "fold"])
-        .groupBy("fold")
-        .agg(F.array(*map(mean_squared_error, range(len(learners)))).alias("errors"))
-        .collect()
-    )
-    if len(folds) < FOLDS:
-        raise ValueError(f"There are too few listings for {FOLDS} folds")
-    return [list(errors) for errors in zip(*(row.errors for row in folds))]
+        return search_grid(data, self.grid, self._estimator)
+
+    def _estimator(self, setting: Setting) -> Estimator:
+        chosen = replace(self, **setting)
+        growth = {
+            "maxDepth": chosen.max_depth,
+            "maxBins": chosen.max_bins,
+            "minWeightFractionPerNode": chosen.min_leaf_share,
+            "maxMemoryInMB": TASK_MEMORY_MB,
+            "cacheNodeIds": chosen.max_depth > SHALLOW_DEPTH,
+            "seed": chosen.seed,
+        }
+        if chosen.n_estimators is None:
+            return DecisionTreeRegressor(**growth)
+        return RandomForestRegressor(
+            numTrees=chosen.n_estimators, featureSubsetStrategy="all", **growth
+        )

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,16 +98,17 @@ def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score training and held-out listings with a regression tree of each depth.
-
-    Only the deepest is grown, since a shallower tree is its top.
-    """
+    """Score training and held-out listings with a regression tree of each depth."""
     split = hold_out(_listings(spark, data_dir))
-    setting = {"max_depth": max(selection.TREE_DEPTHS)}
-    deepest = selection.DECISION_TREE.fit(selection.training_side(split), setting)
-    scored = deepest.with_estimates_by_depth(split.rows, selection.TREE_DEPTHS)
-    by_depth = scored.select("*", F.explode("estimates").alias("max_depth", "prediction"))
-    return by_depth.select("max_depth", "listing_id", "is_test", "price", "prediction")
+    data = selection.training_side(split)
+
+    def score(depth: int) -> DataFrame:
+        tree = selection.DECISION_TREE.fit(data, {"max_depth": depth})
+        scored = _predictions(tree, split.rows, "is_test")
+        return scored.select(F.lit(depth).alias("max_depth"), "*")
+
+    by_depth = concurrently(spark, (partial(score, depth) for depth in selection.TREE_DEPTHS))
+    return reduce(DataFrame.unionByName, by_depth)
 
 
 def fit_forest(

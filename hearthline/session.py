@@ -66,9 +66,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int | None = None
+) -> list[T]:
     """Run independent actions at once, so that one's last tasks overlap another's first."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_most) as pool:
         inheriting = map(inheritable_thread_target(spark), actions)
         running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

@@ -1,9 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
-import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -63,9 +62,9 @@ def mapping(rows: DataFrame, key: str, value: str) -> dict:
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan's text, which after an action is the plan that ran."""
-    with redirect_stdout(io.StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
+    # Unlike capturing what ``explain`` prints, this is safe when jobs are checked side by side.
+    explainer = rows.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
@@ -87,7 +86,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,20 +1,18 @@
 """Trees and forests against a brute-force learner, and their promises on sample data."""
 
+import re
 from collections import defaultdict
-from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
 
-from hearthline.models import selection, trees
+from hearthline.models import selection
 from hearthline.models.base import TrainingSet
-from hearthline.models.mllib import MllibAlgorithm
 from hearthline.models.splits import hold_out
 from hearthline.models.trees import TreeLearner
 from hearthline.plans import fitting
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, dicts, mapping, table, write_tables
+from tests.support import assert_same_rows, dicts, mapping, physical_plan, table, write_tables
 
 # With this few distinct areas each has a bin of its own, so every split point is available.
 LISTINGS = [
@@ -53,46 +51,19 @@ def test_a_tree_makes_the_best_split_at_every_node(data):
     numbers = [[row["total_sqft"], row["bath"], row["bhk"]] for row in LISTINGS]
     indicators = [[row["location"].lower() == name for name in data.locations] for row in LISTINGS]
     x, y = np.hstack([numbers, indicators]), np.array([row["price"] for row in LISTINGS])
-    deepest = TreeLearner("tree").fit(data, {})
     for depth in (0, 4, 30):
-        fitted = _estimates(replace(deepest, max_depth=depth), data.rows)
+        fitted = _estimates(TreeLearner("tree", max_depth=depth).fit(data, {}), data.rows)
         assert fitted == pytest.approx(_brute_force(x, y, depth))
 
 
-def test_mllib_grows_the_same_tree(data):
-    theirs = MllibAlgorithm("mllib", DecisionTreeRegressor(maxDepth=5, maxBins=64)).fit(data, {})
-    ours = TreeLearner("tree", max_depth=5).fit(data, {})
-    assert _estimates(ours, data.rows) == pytest.approx(_estimates(theirs, data.rows))
+def test_scoring_a_forest_needs_neither_python_nor_a_shuffle(data):
+    forest = TreeLearner("forest", max_depth=3, n_estimators=4).fit(data, {})
+    plan = physical_plan(forest.transform(data.rows))
+    assert not re.search(r"Python|Pandas|Arrow|\bExchange", plan)
 
 
-@pytest.mark.parametrize(("task_cells", "max_depth"), [(45, 8), (1, 1)])
-def test_splitting_large_nodes_in_spark_gives_the_same_forest(
-    data, monkeypatch, task_cells, max_depth
-):
-    learner = TreeLearner("forest", max_depth, n_estimators=4)
-    in_tasks = learner.fit(data, {})
-    monkeypatch.setattr(trees, "TASK_CELLS", task_cells)
-    shared = learner.fit(data, {})
-
-    assert in_tasks.trees.shared_levels == 0 and shared.trees.shared_levels >= 2
-    assert_same_rows(shared.trees.nodes.drop("root"), in_tasks.trees.nodes.drop("root"))
-    for depth in {1, max_depth}:
-        expected = _estimates(replace(in_tasks, max_depth=depth), data.rows)
-        assert _estimates(replace(shared, max_depth=depth), data.rows) == pytest.approx(expected)
-        cut_off = replace(shared, trees=shared.trees.part(0, 4, depth))
-        assert _estimates(cut_off, data.rows) == pytest.approx(expected)
-
-
-def test_cross_validating_all_settings_at_once_equals_one_by_one(spark):
+def test_each_fold_is_scored_by_a_tree_that_never_saw_it(spark):
     data = selection.training_side(hold_out(table(spark, "training_listings", LISTINGS)))
-    grid = [{"n_estimators": 2, "max_depth": 6}, {"n_estimators": 5, "max_depth": 2}]
-    together = TreeLearner("forest", grid=grid).cross_validate(data)
-    for setting, errors in zip(grid, together.fold_errors):
-        (alone,) = TreeLearner("forest", grid=[setting]).cross_validate(data).fold_errors
-        assert errors == pytest.approx(alone)
-        fitted_alone = _estimates(TreeLearner("forest").fit(data, setting), data.rows)
-        assert _estimates(together.refit(setting), data.rows) == pytest.approx(fitted_alone)
-
     rows = dicts(data.rows)
     prices, folds = (np.array([row[name] for row in rows]) for name in ("price", "fold"))
     by_hand = [np.mean((prices[folds == f] - prices[folds != f].mean()) ** 2) for f in range(3)]
