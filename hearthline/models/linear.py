@@ -5,7 +5,6 @@ fixed by the count, means and covariances of each location. Spark computes those
 and all penalties, folds and refits are solved from them without reading the listings again.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -21,8 +20,6 @@ from hearthline.models.features import Scaling, with_location_code, with_locatio
 from hearthline.models.splits import FOLDS
 from hearthline.schemas import DOUBLE
 
-log = logging.getLogger(__name__)
-
 N_NUMERIC = len(NUMERIC_FEATURES)
 
 # Coordinate descent stops once no weight moves the estimates by this share of the prices' spread.
@@ -188,8 +185,7 @@ class _Problem:
                 slopes[j] = _shrink(pull, l1[j]) / (self.gram[j, j] + l2[j])
             if np.max(np.abs(weights - before) * effect) <= TOLERANCE * self.deviations[-1]:
                 return weights
-        log.warning("The weights were still moving after %d sweeps", MAX_SWEEPS)
-        return weights
+        raise ArithmeticError(f"The weights were still moving after {MAX_SWEEPS:,} sweeps")
 
 
 def _gram(points: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
 
+from hearthline.models import linear
 from hearthline.models.base import TrainingSet
 from hearthline.models.linear import Linear
 from hearthline.models.mllib import MllibAlgorithm
@@ -12,7 +13,7 @@ from hearthline.plans import fitting
 from hearthline.sources.files import read_document
 from hearthline.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import dicts, read_rows, write_tables
+from tests.support import dicts, read_rows, table, write_tables
 
 LISTINGS = awkward_tables()["training_listings"]
 
@@ -107,6 +108,24 @@ def test_grid_search_uses_consecutive_folds_and_saves_the_winners(spark, awkward
     assert saved.weights == pytest.approx(_ridge(x, y, ridge[0]["alpha"])[1], abs=1e-7)
 
 
+def test_lasso_fold_errors_are_those_of_separate_fits(spark, awkward_dir):
+    searched = dicts(fitting.grid_search_penalties(spark, awkward_dir))
+    (row,) = (r for r in searched if (r["model_type"], r["alpha"]) == ("lasso", 1.0))
+    listings = sorted(LISTINGS, key=lambda listing: listing["listing_id"])
+    for number, fold in enumerate(np.array_split(listings, 3), start=1):
+        rest = table(spark, "training_listings", [each for each in listings if each not in fold])
+        lasso = Linear("lasso", 1.0, l1_ratio=1.0).fit(TrainingSet(rest), {})
+        scored = dicts(lasso.transform(table(spark, "training_listings", fold)))
+        errors = [(home["price"] - home["estimate"]) ** 2 for home in scored]
+        assert row[f"mse_{number}"] == pytest.approx(np.mean(errors))
+
+
+def test_a_fit_that_does_not_converge_fails(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_SWEEPS", 2)
+    with pytest.raises(ArithmeticError, match="still moving"):
+        fitting.fit_lasso(spark, awkward_dir)
+
+
 def test_mllib_finds_the_same_lasso(spark, awkward_dir, tmp_path):
     data = TrainingSet(read_table(spark, awkward_dir, "training_listings"))
     estimator = LinearRegression(elasticNetParam=1, standardization=False, tol=1e-14, maxIter=5000)
