@@ -1,28 +1,35 @@
 """Alerts on a variant's error rate, latency and feedback collection.
 
 Each check gives one measurement per variant and time step: ``variant``, ``step_start``, the
-``n_requests`` it rests on, its ``value`` and the ``threshold`` it is held against.
+step's ``n_requests``, a ``value`` and the ``threshold`` it is held against. No step is ignored.
+One with few requests is measured together with as many earlier steps as it takes.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hearthline.functions.numbers import finite
 from hearthline.functions.times import DAY, HOUR, MINUTE, floor_to, micros, shifted
 from hearthline.operators.counters import ERRORS_TOTAL, REQUESTS_TOTAL
 from hearthline.operators.distributions import summarize
 from hearthline.operators.feedback import flag_with_feedback
+from hearthline.operators.joins import lookup_join
 from hearthline.operators.series import rates_by_variant
+from hearthline.sources.workspace import materialize
+
+_STEP = ["variant", "step_start"]
 
 
 @dataclass(frozen=True)
 class AlertRules:
     """What counts as a problem.
 
-    A step with few requests never raises an alert, and a tail percentile needs more than a share.
+    A share is measured over ``min_requests`` or more, and a tail percentile over
+    ``min_timed_requests``. A variant that has had fewer in all is judged once, on all of them.
     """
 
     min_requests: int = 10
@@ -36,63 +43,100 @@ class AlertRules:
     min_feedback_share: float = 0.1
 
 
+def _in_time_order() -> WindowSpec:
+    return Window.partitionBy("variant").orderBy("step_start")
+
+
+def _with_running_count(steps: DataFrame, min_requests: int) -> DataFrame:
+    """Add the variant's requests ``so_far``, and whether they allow a verdict at this step."""
+    so_far, order = F.sum("n_requests").over(_in_time_order()), _in_time_order()
+    is_due = (so_far >= min_requests) | F.lead("step_start").over(order).isNull()
+    return steps.withColumns({"so_far": so_far, "is_due": is_due})
+
+
+def _reaching_back(min_requests: int) -> WindowSpec:
+    """A step and the fewest steps before it that together hold so many requests."""
+    return Window.partitionBy("variant").orderBy("so_far").rangeBetween(1 - min_requests, 0)
+
+
+def _shares(steps: DataFrame, min_requests: int, threshold: float) -> DataFrame:
+    """Measure ``n_events`` per request."""
+    window = _reaching_back(min_requests)
+    share = F.try_divide(F.sum("n_events").over(window), F.sum("n_requests").over(window))
+    measured = _with_running_count(steps, min_requests).withColumn("value", share)
+    return measured.where("is_due").withColumn("threshold", F.lit(threshold))
+
+
 def error_shares(samples: DataFrame, rules: AlertRules) -> DataFrame:
     """Errors of all types per request, from the scraped counters."""
 
     def total(metric: str) -> Column:
-        return F.sum(F.when(F.col("metric") == metric, F.col("increase")))
+        return F.sum(F.when(F.col("metric") == metric, F.col("increase")).otherwise(0))
 
-    steps = rates_by_variant(samples, rules.error_step).groupBy("variant", "step_start")
-    return steps.agg(
+    steps = rates_by_variant(samples, rules.error_step).groupBy(*_STEP)
+    counted = steps.agg(
         total(REQUESTS_TOTAL).try_cast("bigint").alias("n_requests"),
-        F.try_divide(total(ERRORS_TOTAL), total(REQUESTS_TOTAL)).alias("value"),
-        F.lit(rules.max_error_share).alias("threshold"),
+        total(ERRORS_TOTAL).alias("n_events"),
     )
+    return _shares(counted.where("n_requests > 0"), rules.min_requests, rules.max_error_share)
 
 
 def tail_latencies(predictions: DataFrame, rules: AlertRules) -> DataFrame:
-    """Each step's 95th percentile in milliseconds, against a multiple of the variant's usual one.
+    """The 95th percentile in milliseconds at each step, against a multiple of the usual one.
 
-    The usual one is the median over the preceding steps, which an earlier spike does not lift.
+    Usual is the median over the past day, which one spike does not lift. It is taken for the
+    variant and for whichever variant was busiest, and the lower counts. So a candidate that is
+    slow from its first hour is held against production.
     """
-    stepped = predictions.withColumn("step_start", floor_to("ts", rules.latency_step))
-    steps = summarize(stepped, ["variant", "step_start"], "prediction_time_ms", {"value": 0.95})
-    history = Window.partitionBy("variant").orderBy(F.unix_micros("step_start"))
-    usual = F.percentile_approx("value", 0.5).over(
-        history.rangeBetween(-micros(rules.latency_history), -1)
-    )
-    return steps.select(
+    timed = predictions.select(
         "variant",
-        "step_start",
-        F.col("n_values").alias("n_requests"),
-        "value",
-        (rules.max_latency_factor * usual).alias("threshold"),
+        floor_to("ts", rules.latency_step).alias("step_start"),
+        finite("prediction_time_ms").alias("latency"),
+    ).dropna()
+    counts = timed.groupBy(*_STEP).agg(F.count("*").alias("n_requests"))
+    covered = F.collect_list("step_start").over(_reaching_back(rules.min_timed_requests))
+    steps = _with_running_count(counts, rules.min_timed_requests).withColumn("covered", covered)
+    steps = materialize(steps.where("is_due"))
+
+    windows = steps.select(*_STEP, F.explode("covered").alias("covered"))
+    in_windows = lookup_join(
+        timed.withColumnRenamed("step_start", "covered"), windows, ["variant", "covered"], "inner"
     )
+    tails = summarize(in_windows, _STEP, "latency", {"value": 0.95}).select(*_STEP, "value")
+    tails = materialize(tails.join(steps.select(*_STEP, "n_requests"), _STEP))
+
+    def usual(of: WindowSpec, up_to: int) -> Column:
+        past = of.orderBy(F.unix_micros("step_start"))
+        past = past.rangeBetween(-micros(rules.latency_history), up_to)
+        return F.percentile_approx("value", 0.5).over(past)
+
+    busiest = F.max_by("value", F.struct("n_requests", "variant")).alias("value")
+    norms = tails.groupBy("step_start").agg(busiest)
+    norms = norms.select("step_start", usual(Window.partitionBy(), 0).alias("norm"))
+    lowest = F.least(usual(Window.partitionBy("variant"), -1), "norm")
+    return tails.join(norms, "step_start").withColumn("threshold", rules.max_latency_factor * lowest)
 
 
 def feedback_shares(predictions: DataFrame, feedback: DataFrame, rules: AlertRules) -> DataFrame:
-    """The share of each step's predictions that drew any feedback."""
+    """The share of predictions that drew any feedback."""
     step_start = floor_to("ts", rules.feedback_step).alias("step_start")
     steps = flag_with_feedback(predictions, feedback).groupBy("variant", step_start)
-    return steps.agg(
-        F.count("*").alias("n_requests"),
-        (F.count_if("has_feedback") / F.count("*")).alias("value"),
-        F.lit(rules.min_feedback_share).alias("threshold"),
+    counted = steps.agg(
+        F.count("*").alias("n_requests"), F.count_if("has_feedback").alias("n_events")
     )
+    return _shares(counted, rules.min_requests, rules.min_feedback_share)
 
 
 def episodes(
-    measurements: DataFrame, alert: str, step: timedelta, min_requests: int, too_high: bool = True
+    measurements: DataFrame, alert: str, step: timedelta, too_high: bool = True
 ) -> DataFrame:
-    """One alert for each unbroken run of steps beyond the threshold, with its worst step."""
+    """One alert for each run of a variant's measurements beyond the threshold, with its worst."""
     excess = (F.col("value") - F.col("threshold")) * (1 if too_high else -1)
-    breaches = measurements.where((F.col("n_requests") >= min_requests) & (excess > 0))
-    # Along an unbroken run, the time and the count of breaches advance together.
-    count = F.row_number().over(Window.partitionBy("variant").orderBy("step_start"))
-    run = F.unix_micros("step_start") - count.cast("bigint") * micros(step)
+    is_breach = F.coalesce(excess > 0, F.lit(False))
     severity = F.struct(excess, "step_start")
     return (
-        breaches.withColumn("run", run)
+        measurements.withColumn("run", F.count_if(~is_breach).over(_in_time_order()))
+        .where(is_breach)
         .groupBy(F.lit(alert).alias("alert"), "variant", "run")
         .agg(
             F.min("step_start").alias("started_at"),
@@ -112,12 +156,10 @@ def raise_alerts(
     rules: AlertRules = AlertRules(),
 ) -> DataFrame:
     """The episodes of all three checks."""
-    errors = error_shares(samples, rules)
-    latencies = tail_latencies(predictions, rules)
     answers = feedback_shares(predictions, feedback, rules)
     alerts = [
-        episodes(errors, "high_error_rate", rules.error_step, rules.min_requests),
-        episodes(latencies, "latency_spike", rules.latency_step, rules.min_timed_requests),
-        episodes(answers, "low_feedback", rules.feedback_step, rules.min_requests, too_high=False),
+        episodes(error_shares(samples, rules), "high_error_rate", rules.error_step),
+        episodes(tail_latencies(predictions, rules), "latency_spike", rules.latency_step),
+        episodes(answers, "low_feedback", rules.feedback_step, too_high=False),
     ]
     return reduce(DataFrame.unionByName, alerts)

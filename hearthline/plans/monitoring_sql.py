@@ -171,37 +171,55 @@ FROM panels LEFT JOIN {_p95(_latest("ticked", "tick"), "tick, instance, variant"
 """
 
 SERVICE_ALERTS = f"""
-WITH hours AS (
-    SELECT variant, date_trunc('hour', ts) AS step_start, count(prediction_time_ms) AS n,
-        quantile_cont(prediction_time_ms, 0.95) AS p95
-    FROM {PREDICTIONS} GROUP BY 1, 2
-), measurements AS (
-    SELECT 'high_error_rate' AS alert, variant, step_start, INTERVAL 5 MINUTES AS step,
+WITH timed AS (
+    SELECT variant, date_trunc('hour', ts) AS hour_start, prediction_time_ms AS latency
+    FROM {PREDICTIONS} WHERE prediction_time_ms IS NOT NULL
+), steps AS (
+    SELECT 'high_error_rate' AS alert, variant, step_start, INTERVAL 5 MINUTES AS step, 10 AS enough,
         floor(sum(increase) FILTER (metric = 'predictions_total'))::BIGINT AS n,
-        sum(increase) FILTER (metric = 'prediction_errors_total')
-            / nullif(sum(increase) FILTER (metric = 'predictions_total'), 0) AS value,
-        0.05::DOUBLE AS threshold, 1 AS direction
-    FROM ({COUNTER_RATES}) GROUP BY variant, step_start
+        coalesce(sum(increase) FILTER (metric = 'prediction_errors_total'), 0) AS events
+    FROM ({COUNTER_RATES}) GROUP BY variant, step_start HAVING n > 0
     UNION ALL
-    SELECT 'latency_spike', variant, step_start, INTERVAL 1 HOUR, n, p95,
-        3 * quantile_disc(p95, 0.5) OVER (PARTITION BY variant ORDER BY step_start
-            RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING), 1
-    FROM hours
+    SELECT 'latency_spike', variant, hour_start, INTERVAL 1 HOUR, 100, count(*), 0
+    FROM timed GROUP BY 2, 3
     UNION ALL
-    SELECT 'low_feedback', variant, ts::DATE::TIMESTAMP, INTERVAL 1 DAY, count(*),
-        count(*) FILTER (id IN (SELECT prediction_id FROM user_feedback)) / count(*), 0.1, -1
+    SELECT 'low_feedback', variant, ts::DATE::TIMESTAMP, INTERVAL 1 DAY, 10, count(*),
+        count(*) FILTER (id IN (SELECT prediction_id FROM user_feedback))
     FROM {PREDICTIONS} GROUP BY 2, 3
-), breaches AS (
-    SELECT *, direction * (value - threshold) AS excess,
-        lag(step_start + step) OVER (PARTITION BY alert, variant ORDER BY step_start)
-            IS DISTINCT FROM step_start AS opens
-    FROM measurements WHERE n >= CASE alert WHEN 'latency_spike' THEN 100 ELSE 10 END AND excess > 0
+), counted AS (
+    SELECT *, sum(n) OVER (PARTITION BY alert, variant ORDER BY step_start) AS so_far,
+        sum(n) OVER (PARTITION BY alert, variant) AS in_all
+    FROM steps
+), windows AS (
+    SELECT alert, variant, s.step_start, s.step, s.n, min(e.step_start) AS since,
+        sum(e.events) / sum(e.n) AS share
+    FROM counted s JOIN counted e USING (alert, variant)
+    WHERE s.so_far - e.so_far BETWEEN 0 AND s.enough - 1 AND s.so_far >= least(s.enough, s.in_all)
+    GROUP BY 1, 2, 3, 4, 5
+), tails AS (
+    SELECT alert, variant, step_start, step, n, quantile_cont(latency, 0.95) AS p95
+    FROM windows JOIN timed USING (variant)
+    WHERE alert = 'latency_spike' AND hour_start BETWEEN since AND step_start GROUP BY 1, 2, 3, 4, 5
+), norms AS (
+    SELECT step_start, quantile_disc(p95, 0.5) OVER (ORDER BY step_start
+        RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW) AS norm
+    FROM (SELECT step_start, last(p95 ORDER BY n, variant) AS p95 FROM tails GROUP BY 1)
+), measurements AS (
+    SELECT alert, variant, step_start, step, n, p95 AS value,
+        3 * least(norm, quantile_disc(p95, 0.5) OVER (PARTITION BY variant ORDER BY step_start
+            RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING)) AS threshold
+    FROM tails JOIN norms USING (step_start)
+    UNION ALL
+    SELECT alert, variant, step_start, step, n, share, if(alert = 'low_feedback', 0.1, 0.05)
+    FROM windows WHERE alert <> 'latency_spike'
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY alert, variant ORDER BY step_start) AS run
-    FROM breaches
+    SELECT *, count(*) FILTER (excess <= 0)
+        OVER (PARTITION BY alert, variant ORDER BY step_start) AS run
+    FROM (SELECT *, if(alert = 'low_feedback', -1, 1) * (value - threshold) AS excess
+          FROM measurements)
 )
 SELECT alert, variant, min(step_start) AS started_at, max(step_start + step) AS ended_at,
     sum(n)::BIGINT AS n_requests, last(value ORDER BY excess, step_start) AS worst_value,
     last(threshold ORDER BY excess, step_start) AS threshold
-FROM numbered GROUP BY alert, variant, run
+FROM numbered WHERE excess > 0 GROUP BY alert, variant, run
 """

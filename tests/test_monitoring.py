@@ -37,7 +37,7 @@ def test_the_percentile_of_a_histogram(spark, tmp_path, counts, p95):
 
 
 def test_consecutive_breaches_make_one_alert(spark, tmp_path):
-    # The last slow hour has too few requests to count.
+    # The last slow hour has too few requests, and is measured together with the one before.
     hours = {9: (100, 1), 8: (100, 1), 7: (100, 9), 6: (100, 20), 5: (100, 1), 4: (99, 50)}
     timed = [(hour, latency) for hour, (n, latency) in hours.items() for _ in range(n)]
     predictions = [
@@ -51,9 +51,26 @@ def test_consecutive_breaches_make_one_alert(spark, tmp_path):
         tmp_path, prediction_logs=predictions, metric_samples=samples, user_feedback=feedback
     )
     columns = "alert", "started_at", "ended_at", "worst_value"
-    alerts = dicts(monitoring.service_alerts(spark, data_dir).select(*columns), "alert")
+    alerts = dicts(monitoring.service_alerts(spark, data_dir).select(*columns), *columns)
     assert [tuple(row.values()) for row in alerts] == [
         ("high_error_rate", ago(minutes=10), ago(minutes=5), 0.3),
         ("latency_spike", ago(hours=7), ago(hours=5), 20),
+        ("latency_spike", ago(hours=4), ago(hours=3), 50),
         ("low_feedback", ago(days=1), ago(days=0), 1 / 599),
     ]
+
+
+def test_thin_arms_that_are_slow_from_the_start_raise_alerts(spark, tmp_path):
+    # Requests per hour and latency. The slow arm reaches a hundred requests in its fourth hour.
+    arms = {"production": (200, 1), "quick": (30, 2), "slow": (30, 9), "tiny": (1, 9)}
+    timed = [(arm, ms, hour) for arm, (n, ms) in arms.items() for hour in [6, 5, 4, 3, 2] * n]
+    predictions = [
+        {"id": n, "variant": arm, "ts": ago(hours=hour), "prediction_time_ms": ms}
+        for n, (arm, ms, hour) in enumerate(timed)
+    ]
+    alerts = monitoring.service_alerts(spark, write_tables(tmp_path, prediction_logs=predictions))
+    spikes = alerts.where("alert = 'latency_spike'").select("variant", "started_at", "threshold")
+    assert [tuple(row.values()) for row in dicts(spikes, "variant")] == [
+        ("slow", ago(hours=3), 3),
+        ("tiny", ago(hours=2), 3),
+    ]
