@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import (
@@ -99,7 +99,8 @@ def flag_band(rows: DataFrame, group: str, value: str, deviations: float = 1.0)
     width = deviations * F.col("group_sd")
     offset = F.col(value) - F.col("group_mean")
     in_band = (offset > slack - width) & (offset <= slack + width)
-    with_stats = lookup_join(rows, group_stats(rows, [group], value, "group"), [group])
+    stats = materialize(group_stats(rows, [group], value, "group"))
+    with_stats = lookup_join(rows, stats, [group], row_count="group_rows")
     return with_stats.withColumn("is_kept", F.coalesce(in_band, F.lit(False)))
 
 
@@ -111,13 +112,20 @@ def flag_below_lower_tier(
     ``tier_rows`` and ``tier_mean`` describe that tier, flagged rows included. A tier that is
     small or absent flags nothing.
     """
-    tiers = group_stats(rows, [group, tier], value, "tier").drop("tier_sd")
-    lower_tiers = tiers.withColumn(tier, F.try_add(tier, F.lit(1)))
+    tiers = group_stats(rows, [group, tier], value, "own")
+    lower = Window.partitionBy(group).orderBy(F.col(tier).cast("bigint")).rangeBetween(-1, -1)
+    lower_tiers = tiers.select(
+        group,
+        tier,
+        "own_rows",
+        F.max("own_rows").over(lower).alias("tier_rows"),
+        F.max("own_mean").over(lower).alias("tier_mean"),
+    )
+    joined = lookup_join(rows, materialize(lower_tiers), [group, tier], row_count="own_rows")
     below = F.col(value) < F.col("tier_mean") - LIMIT_TOLERANCE * F.abs("tier_mean")
     is_outlier = F.coalesce((F.col("tier_rows") > largest_ignored_tier) & below, F.lit(False))
-    return lookup_join(rows, lower_tiers, [group, tier]).withColumns(
-        {"tier_rows": F.zeroifnull("tier_rows"), "is_outlier": is_outlier}
-    )
+    flags = {"tier_rows": F.zeroifnull("tier_rows"), "is_outlier": is_outlier}
+    return joined.drop("own_rows").withColumns(flags)
 
 
 def collapse_rare(
@@ -126,7 +134,7 @@ def collapse_rare(
     """Trim a category, count it as ``<column>_rows`` and replace the rare values by ``other``."""
     size = f"{column}_rows"
     trimmed = rows.withColumn(column, strip_padding(F.col(column)))
-    counted = lookup_join(trimmed, category_counts(trimmed, column, size), [column])
+    counted = lookup_join(trimmed, category_counts(trimmed, column, size), [column], row_count=size)
     folded = F.when(F.col(size) <= largest_rare, other).otherwise(F.col(column))
     return counted.withColumn(column, folded)
 
@@ -134,7 +142,7 @@ def collapse_rare(
 def _within_price_band(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     usable = usable_listings(raw, rules)
     flagged = flag_band(usable, "location", "price_per_sqft", rules.band_deviations)
-    return materialize(flagged.where("is_kept").select(*usable.columns))
+    return flagged.where("is_kept").select(*usable.columns)
 
 
 def _flag_cheap_for_bedrooms(listings: DataFrame, rules: CleaningRules) -> DataFrame:

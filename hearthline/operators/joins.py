@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -16,9 +17,12 @@ TRUSTED_ESTIMATE_BYTES = 4 << 20
 BROADCAST_BYTES = 32 << 20
 BROADCAST_ROWS = 1_000_000
 
-# Beyond those, this many keys bypass the shuffle. No other can hold over 1/HOT_KEYS of the rows.
+# Beyond those, this many keys count as hot. No other can hold over 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 
+# A key that held all rows would be dealt out under so many salts.
+SALTS = 10_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which for a plain scan is the size of the files."""
@@ -26,18 +30,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_count: str | None = None,
 ) -> DataFrame:
     """Join a lookup with one row, or a few, per key onto rows whose keys may be heavily skewed.
 
     ``how`` is ``left`` or ``inner``. Lookups are mostly aggregates on the join key, and Spark's
     adaptive skew handling does not apply to a join that directly follows such an aggregate.
+    If a column of the lookup already counts each key's rows, naming it saves a pass over them.
     """
     keys = list(keys)
-    if estimated_bytes(lookup) > TRUSTED_ESTIMATE_BYTES:
+    if not _is_surely_small(lookup):
         lookup = materialize(lookup)
         if not _fits_a_broadcast(lookup):
-            return _join_around_hot_keys(rows, lookup, keys, how)
+            return _join_large(rows, lookup, keys, how, row_count)
     return rows.join(F.broadcast(lookup), keys, how)
 
 
@@ -54,6 +63,14 @@ def join_parents(rows: DataFrame, parents: DataFrame, key: str, how: str = "left
     return lookup_join(rows, rows.select(key).distinct().join(parents, key), [key], how)
 
 
+def _is_surely_small(lookup: DataFrame) -> bool:
+    """Whether the estimate is low, and no step of the plan multiplies rows behind its back."""
+    plan = lookup._jdf.queryExecution().optimizedPlan()
+    if int(plan.stats().sizeInBytes()) > TRUSTED_ESTIMATE_BYTES:
+        return False
+    return not re.search(r"\b(Generate|Expand) ", plan.toString())
+
+
 def _fits_a_broadcast(table: DataFrame) -> bool:
     size = estimated_bytes(table)
     if size <= TRUSTED_ESTIMATE_BYTES:
@@ -61,19 +78,45 @@ def _fits_a_broadcast(table: DataFrame) -> bool:
     return size <= BROADCAST_BYTES and table.count() <= BROADCAST_ROWS
 
 
-def _join_around_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str
+def _join_large(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, row_count: str | None
 ) -> DataFrame:
-    """Join the most frequent keys, null among them, where their rows lie; shuffle the rest."""
+    """Keep the most frequent keys, null among them, from meeting in one task.
+
+    With known counts the rows are read once, into a salted shuffle. Otherwise those of the hot
+    keys are joined where they lie, provided that their part of the lookup proves small.
+    """
     key_hash = F.xxhash64(*keys)
-    frequencies = rows.groupBy(key_hash.alias("hot_hash")).count()
-    hottest = frequencies.orderBy(F.desc("count"), "hot_hash").limit(HOT_KEYS)
-    hot = F.broadcast(materialize(hottest.select("hot_hash")))
-    is_hot = key_hash == F.col("hot_hash")
-    hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
-    in_place = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, how)
-    shuffled = rows.join(hot, is_hot, "left_anti").join(lookup, keys, how)
-    return in_place.unionByName(shuffled)
+    counted, count = (lookup, F.max(row_count)) if row_count else (rows, F.count("*"))
+    frequencies = counted.groupBy(key_hash.alias("hot_hash")).agg(count.alias("n"))
+    hottest = frequencies.orderBy(F.desc("n"), "hot_hash").limit(HOT_KEYS)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    hot = materialize(hottest.select("hot_hash", F.ceil(SALTS * share).alias("salts")))
+    if row_count:
+        return _salted_join(rows, lookup, keys, how, hot)
+
+    hashes, is_hot = F.broadcast(hot), key_hash == F.col("hot_hash")
+    hot_lookup = materialize(lookup.join(hashes, is_hot, "left_semi"))
+    if not _fits_a_broadcast(hot_lookup):
+        return _salted_join(rows, lookup, keys, how, hot)
+    in_place = rows.join(hashes, is_hot, "left_semi").join(F.broadcast(hot_lookup), keys, how)
+    return in_place.unionByName(rows.join(hashes, is_hot, "left_anti").join(lookup, keys, how))
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame
+) -> DataFrame:
+    """Deal each hot key over its ``salts``, by a hash of the row, which a repeated task repeats."""
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("hot_hash"), "left")
+
+    salts = F.coalesce("salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(F.struct(*rows.columns)), salts).alias("salt")
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    salted = with_salts(rows).select(*rows.columns, own_salt)
+    repeated = with_salts(lookup).select(*lookup.columns, each_salt)
+    return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def as_of_join(

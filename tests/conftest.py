@@ -22,14 +22,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -41,9 +47,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def nothing_fits_a_broadcast(
     spark: SparkSession, monkeypatch: pytest.MonkeyPatch
 ) -> Iterator[None]:
-    """Make joins take the route they take when both sides are huge."""
+    """Make joins take the route they take when both sides are huge and only the hot keys fit."""
     monkeypatch.setattr(joins, "TRUSTED_ESTIMATE_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -5,10 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.operators import joins
 from hearthline.operators.feedback import join_feedback
 from hearthline.operators.joins import as_of_join, join_parents, lookup_join
 from hearthline.session import settings
 from hearthline.sources.frames import local_frame
+from hearthline.sources.workspace import materialize
 from tests.support import ago, assert_same_rows, mapping, physical_plan
 
 
@@ -80,3 +82,34 @@ def test_as_of_join_matches_brute_force(spark):
         return max(earlier, default=(None, None))[1]
 
     assert mapping(joined, "n", "value") == {n: latest(key, ts) for key, ts, n in rows}
+
+
+def test_with_known_counts_the_rows_are_read_once_and_dealt_evenly(
+    spark, skewed, nothing_fits_a_broadcast
+):
+    counts = materialize(skewed.groupBy("key").count())
+    # Planning the join must not run over the rows, which here would raise an error.
+    unreadable = skewed.where(F.assert_true(F.col("id") < 0).isNull())
+    plan = physical_plan(lookup_join(unreadable, counts, ["key"], row_count="count"))
+    assert plan.count(") Range") == 1
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(skewed, counts, ["key"], row_count="count")
+        assert_same_rows(joined, skewed.join(counts, "key", "left"))
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
+        assert tasks.agg(F.max("n") / F.avg("n")).first()[0] < 1.25
+
+
+def test_a_hot_key_with_a_large_share_of_the_lookup_is_salted(
+    skewed, lookup, nothing_fits_a_broadcast
+):
+    wide = lookup.union(lookup).union(lookup)
+    joined = lookup_join(skewed, wide, ["key"])
+    assert "salt#" in physical_plan(joined)
+    assert_same_rows(joined, skewed.join(wide, "key", "left"))
+
+
+def test_a_lookup_that_multiplies_its_rows_is_measured(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "TRUSTED_ESTIMATE_BYTES", 1000)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(5000))).alias("key"))
+    assert "SortMergeJoin" in physical_plan(lookup_join(skewed, exploded, ["key"]))
