@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions import keys
@@ -149,9 +149,13 @@ def train_from_file(
     tracking_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     algorithms: Sequence[Algorithm] = selection.ALGORITHMS,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Tune all algorithms on a processed data set, save the best and return the leaderboard."""
-    split = hold_out(read_processed(spark, data_path))
+    """Tune all algorithms on a processed data set, save the best and return the leaderboard.
+
+    Without ``multi_line``, no field may hold a line break, and many tasks can read a single file.
+    """
+    split = hold_out(read_processed(spark, data_path, multi_line))
     runs = run_experiment(split, output_folder(spark, tracking_dir, "runs"), as_of, algorithms)
     best = selection.winner(runs)
     if best is None:
@@ -266,20 +270,21 @@ def train_latest_upload(
     store: str,
     as_of: datetime = DEFAULT_AS_OF,
     algorithms: Sequence[Algorithm] = selection.ALGORITHMS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The weekly job: clean the store's latest upload, then train, validate and register.
 
-    The version and the data set are claimed first, so a restart finishes the same ones.
+    The version and the data set are claimed first, so a restart finishes the same ones. The upload
+    is read once. Without ``multi_line``, no field may hold a line break, and many tasks share a file.
     """
     registry = Registry(spark, store)
     release = registry.reserve(f"weekly {utc_text(as_of)}", **_latest_dataset(spark, store))
     metadata = registry.outcome(release.run)
     if metadata is None:
-        raw = read_upload(spark, child(store, release.dataset_key))
-        clean = with_listing_ids(clean_listings(raw))
+        raw, notes = read_upload(spark, child(store, release.dataset_key), multi_line), Observation()
+        clean = with_listing_ids(clean_listings(raw.observe(notes, F.count("*").alias("raw_rows"))))
         write_processed(clean, child(store, keys.PROCESSED_KEY % release.dataset_version))
-        notes = {"raw_rows": raw.count()}
-        metadata = release_best_model(registry, release, clean, as_of, algorithms, **notes)
+        metadata = release_best_model(registry, release, clean, as_of, algorithms, **notes.get)
     summary = {
         **metadata,
         **metadata["validation"],

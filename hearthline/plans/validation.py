@@ -18,10 +18,10 @@ from hearthline.operators.joins import join_parents
 from hearthline.operators.validation import METRICS, bin_residuals, regression_metrics, residuals
 from hearthline.schemas import DOUBLE, LONG, TEXT, record
 from hearthline.session import concurrently
-from hearthline.sources.files import child, unique_name, write_document
+from hearthline.sources.files import child, write_document, written_once
 from hearthline.sources.frames import local_frame
 from hearthline.sources.listings import read_processed
-from hearthline.sources.tables import read_table
+from hearthline.sources.tables import delivery_label, read_table
 from hearthline.sources.workspace import output_folder
 
 _REPORT = {"n_rows": LONG, **dict.fromkeys(METRICS, DOUBLE), "validated_at": TEXT}
@@ -30,11 +30,13 @@ _REPORT = {"n_rows": LONG, **dict.fromkeys(METRICS, DOUBLE), "validated_at": TEX
 def file_validation(model: Model, listings: DataFrame, folder: str, as_of: datetime) -> dict:
     """Score labelled listings, and file the report in a model's folder.
 
-    The report names, under ``points``, the table behind the two validation plots.
+    The report names, under ``points``, the table behind the two validation plots. That name
+    follows from the table's content, so a rerun leaves no second copy.
     """
-    spark, table = listings.sparkSession, unique_name("validation/points")
-    points = residuals(model.transform(listings))
-    points.write.parquet(child(folder, table))
+    spark, points = listings.sparkSession, residuals(model.transform(listings))
+    table = f"validation/points-{delivery_label(points, *points.columns)}"
+    with written_once(spark, child(folder, table)) as draft:
+        points.write.parquet(draft)
     points = spark.read.schema(points.schema).parquet(child(folder, table))
     metrics = regression_metrics(points, actual="actual", estimate="predicted").first()
     report = {**metrics.asDict(), "timestamp": utc_text(as_of)}
@@ -48,10 +50,11 @@ def validate_saved_model(
     data_path: str,
     output_dir: str,
     as_of: datetime = DEFAULT_AS_OF,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Validate the model in a folder against a processed data set."""
     model = load_model(spark, model_path)
-    report = file_validation(model, read_processed(spark, data_path), output_dir, as_of)
+    report = file_validation(model, read_processed(spark, data_path, multi_line), output_dir, as_of)
     return local_frame(spark, [tuple(report.values())], record(**_REPORT))
 
 

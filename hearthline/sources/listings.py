@@ -10,6 +10,9 @@ from hearthline.sources.workspace import materialize
 RAW_COLUMNS = ("location", "size", "total_sqft", "bath", "price")
 PROCESSED_COLUMNS = ("location", "total_sqft", "bath", "price", "bhk")
 
+# Copies of one listing are numbered so many at a time.
+_COPIES_AT_ONCE = 100_000
+
 
 def _require(listings: DataFrame, columns: tuple[str, ...], path: str) -> DataFrame:
     if absent := [name for name in columns if name not in listings.columns]:
@@ -28,15 +31,27 @@ def write_processed(listings: DataFrame, path: str) -> None:
 
 
 def with_listing_ids(listings: DataFrame) -> DataFrame:
-    """Settle the listings in a scratch table for training, numbering them if they have no ids."""
+    """Settle the listings in a scratch table for training, giving them ids if they have none.
+
+    An id is a hash of the listing and of its number among equal listings. The same rows thus get
+    the same ids, and so the same hold-out, however they are laid out in files and tasks.
+    """
     if "listing_id" not in listings.columns:
-        listings = listings.withColumn("listing_id", F.monotonically_increasing_id())
+        copies, first = F.col("count"), F.col("first")
+        last = F.least(first + _COPIES_AT_ONCE - 1, copies)
+        listings = (
+            listings.groupBy(*PROCESSED_COLUMNS)
+            .count()
+            .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))))
+            .withColumn("copy", F.explode(F.sequence(first, last)))
+            .withColumn("listing_id", F.xxhash64(*PROCESSED_COLUMNS, "copy"))
+        )
     return materialize(listings.select(*TRAINING_LISTINGS.names))
 
 
-def read_processed(spark: SparkSession, path: str) -> DataFrame:
+def read_processed(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Clean listings from a Parquet table, or else from what ``write_processed`` wrote."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(TRAINING_LISTINGS).parquet(path)
-    listings = read_csv(spark, path, TRAINING_LISTINGS)
+    listings = read_csv(spark, path, TRAINING_LISTINGS, multi_line)
     return with_listing_ids(_require(listings, PROCESSED_COLUMNS, path))

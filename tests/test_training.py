@@ -19,8 +19,9 @@ from hearthline.plans.fitting import compare_candidate_recipes
 from hearthline.plans.listings_sql import CLEAN_LISTINGS
 from hearthline.plans.runs import run_table
 from hearthline.plans.validation import validate_model, validate_saved_model
+from hearthline.session import settings
 from hearthline.sources.csv import read_csv, write_csv
-from hearthline.sources.listings import write_processed
+from hearthline.sources.listings import read_processed, write_processed
 from hearthline.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import AS_OF, dicts, mapping, read_rows, run_sql, stopping_at, write_tables
@@ -94,12 +95,31 @@ def test_a_failing_algorithm_never_wins_and_the_earlier_wins_a_tie(spark, tiny_d
     outcomes = [(row["r2"] is None, row["is_best"]) for row in dicts(board, "ordinal")]
     assert outcomes == [(True, False), (False, True), (False, False)]
 
-    (report,) = dicts(validate_saved_model(spark, model, data, model))
+    for _ in range(2):
+        (report,) = dicts(validate_saved_model(spark, model, data, model))
+    assert len(list(tmp_path.glob("model/validation/points*"))) == 1
     filed = _document(tmp_path / "model/validation/model_metrics.json")
     assert filed["r2"] == report["r2"]
     assert spark.read.parquet(f"{model}/{filed['points']}").count() == report["n_rows"] == 500
 
 
+def test_listings_without_ids_split_alike_in_any_layout(spark, tiny_dir, tmp_path):
+    listings, outcomes = read_table(spark, tiny_dir, "training_listings"), []
+    for files, tasks, multi_line in [(1, "2", True), (5, "8", False)]:
+        data, model, manifest = (str(tmp_path / f"{files}{name}") for name in (".csv", "", ".json"))
+        write_processed(listings.unionByName(listings).repartition(files), data)
+        parallelism = {"spark.sql.files.minPartitionNum": tasks, "spark.sql.shuffle.partitions": tasks}
+        with settings(spark, parallelism):
+            held_out = dicts(hold_out(read_processed(spark, data, multi_line)).test, "listing_id")
+            board = training.train_from_file(
+                spark, data, model, manifest, algorithms=QUICK, multi_line=multi_line
+            )
+        outcomes.append((held_out, mapping(board, "model_type", "r2")))
+    (first_rows, first_scores), (second_rows, second_scores) = outcomes
+    assert first_rows == second_rows and len(first_rows) == 200
+    assert first_scores == pytest.approx(second_scores)
+
+
 def test_validating_an_absent_model_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no saved model"):
         validate_saved_model(spark, str(tmp_path), "unread.csv", str(tmp_path))
