@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from hearthline.functions import keys
 from hearthline.functions.keys import CANDIDATE, PRODUCTION
-from hearthline.functions.times import as_utc
+from hearthline.functions.times import as_utc, instant
 from hearthline.models.base import Model
 from hearthline.models.features import data_columns
 from hearthline.models.linear import LinearModel
-from hearthline.models.storage import load_model, save_bundle
+from hearthline.models.storage import load_model, save_bundle, withdraw_model
 from hearthline.schemas import LONG, MODEL_BUNDLES, TEXT, record
 from hearthline.sources.files import child, names_in
 from hearthline.sources.frames import collect_at_most, single_row
@@ -164,7 +164,7 @@ class Registry:
     def roll_back(self, run: str, candidate: str) -> None:
         """Withdraw a candidate, which puts the one before it back in service.
 
-        If there is none, the role's service folder still holds the withdrawn model.
+        If there is none, the role's service folder is marked as holding no model.
         """
         own = {event.event: event for event in self._history() if event.variant == candidate}
         if REGISTERED not in own or own[REGISTERED].model_role != CANDIDATE:
@@ -174,6 +174,14 @@ class Registry:
         if candidates := [event for event in self._in_service() if event.model_role == CANDIDATE]:
             previous = max(candidates, key=lambda event: event.model_version)
             self._publish(CANDIDATE, *self.load(previous.variant))
+        else:
+            withdraw_model(self.spark, child(self.store, keys.SERVICES[CANDIDATE]))
+
+    def production_metadata(self, as_of: datetime) -> dict:
+        """The metadata of the version that was in production at a time; empty if there was none."""
+        is_live = (F.col("model_role") == PRODUCTION) & (F.col("saved_ts") <= instant(as_of))
+        newest = self.bundles().where(is_live).orderBy(F.desc("model_version")).select("metadata")
+        return next(map(_metadata, newest.take(1)), {})
 
     def _in_service(self) -> list[Row]:
         history = self._history()

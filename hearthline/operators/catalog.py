@@ -14,6 +14,7 @@ from hearthline.functions.keys import CANDIDATE, PRODUCTION
 from hearthline.functions.times import instant
 from hearthline.operators.columns import with_columns_once
 from hearthline.operators.documents import with_checked_fields
+from hearthline.operators.experiments import PROMOTE, ROLLBACK, SKIP
 from hearthline.operators.joins import lookup_join
 from hearthline.schemas import DOUBLE, LONG, TEXT, record
 
@@ -25,6 +26,9 @@ REPORT_FIELDS = {
     keys.VALIDATION_FILE: record(rmse=DOUBLE, mae=DOUBLE, r2=DOUBLE),
 }
 
+# The figures that a decision about a deployment rests on.
+REPORTED_FIGURES = ("production_mae", "candidate_mae", "production_r2", "candidate_r2")
+
 
 def with_model_version(objects: DataFrame) -> DataFrame:
     """Add the ``model_role`` and ``model_version`` of each key; the version is null if none."""
@@ -179,3 +183,31 @@ def model_reports(objects: DataFrame) -> DataFrame:
         reports = reports.withColumn("broken_reports", F.col("broken_reports") + is_broken)
     names = [name for fields in REPORT_FIELDS.values() for name in fields.names]
     return reports.select(*version, "n_objects", *names, "broken_reports")
+
+
+def highest_versions(objects: DataFrame) -> DataFrame:
+    """Each project's highest ``production`` and ``candidate`` version, and its ``n_objects``."""
+    versions = (F.max(_version_of(role)).alias(arm) for role, arm in keys.ARMS.items())
+    projects = with_model_version(objects).groupBy("project")
+    return projects.agg(*versions, F.count("*").alias("n_objects"))
+
+
+def decide_from_reports(
+    objects: DataFrame, max_r2_loss: float = 0.05, promote_mae_ratio: float = 0.9
+) -> DataFrame:
+    """A ``decision`` for each project with models, from both roles' latest validation reports.
+
+    A clearly lower R² rolls the candidate back; failing that, a clearly lower error promotes it.
+    A figure that is missing meets no rule, and neither does an error of exactly 0.
+    """
+    figures = F.struct("mae", "r2")
+    latest = (F.max_by(figures, _version_of(role)).alias(arm) for role, arm in keys.ARMS.items())
+    r2, mae = F.col("production.r2"), F.col("candidate.mae")
+    decision = (
+        F.when(r2 - F.col("candidate.r2") > max_r2_loss * F.abs(r2), ROLLBACK)
+        .when((mae != 0) & (mae < promote_mae_ratio * F.col("production.mae")), PROMOTE)
+        .otherwise(SKIP)
+    )
+    flat = (F.col(name.replace("_", ".")).alias(name) for name in REPORTED_FIGURES)
+    projects = model_reports(objects).groupBy("project").agg(*latest)
+    return projects.select("project", decision.alias("decision"), *flat)

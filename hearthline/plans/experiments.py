@@ -10,11 +10,13 @@ from hearthline.functions.times import DAY, DEFAULT_AS_OF, instant, micros, utc_
 from hearthline.models.registry import Registry
 from hearthline.operators import drift, experiments
 from hearthline.operators.experiments import PromotionRules
+from hearthline.operators.notices import NOTICES, notices_of
 from hearthline.plans.training import open_registry
 from hearthline.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
 from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.tables import KeyedTable, read_table
+from hearthline.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,7 @@ DECISIONS = record(
     rule_no=INT,
     decision=TEXT,
 )
+TRAINING_REQUESTS = record(candidate=TEXT, training_run_id=TEXT, as_of=TIME, reason=TEXT)
 
 
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +53,7 @@ def decide_and_apply(
     as_of: datetime,
     rules: PromotionRules = PromotionRules(),
 ) -> DataFrame:
-    """Decide about the candidate, log the decision and then carry it out.
+    """Decide about the candidate, log the decision, carry it out and announce it.
 
     A retry finds the logged decision and only completes that. It does not decide anew about a
     registry that the first attempt may already have changed.
@@ -68,6 +71,8 @@ def decide_and_apply(
         registry.promote(run, verdict.candidate, as_of)
     elif verdict.decision == experiments.ROLLBACK:
         registry.roll_back(run, verdict.candidate)
+    if verdict.decision != experiments.SKIP:
+        announce(logged(), registry.bundles(), registry.store)
     return logged()
 
 
@@ -114,6 +119,27 @@ def ab_decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.replay_promotions(*_logs(spark, data_dir), bundles)
 
 
+def announce(decisions: DataFrame, bundles: DataFrame, folder: str) -> DataFrame:
+    """File a notice for each candidate that a decision log ends, and request the next training.
+
+    No candidate is announced twice, whatever later logs say. Nothing is trained here: a scheduler
+    reads ``training_requests``. Returns all notices in the folder.
+    """
+    spark = decisions.sparkSession
+    notices = KeyedTable(spark, child(folder, "notices"), NOTICES, ["candidate"])
+    notices.append_new(notices_of(decisions, bundles))
+    path = child(folder, "training_requests")
+    KeyedTable(spark, path, TRAINING_REQUESTS, ["candidate"]).append_new(notices.read())
+    return notices.read()
+
+
+def release_notices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Announce each candidate's promotion or rollback in the whole history, and ask for training."""
+    bundles = read_table(spark, data_dir, "model_bundles")
+    folder = output_folder(spark, output_dir, "notices")
+    return announce(ab_decision_history(spark, data_dir), bundles, folder)
+
+
 def composite_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide each day by a score that weighs user rating against latency."""
     bundles = read_table(spark, data_dir, "model_bundles")

@@ -106,3 +106,21 @@ SELECT log_date, arm, count(*) AS n_requests,
     n_rating_sessions / nullif(n_sessions, 0) AS rating_share
 FROM armed GROUP BY log_date, arm
 """
+
+RELEASE_NOTICES = f"""
+SELECT candidate, as_of, production, decision,
+    CASE rule_no WHEN 2 THEN 'volume_only' WHEN 3 THEN 'worse_rating' WHEN 4 THEN 'better_rating'
+        WHEN 5 THEN 'better_mae' WHEN 6 THEN 'test_expired' END AS reason,
+    CASE decision WHEN 'promote'
+        THEN (SELECT 'price_check_BO' || (model_version + 1) FROM model_bundles
+              WHERE variant = production)
+        ELSE (SELECT arg_max(variant, model_version) FROM model_bundles
+              WHERE model_role = 'CO' AND variant <> candidate AND {utc("saved_ts")} <= as_of)
+    END AS successor,
+    candidate_requests, production_rating, candidate_rating, production_mae, candidate_mae,
+    CASE decision WHEN 'promote' THEN 'trigger_after_promo_' ELSE 'trigger_after_rollback_' END
+        || strftime(as_of, '%Y-%m-%dT%H:%M:%S') AS training_run_id
+FROM (
+    SELECT * FROM ({AB_DECISION_HISTORY}) WHERE decision <> 'skip'
+    QUALIFY row_number() OVER (PARTITION BY candidate ORDER BY as_of) = 1)
+"""

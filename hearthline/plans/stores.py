@@ -10,16 +10,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions import keys
 from hearthline.functions.times import DEFAULT_AS_OF, utc_label
 from hearthline.operators import catalog
-from hearthline.schemas import LONG, TEXT, record
+from hearthline.operators.experiments import PROMOTE, ROLLBACK, SKIP
+from hearthline.schemas import DOUBLE, FLAG, LONG, TEXT, record
 from hearthline.sources.files import child, written_once
 from hearthline.sources.tables import KeyedTable, read_table, table_path
-from hearthline.sources.workspace import output_folder
+from hearthline.sources.workspace import materialize, output_folder
 
-PROMOTIONS = record(run=TEXT, project=TEXT, candidate_version=LONG, production_version=LONG)
+PROMOTIONS = record(
+    run=TEXT, project=TEXT, candidate_version=LONG, production_version=LONG, copied_objects=LONG
+)
 ROLLBACKS = record(run=TEXT, project=TEXT, candidate_version=LONG)
 REMOVED_OBJECTS = record(run=TEXT, project=TEXT, object_key=TEXT, size_bytes=LONG)
+DECISIONS = record(
+    run=TEXT,
+    project=TEXT,
+    production_version=LONG,
+    candidate_version=LONG,
+    decision=TEXT,
+    **dict.fromkeys(catalog.REPORTED_FIGURES, DOUBLE),
+    retrain=FLAG,
+)
+CHANGED_OBJECTS = record(run=TEXT, project=TEXT, object_key=TEXT, decision=TEXT)
 
 
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +77,10 @@ def promote_candidates(
     objects = read_table(spark, data_dir, "stored_objects")
     folder = output_folder(spark, output_dir, "stores")
     audit = KeyedTable(spark, child(folder, "promotions"), PROMOTIONS, ["run", "project"])
-    candidates = _audited(audit, catalog.latest_candidates(objects), as_of)
+    flagged = catalog.flag_candidate_files(objects, catalog.latest_candidates(objects))
+    versions = flagged.groupBy("project", "candidate_version", "production_version")
+    planned = versions.agg(F.count_if("is_candidate_file").alias("copied_objects"))
+    candidates = _audited(audit, planned.where("copied_objects > 0"), as_of)
     merged = catalog.with_promoted_copies(objects, candidates, as_of)
     return _write_listing(merged, folder, "promoted", as_of)
 
@@ -88,3 +105,81 @@ def rollback_candidates(
     kept = flagged.where(~F.col("is_candidate_file")).select(*objects.columns)
     remaining = _write_listing(kept, folder, "rolled-back", as_of)
     return catalog.summarize_rollback(removed, remaining, candidates)
+
+
+def _plan(objects: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Every project with its versions and its decision, shaped like the audit log."""
+    decisions = materialize(decisions)
+    is_known = F.coalesce(F.col("decision").isin(PROMOTE, ROLLBACK, SKIP), F.lit(False))
+    checked = decisions.groupBy("project").agg(((F.count("*") == 1) & F.every(is_known)).alias("ok"))
+    if unclear := checked.where("NOT ok").first():
+        raise ValueError(f"{unclear.project} needs one decision: {PROMOTE}, {ROLLBACK} or {SKIP}")
+    figures = {
+        name: F.col(name) if name in decisions.columns else F.lit(None)
+        for name in catalog.REPORTED_FIGURES
+    }
+    given = decisions.select("project", "decision", *(v.alias(n) for n, v in figures.items()))
+    versions = catalog.highest_versions(objects).withColumnsRenamed(
+        {arm: f"{arm}_version" for arm in keys.ARMS.values()}
+    )
+    planned = versions.join(given, "project", "left").fillna(SKIP, ["decision"])
+    return planned.withColumn("retrain", F.col("decision") != SKIP)
+
+
+def apply_decisions(
+    objects: DataFrame, decisions: DataFrame, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Promote, roll back or skip each project as its row of ``project`` and ``decision`` says.
+
+    A project without a row is skipped. The decisions and the keys that they copy or remove go to
+    audit logs, and the new listing of all projects is one table. Returns what became of each.
+    """
+    spark, decision = objects.sparkSession, F.col("decision")
+    audit = KeyedTable(spark, child(folder, "deployment_decisions"), DECISIONS, ["run", "project"])
+    planned = _audited(audit, _plan(objects, decisions), as_of)
+    next_production = keys.version_or_assumed("production_version") + 1
+    acting = planned.where(decision != SKIP).select(
+        "project", decision, "candidate_version", next_production.alias("production_version")
+    )
+
+    flagged = catalog.flag_candidate_files(objects, acting)
+    changes = KeyedTable(
+        spark, child(folder, "changed_objects"), CHANGED_OBJECTS, ["run", "project", "object_key"]
+    )
+    changed = _audited(changes, flagged.where("is_candidate_file"), as_of)
+    kept = flagged.where(~(F.col("is_candidate_file") & (decision == ROLLBACK)))
+    promoted = acting.where(decision == PROMOTE)
+    merged = catalog.with_promoted_copies(kept.select(*objects.columns), promoted, as_of)
+    after = catalog.highest_versions(_write_listing(merged, folder, "decided", as_of))
+
+    outcomes = planned.join(changed.groupBy("project").count(), "project", "left")
+    return outcomes.join(after, "project", "left").select(
+        "project",
+        "production_version",
+        "candidate_version",
+        decision,
+        F.zeroifnull("count").alias("changed_objects"),
+        F.zeroifnull("n_objects").alias("n_objects"),
+        F.col("production").alias("current_production"),
+        F.col("candidate").alias("current_candidate"),
+        "retrain",
+    )
+
+
+def apply_deployment_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    decisions_path: str | None = None,
+) -> DataFrame:
+    """Promote or roll back each store by its own validation reports, and flag which must retrain.
+
+    A Parquet table of ``project`` and ``decision`` at ``decisions_path`` overrules the reports.
+    """
+    objects = read_table(spark, data_dir, "stored_objects")
+    if decisions_path is None:
+        decisions = catalog.decide_from_reports(objects)
+    else:
+        decisions = spark.read.parquet(decisions_path)
+    return apply_decisions(objects, decisions, output_folder(spark, output_dir, "stores"), as_of)

@@ -88,3 +88,24 @@ SELECT project, candidate AS removed_version, count(*) FILTER (in_top) AS remove
     count(*) FILTER (NOT in_top) AS remaining_objects
 FROM {_OBJECTS} WHERE candidate IS NOT NULL GROUP BY project, candidate
 """
+
+APPLY_DEPLOYMENT_DECISIONS = f"""
+WITH reports AS ({COLLECT_MODEL_REPORTS}), projects AS (
+    SELECT project, production, candidate, count(*) AS total, count(*) FILTER (in_top) AS files,
+        max(version) FILTER (role = 'CO' AND NOT in_top) AS runner_up
+    FROM {_OBJECTS} GROUP BY 1, 2, 3
+)
+SELECT s.project, production AS production_version, candidate AS candidate_version,
+    CASE WHEN p.r2 - c.r2 > 0.05::DOUBLE * abs(p.r2) THEN 'rollback'
+         WHEN c.mae <> 0 AND c.mae < 0.9::DOUBLE * p.mae THEN 'promote' ELSE 'skip' END AS decision,
+    CASE decision WHEN 'skip' THEN 0 ELSE files END AS changed_objects,
+    total + CASE decision WHEN 'promote' THEN files WHEN 'rollback' THEN -files ELSE 0 END
+        AS n_objects,
+    CASE WHEN decision = 'promote' AND files > 0 THEN production + 1 ELSE production END
+        AS current_production,
+    CASE decision WHEN 'rollback' THEN runner_up ELSE candidate END AS current_candidate,
+    decision <> 'skip' AS retrain
+FROM projects s
+LEFT JOIN reports p ON p.project = s.project AND p.model_role = 'BO' AND p.model_version = production
+LEFT JOIN reports c ON c.project = s.project AND c.model_role = 'CO' AND c.model_version = candidate
+"""

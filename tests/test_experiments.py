@@ -11,6 +11,7 @@ from hearthline.models.storage import load_model
 from hearthline.operators.experiments import decide_promotion
 from hearthline.plans import experiments
 from hearthline.plans.monitoring import approx_latency_percentiles
+from hearthline.sources.frames import local_frame
 from tests.support import ago, dicts, read_rows, stopping_at, table, write_tables
 
 PRODUCTION, CANDIDATE = "price_check_BO3", "price_check_CO7"
@@ -90,6 +91,8 @@ def test_a_promotion_copies_the_candidate_once_even_across_a_stop(spark, tmp_pat
         assert (row["production"], row["decision"]) == (PRODUCTION, "promote")
     assert _in_service(Registry(spark, store)) == {"BO3": 3, "BO4": 7, "CO4": 4, "CO7": 7}
     assert load_model(spark, f"{store}/best_model").intercept == 7
+    (request,) = dicts(spark.read.parquet(f"{store}/training_requests"))
+    assert request["training_run_id"] == "trigger_after_promo_2024-01-31T00:00:00"
 
 
 def test_a_rollback_exposes_the_previous_candidate_once(spark, tmp_path):
@@ -103,6 +106,35 @@ def test_a_rollback_exposes_the_previous_candidate_once(spark, tmp_path):
     assert registry.reserve("next").variant == "price_check_CO8"
 
 
+def test_rolling_back_the_only_candidate_withdraws_it(spark, tmp_path):
+    registry = Registry(spark, str(tmp_path)).adopt(table(spark, "model_bundles", BUNDLES))
+    for variant in (CANDIDATE, "price_check_CO4"):
+        registry.roll_back(f"drop {variant}", variant)
+    with pytest.raises(FileNotFoundError, match="withdrawn"):
+        load_model(spark, str(tmp_path / "candidate_model"))
+
+
+def test_drift_is_warned_of_and_decides_nothing(spark, tmp_path, caplog):
+    snapshots = [{"id": 1, "ts": ago(hours=1), "features": '{"bhk": 9}'}]
+    data_dir = write_tables(tmp_path, feature_logs=snapshots, **_tables(10))
+    assert experiments.evaluate_ab_test(spark, data_dir).first().decision == "skip"
+    assert "These features have drifted: bhk" in caplog.text
+
+
+def test_a_candidate_is_announced_once_though_later_hours_disagree(spark, tmp_path):
+    def decided(hours_ago, rule_no, decision):
+        return ago(hours=hours_ago), PRODUCTION, CANDIDATE, 9, 60, 5, 1, None, None, rule_no, decision
+
+    log = [decided(9, 1, "skip"), decided(8, 3, "rollback"), decided(7, 4, "promote")]
+    bundles = table(spark, "model_bundles", BUNDLES)
+    for hours in (log, log[2:]):
+        decisions = local_frame(spark, hours, experiments.DECISIONS)
+        (notice,) = dicts(experiments.announce(decisions, bundles, str(tmp_path)))
+        assert (notice["reason"], notice["successor"]) == ("worse_rating", "price_check_CO4")
+    (request,) = dicts(spark.read.parquet(str(tmp_path / "training_requests")))
+    assert request["training_run_id"] == "trigger_after_rollback_2024-01-30T16:00:00"
+
+
 def test_a_slightly_better_composite_score_keeps_the_test_going(spark, tmp_path):
     data_dir = write_tables(tmp_path, **_tables(50, _stars(4.0), _stars(4.2)))
     (row,) = dicts(experiments.composite_decision(spark, data_dir))

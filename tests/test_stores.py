@@ -1,7 +1,13 @@
 """Versions in store listings, and retries of promotion and rollback."""
 
+import json
+
+import pytest
+
 from hearthline.functions.times import HOUR
 from hearthline.plans import stores
+from hearthline.sources.frames import local_frame
+from hearthline.sources.tables import read_table
 from tests.support import AS_OF, assert_same_rows, dicts, mapping, write_tables
 
 
@@ -52,3 +58,46 @@ def test_a_rollback_retried_on_its_own_result_removes_nothing_more(spark, tmp_pa
     assert dicts(stores.rollback_candidates(spark, after, folder)) == first
     removed = dicts(spark.read.parquet(f"{folder}/removed_objects"))
     assert [row["object_key"] for row in removed] == _models("CO9")
+
+
+def test_a_candidate_that_copies_nothing_is_not_logged_as_promoted(spark, tmp_path):
+    before = _listing(tmp_path / "before", padded=_models("CO007"), plain=_models("CO7"))
+    stores.promote_candidates(spark, before, str(tmp_path))
+    audit = spark.read.parquet(str(tmp_path / "promotions"))
+    assert mapping(audit, "project", "copied_objects") == {"plain": 1}
+
+
+def test_each_deployment_gets_its_own_decision_and_a_retry_changes_nothing(spark, tmp_path):
+    candidates = {"better": (8.9, 0.8), "even": (9.0, 0.77), "perfect": (0, 1), "worse": (1, 0.75)}
+    objects = [
+        {
+            "project": project,
+            "object_key": f"models/price_check_{version}/validation/model_metrics.json",
+            "body": json.dumps({"mae": mae, "r2": r2}),
+        }
+        for project, figures in candidates.items()
+        for version, (mae, r2) in {"BO1": (10, 0.8), "CO2": (99, 0), "CO5": figures}.items()
+    ]
+    objects.append({"project": "unused", "object_key": "data/raw/train.csv"})
+    before, folder = write_tables(tmp_path / "before", stored_objects=objects), str(tmp_path / "out")
+    for data_dir in (before, f"{folder}/decided-20240131T000000"):
+        outcomes = dicts(stores.apply_deployment_decisions(spark, data_dir, folder), "project")
+        assert [tuple(row.values()) for row in outcomes] == [
+            ("better", 1, 5, "promote", 1, 4, 2, 5, True),
+            ("even", 1, 5, "skip", 0, 3, 1, 5, False),
+            ("perfect", 1, 5, "skip", 0, 3, 1, 5, False),
+            ("unused", None, None, "skip", 0, 1, None, None, False),
+            ("worse", 1, 5, "rollback", 1, 2, 1, 2, True),
+        ]
+    changed = mapping(spark.read.parquet(f"{folder}/changed_objects"), "project", "decision")
+    assert changed == {"better": "promote", "worse": "rollback"}
+
+
+def test_any_table_with_one_decision_per_project_can_be_applied(spark, tmp_path):
+    before = _listing(tmp_path / "before", p=_models("CO5"), q=_models("CO5"))
+    objects, schema = read_table(spark, before, "stored_objects"), "project string, decision string"
+    decisions = local_frame(spark, [("p", "promote")], schema)
+    with pytest.raises(ValueError, match="p needs one decision"):
+        stores.apply_decisions(objects, decisions.union(decisions), str(tmp_path))
+    outcomes = stores.apply_decisions(objects, decisions, str(tmp_path))
+    assert mapping(outcomes, "project", "current_production") == {"p": 2, "q": None}
