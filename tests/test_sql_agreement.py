@@ -6,6 +6,7 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthline.cli import jobs
 from hearthline.schemas import LOG_TIME_COLUMNS, TABLES
@@ -33,9 +34,26 @@ JOINING_LOOKUPS = [
 ]
 
 
+def _assert_scalable(rows):
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(rows))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def plans_are_checked_before_each_write():
+    write = DataFrameWriter.parquet
+
+    def check_then_write(writer, *args, **kwargs):
+        _assert_scalable(writer._df)
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_then_write)
+        yield
+
+
 def _check(spark, name, data_dir, plain_dir=None):
     result = STATED[name](spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    _assert_scalable(result)
     assert_same_rows(result, run_sql(sql_of(STATED[name]), plain_dir or data_dir))
 
 
