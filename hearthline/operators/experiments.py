@@ -22,7 +22,7 @@ from hearthline.operators.scoring import newest_bundles, with_live_variant
 from hearthline.operators.windows import Rolling, steps_spanning, trailing_window
 from hearthline.schemas import TEXT, TIME, record
 from hearthline.sources.frames import local_frame
-from hearthline.sources.tables import within_range_of
+from hearthline.sources.tables import near_ids_of
 
 PROMOTE = "promote"
 ROLLBACK = "rollback"
@@ -211,7 +211,7 @@ def decide_promotion(
     own = predictions.where(F.col("variant").isin(list(live.values())))
     recent = trailing_window(own, "ts", rules.feedback_window, as_of)
     known = feedback.where(F.col("feedback_ts").isNull() | (F.col("feedback_ts") <= now))
-    known = within_range_of(known, recent.select(F.col("id").alias("prediction_id")))
+    known = near_ids_of(known, recent.select(F.col("id").alias("prediction_id")), "prediction_id")
     return _decide(
         local_frame(bundles.sparkSession, arms, record(as_of=TIME, model_role=TEXT, variant=TEXT)),
         variant_traffic(own, as_of, rules.traffic_window).withColumn("as_of", now),

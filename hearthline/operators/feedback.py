@@ -16,6 +16,7 @@ from hearthline.functions.feedback import (
 from hearthline.functions.numbers import finite, pooled_mean
 from hearthline.functions.text import is_blank
 from hearthline.operators.joins import as_of_join, join_parents
+from hearthline.sources.tables import near_ids_of
 
 RECORDED = "recorded"
 ORPHAN = "orphan"
@@ -65,7 +66,8 @@ def screen_posts(posts: DataFrame, predictions: DataFrame) -> DataFrame:
     by_session = ~names_prediction() & F.col("session_id").isNotNull()
     attributed = attribute_by_session(posts.where(by_session), predictions)
     as_given = posts.where(~by_session).withColumn("prediction_id", F.nullifzero("prediction_id"))
-    resolved = flag_orphans(as_given, predictions).unionByName(attributed, allowMissingColumns=True)
+    named = near_ids_of(predictions, as_given.select(F.col("prediction_id").alias("id")), "id")
+    resolved = flag_orphans(as_given, named).unionByName(attributed, allowMissingColumns=True)
     status = (
         F.when(F.col("prediction_id").isNull() | is_blank(F.col("feedback_type")), REJECTED)
         .when(F.col("is_orphan"), ORPHAN)

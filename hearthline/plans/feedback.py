@@ -34,7 +34,7 @@ _ACCEPTED = record(service=TEXT, feedback_type=TEXT, total=LONG)
 
 
 def _receipt_table(spark: SparkSession, folder: str) -> DeliveryTable:
-    return DeliveryTable(spark, child(folder, "feedback_receipts"), RECEIPTS)
+    return DeliveryTable(spark, child(folder, "feedback_receipts"), RECEIPTS, "request_id")
 
 
 def _accepted_table(spark: SparkSession, folder: str) -> DeliveryTable:
@@ -63,7 +63,7 @@ def record_delivery(
     spark = posts.sparkSession
     receipts, is_accepted = _receipt_table(spark, folder), F.col("status") != REJECTED
     with scratch_scope(spark):
-        fresh = materialize(receipts.unseen(once_per_request(posts), "request_id", delivery))
+        fresh = materialize(receipts.unseen(once_per_request(posts), delivery))
         screened = materialize(screen_posts(fresh, predictions))
         stored = {"id": F.col("request_id"), "is_orphan": F.col("status") == ORPHAN}
         append_feedback(screened.where(is_accepted).withColumns(stored), folder, delivery)

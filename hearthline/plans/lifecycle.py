@@ -8,24 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.times import DAY, DEFAULT_AS_OF, as_utc, instant, utc_label
+from hearthline.models import selection
+from hearthline.models.base import Algorithm
 from hearthline.models.registry import Registry
 from hearthline.operators import drift
 from hearthline.operators.cleaning import clean_listings
 from hearthline.operators.experiments import SKIP
 from hearthline.operators.feedback import RECORDED
 from hearthline.operators.requests import TRAFFIC_SHARES
-from hearthline.operators.windows import trailing_window
 from hearthline.plans.experiments import decide_and_apply
 from hearthline.plans.feedback import feedback_receipts, record_delivery
 from hearthline.plans.serving import Deployment, answer_table, serve_delivery
 from hearthline.plans.training import open_registry, release_candidate
-from hearthline.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
+from hearthline.schemas import DOUBLE, FLAG, INT, LONG, TABLES, TEXT, TIME, record
 from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.frames import single_row
 from hearthline.sources.listings import with_listing_ids
 from hearthline.sources.logs import log_table
-from hearthline.sources.tables import KeyedTable, read_table, without_keys_in
+from hearthline.sources.tables import (
+    KeyedTable,
+    read_if_present,
+    read_table,
+    table_path,
+    without_ids_in,
+)
 
 JOURNAL = record(
     cycle_start=TIME,
@@ -51,6 +58,7 @@ class Lifecycle:
 
     A cycle enters the journal when it is complete. Every step in it can be repeated without
     effect, so after a stop the first cycle that is not in the journal is simply run again.
+    The very first cycle also takes in all requests and posts from before its start.
     """
 
     spark: SparkSession
@@ -83,20 +91,46 @@ class Lifecycle:
         added = log_table(self.spark, self.registry.store, name).read()
         return history.unionByName(added.select(*history.columns))
 
-    def _open_requests(self, start: datetime, end: datetime) -> DataFrame:
+    def _posts(self) -> DataFrame:
+        """The posts on logged predictions, and any follow-ups on the requests that the loop serves.
+
+        Each table numbers its own posts, so follow-ups are kept apart under negative ids.
+        """
+        path = table_path(self.data_dir, "followup_posts")
+        followups = read_if_present(self.spark, path, TABLES["feedback_requests"])
+        followups = followups.withColumn("request_id", F.bitwise_not("request_id"))
+        return read_table(self.spark, self.data_dir, "feedback_requests").unionByName(followups)
+
+    def _next_recipe(self, start: datetime) -> Algorithm:
+        """The week's recipe at first, and then the one after the last that was tried.
+
+        Production's own is passed over: on the same listings it would give the same model again.
+        """
+        recipes = selection.RECIPES
+        trainings = self.journal.read().dropna(subset="trained_recipe")
+        last = trainings.agg(F.max_by("trained_recipe", "cycle_end")).first()[0]
+        names = [recipe.name for recipe in recipes]
+        slot = names.index(last) + 1 if last in names else selection.rotation_slot(start)
+        in_production = self.registry.production_metadata(start).get("model_type")
+        in_turn = (*recipes[slot:], *recipes[:slot])
+        return next(recipe for recipe in in_turn if recipe.name != in_production)
+
+    def _open_requests(self, start: datetime | None, end: datetime) -> DataFrame:
         """A cycle's requests, except any whose id the history has logged already."""
         requests = _during(read_table(self.spark, self.data_dir, "prediction_requests"), start, end)
         history = read_table(self.spark, self.data_dir, "prediction_logs")
-        return without_keys_in(requests, history.select(F.col("id").alias("request_id")))
+        return without_ids_in(requests, history.withColumnRenamed("id", "request_id"), "request_id")
 
     def _run_cycle(self, start: datetime, end: datetime) -> None:
         previous = self._completed(start).first()
         trained = {}
         if previous is None or previous.retrain_next:
-            trained = release_candidate(self.registry, self._listings, start)
-        traffic = self._serve(start, end)
+            recipe = self._next_recipe(start)
+            trained = release_candidate(self.registry, self._listings, start, [recipe])
+        since = None if previous is None else start
+        traffic = self._serve(since, end)
         verdict, advice = concurrently(
-            self.spark, [lambda: self._decide(start, end), lambda: self._check_drift(end)]
+            self.spark, [lambda: self._decide(since, end), lambda: self._check_drift(end)]
         )
         # Promotion and rollback both end a test, and the next one needs a new candidate.
         retrain_next = verdict["decision"] != SKIP or advice["action"] == drift.RETRAIN
@@ -112,7 +146,7 @@ class Lifecycle:
         }
         self.journal.append(single_row(self.spark, entry, JOURNAL))
 
-    def _serve(self, start: datetime, end: datetime) -> dict:
+    def _serve(self, start: datetime | None, end: datetime) -> dict:
         store, requests = self.registry.store, self._open_requests(start, end)
         deployment = Deployment.of(self.registry, TRAFFIC_SHARES)
         serve_delivery(requests, deployment, store, utc_label(end))
@@ -120,10 +154,9 @@ class Lifecycle:
         counts = F.count_if(F.isnull("error_type")), F.count("error_type")
         return dict(zip(("answered", "failed"), answers.agg(*counts).first()))
 
-    def _decide(self, start: datetime, end: datetime) -> dict:
+    def _decide(self, start: datetime | None, end: datetime) -> dict:
         store, predictions = self.registry.store, self._whole_log("prediction_logs")
-        posts = _during(read_table(self.spark, self.data_dir, "feedback_requests"), start, end)
-        record_delivery(posts, predictions, store, utc_label(end))
+        record_delivery(_during(self._posts(), start, end), predictions, store, utc_label(end))
         receipts = _during(feedback_receipts(self.spark, store), start, end, "feedback_ts")
         recorded = receipts.where(F.col("status") == RECORDED).count()
         feedback = self._whole_log("user_feedback")
@@ -135,8 +168,9 @@ class Lifecycle:
         return drift.recommend(check).first().asDict()
 
 
-def _during(rows: DataFrame, start: datetime, end: datetime, ts: str = "ts") -> DataFrame:
-    return trailing_window(rows, ts, end - start, end)
+def _during(rows: DataFrame, start: datetime | None, end: datetime, ts: str = "ts") -> DataFrame:
+    so_far = rows.where(F.col(ts) <= instant(end))
+    return so_far if start is None else so_far.where(F.col(ts) > instant(start))
 
 
 def model_lifecycle_loop(
@@ -147,7 +181,10 @@ def model_lifecycle_loop(
     cycles: int = 2,
     days_per_cycle: int = 4,
 ) -> DataFrame:
-    """Run the loop through the cycles that lead up to ``as_of``, and return its journal."""
+    """Run the loop through the cycles that lead up to ``as_of``, and return its journal.
+
+    Every request and post up to ``as_of`` is taken in, however few the cycles.
+    """
     lifecycle = Lifecycle(spark, data_dir, open_registry(spark, data_dir, store))
     length = days_per_cycle * DAY
     lifecycle.run(as_of - cycles * length, length, cycles)

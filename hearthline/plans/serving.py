@@ -22,7 +22,6 @@ from hearthline.operators.requests import (
 )
 from hearthline.operators.snapshots import snapshots_of
 from hearthline.schemas import DOUBLE, LONG, PREDICTION_LOGS, TEXT, TIME, record
-from hearthline.session import concurrently
 from hearthline.sources.files import child
 from hearthline.sources.logs import append_predictions, log_table
 from hearthline.sources.tables import DeliveryTable, delivery_label, read_table
@@ -87,7 +86,7 @@ class Deployment:
 
 def answer_table(spark: SparkSession, folder: str) -> DeliveryTable:
     """The outcome of every request so far. Failed requests are kept here and in no log."""
-    return DeliveryTable(spark, child(folder, "answers"), ANSWERS)
+    return DeliveryTable(spark, child(folder, "answers"), ANSWERS, "request_id")
 
 
 def serve_delivery(
@@ -101,7 +100,7 @@ def serve_delivery(
     spark = requests.sparkSession
     outcomes = answer_table(spark, folder)
     with scratch_scope(spark):
-        fresh = outcomes.unseen(once_per_request(requests), "request_id", delivery)
+        fresh = outcomes.unseen(once_per_request(requests), delivery)
         answers = materialize(deployment.answer(fresh))
         total, failed = answers.agg(F.count("*"), F.count("error_type")).first()
         log.info("Delivery %s has %d new requests, of which %d failed", delivery, total, failed)
@@ -110,14 +109,9 @@ def serve_delivery(
             .withColumnsRenamed({"request_id": "id", "total_sqft": "sqft"})
             .to(PREDICTION_LOGS)
         )
-        snapshots = snapshots_of(predictions).withColumn("id", F.col("prediction_id"))
-        concurrently(
-            spark,
-            [
-                lambda: append_predictions(predictions, folder, delivery),
-                lambda: log_table(spark, folder, "feature_logs").append_new(snapshots),
-            ],
-        )
+        logged = append_predictions(predictions, folder, delivery)
+        snapshots = snapshots_of(logged).withColumn("id", F.col("prediction_id"))
+        log_table(spark, folder, "feature_logs").append_new(snapshots)
         outcomes.write(answers, delivery)
 
 

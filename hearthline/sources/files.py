@@ -60,14 +60,25 @@ def written_once(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Store a dictionary as a single JSON file. Times are written as text."""
+    """Store a dictionary as a single JSON file. Times are written as text.
+
+    The file is renamed into place, so a reader finds the old document or the new, never a part.
+    """
     file_system, target = locate(spark, path)
+    _, draft = locate(spark, child(target.getParent().toString(), unique_name("_draft")))
     content = json.dumps(document, indent=2, default=str).encode()
-    stream = file_system.create(target, True)
+    stream = file_system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    # Some file systems rename onto an existing file only through this other interface.
+    if not file_system.rename(draft, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf())
+        context.rename(draft, target, options)
 
 
 def read_document(spark: SparkSession, path: str) -> dict:

@@ -5,19 +5,29 @@ Each table expects one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from hearthline.functions.times import utc_date
-from hearthline.schemas import TABLES, TEXT
-from hearthline.sources.files import child, exists, written_once
+from hearthline.schemas import LONG, TABLES, TEXT, record
+from hearthline.sources.files import child, exists, names_in, written_once
 from hearthline.sources.frames import local_frame
 
 LOG_DATE = "log_date"
 DELIVERY = "delivery"
 
+# Ids that are looked up are sorted into this many bins, which merge into so many ranges.
+ID_BINS = 4096
+ID_RANGES = 16
+
+# An upsert table writes all its rows anew once in so many batches.
+COMPACT_EVERY = 16
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies. It may be one file or a folder, split by date or not."""
@@ -36,18 +46,34 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def within_range_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Leave out rows beyond the range of each column of ``keys``, which lets a scan skip files."""
-    ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
-    for name, (low, high) in zip(keys.columns, ranges):
-        stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
-    return stored
+def id_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all values of an integer column and leave out its widest gaps.
+
+    A stray old id thus gets a range of its own, instead of one that spans all history.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None or high - low < ID_BINS:
+        return [] if low is None else [(low, high)]
+    bins = rows.groupBy(F.shiftright(key, ((high - low) // ID_BINS).bit_length()))
+    spans = sorted(tuple(row[1:]) for row in bins.agg(F.min(key), F.max(key)).dropna().collect())
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted([0, *by_gap[: ID_RANGES - 1], len(spans)])
+    return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise(cuts)]
+
+
+def _touches(ranges: Sequence[tuple[int, int]], lowest: str, highest: str) -> Column:
+    overlaps = ((F.col(highest) >= low) & (F.col(lowest) <= high) for low, high in ranges)
+    return reduce(or_, overlaps, F.lit(False))
 
 
-def without_keys_in(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """The rows whose key, made of the columns of ``stored_keys``, is not among those."""
-    keys = stored_keys.columns
-    return rows.join(within_range_of(stored_keys, rows.select(*keys)), keys, "left_anti")
+def near_ids_of(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer key could match one of ``rows``. A scan skips the others."""
+    return stored.where(_touches(id_ranges(rows, key), key, key))
+
+
+def without_ids_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer key is not among the stored ones."""
+    return rows.join(near_ids_of(stored, rows, key), key, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -56,8 +82,6 @@ class KeyedTable:
 
     The table itself is the only record of what was stored, so repeating an append that stopped
     halfway adds just the rest. With ``dated_by``, it is split by that column's UTC date.
-    ``keys_keep_date`` promises that a key always arrives with the same time, which confines the
-    search for stored keys to the dates on offer.
     """
 
     spark: SparkSession
@@ -65,7 +89,6 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     dated_by: str | None = None
-    keys_keep_date: bool = False
 
     def read(self) -> DataFrame:
         """All stored rows, with ``log_date`` if the table is split by date."""
@@ -75,8 +98,9 @@ class KeyedTable:
     def append_new(self, rows: DataFrame) -> None:
         """Store the rows whose key is not stored yet. Their keys must be filled and distinct."""
         if exists(self.spark, self.path):
-            dates = [utc_date(self.dated_by).alias(LOG_DATE)] if self.keys_keep_date else []
-            stored = within_range_of(self.read(), rows.select(*self.keys, *dates))
+            stored, first = self.read(), self.keys[0]
+            if self.schema[first].dataType == LONG:
+                stored = near_ids_of(stored, rows, first)
             rows = rows.join(stored.select(*self.keys), list(self.keys), "left_anti")
         self.append(rows)
 
@@ -99,44 +123,90 @@ def delivery_label(rows: DataFrame, *columns: str) -> str:
 
 @dataclass(frozen=True)
 class DeliveryTable:
-    """A table with one folder per delivery, which a repeat of that delivery leaves as it is."""
+    """A table with one folder per delivery, which a repeat of that delivery leaves as it is.
+
+    With an integer ``key``, a delivery's path also names its lowest and highest key, so a lookup
+    opens only the files of deliveries that could match.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    key: str | None = None
 
     def write(self, rows: DataFrame, delivery: str | int) -> None:
         """Store one delivery's rows."""
+        extent = []
+        if self.key:
+            low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
+            extent = [f"lowest={low or 0}", f"highest={high or 0}"]
         with written_once(self.spark, self._folder(delivery)) as draft:
-            rows.select(*self.schema.names).write.parquet(draft)
+            rows.select(*self.schema.names).write.parquet(child(draft, *extent))
 
     def read_one(self, delivery: str | int) -> DataFrame:
         """The rows of one delivery."""
-        return read_if_present(self.spark, self._folder(delivery), self.schema)
+        rows = read_if_present(self.spark, self._folder(delivery), self.schema)
+        return rows.select(*self.schema.names)
 
     def read(self) -> DataFrame:
         """The rows of all deliveries."""
-        return self._labelled().drop(DELIVERY)
+        return self._labelled().select(*self.schema.names)
 
-    def read_others(self, delivery: str | int) -> DataFrame:
-        """The rows of all deliveries but this one, which an earlier attempt may have stored."""
-        return self._labelled().where(F.col(DELIVERY) != str(delivery)).drop(DELIVERY)
+    def deliveries(self) -> list[str]:
+        """The names of the stored deliveries."""
+        prefix, names = f"{DELIVERY}=", names_in(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def unseen(self, rows: DataFrame, key: str, delivery: str | int) -> DataFrame:
-        """The rows of a delivery whose key no other delivery has stored."""
-        if not exists(self.spark, self.path):
-            return rows
-        return without_keys_in(rows, self.read_others(delivery).select(key))
+    def others_near(self, rows: DataFrame, delivery: str | int) -> DataFrame:
+        """The stored rows whose key could match one of ``rows``.
 
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """Treat numbered deliveries as upserts: each key's row from the last that holds it."""
-        values = [name for name in self.schema.names if name not in keys]
-        latest = F.max_by(F.struct(*values), F.col(DELIVERY).cast("bigint"))
-        return self._labelled().groupBy(*keys).agg(latest.alias("row")).select(*keys, "row.*")
+        Those of this delivery, which an earlier attempt may have stored, are left out.
+        """
+        ranges = id_ranges(rows, self.key) if exists(self.spark, self.path) else []
+        others = self._labelled().where(F.col(DELIVERY) != str(delivery))
+        near = _touches(ranges, "lowest", "highest") & _touches(ranges, self.key, self.key)
+        return others.where(near).select(*self.schema.names)
+
+    def unseen(self, rows: DataFrame, delivery: str | int) -> DataFrame:
+        """The rows of a delivery whose key no other delivery has stored."""
+        return rows.join(self.others_near(rows, delivery), self.key, "left_anti")
 
     def _folder(self, delivery: str | int) -> str:
         return child(self.path, f"{DELIVERY}={delivery}")
 
     def _labelled(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(DELIVERY, TEXT)])
+        extent = record(lowest=LONG, highest=LONG) if self.key else []
+        schema = StructType([*self.schema, StructField(DELIVERY, TEXT), *extent])
         return read_if_present(self.spark, self.path, schema)
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """The latest row of each key, from batches that are numbered without gaps from 0.
+
+    Most batches store only what changed. Every ``COMPACT_EVERY``-th stores all rows, so a reader
+    never needs the batches before that one, and they can be expired.
+    """
+
+    batches: DeliveryTable
+    keys: Sequence[str]
+
+    def write(self, changed: DataFrame, number: int) -> None:
+        """Store one batch's rows."""
+        if number and number % COMPACT_EVERY == 0:
+            changed = self._merged([*self._up_to(number - 1), changed])
+        self.batches.write(changed, number)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(self._up_to(max(map(int, self.batches.deliveries()), default=0)))
+
+    def _up_to(self, last: int) -> list[DataFrame]:
+        return [self.batches.read_one(n) for n in range(last - last % COMPACT_EVERY, last + 1)]
+
+    def _merged(self, batches: list[DataFrame]) -> DataFrame:
+        numbered = (rows.withColumn(DELIVERY, F.lit(n)) for n, rows in enumerate(batches))
+        values = [name for name in self.batches.schema.names if name not in self.keys]
+        latest = F.max_by(F.struct(*values), DELIVERY).alias("row")
+        merged = reduce(DataFrame.unionByName, numbered).groupBy(*self.keys).agg(latest)
+        return merged.select(*self.keys, "row.*")

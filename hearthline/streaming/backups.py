@@ -88,4 +88,4 @@ def stream_backup_ingest(
 ) -> DataFrame:
     """Stream the backup lines through the ingest job; return each file's counts."""
     folder = output_folder(spark, output_dir, "stream")
-    return ingest_job(replay(spark, data_dir, "backup_lines", folder), folder).catch_up()
+    return ingest_job(replay(spark, data_dir, "backup_lines"), folder).catch_up()

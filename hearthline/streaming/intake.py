@@ -45,7 +45,7 @@ def stream_serve_predictions(
 ) -> DataFrame:
     """Stream the stored requests through the serving job; return the outcome of each."""
     folder = output_folder(spark, output_dir, "stream")
-    requests = replay(spark, data_dir, "prediction_requests", folder)
+    requests = replay(spark, data_dir, "prediction_requests")
     job = serving_job(requests, lambda session: Deployment.find(session, data_dir, store), folder)
     return job.catch_up()
 
@@ -55,7 +55,7 @@ def stream_record_feedback(
 ) -> DataFrame:
     """Stream the stored posts through the feedback job; return the status of each."""
     folder = output_folder(spark, output_dir, "stream")
-    posts = replay(spark, data_dir, "feedback_requests", folder)
+    posts = replay(spark, data_dir, "feedback_requests")
 
     def predictions(session: SparkSession) -> DataFrame:
         return read_table(session, data_dir, "prediction_logs")

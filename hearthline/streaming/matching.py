@@ -11,7 +11,7 @@ from hearthline.functions.times import WEEK, interval_text, shifted
 from hearthline.operators.joins import join_parents
 from hearthline.session import concurrently
 from hearthline.sources.files import child
-from hearthline.sources.tables import DeliveryTable, within_range_of
+from hearthline.sources.tables import DeliveryTable
 from hearthline.sources.workspace import materialize, output_folder
 from hearthline.streaming.runner import StreamJob, replay
 
@@ -41,10 +41,6 @@ def _scored(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _new_and_old(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:
-    return new.withColumn(flag, F.lit(True)).unionByName(old.withColumn(flag, F.lit(False)))
-
-
 def watermarked_matches(
     predictions: DataFrame, feedback: DataFrame, lateness: timedelta, horizon: timedelta = WEEK
 ) -> DataFrame:
@@ -63,13 +59,13 @@ def matching_job(
 
     A stream-stream join without watermarks would keep both streams in state for ever, with all
     feedback on one prediction in one partition. Here the predictions seen so far, and the
-    feedback that came before its prediction, are tables. Each batch adds the pairs of which
-    at least one side is new.
+    feedback that still waits for its prediction, are tables. A batch opens only the files of
+    predictions that its feedback could name, and passes on only the feedback that is unmatched.
     """
     spark = predictions.sparkSession
     predictions, feedback = _prediction_side(predictions), _feedback_side(feedback)
-    seen = DeliveryTable(spark, child(folder, "seen_predictions"), predictions.schema)
-    waiting = DeliveryTable(spark, child(folder, "early_feedback"), feedback.schema)
+    seen = DeliveryTable(spark, child(folder, "seen_predictions"), predictions.schema, _KEY)
+    waiting = DeliveryTable(spark, child(folder, "waiting_feedback"), feedback.schema)
     schema = _scored(feedback.join(predictions, _KEY)).schema
     matches = DeliveryTable(spark, child(folder, "feedback_matches"), schema)
     made_at = F.col("prediction_ts")
@@ -78,11 +74,9 @@ def matching_job(
     def match(batch: DataFrame, number: int) -> None:
         new_predictions = batch.where(F.isnull("feedback_id")).select(*predictions.columns)
         new_feedback = batch.where(F.isnotnull("feedback_id")).select(*feedback.columns)
-        earlier = within_range_of(seen.read_others(number), new_feedback.select(_KEY))
-        asked = _new_and_old(new_feedback, waiting.read_others(number), "new_feedback")
-        known = _new_and_old(new_predictions, earlier, "new_prediction")
-        is_news = F.col("new_feedback") | F.col("new_prediction")
-        pairs = materialize(join_parents(asked, known, _KEY).where(is_news))
+        asked = new_feedback.unionByName(waiting.read_one(number - 1))
+        known = new_predictions.unionByName(seen.others_near(new_feedback, number))
+        pairs = materialize(join_parents(asked, known, _KEY))
         writes = [
             lambda: matches.write(_scored(pairs.where(in_time)), number),
             lambda: waiting.write(pairs.where(made_at.isNull()), number),
@@ -99,6 +93,6 @@ def stream_feedback_join(
 ) -> DataFrame:
     """Stream both logs through the matching job; return the feedback given within seven days."""
     folder = output_folder(spark, output_dir, "stream")
-    predictions = replay(spark, data_dir, "prediction_logs", folder)
-    feedback = replay(spark, data_dir, "user_feedback", folder)
+    predictions = replay(spark, data_dir, "prediction_logs")
+    feedback = replay(spark, data_dir, "user_feedback")
     return matching_job(predictions, feedback, folder).catch_up()

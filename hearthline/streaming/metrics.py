@@ -113,7 +113,7 @@ def stream_service_counters(
 ) -> DataFrame:
     """Stream the stored requests through the counter job; return the totals."""
     folder = output_folder(spark, output_dir, "stream")
-    return counter_job(replay(spark, data_dir, "prediction_requests", folder), folder).catch_up()
+    return counter_job(replay(spark, data_dir, "prediction_requests"), folder).catch_up()
 
 
 def stream_request_rates(
@@ -121,7 +121,7 @@ def stream_request_rates(
 ) -> DataFrame:
     """Stream the stored requests through the rate job; return every five-minute window."""
     folder = output_folder(spark, output_dir, "stream")
-    return rate_job(replay(spark, data_dir, "prediction_requests", folder), folder).catch_up()
+    return rate_job(replay(spark, data_dir, "prediction_requests"), folder).catch_up()
 
 
 def stream_latency_histogram(
@@ -129,7 +129,7 @@ def stream_latency_histogram(
 ) -> DataFrame:
     """Stream the prediction log through the histogram job; return the buckets."""
     folder = output_folder(spark, output_dir, "stream")
-    return histogram_job(replay(spark, data_dir, "prediction_logs", folder), folder).catch_up()
+    return histogram_job(replay(spark, data_dir, "prediction_logs"), folder).catch_up()
 
 
 def stream_drift_watch(
@@ -137,4 +137,4 @@ def stream_drift_watch(
 ) -> DataFrame:
     """Stream the feature log through the drift job; return every seven-day window."""
     folder = output_folder(spark, output_dir, "stream")
-    return drift_job(replay(spark, data_dir, "feature_logs", folder), folder).catch_up()
+    return drift_job(replay(spark, data_dir, "feature_logs"), folder).catch_up()

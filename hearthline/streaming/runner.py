@@ -1,9 +1,8 @@
-"""Starting a streaming job, and replaying a stored table through one."""
+"""Starting a streaming job, and feeding it from a table that may grow."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.schemas import TABLES
 from hearthline.session import fixed_partitions, settings
-from hearthline.sources.files import child, written_once
-from hearthline.sources.tables import DeliveryTable, read_table, table_path
+from hearthline.sources.files import child
+from hearthline.sources.tables import DeliveryTable, UpsertTable, read_table, table_path
 from hearthline.sources.workspace import scratch_scope
 
 REPLAY_BATCHES = 3
@@ -77,9 +76,8 @@ def upserting(
     partitions = fixed_partitions(spark) if large_state else SMALL_STATE_PARTITIONS
     store = STATE_ON_DISK if large_state else {}
     own = {"spark.sql.shuffle.partitions": str(partitions), **store}
-    table = DeliveryTable(spark, child(folder, name), totals.schema)
-    latest = partial(table.read_latest, keys)
-    return StreamJob(totals, folder, name, table.write, latest, "update", own)
+    table = UpsertTable(DeliveryTable(spark, child(folder, name), totals.schema), keys)
+    return StreamJob(totals, folder, name, table.write, table.read, "update", own)
 
 
 def follow(
@@ -91,17 +89,13 @@ def follow(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream a stored table, to backfill a streaming job. A large one takes more ``batches``.
+    """Stream an input table in batches of whole files: about ``batches``, or more if it is large.
 
-    A batch is made of whole files. Only a table with too few is first copied into more.
+    The source is the table itself, so a resumed job reads exactly the files added since it stopped.
     """
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        path = child(folder, "inbox", table)
-        with written_once(spark, path) as draft:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(draft)
-        rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), FILES_PER_BATCH)
-    return follow(spark, path, table, files_per_batch)
+    files = len(read_table(spark, data_dir, table).inputFiles())
+    files_per_batch = min(max(math.ceil(files / batches), 1), FILES_PER_BATCH)
+    # Spark streams a single file only by way of a pattern, which matches a folder just as well.
+    return follow(spark, table_path(data_dir, "{" + table + "}"), table, files_per_batch)

@@ -1,10 +1,13 @@
 """The whole loop, stopped in the middle of a cycle and resumed."""
 
+import pyarrow.parquet as pq
+
 from hearthline.models.registry import Registry
 from hearthline.plans import lifecycle
+from hearthline.plans.feedback import feedback_receipts
 from hearthline.plans.serving import assign_variants
 from hearthline.sources.tables import read_table
-from tests.support import ago, dicts, read_rows, stopping_at, write_tables
+from tests.support import ago, arrow_table, dicts, read_rows, stopping_at, write_tables
 
 HOME = {"total_sqft": "1500", "location": "other", "bhk": "3", "bath": "2"}
 
@@ -26,7 +29,10 @@ def test_the_loop_promotes_retrains_and_rolls_back_exactly_once(spark, sample_di
     stars = {row["request_id"]: 1 if row["arm"] == "candidate" else 5 for row in arms}
     ratings = _posts(stars, ago(hours=1), feedback_type="rating")
     tables["feedback_requests"] = [{**r, "feedback_value": stars[r["request_id"]]} for r in ratings]
+    tables["feedback_requests"] += [*_posts([1], ago(days=40)), *_posts([2], ago(hours=-1))]
     data_dir, store = write_tables(tmp_path / "data", **tables), str(tmp_path / "store")
+    followups = arrow_table("feedback_requests", _posts([1], ago(days=4)))
+    pq.write_table(followups, tmp_path / "data/followup_posts.parquet")
 
     # By then the first cycle has served and promoted, but it is not in the journal yet.
     with stopping_at(lifecycle, "single_row"):
@@ -40,5 +46,9 @@ def test_the_loop_promotes_retrains_and_rolls_back_exactly_once(spark, sample_di
     assert Registry(spark, store).bundles().count() == 12 + 2
     assert read_table(spark, store, "prediction_logs").count() == 2000
     assert read_table(spark, store, "user_feedback").count() == 1000
+    receipts = dicts(feedback_receipts(spark, store), "request_id")
+    assert [row["request_id"] for row in receipts] == [~1, 1, *range(1001, 2001)]
+    promoted, successor = (Registry(spark, store).load(row["candidate"])[0] for row in (first, second))
+    assert promoted.weights != successor.weights
     again = lifecycle.model_lifecycle_loop(spark, data_dir, store)
     assert dicts(again, "cycle_end") == [first, second]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.plans import logs
 from hearthline.plans.logs_sql import RESTORE_PREDICTIONS_FROM_BACKUP
 from hearthline.schemas import DOUBLE, LOG_TIME_COLUMNS, TABLES
+from hearthline.sources.logs import ID_TAKEN
 from hearthline.sources.tables import KeyedTable, read_table
 from tests.support import (
     ago,
@@ -44,10 +45,17 @@ def test_late_repeated_and_incomplete_rows(spark, tmp_path):
     dates = mapping(read_table(spark, folder, "prediction_logs"), "id", "log_date")
     assert dates == {1: date(2024, 1, 22), 2: date(2024, 1, 30), 3: date(2024, 1, 22)}
     refused = logs.parse_prediction_backup(spark, folder).dropna(subset="db_error")
-    reasons = {None: "id is null", 4: "ts is null", 5: "variant is null"}
+    reasons = {None: "id is null", 1: ID_TAKEN, 4: "ts is null", 5: "variant is null"}
     assert mapping(refused, "prediction_id", "db_error") == reasons
 
 
+def test_of_two_rows_under_one_id_in_a_delivery_one_is_refused(spark, tmp_path):
+    _deliver(spark, str(tmp_path), {"id": 1, "prediction": 1.0}, {"id": 1, "prediction": 2.0})
+    (stored,) = dicts(read_table(spark, str(tmp_path), "prediction_logs"))
+    reasons = mapping(logs.parse_prediction_backup(spark, str(tmp_path)), "prediction", "db_error")
+    assert reasons == {stored["prediction"]: None, 3 - stored["prediction"]: ID_TAKEN}
+
+
 def test_a_delivered_table_is_logged_unchanged(spark, awkward_dir, tmp_path):
     log = logs.append_delivered_table(spark, awkward_dir, str(tmp_path))
     assert_same_rows(log.drop("log_date"), read_table(spark, awkward_dir, "prediction_logs"))

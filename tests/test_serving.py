@@ -13,15 +13,18 @@ from hearthline.operators.requests import type_requests
 from hearthline.plans import feedback, serving
 from hearthline.plans.logs import audit_feature_snapshots, parse_prediction_backup
 from hearthline.plans.training import generate_candidate
+from hearthline.sources.logs import ID_TAKEN, log_table
 from hearthline.sources.tables import DeliveryTable, KeyedTable, read_table
 from tests.awkward import awkward_tables
 from tests.support import (
     AS_OF,
+    ago,
     assert_same_rows,
     dicts,
     mapping,
     read_rows,
     stopping_at,
+    table,
     write_tables,
 )
 
@@ -120,3 +123,34 @@ def test_feedback_is_stored_backed_up_and_counted_once(spark, awkward_dir, tmp_p
     refused = ["db_error" in json.loads(line) for p in parts for line in p.read_text().splitlines()]
     assert (refused.count(False), refused.count(True)) == (len(recorded), len(orphans)) and orphans
     assert feedback.accepted_totals(spark, folder).agg(F.sum("total")).first()[0] == len(refused)
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "time"),
+    [
+        (serving.serve_predictions, "prediction_logs", "ts"),
+        (feedback.record_feedback, "user_feedback", "feedback_ts"),
+    ],
+)
+def test_an_id_that_is_taken_on_any_date_is_refused_openly(spark, tmp_path, job, log, time):
+    posts = [{"request_id": n, "ts": AS_OF, "service": "s"} for n in (1, 2, 3)]
+    home = {"total_sqft": "1500", "location": "a", "bhk": "3", "bath": "2"}
+    data_dir = write_tables(
+        tmp_path / "data",
+        model_bundles=awkward_tables()["model_bundles"],
+        prediction_requests=[{**post, **home} for post in posts],
+        prediction_logs=[{"id": 7, "ts": AS_OF, "variant": "v"}],
+        feedback_requests=[{**post, "prediction_id": 7, "feedback_type": "x"} for post in posts],
+    )
+    folder = str(tmp_path / "logs")
+    others = [{"id": n, time: ago(days=n - 1), "user_ip": "earlier"} for n in (1, 2)]
+    log_table(spark, folder, log).append(table(spark, log, others))
+    for _ in range(2):
+        job(spark, data_dir, folder)
+
+    stored = mapping(read_table(spark, folder, log), "id", "user_ip")
+    assert stored == {1: "earlier", 2: "earlier", 3: None}
+    parts = (tmp_path / "logs/backup").rglob("*.json")
+    lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    assert sorted(line.get("db_error", "") for line in lines) == ["", ID_TAKEN, ID_TAKEN]
+    assert {row["id"] for row in dicts(log_table(spark, folder, "feature_logs").read())} <= {3}

@@ -12,12 +12,13 @@ from hearthline.functions.times import DAY
 from hearthline.operators.windows import trailing_window
 from hearthline.schemas import DOUBLE, LONG, TEXT, record
 from hearthline.session import settings
-from hearthline.sources import files, workspace
+from hearthline.sources import files, tables, workspace
 from hearthline.sources.csv import read_csv, write_csv
 from hearthline.sources.frames import collect_at_most, local_frame
 from hearthline.sources.jsonl import read_backup_lines
+from hearthline.sources.listings import read_upload
 from hearthline.sources.logs import log_table
-from hearthline.sources.tables import DeliveryTable, read_table
+from hearthline.sources.tables import DeliveryTable, UpsertTable, read_table
 from tests.support import AS_OF, ago, dicts, mapping, physical_plan, table
 
 
@@ -84,11 +85,48 @@ def test_a_time_window_reaches_the_scan_and_skips_dates(spark, tmp_path):
     assert "GreaterThan(ts," in plan and ">= 2024-01-30" in plan and "variant" not in plan
 
 
-def test_later_deliveries_revise_earlier_ones_and_repeats_change_nothing(spark, tmp_path):
-    totals = DeliveryTable(spark, str(tmp_path / "totals"), record(key=TEXT, total=LONG))
-    for number, rows in [(9, [("a", 1), ("b", 1)]), (10, [("a", 2)]), (10, [("c", 0)])]:
-        totals.write(local_frame(spark, rows, totals.schema), number)
-    assert mapping(totals.read_latest(["key"]), "key", "total") == {"a": 2, "b": 1}
+def _spoil(folder, *deliveries):
+    """Corrupt files on purpose, so that any reader which opens them fails."""
+    for number in deliveries:
+        for file in (folder / f"delivery={number}").rglob("*.parquet"):
+            file.write_bytes(b"made-up garbage")
+
+
+def test_later_batches_revise_earlier_ones_which_compaction_retires(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    schema = record(key=TEXT, total=LONG)
+    totals = UpsertTable(DeliveryTable(spark, str(tmp_path), schema), ["key"])
+    assert totals.read().isEmpty()
+    batches = [(0, {"a": 1, "b": 1}), (1, {"a": 2}), (1, {"z": 0}), (2, {"c": 1}), (3, {"c": 5})]
+    for number, rows in batches:
+        totals.write(local_frame(spark, rows.items(), schema), number)
+    _spoil(tmp_path, 0, 1)
+    assert mapping(totals.read(), "key", "total") == {"a": 2, "b": 1, "c": 5}
+
+
+def test_a_lookup_with_one_old_id_opens_no_delivery_in_between(spark, tmp_path):
+    seen = DeliveryTable(spark, str(tmp_path), record(id=LONG), key="id")
+    for number in range(10):
+        seen.write(spark.range(number * 10_000, (number + 1) * 10_000, numPartitions=1), number)
+    _spoil(tmp_path, *range(1, 9))
+    offered = local_frame(spark, [(5,), (99_999,), (100_000,)], seen.schema)
+    assert dicts(seen.unseen(offered, 10)) == [{"id": 100_000}]
+
+
+def test_one_large_upload_is_shared_between_tasks_only_on_request(spark, tmp_path):
+    upload = tmp_path / "upload.csv"
+    upload.write_text("location,size,total_sqft,bath,price\n" + "a,2 BHK,1000,2,50\n" * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        whole, shared = read_upload(spark, str(upload)), read_upload(spark, str(upload), False)
+        assert whole.rdd.getNumPartitions() == 1 and shared.rdd.getNumPartitions() > 4
+        assert shared.count() == 1000
+
+
+def test_a_document_is_replaced_without_leaving_its_draft(spark, tmp_path):
+    for version in (1, 2):
+        files.write_document(spark, str(tmp_path / "model.json"), {"version": version})
+    assert files.read_document(spark, str(tmp_path / "model.json")) == {"version": 2}
+    assert files.names_in(spark, str(tmp_path)) == ["model.json"]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

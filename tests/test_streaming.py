@@ -1,10 +1,11 @@
-"""Every stream resumes after a stop, and a watermark costs only the rows behind it."""
+"""Every stream resumes after a stop or on new input, and a watermark costs only late rows."""
 
 import pyarrow.parquet as pq
 import pytest
 
 from hearthline.functions.times import DAY, HOUR
 from hearthline.plans.logs import parse_prediction_backup
+from hearthline.schemas import TABLES
 from hearthline.sources.tables import read_table
 from hearthline.streaming import backups, matching, metrics
 from hearthline.streaming.matching_sql import STREAM_FEEDBACK_JOIN
@@ -20,20 +21,39 @@ def _arrive(folder, name, *rows):
     pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+def _add_quarter(source_dir, data_dir, quarter, whole):
+    """Add a file with a quarter of its rows to each table. Those named ``whole`` come at once."""
+    for name in TABLES:
+        rows, folder = pq.read_table(f"{source_dir}/{name}.parquet"), data_dir / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        if name in whole:
+            pq.write_table(rows, folder / "all.parquet")
+        else:
+            pq.write_table(rows[quarter::4], folder / f"{quarter}.parquet")
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_was_written_but_not_committed_counts_once(
+def test_rows_count_once_as_the_table_grows_and_a_written_batch_is_repeated(
     spark, awkward_dir, tmp_path, monkeypatch, name
 ):
-    folder, write = str(tmp_path), StreamJob.write_batch
+    data_dir, folder, write = tmp_path / "data", str(tmp_path / "out"), StreamJob.write_batch
+    # A post is screened against the log as it stands, so there the log must not lag behind.
+    whole = ["model_bundles", *(["prediction_logs"] if name == "stream_record_feedback" else [])]
 
     def write_then_stop(job, batch, number):
         write(job, batch, number)
-        assert number != 1, "stopped on purpose"
-
+        assert number != 2, "stopped on purpose"
+
+    for quarter in (0, 1):
+        _add_quarter(awkward_dir, data_dir, quarter, whole)
+        so_far = STATED[name](spark, str(data_dir), folder)
+        assert_same_rows(so_far, run_sql(sql_of(STATED[name]), str(data_dir)))
+    for quarter in (2, 3):
+        _add_quarter(awkward_dir, data_dir, quarter, whole)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(StreamJob, "write_batch", write_then_stop)
-        STATED[name](spark, awkward_dir, folder)
-    result = STATED[name](spark, awkward_dir, folder)
+        STATED[name](spark, str(data_dir), folder)
+    result = STATED[name](spark, str(data_dir), folder)
 
     assert_same_rows(result, run_sql(sql_of(STATED[name]), awkward_dir))
     if name == "stream_serve_predictions":
@@ -79,9 +99,23 @@ def test_a_late_snapshot_revises_open_windows(spark, tmp_path):
 
 def test_the_watermarked_join_finds_all_matches_within_its_lateness(spark, awkward_dir, tmp_path):
     names = ("prediction_logs", "user_feedback")
-    logs = (replay(spark, awkward_dir, name, str(tmp_path)) for name in names)
+    logs = (replay(spark, awkward_dir, name) for name in names)
     writer = matching.watermarked_matches(*logs, lateness=30 * DAY).writeStream
     writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
     writer.trigger(availableNow=True).start(str(tmp_path / "matches")).awaitTermination()
     matches = spark.read.parquet(str(tmp_path / "matches"))
     assert_same_rows(matches, run_sql(STREAM_FEEDBACK_JOIN, awkward_dir))
+
+
+def test_feedback_stops_waiting_once_its_prediction_arrives(spark, tmp_path):
+    def feedback(n):
+        return {"id": n, "prediction_id": n, "feedback_type": "accurate", "feedback_ts": ago(days=1)}
+
+    for arrival, early in [(1, [2, 3]), (2, [1])]:
+        prediction = {"id": arrival, "variant": "v", "ts": ago(days=2)}
+        _arrive(tmp_path / "prediction_logs.parquet", "prediction_logs", prediction)
+        _arrive(tmp_path / "user_feedback.parquet", "user_feedback", *map(feedback, early))
+        matches = matching.stream_feedback_join(spark, str(tmp_path), str(tmp_path / "out"))
+    assert mapping(matches, "feedback_id", "prediction_id") == {1: 1, 2: 2}
+    waiting = spark.read.parquet(str(tmp_path / "out/waiting_feedback/delivery=1"))
+    assert [row["feedback_id"] for row in dicts(waiting)] == [3]
