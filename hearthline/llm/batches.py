@@ -33,18 +33,21 @@ def per_text(
     """A Spark function that returns a struct of ``fields`` for each row.
 
     ``function`` gets a slice of each argument, cut by the size of the first, and returns one
-    sequence of values per field. Its working memory thus follows the slice and the longest text.
+    sequence of values per field. Each slice's results leave at once, so working memory follows
+    the slice and the longest text.
     """
     schema = StructType.fromDDL(fields)
     kind = to_arrow_type(schema)
 
-    def evaluate(*arguments: pa.Array) -> pa.Array:
-        parts = [pa.array([], kind)]
-        for rows in slices(arguments[0], size):
-            results = function(*(argument[rows] for argument in arguments))
-            columns = [pa.array(values, field.type) for values, field in zip(results, kind)]
-            parts.append(pa.StructArray.from_arrays(columns, fields=list(kind)))
-        return pa.concat_arrays(parts)
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arguments = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(arguments[0], size):
+                results = function(*(argument[rows] for argument in arguments))
+                columns = [pa.array(values, field.type) for values, field in zip(results, kind)]
+                yield pa.StructArray.from_arrays(columns, fields=list(kind))
+            # Workers are reused, and would otherwise hold on to their peak memory.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(evaluate, schema)
 
