@@ -104,7 +104,8 @@ def _encoded(data: TrainingSet) -> DataFrame:
     ids alone, so neither the input's layout nor a lost executor changes a model.
     """
     n = data.rows.count()
-    parts = max(math.ceil(n / MAX_PARTITION_ROWS), min(SMALL_PARTITIONS, n // MIN_PARTITION_ROWS), 1)
+    at_least = min(SMALL_PARTITIONS, n // MIN_PARTITION_ROWS) or 1
+    parts = max(math.ceil(n / MAX_PARTITION_ROWS), at_least)
     vectors = with_feature_vector(data.rows.repartition(parts, "listing_id"), data.locations)
     rows = vectors.sortWithinPartitions("listing_id").select("fold", "price", "features").cache()
     weakref.finalize(data, rows.unpersist).atexit = False

@@ -113,8 +113,8 @@ def tail_latencies(predictions: DataFrame, rules: AlertRules) -> DataFrame:
     busiest = F.max_by("value", F.struct("n_requests", "variant")).alias("value")
     norms = tails.groupBy("step_start").agg(busiest)
     norms = norms.select("step_start", usual(Window.partitionBy(), 0).alias("norm"))
-    lowest = F.least(usual(Window.partitionBy("variant"), -1), "norm")
-    return tails.join(norms, "step_start").withColumn("threshold", rules.max_latency_factor * lowest)
+    limit = rules.max_latency_factor * F.least(usual(Window.partitionBy("variant"), -1), "norm")
+    return tails.join(norms, "step_start").withColumn("threshold", limit)
 
 
 def feedback_shares(predictions: DataFrame, feedback: DataFrame, rules: AlertRules) -> DataFrame:

@@ -24,8 +24,17 @@ NOTICES = record(
     training_run_id=TEXT,
 )
 
+# A requested training run is named after its cause and the UTC time of the decision.
+RUN_ID = "trigger_after_%s_%sT%02d:%02d:%02d"
+
 # What each promotion rule that ends a test is called, by its number.
-REASONS = {2: "volume_only", 3: "worse_rating", 4: "better_rating", 5: "better_mae", 6: "test_expired"}
+REASONS = {
+    2: "volume_only",
+    3: "worse_rating",
+    4: "better_rating",
+    5: "better_mae",
+    6: "test_expired",
+}
 
 
 def notices_of(decisions: DataFrame, bundles: DataFrame) -> DataFrame:
@@ -38,10 +47,12 @@ def notices_of(decisions: DataFrame, bundles: DataFrame) -> DataFrame:
     releases = bundles.groupBy("model_role").agg(
         F.collect_list(F.struct("model_version", "variant", "saved_ts")).alias("releases")
     )
-    ended = lookup_join(earliest.select("action.*").withColumn("model_role", role), releases, ["model_role"])
+    ended = earliest.select("action.*").withColumn("model_role", role)
+    ended = lookup_join(ended, releases, ["model_role"])
 
     replaced = F.array_max(F.filter("releases", lambda each: each.variant == F.col("production")))
-    promoted = F.concat(F.lit(keys.VARIANT_NAME % (keys.PRODUCTION, "")), replaced.model_version + 1)
+    stem = keys.VARIANT_NAME % (keys.PRODUCTION, "")
+    promoted = F.concat(F.lit(stem), replaced.model_version + 1)
     fallbacks = F.filter(
         "releases",
         lambda each: (each.variant != F.col("candidate")) & (each.saved_ts <= F.col("as_of")),
@@ -52,6 +63,6 @@ def notices_of(decisions: DataFrame, bundles: DataFrame) -> DataFrame:
     described = {
         "reason": F.coalesce(*(F.when(F.col("rule_no") == n, name) for n, name in REASONS.items())),
         "successor": F.when(is_promotion, promoted).otherwise(F.array_max(fallbacks).variant),
-        "training_run_id": F.format_string("trigger_after_%s_%sT%02d:%02d:%02d", cause, day, *clock),
+        "training_run_id": F.format_string(RUN_ID, cause, day, *clock),
     }
     return ended.withColumns(described).select(*NOTICES.names)

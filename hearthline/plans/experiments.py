@@ -134,7 +134,7 @@ def announce(decisions: DataFrame, bundles: DataFrame, folder: str) -> DataFrame
 
 
 def release_notices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Announce each candidate's promotion or rollback in the whole history, and ask for training."""
+    """Announce the end of each candidate's test in the whole history, and ask for training."""
     bundles = read_table(spark, data_dir, "model_bundles")
     folder = output_folder(spark, output_dir, "notices")
     return announce(ab_decision_history(spark, data_dir), bundles, folder)

@@ -175,8 +175,8 @@ WITH timed AS (
     SELECT variant, date_trunc('hour', ts) AS hour_start, prediction_time_ms AS latency
     FROM {PREDICTIONS} WHERE prediction_time_ms IS NOT NULL
 ), steps AS (
-    SELECT 'high_error_rate' AS alert, variant, step_start, INTERVAL 5 MINUTES AS step, 10 AS enough,
-        floor(sum(increase) FILTER (metric = 'predictions_total'))::BIGINT AS n,
+    SELECT 'high_error_rate' AS alert, variant, step_start, INTERVAL 5 MINUTES AS step,
+        10 AS enough, floor(sum(increase) FILTER (metric = 'predictions_total'))::BIGINT AS n,
         coalesce(sum(increase) FILTER (metric = 'prediction_errors_total'), 0) AS events
     FROM ({COUNTER_RATES}) GROUP BY variant, step_start HAVING n > 0
     UNION ALL

@@ -111,8 +111,8 @@ def _plan(objects: DataFrame, decisions: DataFrame) -> DataFrame:
     """Every project with its versions and its decision, shaped like the audit log."""
     decisions = materialize(decisions)
     is_known = F.coalesce(F.col("decision").isin(PROMOTE, ROLLBACK, SKIP), F.lit(False))
-    checked = decisions.groupBy("project").agg(((F.count("*") == 1) & F.every(is_known)).alias("ok"))
-    if unclear := checked.where("NOT ok").first():
+    is_clear = ((F.count("*") == 1) & F.every(is_known)).alias("is_clear")
+    if unclear := decisions.groupBy("project").agg(is_clear).where("NOT is_clear").first():
         raise ValueError(f"{unclear.project} needs one decision: {PROMOTE}, {ROLLBACK} or {SKIP}")
     figures = {
         name: F.col(name) if name in decisions.columns else F.lit(None)

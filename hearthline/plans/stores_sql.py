@@ -106,6 +106,8 @@ SELECT s.project, production AS production_version, candidate AS candidate_versi
     CASE decision WHEN 'rollback' THEN runner_up ELSE candidate END AS current_candidate,
     decision <> 'skip' AS retrain
 FROM projects s
-LEFT JOIN reports p ON p.project = s.project AND p.model_role = 'BO' AND p.model_version = production
-LEFT JOIN reports c ON c.project = s.project AND c.model_role = 'CO' AND c.model_version = candidate
+LEFT JOIN reports p ON p.project = s.project AND p.model_role = 'BO'
+    AND p.model_version = production
+LEFT JOIN reports c ON c.project = s.project AND c.model_role = 'CO'
+    AND c.model_version = candidate
 """

@@ -275,13 +275,14 @@ def train_latest_upload(
     """The weekly job: clean the store's latest upload, then train, validate and register.
 
     The version and the data set are claimed first, so a restart finishes the same ones. The upload
-    is read once. Without ``multi_line``, no field may hold a line break, and many tasks share a file.
+    is read once. Without ``multi_line``, no field may hold a line break, and tasks share a file.
     """
     registry = Registry(spark, store)
     release = registry.reserve(f"weekly {utc_text(as_of)}", **_latest_dataset(spark, store))
     metadata = registry.outcome(release.run)
     if metadata is None:
-        raw, notes = read_upload(spark, child(store, release.dataset_key), multi_line), Observation()
+        raw = read_upload(spark, child(store, release.dataset_key), multi_line)
+        notes = Observation()
         clean = with_listing_ids(clean_listings(raw.observe(notes, F.count("*").alias("raw_rows"))))
         write_processed(clean, child(store, keys.PROCESSED_KEY % release.dataset_version))
         metadata = release_best_model(registry, release, clean, as_of, algorithms, **notes.get)

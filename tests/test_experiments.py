@@ -122,8 +122,8 @@ def test_drift_is_warned_of_and_decides_nothing(spark, tmp_path, caplog):
 
 
 def test_a_candidate_is_announced_once_though_later_hours_disagree(spark, tmp_path):
-    def decided(hours_ago, rule_no, decision):
-        return ago(hours=hours_ago), PRODUCTION, CANDIDATE, 9, 60, 5, 1, None, None, rule_no, decision
+    def decided(hours, rule_no, decision):
+        return ago(hours=hours), PRODUCTION, CANDIDATE, 9, 60, 5, 1, None, None, rule_no, decision
 
     log = [decided(9, 1, "skip"), decided(8, 3, "rollback"), decided(7, 4, "promote")]
     bundles = table(spark, "model_bundles", BUNDLES)

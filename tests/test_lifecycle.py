@@ -48,7 +48,8 @@ def test_the_loop_promotes_retrains_and_rolls_back_exactly_once(spark, sample_di
     assert read_table(spark, store, "user_feedback").count() == 1000
     receipts = dicts(feedback_receipts(spark, store), "request_id")
     assert [row["request_id"] for row in receipts] == [~1, 1, *range(1001, 2001)]
-    promoted, successor = (Registry(spark, store).load(row["candidate"])[0] for row in (first, second))
+    registry = Registry(spark, store)
+    promoted, successor = (registry.load(row["candidate"])[0] for row in (first, second))
     assert promoted.weights != successor.weights
     again = lifecycle.model_lifecycle_loop(spark, data_dir, store)
     assert dicts(again, "cycle_end") == [first, second]

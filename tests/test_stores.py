@@ -79,7 +79,7 @@ def test_each_deployment_gets_its_own_decision_and_a_retry_changes_nothing(spark
         for version, (mae, r2) in {"BO1": (10, 0.8), "CO2": (99, 0), "CO5": figures}.items()
     ]
     objects.append({"project": "unused", "object_key": "data/raw/train.csv"})
-    before, folder = write_tables(tmp_path / "before", stored_objects=objects), str(tmp_path / "out")
+    before, folder = write_tables(tmp_path / "in", stored_objects=objects), str(tmp_path / "out")
     for data_dir in (before, f"{folder}/decided-20240131T000000"):
         outcomes = dicts(stores.apply_deployment_decisions(spark, data_dir, folder), "project")
         assert [tuple(row.values()) for row in outcomes] == [

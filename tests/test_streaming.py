@@ -109,7 +109,7 @@ def test_the_watermarked_join_finds_all_matches_within_its_lateness(spark, awkwa
 
 def test_feedback_stops_waiting_once_its_prediction_arrives(spark, tmp_path):
     def feedback(n):
-        return {"id": n, "prediction_id": n, "feedback_type": "accurate", "feedback_ts": ago(days=1)}
+        return {"id": n, "prediction_id": n, "feedback_type": "rating", "feedback_ts": ago(days=1)}
 
     for arrival, early in [(1, [2, 3]), (2, [1])]:
         prediction = {"id": arrival, "variant": "v", "ts": ago(days=2)}

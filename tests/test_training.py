@@ -108,8 +108,8 @@ def test_listings_without_ids_split_alike_in_any_layout(spark, tiny_dir, tmp_pat
     for files, tasks, multi_line in [(1, "2", True), (5, "8", False)]:
         data, model, manifest = (str(tmp_path / f"{files}{name}") for name in (".csv", "", ".json"))
         write_processed(listings.unionByName(listings).repartition(files), data)
-        parallelism = {"spark.sql.files.minPartitionNum": tasks, "spark.sql.shuffle.partitions": tasks}
-        with settings(spark, parallelism):
+        parallelism = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+        with settings(spark, dict.fromkeys(parallelism, tasks)):
             held_out = dicts(hold_out(read_processed(spark, data, multi_line)).test, "listing_id")
             board = training.train_from_file(
                 spark, data, model, manifest, algorithms=QUICK, multi_line=multi_line

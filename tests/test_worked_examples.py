@@ -116,7 +116,10 @@ EXAMPLES = {
         ],
     ),
     "profile_datasets": ("n_missing > 0", [("raw_listings", "note", 7, "string", 8, 7, 1)]),
-    "feature_manifest": ("position > 1", [(2, "bhk", False, 4), (3, "a", True, 2), (4, "b", True, 1)]),
+    "feature_manifest": (
+        "position > 1",
+        [(2, "bhk", False, 4), (3, "a", True, 2), (4, "b", True, 1)],
+    ),
     "encode_features": (
         "source = 'serving'",
         [("serving", 1, 5, [0, 1, 2, 3], [1000, 2, 2, 1]), ("serving", 2, 5, [0, 2], [4000, 4])],
@@ -131,7 +134,10 @@ EXAMPLES = {
     ),
     "validation_by_location": (
         "location = 'a'",
-        [(BO, "a", True, 2, 1850, sqrt(1850), 35, -1.96), (CO, "a", False, 2, 1250, sqrt(1250), 25, -1)],
+        [
+            (BO, "a", True, 2, 1850, sqrt(1850), 35, -1.96),
+            (CO, "a", False, 2, 1250, sqrt(1250), 25, -1),
+        ],
     ),
     "backtest_models_on_actuals": ("true", [(BO, 5, 10, 10, None, 1), (CO, 5, 70, 70, None, 2)]),
     "best_run_per_experiment": ("true", [(1, 3, 2, 1, "early", 0.8, "late", 0.8)]),
@@ -154,7 +160,10 @@ EXAMPLES = {
     "ab_decision_history": ("true", [(RECENT, BO, CO, 2, 1, 61.6, None, 10, None, 1, "skip")]),
     "experiment_health": (
         "true",
-        [(TODAY, "candidate", 1, 1 / 3, 0.2, 0, 0, None), (TODAY, "production", 2, 2 / 3, 0.8, 2, 1, 0.5)],
+        [
+            (TODAY, "candidate", 1, 1 / 3, 0.2, 0, 0, None),
+            (TODAY, "production", 2, 2 / 3, 0.8, 2, 1, 0.5),
+        ],
     ),
     "drift_history": (
         "day(as_of) = 31 AND feature IN ('bhk', 'prediction')",
@@ -166,7 +175,10 @@ EXAMPLES = {
     "drift_by_location": ("significant_drift", [("a", "bhk", 1, 1, 2, 3, 50, True)]),
     "training_serving_skew": (
         "feature = 'total_sqft'",
-        [(BO, "total_sqft", 2, 2000, 2500, 25, True), (CO, "total_sqft", 0, 2000, None, None, False)],
+        [
+            (BO, "total_sqft", 2, 2000, 2500, 25, True),
+            (CO, "total_sqft", 0, 2000, None, None, False),
+        ],
     ),
     "unknown_locations": ("true", [(BO, 1, "nowhere", 1, 0.5)]),
     "variant_metrics_report": (
@@ -190,7 +202,10 @@ EXAMPLES = {
         ],
     ),
     "scraped_mean_latency": ("true", [("v", ago(minutes=5), 1, 2, 8, 0.25)]),
-    "gauge_series": ("true", [("v", "system_cpu_percent", MINUTE_AGO, 2, 20, 30, 10, ago(seconds=40))]),
+    "gauge_series": (
+        "true",
+        [("v", "system_cpu_percent", MINUTE_AGO, 2, 20, 30, 10, ago(seconds=40))],
+    ),
     "service_dashboard": (
         "minute(tick) = 0",
         [(AS_OF, "i", "v", 0.2, 1.9, 30, None), (AS_OF, "j", "v", None, None, 10, None)],
@@ -228,7 +243,7 @@ def test_a_job_gives_the_worked_figures(results, name):
 @pytest.mark.parametrize(
     ("name", "file", "expected"),
     [
-        ("feature_manifest", "columns.json", {"data_columns": ["total_sqft", "bath", "bhk", "a", "b"]}),
+        ("feature_manifest", "columns.json", {"data_columns": "total_sqft bath bhk a b".split()}),
         ("standardize_features", "scaling.json", {"centers": [2000, 2, 3], "scales": [1000, 1, 1]}),
         ("profile_datasets", "raw_listings.json", {"n_rows": 8, "n_columns": 7}),
     ],
