@@ -29,5 +29,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _downward(rows: DataFrame, one: Column, another: Column) -> DataFrame:
     """Distinct edges from the higher end to the lower, without loops."""
-    edges = rows.select(F.greatest(one, another).alias("node"), F.least(one, another).alias("other"))
+    edges = rows.select(F.greatest(one, another), F.least(one, another)).toDF("node", "other")
     return edges.where(F.col("node") != F.col("other")).distinct()

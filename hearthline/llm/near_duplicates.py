@@ -8,7 +8,8 @@ Texts that share a band are never listed as pairs. They are linked in two steps:
    that are still outside that class are compared with all its members.
 
 So any two similar texts that share a band end in one class. Districts are cut into tiles of
-bounded size, and a tile reports only the links that join classes.
+bounded size, and a tile reports only the links that join classes. The second step's work is a
+district's outsiders times its members, which is the price of losing no link.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from hearthline.session import fixed_partitions
 # About how many shingles each side of a tile holds.
 TILE_SHINGLES = 100_000
 
+_TILE = ("district", "tile")
 _LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
 
 
@@ -58,7 +60,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = spread(docs)
-    members = store(docs.select(document_key(), text_digest(), F.octet_length("text").alias("size")))
+    size = F.octet_length("text").alias("size")
+    members = store(docs.select(document_key(), text_digest(), size))
     seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     texts = store(
         members.groupBy("digest").agg(
@@ -140,9 +143,9 @@ def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         "district", "node", "label", "asks", row.alias("row"), width, F.explode(tiles).alias("tile")
     )
     asks_here = F.col("asks") & (F.expr("tile DIV width") == F.col("row"))
-    placed = placed.select("district", "tile", "node", "label", asks_here.alias("asks"))
+    placed = placed.select(*_TILE, "node", "label", asks_here.alias("asks"))
     loaded = placed.join(sets.select("node", "total", "shingles", "weights"), "node")
-    in_tiles = loaded.repartition("district", "tile").sortWithinPartitions("district", "tile", "node")
+    in_tiles = loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
     return in_tiles.mapInArrow(partial(_link_tiles, similarity), "node long, other long")
 
 
@@ -151,7 +154,7 @@ def _link_tiles(
 ) -> Iterator[pa.RecordBatch]:
     texts = (text for batch in batches for text in batch.to_pylist())
     links = []
-    for _, tile in groupby(texts, itemgetter("district", "tile")):
+    for _, tile in groupby(texts, itemgetter(*_TILE)):
         links += _link_tile(list(tile), similarity)
         if len(links) >= 10_000:
             yield pa.RecordBatch.from_pylist(links, _LINKS)

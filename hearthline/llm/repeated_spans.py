@@ -93,7 +93,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
 
 
 def strip_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
-    """The documents with all their columns, and their texts as ``remove_repeated_spans`` leaves them.
+    """The documents with all columns, and their texts as ``remove_repeated_spans`` leaves them.
 
     A document that loses all its sentences goes. ``n_chars``, if present, follows a changed text.
     """
@@ -115,8 +115,8 @@ def _with_cuts(docs: DataFrame, size: SpanSize) -> DataFrame:
     doomed = store_outcome(docs.sparkSession, lambda: _doomed_sentences(docs, size))
     affected = F.when(F.col("doomed").isNotNull(), F.make_valid_utf8("row.text"))
     cut = per_text(_cut_texts, _CUT_FIELDS)(affected, "doomed")
-    joined = keyed(docs).join(doomed, "key", "left")
-    return joined.select("row", F.coalesce("emptied", F.lit(False)).alias("emptied"), cut.alias("cut"))
+    joined = keyed(docs).join(doomed, "key", "left").fillna(False, ["emptied"])
+    return joined.select("row", "emptied", cut.alias("cut"))
 
 
 def _doomed_sentences(docs: DataFrame, size: SpanSize) -> DataFrame:
@@ -124,6 +124,7 @@ def _doomed_sentences(docs: DataFrame, size: SpanSize) -> DataFrame:
     fields = "n_sentences int, spans array<struct<span: binary, first: int, stop: int>>"
     hashed = per_text(partial(_hash_spans, size), fields)(valid_text())
     scanned = docs.select(document_key(), hashed.alias("hashed"))
+    # An inner explode would make Spark test for empty arrays first, and so hash each text twice.
     spans = store(scanned.select("key", "hashed.n_sentences", F.inline_outer("hashed.spans")))
     spans = spans.where(F.col("span").isNotNull())
 

@@ -19,16 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthline.llm.batches import offsets_of, slices, sums_between, valid_text
+from hearthline.llm.batches import offsets_of, slices, sums_between, text_bytes, valid_text
 from hearthline.llm.shingles import Words
 from hearthline.llm.weighted_sampling import WeightedSampler
 
-BLOCK_BYTES = 4 << 20
-MIN_BLOCK_BYTES = 256 << 10
+MIN_BLOCK_BYTES, BLOCK_BYTES, MAX_BLOCK_BYTES = 256 << 10, 4 << 20, 32 << 20
 DIGEST_BYTES = 16
 
 # A node id is a text's share of private weight, then its block, then its rank in the block.
-_SHARE_BITS, _BLOCK_BITS, _RANK_BITS = 10, 30, 22
+_SHARE_BITS, _BLOCK_BITS, _RANK_BITS = 10, 26, 26
 
 _COUNTS = pa.schema(
     {
@@ -53,7 +52,7 @@ _SETS = pa.schema(
 
 @dataclass(frozen=True)
 class Similarity:
-    """When texts are near duplicates: weighted Jaccard of their word shingles reaches ``threshold``.
+    """Texts are near duplicates if the weighted Jaccard of their shingles reaches ``threshold``.
 
     Words ignore case and ASCII punctuation. A text of fewer words than a shingle is one shingle.
     IDF never falls below ``idf_floor`` of its highest value. Without that, a text with thousands
@@ -85,9 +84,13 @@ def text_digest() -> Column:
     return F.substring(F.unhex(F.sha2(valid_text(), 256)), 1, DIGEST_BYTES).alias("digest")
 
 
-def block_count(text_bytes: int, tasks: int) -> int:
-    """Enough blocks to bound their size and, unless they would be tiny, to occupy all tasks."""
-    return max(math.ceil(text_bytes / BLOCK_BYTES), min(2 * tasks, text_bytes // MIN_BLOCK_BYTES), 1)
+def block_count(corpus_bytes: int, tasks: int) -> int:
+    """Enough blocks to bound their size and, unless they would be tiny, to occupy all tasks.
+
+    There are as many buckets as blocks, so a vast corpus gets larger blocks to keep arrays full.
+    """
+    size = min(max(BLOCK_BYTES, math.isqrt(128 * corpus_bytes)), MAX_BLOCK_BYTES)
+    return max(math.ceil(corpus_bytes / size), min(2 * tasks, corpus_bytes // MIN_BLOCK_BYTES), 1)
 
 
 def weighted_sets(docs: DataFrame, similarity: Similarity, n_texts: int, blocks: int) -> DataFrame:
@@ -117,8 +120,8 @@ def weighted_sets(docs: DataFrame, similarity: Similarity, n_texts: int, blocks:
 
 def unpack(packed: pa.ChunkedArray, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
     """Packed arrays end to end, and the offsets that separate them."""
-    counts = pc.binary_length(packed).to_numpy() // np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(packed.to_pylist()), kind), offsets_of(counts)
+    data, offsets = text_bytes(packed.combine_chunks())
+    return np.frombuffer(data, kind), offsets // np.dtype(kind).itemsize
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +159,8 @@ def _count_block(rows: pa.Table, block: int, length: int, n_buckets: int) -> pa.
     bags = [_shingle_bags(texts[part], length)[0] for part in slices(texts)]
     shingles, counts = np.unique(np.concatenate(bags), return_counts=True)
     buckets, sizes = np.unique((shingles >> 32) * n_buckets >> 32, return_counts=True)
-    return _packed_counts(buckets, np.full(len(buckets), block), offsets_of(sizes), shingles, counts)
+    blocks = np.full(len(buckets), block)
+    return _packed_counts(buckets, blocks, offsets_of(sizes), shingles, counts)
 
 
 def _total_bucket(rows: pa.Table) -> pa.Table:

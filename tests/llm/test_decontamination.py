@@ -66,18 +66,18 @@ def _benchmark(spark, items=ITEMS):
     return with_clashing_columns(local_frame(spark, items, "item_id long, text string"))
 
 
-@pytest.mark.parametrize(("overlap", "filter_bits"), [(Overlap(), 1 << 20), (Overlap(12, 2, 0.75), 64)])
-def test_hits_equal_brute_force_even_if_the_filter_is_full(spark, monkeypatch, overlap, filter_bits):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+@pytest.mark.parametrize(("overlap", "bits"), [(Overlap(), 1 << 20), (Overlap(12, 2, 0.75), 64)])
+def test_hits_equal_brute_force_even_if_the_filter_is_full(spark, monkeypatch, overlap, bits):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", bits)
     found = find_contamination(documents(spark, DOCS), _benchmark(spark), overlap)
     assert unordered(found.drop("spans")) == unordered(_brute_force(*d, overlap) for d in DOCS)
     assert [tuple(span) for span in found.where("doc_id = 5").first().spans] == [(0, 1), (4, 4)]
 
 
 def test_only_tainted_rows_are_dropped(spark):
-    docs = documents(spark, DOCS)
+    remaining = drop_contaminated(documents(spark, DOCS), _benchmark(spark))
     clean = [doc for doc in DOCS if not _brute_force(*doc, Overlap())[-1]]
-    assert unordered(drop_contaminated(docs, _benchmark(spark))) == unordered(documents(spark, clean))
+    assert unordered(remaining) == unordered(documents(spark, clean))
 
 
 def test_either_table_may_be_empty(spark):

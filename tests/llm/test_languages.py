@@ -59,7 +59,8 @@ def test_a_pruned_model_still_names_unseen_texts(spark):
     assert sum(len(tree.grams) - 1 for tree in pruned.trees.values()) == 300
     truth = dict(enumerate(list(SYLLABLES) * 10))
     unseen = [(n, prose(("new", n), 6, lang).upper() + "!!!") for n, lang in truth.items()]
-    assert mapping(identify_languages(documents(spark, unseen), pruned), "doc_id", "lang_pred") == truth
+    predicted = identify_languages(documents(spark, unseen), pruned)
+    assert mapping(predicted, "doc_id", "lang_pred") == truth
 
 
 def test_odd_rows_get_a_verdict_each(spark, model):
@@ -77,7 +78,8 @@ def test_the_end_of_a_long_text_counts(spark, model):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     twins = documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")], ", lang string")
     tied = learn_languages(twins)
-    assert unordered(identify_languages(twins, tied).select("lang_pred", "score")) == [("yy", 0.5)] * 2
+    verdicts = identify_languages(twins, tied).select("lang_pred", "score")
+    assert unordered(verdicts) == [("yy", 0.5)] * 2
     assert keep_identified(twins, tied).isEmpty()
 
 

@@ -61,7 +61,8 @@ def test_an_ablation_counts_what_only_one_rule_rejects(spark):
     short, loud = BITS["too_short"], BITS["shouting"]
     rows = [(0, 100), (short, 5), (short, 6), (short | loud, 7), (loud, 50)]
     ledger = local_frame(spark, rows, "failed_bits long, n_words long")
-    assert unordered(quality.ablate(ledger, [BASE_POLICY, Policy("x", ("too_short", "shouting"))])) == [
+    policies = [BASE_POLICY, Policy("x", ("too_short", "shouting"))]
+    assert unordered(quality.ablate(ledger, policies)) == [
         ("v1", "repeated_words", 2, 0, 0, 0),
         ("v1", "too_short", 2, 3, 3, 18),
         ("x", "shouting", 1, 2, 1, 50),
@@ -71,4 +72,5 @@ def test_an_ablation_counts_what_only_one_rule_rejects(spark):
 
 def test_an_empty_table_gives_an_empty_ledger(spark):
     ledger = quality.build_ledger(documents(spark, []))
-    assert quality.apply_policy(ledger).isEmpty() and quality.ablate(ledger, [BASE_POLICY]).isEmpty()
+    assert quality.apply_policy(ledger).isEmpty()
+    assert quality.ablate(ledger, [BASE_POLICY]).isEmpty()

@@ -55,10 +55,10 @@ def test_removals_equal_those_of_comparing_every_run(spark):
 
 
 def test_a_passage_stays_only_under_the_lowest_id(spark):
-    far = prose("far", 30_000)
-    texts = {3: f"Own start. {PASSAGE}\nOwn end.", 1: PASSAGE, 2: f"{far}\n" + PASSAGE.replace(" ", "  ")}
+    far, spaced = prose("far", 30_000) + "\n", PASSAGE.replace(" ", "  ")
+    texts = {3: f"Own start. {PASSAGE}\nOwn end.", 1: PASSAGE, 2: far + spaced}
     first, second, third = dicts(remove_repeated_spans(documents(spark, texts.items())), "doc_id")
-    assert [row["text"] for row in (first, second, third)] == [PASSAGE, f"{far}\n", "Own start.\nOwn end."]
+    assert (first["text"], second["text"], third["text"]) == (PASSAGE, far, "Own start.\nOwn end.")
     assert third["removed"] == [{"start": 11, "end": 12 + len(PASSAGE)}]
     assert (third["n_removed_sentences"], third["n_removed_chars"]) == (7, len(PASSAGE) + 1)
 

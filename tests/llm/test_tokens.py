@@ -68,8 +68,8 @@ def test_counts_equal_a_word_piece_tokenizer(spark):
     # That tokenizer takes cubic time on one huge word, which the next test covers instead.
     docs, expected = [doc for doc in DOCS if doc[0] != 905], []
     for doc_id, text in docs:
-        ids = tokenizer.encode(text or "").ids
-        expected.append((doc_id, len(splitter.pre_tokenize_str(text or "")), len(ids), ids.count(0)))
+        words, ids = splitter.pre_tokenize_str(text or ""), tokenizer.encode(text or "").ids
+        expected.append((doc_id, len(words), len(ids), ids.count(0)))
     assert unordered(count_tokens(documents(spark, docs), vocabulary)) == unordered(expected)
 
 
@@ -83,7 +83,7 @@ def test_a_huge_word_is_counted_whole(spark, tmp_path):
 def test_ids_equal_the_library_and_decode_to_the_text(spark, model):
     encoded = encode_documents(documents(spark, DOCS), model)
     expected = [(doc_id, model.encode(text or "")) for doc_id, text in DOCS]
-    assert unordered(encoded) == unordered((doc_id, ids, len(ids), True) for doc_id, ids in expected)
+    assert unordered(encoded) == unordered((*row, len(row[1]), True) for row in expected)
     restored = decode_documents(encoded, model)
     assert unordered(restored) == unordered((doc_id, text or "") for doc_id, text in DOCS)
 
