@@ -11,7 +11,7 @@ own gives them back. Exactly one path survives, and it is the one that merging w
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +27,10 @@ from hearthline.llm.vocabularies import WORD_MARK, text_pieces
 
 # The words of a slice share one trie, so slices are larger than usual.
 SLICE_BYTES = 6 << 20
+
+# What a task remembers from one slice to the next.
 CACHED_PIECE_PAIRS = 1 << 18
+CACHED_WORD_BYTES = 24 << 20
 
 # How far below its worst piece a unigram model scores an unknown character.
 UNKNOWN_PENALTY = 10.0
@@ -59,6 +62,8 @@ class PieceCodec:
         spellings[model.unk_id()] = model.decode([model.unk_id()]).encode()
         self.spellings = pa.array([spellings.get(id_, b"") for id_ in range(len(model))])
         self.added_prefix = b" " if model.normalize("a").startswith(WORD_MARK) else b""
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -66,10 +71,7 @@ class PieceCodec:
         data, offsets = text_bytes(marked)
         edges = self._word_edges(data, offsets)
         words = pc.dictionary_encode(cut_strings(data, edges))
-        order = pc.sort_indices(words.dictionary)
-        leaves = words.dictionary.take(order).to_numpy(zero_copy_only=False)
-        segmented = pa.array(self.segment(leaves), pa.list_(pa.int32()), size=len(leaves))
-        ids = segmented.take(pc.sort_indices(order)).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         text_offsets = ids.offsets.take(np.searchsorted(edges, offsets))
         encoded = pa.ListArray.from_arrays(text_offsets, ids.values)
         return encoded if self.byte_ids else _fuse_runs(encoded, self.model.unk_id())
@@ -102,6 +104,19 @@ class PieceCodec:
             yield self._trace_back(path)
             previous = word
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only those that the task has not met yet are segmented."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(words.take(new)).to_numpy()]
+        places[new] = len(self._known_words) + np.arange(len(new))
+        leaves = words.take(new)
+        segmented = self.segment(leaves.to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._known_ids, pa.array(segmented, self._known_ids.type)])
+        if ids.nbytes + self._known_words.nbytes + leaves.nbytes <= CACHED_WORD_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, leaves]), ids
+        return ids.take(places)
+
     def _likeliest_step(self, word: str, end: int, path: list[State]) -> State:
         best = (-math.inf, "")
         for start in range(max(0, end - self.longest), end):
@@ -113,42 +128,54 @@ class PieceCodec:
         return best
 
     def _merge_step(self, word: str, end: int, path: list[State]) -> State:
+        """Find the one allowed last piece. Most often the one before has just grown."""
         scores, may_follow = self.scores, self._may_follow
-        for start in range(end - self.longest if end > self.longest else 0, end - 1):
-            piece = word[start:end]
-            if piece in scores and may_follow(path[start][1], piece):
-                return 0.0, piece
-        return 0.0, word[end - 1]
+        piece = path[-1][1] + word[end - 1]
+        length = 0
+        while not (piece in scores and may_follow(path[end - len(piece)][1], piece)):
+            length += 1
+            if length > end or length > self.longest:
+                return 0.0, word[end - 1]
+            piece = word[end - length : end]
+        return 0.0, piece
 
     @cached_property
     def _may_follow(self) -> Callable[[str, str], bool]:
         scores = self.scores
+        merges = cache(lambda piece: _merges_within(piece, scores))
 
         @lru_cache(CACHED_PIECE_PAIRS)
         def survive_merging(left: str, right: str) -> bool:
-            parts = list(left + right)
-            while len(parts) > 1:
-                ranks = [scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
-                if (best := max(ranks)) == -math.inf:
+            """Replay both pieces' merges in rank order, unless one across the seam comes first."""
+            before, after, ours, theirs = merges(left), merges(right), 0, 0
+            while before and after:
+                (left_rank, _, tail), (right_rank, head, _) = before[ours], after[theirs]
+                across = scores.get(tail + head, -math.inf)
+                if across > left_rank and across >= right_rank:
+                    return False
+                if right_rank > left_rank:
+                    theirs += 1
+                elif left_rank > -math.inf:
+                    ours += 1
+                else:
                     break
-                at = ranks.index(best)
-                parts[at] += parts.pop(at + 1)
-            return parts == ([left, right] if left else [right])
+            return bool(after)
 
         return survive_merging
 
     def _trace_back(self, path: list[State]) -> list[int]:
-        ids, end = [], len(path) - 1
+        ids, end, id_of = [], len(path) - 1, self.ids.get
         while end:
             piece = path[end][1]
             end -= len(piece)
-            if piece in self.ids:
-                ids.append(self.ids[piece])
+            if (id_ := id_of(piece)) is not None:
+                ids.append(id_)
             elif self.byte_ids:
                 ids += [self.byte_ids[byte] for byte in reversed(piece.encode())]
             else:
                 ids.append(self.model.unk_id())
-        return ids[::-1]
+        ids.reverse()
+        return ids
 
     def _word_edges(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
         """Cut between characters that no piece joins, which includes the start of each word."""
@@ -199,6 +226,22 @@ def _is_unigram(model: SentencePieceProcessor) -> bool:
         return False
 
 
+def _merges_within(piece: str, scores: dict[str, float]) -> list[tuple[float, str, str]]:
+    """Each stage of merging a piece's characters: the next merge's rank, the first and last part.
+
+    The leftmost merge wins a tie. There are no stages if merging does not end in the piece.
+    """
+    parts, stages = list(piece), []
+    while len(parts) > 1:
+        ranks = [scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
+        if (best := max(ranks)) == -math.inf:
+            return []
+        stages.append((best, parts[0], parts[-1]))
+        at = ranks.index(best)
+        parts[at] += parts.pop(at + 1)
+    return [*stages, (-math.inf, piece, piece)] if piece else []
+
+
 def _byte_pairs(data: bytes) -> np.ndarray:
     """Adjacent bytes as 16-bit numbers. The word mark gets a byte that UTF-8 never uses."""
     single = np.frombuffer(data.replace(WORD_MARK.encode(), b"\xff\xff\xff"), np.uint8)

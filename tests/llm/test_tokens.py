@@ -109,6 +109,16 @@ def test_both_model_types_work_without_byte_pieces(model_type, texts):
     assert PieceCodec(small).encode(pa.array(texts)).to_pylist() == list(map(small.encode, texts))
 
 
+@EXAMPLES
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0), max_size=12),
+    st.lists(st.text("ab", max_size=30), min_size=1),
+)
+def test_merges_may_tie_and_come_in_any_order(ranks, texts):
+    small = _small_model({**ranks, **dict.fromkeys("ab\u2581", -9)}, model_type=2)
+    assert PieceCodec(small).encode(pa.array(texts)).to_pylist() == list(map(small.encode, texts))
+
+
 def test_each_prefix_is_scored_once(codec, monkeypatch):
     scored, step = [], codec._merge_step
 
