@@ -164,23 +164,33 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Distinct hashes prove that no window repeats. Only other texts have their windows sorted."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
+    def window(start: Column) -> Column:
+        spelled = F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(spelled.alias("words"), start.alias("start"))
 
-    def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    repeated = _once(F.sort_array(F.transform(starts, spelled)), _starts_of_equal_neighbours)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = _doubled(hashes, 1 << power)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
+    repeated = _once(F.sort_array(windows), _starts_of_equal_neighbours)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW, 0)
+        .when(F.size(F.array_distinct(hashes)) == F.size(words), 0)
         .otherwise(_once(F.sort_array(repeated), _covered_words))
     )
 
 
+def _doubled(hashes: Column, length: int) -> Column:
+    """From the hash of ``length`` words at each place, that of twice as many."""
+
+    def paired(runs: Column) -> Column:
+        following = F.slice(runs, length + 1, F.size(runs))
+        return F.zip_with(runs, following, lambda first, second: F.xxhash64(first, second))
+
+    return _once(hashes, paired)
+
+
 def _starts_of_equal_neighbours(windows: Column) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
         before, after = (F.get(windows, at + step)["words"] for step in (-1, 1))
