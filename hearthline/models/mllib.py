@@ -21,10 +21,10 @@ from hearthline.session import concurrently
 from hearthline.sources.files import child, exists, unique_name, written_once
 
 # Fits that run side by side. Each holds its own binned copy of the rows.
-PARALLEL_FITS = 4
+PARALLEL_FITS = 6
 
-# Training rows are cut into at least SMALL_PARTITIONS parts, unless those would be tiny.
-MAX_PARTITION_ROWS, MIN_PARTITION_ROWS, SMALL_PARTITIONS = 50_000, 2_000, 8
+# Each partition builds and shuffles the statistics of every open tree node, so none is small.
+PARTITION_ROWS = 25_000
 
 _COLUMNS = {"featuresCol": "features", "labelCol": "price", "predictionCol": "estimate"}
 
@@ -90,7 +90,8 @@ def search_grid(
         return regression_metrics(fitted.transform(rows.where(left_out))).first().mse
 
     fits = [partial(error, setting, fold) for setting in grid for fold in range(FOLDS)]
-    errors = concurrently(rows.sparkSession, fits, PARALLEL_FITS)
+    # Grids list their largest settings last, and those should start first.
+    errors = concurrently(rows.sparkSession, fits[::-1], PARALLEL_FITS)[::-1]
     if None in errors:
         raise ValueError(f"There are too few listings for {FOLDS} folds")
     by_setting = [errors[first : first + FOLDS] for first in range(0, len(errors), FOLDS)]
@@ -103,9 +104,7 @@ def _encoded(data: TrainingSet) -> DataFrame:
     MLlib's random draws follow the partitions and the order within them. Here both depend on the
     ids alone, so neither the input's layout nor a lost executor changes a model.
     """
-    n = data.rows.count()
-    at_least = min(SMALL_PARTITIONS, n // MIN_PARTITION_ROWS) or 1
-    parts = max(math.ceil(n / MAX_PARTITION_ROWS), at_least)
+    parts = math.ceil(data.rows.count() / PARTITION_ROWS) or 1
     vectors = with_feature_vector(data.rows.repartition(parts, "listing_id"), data.locations)
     rows = vectors.sortWithinPartitions("listing_id").select("fold", "price", "features").cache()
     weakref.finalize(data, rows.unpersist).atexit = False
