@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import ClassVar
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,24 +23,35 @@ from hearthline.sources.files import child, exists, unique_name, written_once
 # Fits that run side by side. Each holds its own binned copy of the rows.
 PARALLEL_FITS = 6
 
-# Each partition builds and shuffles the statistics of every open tree node, so none is small.
-PARTITION_ROWS = 25_000
+# Each partition scans its rows and shuffles the statistics of every open tree node. The two costs
+# balance where a partition holds this multiple of the square root of all rows.
+PARTITION_ROOTS = 25
+MAX_PARTITION_ROWS = 250_000
 
-_COLUMNS = {"featuresCol": "features", "labelCol": "price", "predictionCol": "estimate"}
+COLUMNS = {"featuresCol": "features", "labelCol": "price", "predictionCol": "estimate"}
 
 
-def with_feature_vector(homes: DataFrame, locations: list[str]) -> DataFrame:
-    """Add the sparse vector ``features``: the three numbers, then one indicator per location."""
+def with_feature_vector(homes: DataFrame, locations: list[str], paired: bool = False) -> DataFrame:
+    """Add the sparse vector ``features``: the three numbers, then one indicator per location.
+
+    If ``paired``, two indicators share an entry, as -1 and +1. A threshold on it sets one of the
+    two locations apart from all others, so a tree has the same splits at half the work.
+    """
     inputs, encoded = list(NUMERIC_FEATURES), homes
     if locations:
+        per_entry, position = 2 if paired else 1, F.col("location_code") - 1
         # The baseline is the last category, which the encoder leaves without an indicator.
-        n_categories = len(locations) + 1
-        category = F.pmod(F.col("location_code") - 1, F.lit(n_categories)).cast("double")
+        n_categories = math.ceil(len(locations) / per_entry) + 1
+        category = F.pmod(F.floor(position / per_entry), F.lit(n_categories)).cast("double")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": n_categories}}
         coded = with_location_code(homes, locations)
         coded = coded.select("*", category.alias("category", metadata=nominal))
         encoder = OneHotEncoder(inputCol="category", outputCol="indicators")
-        inputs, encoded = [*inputs, "indicators"], encoder.fit(coded).transform(coded)
+        encoded = encoder.fit(coded).transform(coded)
+        if paired:
+            signing = Interaction(inputCols=["sign", "indicators"], outputCol="pairs")
+            encoded = signing.transform(encoded.withColumn("sign", position % 2 * 2.0 - 1))
+        inputs.append("pairs" if paired else "indicators")
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
     return assembled.select(*homes.columns, "features")
 
@@ -53,10 +64,11 @@ class MllibModel:
 
     locations: list[str]
     pipeline: PipelineModel
+    paired: bool = False
     name: str = field(default_factory=partial(unique_name, "pipeline"))
 
     def transform(self, homes: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(with_feature_vector(homes, self.locations))
+        scored = self.pipeline.transform(with_feature_vector(homes, self.locations, self.paired))
         return scored.select(*homes.columns, "estimate")
 
     def export(self, folder: str) -> dict:
@@ -64,51 +76,52 @@ class MllibModel:
         if not exists(spark, path):
             with written_once(spark, path) as draft:
                 self.pipeline.save(draft)
-        return {"locations": self.locations, "pipeline": self.name}
+        return {"locations": self.locations, "pipeline": self.name, "paired": self.paired}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> "MllibModel":
-        name = state["pipeline"]
-        return cls(state["locations"], PipelineModel.load(child(folder, name)), name)
-
-
-def fit_estimator(data: TrainingSet, estimator: Estimator) -> MllibModel:
-    """Fit on all rows."""
-    fitted = estimator.setParams(**_COLUMNS).fit(data.summary(_encoded))
-    return MllibModel(data.locations, PipelineModel([fitted]))
-
+        name, paired = state["pipeline"], state.get("paired", False)
+        return cls(state["locations"], PipelineModel.load(child(folder, name)), paired, name)
 
-def search_grid(
-    data: TrainingSet, grid: Sequence[Setting], estimator: Callable[[Setting], Estimator]
-) -> Search:
-    """Fit every setting without each fold, and measure it on that fold."""
-    rows = data.summary(_encoded)
 
-    def error(setting: Setting, fold: int) -> float:
-        left_out = F.col("fold") == fold
-        fitted = estimator(setting).setParams(**_COLUMNS).fit(rows.where(~left_out))
-        return regression_metrics(fitted.transform(rows.where(left_out))).first().mse
+class Vectors:
+    """A training set's rows as vectors, cached for as long as they are in use.
 
-    fits = [partial(error, setting, fold) for setting in grid for fold in range(FOLDS)]
-    # Grids list their largest settings last, and those should start first.
-    errors = concurrently(rows.sparkSession, fits[::-1], PARALLEL_FITS)[::-1]
-    if None in errors:
-        raise ValueError(f"There are too few listings for {FOLDS} folds")
-    by_setting = [errors[first : first + FOLDS] for first in range(0, len(errors), FOLDS)]
-    return Search(by_setting, lambda setting: fit_estimator(data, estimator(setting)))
-
-
-def _encoded(data: TrainingSet) -> DataFrame:
-    """The rows as vectors, cached for as long as the training set is in use.
-
-    MLlib's random draws follow the partitions and the order within them. Here both depend on the
-    ids alone, so neither the input's layout nor a lost executor changes a model.
+    MLlib's random draws follow the partitions and the order within them. Here both depend on ids
+    and features alone, so neither the input's layout nor a lost executor changes a model. Similar
+    homes are neighbours, so the tree nodes that they update stay in the processor's cache.
     """
-    parts = math.ceil(data.rows.count() / PARTITION_ROWS) or 1
-    vectors = with_feature_vector(data.rows.repartition(parts, "listing_id"), data.locations)
-    rows = vectors.sortWithinPartitions("listing_id").select("fold", "price", "features").cache()
-    weakref.finalize(data, rows.unpersist).atexit = False
-    return rows
+
+    def __init__(self, data: TrainingSet, paired: bool = False) -> None:
+        self.locations, self.paired, self.count = data.locations, paired, data.rows.count()
+        parts = max(math.sqrt(self.count) / PARTITION_ROOTS, self.count / MAX_PARTITION_ROWS, 1)
+        dealt = data.rows.repartition(math.ceil(parts), "listing_id")
+        vectors = with_feature_vector(dealt, self.locations, paired)
+        in_order = vectors.sortWithinPartitions(*NUMERIC_FEATURES, "listing_id")
+        self.rows = in_order.select("fold", "price", "features").cache()
+        weakref.finalize(self, self.rows.unpersist).atexit = False
+
+    def fit(self, estimator: Estimator) -> MllibModel:
+        """Fit on all rows."""
+        return MllibModel(self.locations, PipelineModel([estimator.fit(self.rows)]), self.paired)
+
+    def fold_errors(
+        self, fits: Sequence[Callable[[DataFrame], list[Transformer]]]
+    ) -> list[list[float]]:
+        """Run every fit without each fold. Return the errors on those folds of each model made."""
+
+        def errors(fit: Callable[[DataFrame], list[Transformer]], fold: int) -> list[float]:
+            left_out = F.col("fold") == fold
+            models, test = fit(self.rows.where(~left_out)), self.rows.where(left_out)
+            return [regression_metrics(model.transform(test)).first().mse for model in models]
+
+        runs = [partial(errors, fit, fold) for fit in fits for fold in range(FOLDS)]
+        # Grids list their largest settings last, and those should start first.
+        measured = concurrently(self.rows.sparkSession, runs[::-1], PARALLEL_FITS)[::-1]
+        if any(None in run for run in measured):
+            raise ValueError(f"There are too few listings for {FOLDS} folds")
+        by_fit = (measured[first : first + FOLDS] for first in range(0, len(runs), FOLDS))
+        return [list(of_model) for folds in by_fit for of_model in zip(*folds)]
 
 
 @dataclass(frozen=True)
@@ -121,13 +134,17 @@ class MllibAlgorithm:
 
     def parameters(self, setting: Setting) -> dict:
         given = {param.name: value for param, value in self.estimator.extractParamMap().items()}
-        return {**given, **_COLUMNS, **setting}
+        return {**given, **COLUMNS, **setting}
 
     def fit(self, data: TrainingSet, setting: Setting) -> MllibModel:
-        return fit_estimator(data, self._estimator(setting))
+        return data.summary(Vectors).fit(self._estimator(setting))
 
     def cross_validate(self, data: TrainingSet) -> Search:
-        return search_grid(data, self.grid, self._estimator)
+        def fit(setting: Setting, rows: DataFrame) -> list[Transformer]:
+            return [self._estimator(setting).fit(rows)]
+
+        fits = [partial(fit, setting) for setting in self.grid]
+        return Search(data.summary(Vectors).fold_errors(fits), partial(self.fit, data))
 
     def _estimator(self, setting: Setting) -> Estimator:
-        return self.estimator.copy().setParams(**setting)
+        return self.estimator.copy().setParams(**COLUMNS, **setting)

@@ -1,18 +1,30 @@
 """Regression trees and random forests, grown and scored by MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
 
-from pyspark.ml import Estimator
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame
 
 from hearthline.models.base import Search, Setting, TrainingSet
-from hearthline.models.mllib import MllibModel, fit_estimator, search_grid
+from hearthline.models.mllib import COLUMNS, MllibModel, Vectors
 from hearthline.models.splits import SEED
 
 # The deepest tree that MLlib grows.
 MAX_DEPTH = 30
 
+# The bins of a numeric feature when there are few rows.
+FEWEST_BINS = 64
+
 # The split statistics that one task gathers at a time.
 TASK_MEMORY_MB = 64
 
@@ -24,14 +36,18 @@ SHALLOW_DEPTH = 10
 class TreeLearner:
     """One tree, or with ``n_estimators`` a forest on resamples, with all features at every split.
 
-    A numeric feature has at most ``max_bins`` bins. A leaf holds at least ``min_leaf_share`` of
-    the rows, which bounds the size of a deep model however large the data is.
+    A leaf holds at least ``min_leaf_share`` of the rows, which bounds the size of a deep model
+    however large the data is.
+
+    MLlib finds its thresholds in as many rows as the square of the number of bins. So the bins
+    grow with the rows, up to ``max_bins``. By default that covers every row of a million; beyond,
+    a location just large enough for a leaf goes unseen with a chance of 3 in 100,000.
     """
 
     name: str
     max_depth: int = MAX_DEPTH
     n_estimators: int | None = None
-    max_bins: int = 64
+    max_bins: int = 1024
     min_leaf_share: float = 1e-5
     seed: int = SEED
     grid: Sequence[Setting] = ()
@@ -45,23 +61,50 @@ class TreeLearner:
         return {**fixed, **setting}
 
     def fit(self, data: TrainingSet, setting: Setting) -> MllibModel:
-        return fit_estimator(data, self._estimator(setting))
+        vectors = data.summary(_paired_vectors)
+        return vectors.fit(replace(self, **setting)._estimator(vectors.count))
 
     def cross_validate(self, data: TrainingSet) -> Search:
-        return search_grid(data, self.grid, self._estimator)
+        """Neighbours in the grid that differ only in their number of trees share one fit."""
+        vectors = data.summary(_paired_vectors)
+
+        def grow(alike: list[TreeLearner], rows: DataFrame) -> list[Transformer]:
+            largest = max(alike, key=lambda learner: learner.n_estimators or 1)
+            fitted = largest._estimator(vectors.count).fit(rows)
+            return [
+                fitted if learner == largest else first_trees(fitted, learner.n_estimators)
+                for learner in alike
+            ]
+
+        learners = (replace(self, **setting) for setting in self.grid)
+        kinds = groupby(learners, lambda each: replace(each, n_estimators=each.n_estimators and 1))
+        fits = [partial(grow, list(alike)) for _, alike in kinds]
+        return Search(vectors.fold_errors(fits), partial(self.fit, data))
 
-    def _estimator(self, setting: Setting) -> Estimator:
-        chosen = replace(self, **setting)
+    def _estimator(self, n_rows: int) -> Estimator:
         growth = {
-            "maxDepth": chosen.max_depth,
-            "maxBins": chosen.max_bins,
-            "minWeightFractionPerNode": chosen.min_leaf_share,
+            **COLUMNS,
+            "maxDepth": self.max_depth,
+            "maxBins": min(max(math.isqrt(n_rows) + 1, FEWEST_BINS), self.max_bins),
+            "minWeightFractionPerNode": self.min_leaf_share,
             "maxMemoryInMB": TASK_MEMORY_MB,
-            "cacheNodeIds": chosen.max_depth > SHALLOW_DEPTH,
-            "seed": chosen.seed,
+            "cacheNodeIds": self.max_depth > SHALLOW_DEPTH,
+            "seed": self.seed,
         }
-        if chosen.n_estimators is None:
+        if self.n_estimators is None:
             return DecisionTreeRegressor(**growth)
         return RandomForestRegressor(
-            numTrees=chosen.n_estimators, featureSubsetStrategy="all", **growth
+            numTrees=self.n_estimators, featureSubsetStrategy="all", **growth
         )
+
+
+def first_trees(forest: RandomForestRegressionModel, count: int) -> Transformer:
+    """A smaller forest. Each tree has a resample of its own, so any of them make one."""
+    names = [f"tree_{number}" for number in range(count)]
+    trees = [tree.setPredictionCol(name) for name, tree in zip(names, forest.trees)]
+    mean = f"SELECT *, ({' + '.join(names)}) / {count} AS estimate FROM __THIS__"
+    return PipelineModel([*trees, SQLTransformer(statement=mean)])
+
+
+def _paired_vectors(data: TrainingSet) -> Vectors:
+    return Vectors(data, paired=True)

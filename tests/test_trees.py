@@ -5,11 +5,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from hearthline.models import selection
 from hearthline.models.base import TrainingSet
+from hearthline.models.mllib import with_feature_vector
 from hearthline.models.splits import hold_out
-from hearthline.models.trees import TreeLearner
+from hearthline.models.trees import TreeLearner, first_trees
 from hearthline.plans import fitting
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, dicts, mapping, physical_plan, table, write_tables
@@ -71,6 +73,44 @@ def test_each_fold_is_scored_by_a_tree_that_never_saw_it(spark):
     assert stump.cross_validate(data).fold_errors[0] == pytest.approx(by_hand)
 
 
+def test_every_rare_location_of_a_large_table_can_be_split_off(spark):
+    homes = spark.range(40_000).selectExpr(
+        "id AS listing_id",
+        "if(id < 7, concat('hamlet ', id), 'other') AS location",
+        "1000D AS total_sqft",
+        "2D AS bath",
+        "2 AS bhk",
+        "if(id < 7, 100D + 10 * id, 50D) AS price",
+    )
+    tree = TreeLearner("tree", max_depth=7).fit(TrainingSet(homes), {})
+    assert tree.transform(homes).where("estimate != price").isEmpty()
+
+
+def test_the_first_trees_of_a_forest_are_averaged(data):
+    model = TreeLearner("forest", max_depth=3, n_estimators=4).fit(data, {})
+    forest, vectors = model.pipeline.stages[0], with_feature_vector(data.rows, data.locations, True)
+    one, two = forest.trees[:2]
+    for row in first_trees(forest, 2).transform(vectors).take(10):
+        by_hand = (one.predict(row.features) + two.predict(row.features)) / 2
+        assert row.estimate == pytest.approx(by_hand)
+
+
+def test_forests_of_one_depth_share_a_fit_in_each_fold(spark, monkeypatch):
+    data = selection.training_side(hold_out(table(spark, "training_listings", LISTINGS)))
+    grid = [{"max_depth": depth, "n_estimators": n} for depth in (0, 2) for n in (2, 4)]
+    alone = TreeLearner("forest", grid=grid[1::2]).cross_validate(data).fold_errors
+    sizes, fit = [], RandomForestRegressor.fit
+
+    def counted(estimator, rows):
+        sizes.append(estimator.getNumTrees())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counted)
+    together = TreeLearner("forest", grid=grid).cross_validate(data).fold_errors
+    assert sizes == [4] * 6
+    assert np.allclose(together[1::2], alone) and not np.allclose(together[::2], alone)
+
+
 def test_trees_predict_the_means_of_their_leaves(spark, sample_dir):
     rows = dicts(fitting.fit_tree(spark, sample_dir))
     training_scores = []
