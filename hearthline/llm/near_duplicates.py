@@ -5,11 +5,12 @@ Texts that share a band are never listed as pairs. They are linked in two steps:
 1. Each text is compared with the most typical text that shares a band with it. This settles
    most of a family of copies in linear time.
 2. Buckets whose most typical texts are now in one class form a district. Texts in a district
-   that are still outside that class are compared with all its members.
+   that are still outside that class are compared with its members. Those whose weights alone
+   rule out every partner leave first, as do pages that share nothing but a template.
 
 So any two similar texts that share a band end in one class. Districts are cut into tiles of
 bounded size, and a tile reports only the links that join classes. The second step's work is a
-district's outsiders times its members, which is the price of losing no link.
+district's remaining outsiders times its members, which is the price of losing no link.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.batches import offsets_of
@@ -31,6 +32,9 @@ from hearthline.session import fixed_partitions
 # About how many shingles each side of a tile holds.
 TILE_SHINGLES = 100_000
 
+# A district is summarised in steps of total weight, each this many times the one before.
+WEIGHT_STEP = 1.01
+
 _TILE = ("district", "tile")
 _LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
 
@@ -118,7 +122,30 @@ def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.coalesce("district", "centre").alias("district"),
     )
     districts = districts.distinct().withColumn("asks", F.col("label") != F.col("district"))
-    return settled.unionByName(_verify(districts, sets, similarity))
+    return settled.unionByName(_verify(_within_reach(districts, sets), sets, similarity))
+
+
+def _within_reach(seats: DataFrame, sets: DataFrame) -> DataFrame:
+    """The seats whose weights allow a partner in their district, where one of the two ``asks``.
+
+    Similar texts are each within the other's reach. Every step of weight stands in for its texts
+    with their lowest total and highest reach, so no pair is lost and a summary stays short.
+    """
+    weighed = store(seats.join(sets.select("node", "total", "reach"), "node"))
+    steps = weighed.groupBy("district", "asks", F.floor(F.log(WEIGHT_STEP, "total"))).agg(
+        F.min("total").alias("total"), F.max("reach").alias("reach")
+    )
+    summaries = steps.groupBy("district").agg(
+        F.collect_list(F.struct("asks", "total", "reach")).alias("steps")
+    )
+    unsettled = store(summaries.where(F.array_contains("steps.asks", True)))
+
+    def allows(step: Column) -> Column:
+        mutual = (step.total <= F.col("reach")) & (F.col("total") <= step.reach)
+        return mutual & (step.asks | F.col("asks"))
+
+    allowed = weighed.join(unsettled, "district").where(F.exists("steps", allows))
+    return allowed.select(*seats.columns)
 
 
 def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

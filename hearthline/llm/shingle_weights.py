@@ -42,6 +42,7 @@ _SETS = pa.schema(
         "node": pa.int64(),
         "digest": pa.binary(),
         "total": pa.float64(),
+        "reach": pa.float64(),
         "n_shared": pa.int64(),
         "shingles": pa.binary(),
         "weights": pa.binary(),
@@ -78,6 +79,13 @@ class Similarity:
         """Whether these weights meet the threshold, forgiving rounding in an exact tie."""
         return overlap >= (self.threshold - 1e-9) * union
 
+    def reach(self, shared: float, total: float) -> float:
+        """The most that a text can weigh and be similar to one with these weights, rounded up.
+
+        Their overlap is at most the shared weight, and their union is both totals less the overlap.
+        """
+        return shared * (1 + 1 / self.threshold) * (1 + 1e-6) - total
+
 
 def text_digest() -> Column:
     """What exact copies have in common, as ``weighted_sets`` reports it."""
@@ -96,9 +104,10 @@ def block_count(corpus_bytes: int, tasks: int) -> int:
 def weighted_sets(docs: DataFrame, similarity: Similarity, n_texts: int, blocks: int) -> DataFrame:
     """One row for each distinct text that shares enough weight to have a near duplicate.
 
-    It has the text's ``digest`` and ``total`` weight, its ``n_shared`` shared ``shingles`` (packed
-    int64) with their ``weights`` (packed float32), and its ``bands``. ``node`` is an id that is
-    lower for texts with less private weight, which lie nearer the middle of their family.
+    It has the text's ``digest``, ``total`` weight and ``reach``, its ``n_shared`` shared
+    ``shingles`` (packed int64) with their ``weights`` (packed float32), and its ``bands``. ``node``
+    is an id that is lower for texts with less private weight, which lie nearer the middle of their
+    family.
     """
     length = similarity.shingle_words
 
@@ -196,6 +205,7 @@ def _weigh_block(
                 (private << _BLOCK_BITS | block) << _RANK_BITS | rank,
                 hashlib.sha256(texts[rank].as_buffer()).digest()[:DIGEST_BYTES],
                 totals[text],
+                similarity.reach(shared_totals[text], totals[text]),
                 shared.sum(),
                 shingles[own][shared].tobytes(),
                 weights[own][shared].tobytes(),

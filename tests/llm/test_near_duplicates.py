@@ -73,6 +73,29 @@ def test_classes_equal_brute_force(spark, monkeypatch, finely_cut):
     assert mapping(found, "doc_id", "class_id") == expected
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template = words("template", 200)
+    own_words = ([f"page{n}word{at}" for at in range(14 + n % 18)] for n in range(150))
+    texts = [" ".join(template + own) for own in own_words]
+    seated, verify = [], near_duplicates._verify
+
+    def counted(seats, *others):
+        seated.append(seats.count())
+        return verify(seats, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counted)
+    found = mapping(find_near_duplicates(documents(spark, enumerate(texts))), "doc_id", "class_id")
+    assert found == _brute_force(texts) and 75 < len(set(found.values())) < 150
+    assert seated[0] > 140 and seated[1] < 10
+
+
+def test_reach_is_the_weight_of_the_heaviest_similar_text():
+    similarity, shared, total = shingle_weights.Similarity(), 90.0, 100.0
+    for partner, similar in [(102.5, True), (102.51, False)]:
+        assert similarity.reached(shared, total + partner - shared) == similar
+        assert (partner <= similarity.reach(shared, total)) == similar
+
+
 def test_odd_rows_have_defined_classes(spark):
     rows = [*odd_rows(), (910, prose("long", 40_000) + " Postscript.")]
     assert unordered(find_near_duplicates(documents(spark, rows))) == unordered(
