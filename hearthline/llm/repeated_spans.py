@@ -6,29 +6,37 @@ to the earliest before the shuffle, so a passage that most documents share costs
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import groupby, pairwise
+from string import punctuation
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
-from hearthline.llm.batches import per_text, valid_text
+from hearthline.llm.batches import offsets_of, per_text, ranges, sums_between, valid_text
 from hearthline.llm.corpus import document_key, keyed, spread, store, store_outcome
+from hearthline.llm.shingles import WORD_CHARACTER, Words
+
+# Text that runs on for more words than this without a stop is cut into pieces of at most so many.
+RUN_ON_WORDS, PIECE_WORDS = 50, 8
 
 _SENTENCE = re.compile(
     r"""
     \s*+ (?=\S)
-    (?: [^.!?。！？\n]++ | [.!?] (?! ["')\]”’»]*+ \s ) )*+   # up to a line break or a full stop
-    (?: [.!?。！？]++ ["')\]”’»」]*+ )?                      # the stop, and quotes that it closes
+    (?: [^.!?。！？\n]++ | [.!?] [^\w\s。！？]*+ (?!\s) )*+       # up to a line break or a stop
+    (?: [.!?] [^\w\s]*+ | [.!?。！？]++ ["')\]”’»」]*+ )?         # the stop, and closing marks
     \s*+
     """,
     re.VERBOSE,
 )
+_SPACED_WORD = re.compile(r"\s*+\S++\s*+")
+_SPAN_FIELDS = "spans array<struct<span: binary, first: int, stop: int>>"
 _CUT_FIELDS = "text string, n_removed_sentences long, removed array<struct<start: long, end: long>>"
 
 
@@ -37,7 +45,7 @@ class SpanSize:
     """Which runs of consecutive sentences are long enough that a repeat is no coincidence.
 
     A run is a span if it has ``sentences`` sentences and ``min_chars`` characters, or
-    ``ample_chars`` characters in however few sentences.
+    ``ample_chars`` characters in however few sentences. Only words count, each with one space.
     """
 
     sentences: int = 3
@@ -48,33 +56,41 @@ class SpanSize:
         if self.sentences < 1 or self.ample_chars < 1:
             raise ValueError("A span cannot be empty")
 
-    def shortest_spans(self, lengths: list[int]) -> set[tuple[int, int]]:
-        """The shortest span from each sentence and up to each. They cover every longer span."""
-        edges = list(accumulate(lengths, initial=0))
-        spans = set()
-        for at, edge in enumerate(edges):
-            stop = max(at + self.sentences, bisect_left(edges, edge + self.min_chars))
-            stop = min(stop, bisect_left(edges, edge + self.ample_chars))
-            if stop < len(edges):
-                spans.add((at, stop))
-            first = min(at - self.sentences, bisect_right(edges, edge - self.min_chars) - 1)
-            first = max(first, bisect_right(edges, edge - self.ample_chars) - 1)
-            if first >= 0:
-                spans.add((first, at))
-        return spans
+    def shortest_spans(
+        self, lengths: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The shortest span from each sentence and up to each. They cover every longer span.
+
+        ``offsets`` separate the texts. Returns each span's first sentence and the one after it.
+        """
+        edges, firsts = offsets_of(lengths), np.arange(len(lengths))
+        enough, ample = (
+            np.searchsorted(edges, edges[:-1] + chars)
+            for chars in (self.min_chars, self.ample_chars)
+        )
+        stops = np.minimum(np.maximum(firsts + self.sentences, enough), ample)
+        # Until the next sentence's span ends, this one is the nearest start for every stop.
+        furthest = np.maximum(np.append(stops[1:], stops[-1:]) - 1, stops)
+        text_ends = np.repeat(offsets[1:], np.diff(offsets))
+        counts = np.maximum(np.minimum(furthest, text_ends) - stops + 1, 0)
+        return np.repeat(firsts, counts), ranges(stops, counts)
 
 
 def split_sentences(text: str) -> list[str]:
-    """Sentences with their white space, so that they join up to the text. A blank has none."""
-    return [] if text.isspace() else _SENTENCE.findall(text)
+    """Sentences with their white space, so that they join up to the text. A blank has none.
+
+    The pieces of a run-on sentence, as in a transcript without punctuation, count as sentences.
+    """
+    sentences = [] if text.isspace() else _SENTENCE.findall(text)
+    return [piece for sentence in sentences for piece in _pieces(sentence)]
 
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Return every row's ``doc_id`` and remaining ``text``, and what was removed from it.
 
     That is ``n_removed_sentences``, ``n_removed_chars`` and the ``removed`` stretches, as ``start``
-    and ``end`` in characters of the original. Spans are equal if they differ only in the white
-    space within and around their sentences. The first is the one with the lowest id, null before
+    and ``end`` in characters of the original. Spans are equal if their words are, whatever the
+    ASCII case, punctuation and white space. The first is the one with the lowest id, null before
     all, and then the earliest in its text, so repeats within a document go as well. A hash of the
     text breaks ties between equal ids, and rows equal in id and text count as one document.
 
@@ -95,9 +111,10 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
 def strip_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """The documents with all columns, and their texts as ``remove_repeated_spans`` leaves them.
 
-    A document that loses all its sentences goes. ``n_chars``, if present, follows a changed text.
+    A document that loses all its words goes. ``n_chars``, if present, follows a changed text.
     """
-    remaining = _with_cuts(docs, size).where(~F.col("emptied"))
+    left = F.col("cut.text")
+    remaining = _with_cuts(docs, size).where(left.isNull() | left.rlike(WORD_CHARACTER))
     row = F.col("row").withField("text", _remaining_text())
     if "n_chars" in docs.columns:
         length = F.length("cut.text").cast(docs.schema["n_chars"].dataType)
@@ -115,17 +132,17 @@ def _with_cuts(docs: DataFrame, size: SpanSize) -> DataFrame:
     doomed = store_outcome(docs.sparkSession, lambda: _doomed_sentences(docs, size))
     affected = F.when(F.col("doomed").isNotNull(), F.make_valid_utf8("row.text"))
     cut = per_text(_cut_texts, _CUT_FIELDS)(affected, "doomed")
-    joined = keyed(docs).join(doomed, "key", "left").fillna(False, ["emptied"])
-    return joined.select("row", "emptied", cut.alias("cut"))
+    joined = keyed(docs).join(doomed, "key", "left")
+    # A filter cannot pass below an explode, where it would cut each text a second time.
+    return joined.select("row", F.explode_outer(F.array(cut)).alias("cut"))
 
 
 def _doomed_sentences(docs: DataFrame, size: SpanSize) -> DataFrame:
     """For each document that repeats a span, the numbers of the sentences to remove."""
-    fields = "n_sentences int, spans array<struct<span: binary, first: int, stop: int>>"
-    hashed = per_text(partial(_hash_spans, size), fields)(valid_text())
+    hashed = per_text(partial(_hash_spans, size), _SPAN_FIELDS)(valid_text())
     scanned = docs.select(document_key(), hashed.alias("hashed"))
     # An inner explode would make Spark test for empty arrays first, and so hash each text twice.
-    spans = store(scanned.select("key", "hashed.n_sentences", F.inline_outer("hashed.spans")))
+    spans = store(scanned.select("key", F.inline_outer("hashed.spans")))
     spans = spans.where(F.col("span").isNotNull())
 
     place = F.struct("key", "first")
@@ -133,25 +150,42 @@ def _doomed_sentences(docs: DataFrame, size: SpanSize) -> DataFrame:
     origins = store(grouped.where(F.col("uses") > 1).drop("uses"))
     later = spans.join(origins, "span").where(place != F.col("origin"))
     covered = F.collect_set(F.sequence("first", F.col("stop") - 1))
-    doomed = later.groupBy("key", "n_sentences").agg(
-        F.array_distinct(F.flatten(covered)).alias("doomed")
-    )
-    emptied = F.size("doomed") == F.col("n_sentences")
-    return doomed.select("key", "doomed", emptied.alias("emptied"))
-
-
-def _hash_spans(size: SpanSize, texts: pa.Array) -> tuple[list[int], list[list[tuple]]]:
-    counts, spans = [], []
-    for text in texts.to_pylist():
-        sentences = [" ".join(sentence.split()) for sentence in split_sentences(text)]
-        counts.append(len(sentences))
-        spans.append(
-            [
-                (xxh3_128_digest("\n".join(sentences[first:stop]).encode()), first, stop)
-                for first, stop in size.shortest_spans(list(map(len, sentences)))
-            ]
-        )
-    return counts, spans
+    return later.groupBy("key").agg(F.array_distinct(F.flatten(covered)).alias("doomed"))
+
+
+def _pieces(sentence: str) -> list[str]:
+    """Cut a run-on sentence before the word with the lowest hash among each ``PIECE_WORDS``.
+
+    A cut depends on nearby words alone, so a passage falls into the same pieces wherever it is.
+    A word that is repeated at once counts only once.
+    """
+    if len(sentence) <= 2 * RUN_ON_WORDS or len(sentence.split()) <= RUN_ON_WORDS:
+        return [sentence]
+    words = _SPACED_WORD.findall(sentence)
+    hashes = [xxh32_intdigest(word.strip().strip(punctuation).encode().lower()) for word in words]
+    changes = np.flatnonzero(np.diff(hashes, prepend=-1))
+    windows = sliding_window_view(np.take(hashes, changes), min(PIECE_WORDS, len(changes)))
+    cuts = np.union1d(changes[windows.argmin(axis=1) + np.arange(len(windows))], [0, len(words)])
+    return ["".join(words[start:stop]) for start, stop in pairwise(cuts.tolist())]
+
+
+def _hash_spans(size: SpanSize, texts: pa.Array) -> tuple[pa.Array]:
+    """Each text's spans. They begin and end with sentences that have words."""
+    sentences = pa.array(map(split_sentences, texts.to_pylist()), pa.list_(pa.large_string()))
+    words, offsets = Words.of(sentences.values), sentences.offsets.to_numpy()
+    worded = np.flatnonzero(words.counts)
+    lengths = sums_between(words.lengths + 1, words.offsets)[worded]
+    firsts, stops = size.shortest_spans(lengths, np.searchsorted(worded, offsets))
+    firsts, stops = worded[firsts], worded[stops - 1] + 1
+
+    hashes, byte_offsets = words.hashes.tobytes(), words.offsets * words.hashes.itemsize
+    stretches = zip(byte_offsets[firsts].tolist(), byte_offsets[stops].tolist())
+    digests = pa.array([xxh3_128_digest(hashes[start:end]) for start, end in stretches], "binary")
+    by_text = np.searchsorted(firsts, offsets)
+    before = np.repeat(offsets[:-1], np.diff(by_text))
+    numbers = [(edge - before).astype(np.int32) for edge in (firsts, stops)]
+    spans = pa.StructArray.from_arrays([digests, *numbers], ["span", "first", "stop"])
+    return (pa.ListArray.from_arrays(by_text, spans),)
 
 
 def _cut_texts(texts: pa.Array, doomed: pa.Array) -> Iterator[tuple]:

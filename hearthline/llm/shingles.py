@@ -4,9 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hearthline.llm.batches import cut_strings, offsets_of, ranges, sums_between, text_bytes
 
+WORD_CHARACTER = r"[0-9A-Za-z]|[^\x00-\x7F]"
+
 # Lower-cases A-Z, and turns every ASCII byte that is no letter or digit into a space.
 WORD_BYTES = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)
@@ -56,10 +59,14 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    @property
+    def lengths(self) -> np.ndarray:
+        """The number of characters in each word."""
+        return pc.utf8_length(self._words_and_gaps()).to_numpy()[::2]
+
     def lists(self, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
         """For each first word, a list of so many words from there."""
-        words_and_gaps = cut_strings(self.data, np.append(self.edges, len(self.data)))
-        chosen = words_and_gaps.take(2 * ranges(firsts, counts))
+        chosen = self._words_and_gaps().take(2 * ranges(firsts, counts))
         return pa.ListArray.from_arrays(offsets_of(counts), chosen)
 
     def shingles(self, length: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +87,9 @@ class Words:
             hashes[offsets[short]] = runs[size - 1][self.offsets[short]]
         return mix(hashes).view(np.int64), offsets
 
+    def _words_and_gaps(self) -> pa.Array:
+        return cut_strings(self.data, np.append(self.edges, len(self.data)))
+
 
 def _hash(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash non-empty stretches of bytes, reading eight at a time."""

@@ -1,18 +1,20 @@
 """Exactly the sentences of later spans go, and all else stays as it was."""
 
 import random
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthline.llm.repeated_spans import (
+    PIECE_WORDS,
     SpanSize,
     remove_repeated_spans,
     split_sentences,
     strip_repeated_spans,
 )
-from tests.llm.corpus import documents, odd_rows, prose, unordered
+from tests.llm.corpus import documents, odd_rows, prose, unordered, words
 from tests.support import dicts, mapping
 
 PASSAGE = prose("passage", 56)
@@ -23,6 +25,7 @@ PASSAGE = prose("passage", 56)
     [
         [" One. ", "Two?!\n\n", "No stop\n", "Last"],
         ["Version 2.0 of a.b is out. ", '"Quoted." ', "(Aside.) ", "End..."],
+        ["**Bold.** ", "Really?!* ", "See ../up or a.-b"],
         ["一。", "二！」", "三"],
     ],
 )
@@ -77,3 +80,38 @@ def test_stripping_keeps_columns_and_drops_emptied_documents(spark):
     expected = documents(spark, [*same, (3, "Mine.", 5)], ", n_chars long")
     stripped = strip_repeated_spans(docs)
     assert stripped.dtypes == docs.dtypes and unordered(stripped) == unordered(expected)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=200)
+@given(st.lists(st.sampled_from(["a ", "b  ", "C, ", "- ", "é\u00a0"]), min_size=51, max_size=120))
+def test_a_run_on_sentence_falls_into_short_pieces(spaced_words):
+    pieces = split_sentences("".join(spaced_words))
+    assert "".join(pieces) == "".join(spaced_words)
+    assert all(0 < len(list(groupby(piece.split()))) <= PIECE_WORDS for piece in pieces)
+
+
+def test_a_passage_is_found_in_text_without_punctuation(spark):
+    passage = words("spoken", 51)
+    around = {n: (words(f"before {n}", n), words(f"after {n}", 40)) for n in range(1, 30)}
+    texts = {n: " ".join([*before, *passage, *after]) for n, (before, after) in around.items()}
+    docs = documents(spark, [(0, " ".join(passage)), *texts.items()])
+    cleaned = mapping(remove_repeated_spans(docs), "doc_id", "text")
+    assert cleaned[0].split() == passage
+    for n, (before, after) in around.items():
+        left = cleaned[n].split()
+        assert left[:n] == before and left[-len(after) :] == after
+        assert len(left) - len(before) - len(after) < 2 * PIECE_WORDS
+
+
+def test_case_and_markup_do_not_hide_a_passage(spark):
+    marked = " ".join(f"**{word}**" for word in PASSAGE.upper().split())
+    rows = [(1, PASSAGE), (2, f"Mine.\n---\n{marked}\n---"), (3, f"==\n{marked}")]
+    stripped = strip_repeated_spans(documents(spark, rows))
+    assert mapping(stripped, "doc_id", "text") == {1: PASSAGE, 2: "Mine.\n---\n---"}
+
+
+def test_lines_without_words_make_no_repeats(spark):
+    ruled = "\n---\n---\n".join(split_sentences(prose("ruled", 200)))
+    rows = [(1, ruled), (2, "-\n" * 100_000 + PASSAGE), (3, "." * 300_000 + "x"), (4, "- " * 900)]
+    assert mapping(strip_repeated_spans(documents(spark, rows)), "doc_id", "text") == dict(rows)
+    assert unordered(remove_repeated_spans(documents(spark, [(1, None)]))) == [(1, None, 0, 0, [])]
