@@ -28,15 +28,56 @@ def _folder(path, docs, items=()):
     return str(path)
 
 
-def test_contamination_agrees_with_its_sql(spark, sample_dir):
+def _stated(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(jobs_sql.BENCHMARK_CONTAMINATION).to_arrow_table()
+        for name in ("documents", "benchmark", "pages"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    # The notices and addresses are made up for the test.
+    texts = [
+        "CC BY cc-by, the GNU General\nPublic LICENSE; mit\u00a0license MIT license",
+        "- one...\n- one...\n\x0b\n• two… \r\n" * 9,
+        "ÉTÉ " * 8 + "\x0b#<>",
+        "a b c " * 7,
+    ]
+    urls = [
+        *(None, "", "example.org/es/", "://", "https://ORG/", "https://org", "a://b://org/"),
+        *("http://WWW.Example.ORG/en/12?x#y", "http://notexample.org/es/", "http://x.com/DE/"),
+        *("http://x.com?/de/", "http://x.com/fr/casino", "http://x.net/Casino/ads/a.ZIP"),
+        *("http://x.net/a.org/", "http://x.net/?a=1&sessionid=2", "http://x.net/casinos#/ads/"),
+    ]
+    path = tmp_path_factory.mktemp("odd")
+    ids = pa.array([n // 2 or None for n in range(len(urls))] * 2, "int64")
+    pq.write_table(pa.table({"page_id": ids, "url": urls * 2}), path / "pages.parquet")
+    short = [row for row in odd_rows() if len(row[1] or "") < 50_000]
+    return _folder(path, [*short, *enumerate(texts)])
+
+
+def test_contamination_agrees_with_its_sql(spark, sample_dir):
+    expected = _stated(jobs_sql.BENCHMARK_CONTAMINATION, sample_dir)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(jobs.benchmark_contamination(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(jobs.url_verdicts, jobs_sql.URL_VERDICTS, id="urls"),
+        pytest.param(jobs.license_notices, jobs_sql.EXACT_LICENSE_NOTICES, id="licenses"),
+        pytest.param(jobs.quality_verdicts, jobs_sql.QUALITY_VERDICTS, id="quality"),
+    ],
+)
+def test_a_job_agrees_with_its_sql(spark, request, tables, job, statement):
+    data_dir = request.getfixturevalue(tables)
+    expected = _stated(statement, data_dir)
+    assert_same_rows(job(spark, data_dir).select(*expected.column_names), expected)
+
+
 def test_item_ids_are_digested_in_text_order(spark, tmp_path):
     data_dir = _folder(tmp_path, [(1, "x y z")], [(9, "x"), (10, "y")])
     digest = hashlib.sha256(b"10,9").hexdigest()
