@@ -128,9 +128,8 @@ def as_of_join(
     is sorted one time step at a time, and only each step's closing event is carried forward, so
     a key with a large share of all events is still spread over many tasks.
     """
-    relevant = sharing_a_key(events, rows, key)
     timeline = materialize(
-        relevant.select(key, "ts", F.struct("ts", value).alias("event")).unionByName(
+        _deciding_events(rows, events, key, value).unionByName(
             rows.select(key, "ts", F.struct("*").alias("row")), allowMissingColumns=True
         )
     ).withColumn("step", floor_to("ts", step))
@@ -148,3 +147,15 @@ def as_of_join(
     )
     latest = F.coalesce("event", "carried")[value]
     return lookup_join(matched, carried, [key, "step"]).select("row.*", latest.alias(value))
+
+
+def _deciding_events(rows: DataFrame, events: DataFrame, key: str, value: str) -> DataFrame:
+    """The events from a key's first row to its last, and only the latest of all before.
+
+    Each task reduces that history where it lies, so a few recent rows move few events.
+    """
+    periods = rows.groupBy(key).agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
+    in_time = lookup_join(events, periods, [key], "inner").where(F.col("ts") <= F.col("until"))
+    instants = in_time.groupBy(key, F.greatest("ts", "since"))
+    latest = instants.agg(F.max(F.struct("ts", value)).alias("event"))
+    return latest.select(key, "event.ts", "event")

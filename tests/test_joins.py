@@ -84,6 +84,18 @@ def test_as_of_join_matches_brute_force(spark):
     assert mapping(joined, "n", "value") == {n: latest(key, ts) for key, ts, n in rows}
 
 
+def test_as_of_join_leaves_a_long_history_where_it_lies(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(joins, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    seconds = spark.range(0, 50_000, 1, 4).withColumns(
+        {"key": F.lit("busy"), "ts": F.timestamp_seconds("id")}
+    )
+    events = seconds.where("id % 10 = 0").withColumnRenamed("id", "value")
+    joined = as_of_join(seconds.where("id IN (40005, 40030)"), events, "key", "value")
+    assert mapping(joined, "id", "value") == {40_005: 40_000, 40_030: 40_030}
+    assert max(rows.count() for rows in stored) == 6
+
+
 def test_with_known_counts_the_rows_are_read_once_and_dealt_evenly(
     spark, skewed, nothing_fits_a_broadcast
 ):
