@@ -26,6 +26,11 @@ class TrainingSet:
         self._summaries: dict[Callable, Any] = {}
         self._locks: dict[Callable, Lock] = {}
 
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return self.summary(_count)
+
     def summary(self, compute: Callable[["TrainingSet"], T]) -> T:
         """The result of ``compute``, which runs once even if fits ask for it at the same time."""
         with self._locks.setdefault(compute, Lock()):
@@ -34,6 +39,10 @@ class TrainingSet:
             return self._summaries[compute]
 
 
+def _count(data: TrainingSet) -> int:
+    return data.rows.count()
+
+
 class Model(Protocol):
     """A fitted regressor."""
 

@@ -93,7 +93,7 @@ class Vectors:
     """
 
     def __init__(self, data: TrainingSet, paired: bool = False) -> None:
-        self.locations, self.paired, self.count = data.locations, paired, data.rows.count()
+        self.locations, self.paired, self.count = data.locations, paired, data.count
         parts = max(math.sqrt(self.count) / PARTITION_ROOTS, self.count / MAX_PARTITION_ROWS, 1)
         dealt = data.rows.repartition(math.ceil(parts), "listing_id")
         vectors = with_feature_vector(dealt, self.locations, paired)

@@ -1,4 +1,4 @@
-"""Models on disk, as JSON and in MLlib's own format."""
+"""Models on disk, as JSON, as Parquet and in MLlib's own format."""
 
 from pyspark.sql import SparkSession
 
@@ -7,12 +7,13 @@ from hearthline.models.base import Model
 from hearthline.models.features import write_manifest
 from hearthline.models.linear import LinearModel
 from hearthline.models.mllib import MllibModel
+from hearthline.models.sparse_trees import SparseForest
 from hearthline.sources.files import child, exists, read_document, write_document
 
 MODEL_FILE = "model.json"
 WITHDRAWN = "withdrawn"
 
-_KINDS = {model.kind: model for model in (LinearModel, MllibModel)}
+_KINDS = {model.kind: model for model in (LinearModel, MllibModel, SparseForest)}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:

@@ -1,4 +1,4 @@
-"""Regression trees and random forests, grown and scored by MLlib."""
+"""Regression trees and random forests: MLlib's, or from sparse sums where those are too slow."""
 
 import math
 from collections.abc import Sequence
@@ -16,7 +16,9 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 
 from hearthline.models.base import Search, Setting, TrainingSet
+from hearthline.models.features import data_columns
 from hearthline.models.mllib import COLUMNS, MllibModel, Vectors
+from hearthline.models.sparse_trees import SparseForest, SparseRows
 from hearthline.models.splits import SEED
 
 # The deepest tree that MLlib grows.
@@ -31,6 +33,9 @@ TASK_MEMORY_MB = 64
 # Deeper trees are too large to send to the tasks in every pass, so rows remember their nodes.
 SHALLOW_DEPTH = 10
 
+# MLlib stores and visits every feature of every row, zeros included. It is given this many at most.
+DENSE_VALUES = 2_000_000
+
 
 @dataclass(frozen=True)
 class TreeLearner:
@@ -42,6 +47,9 @@ class TreeLearner:
     MLlib finds its thresholds in as many rows as the square of the number of bins. So the bins
     grow with the rows, up to ``max_bins``. By default that covers every row of a million; beyond,
     a location just large enough for a leaf goes unseen with a chance of 3 in 100,000.
+
+    Above ``DENSE_VALUES`` rows times features, trees grow from sparse sums, by the same criterion
+    and settings. Their thresholds come from all rows, and their random draws are not MLlib's.
     """
 
     name: str
@@ -60,7 +68,9 @@ class TreeLearner:
         fixed = {name: value for name, value in vars(self).items() if name not in ("name", "grid")}
         return {**fixed, **setting}
 
-    def fit(self, data: TrainingSet, setting: Setting) -> MllibModel:
+    def fit(self, data: TrainingSet, setting: Setting) -> MllibModel | SparseForest:
+        if _is_large(data):
+            return replace(self, **setting)._grow_sparse(data)
         vectors = data.summary(_paired_vectors)
         return vectors.fit(replace(self, **setting)._estimator(vectors.count))
 
@@ -81,11 +91,18 @@ class TreeLearner:
         fits = [partial(grow, list(alike)) for _, alike in kinds]
         return Search(vectors.fold_errors(fits), partial(self.fit, data))
 
+    def _grow_sparse(self, data: TrainingSet, without_fold: int | None = None) -> SparseForest:
+        shape = self.n_estimators, self.max_depth, self._bins(data.count), self.min_leaf_share
+        return data.summary(SparseRows).grow(*shape, self.seed, without_fold)
+
+    def _bins(self, n_rows: int) -> int:
+        return min(max(math.isqrt(n_rows) + 1, FEWEST_BINS), self.max_bins)
+
     def _estimator(self, n_rows: int) -> Estimator:
         growth = {
             **COLUMNS,
             "maxDepth": self.max_depth,
-            "maxBins": min(max(math.isqrt(n_rows) + 1, FEWEST_BINS), self.max_bins),
+            "maxBins": self._bins(n_rows),
             "minWeightFractionPerNode": self.min_leaf_share,
             "maxMemoryInMB": TASK_MEMORY_MB,
             "cacheNodeIds": self.max_depth > SHALLOW_DEPTH,
@@ -106,5 +123,9 @@ def first_trees(forest: RandomForestRegressionModel, count: int) -> Transformer:
     return PipelineModel([*trees, SQLTransformer(statement=mean)])
 
 
+def _is_large(data: TrainingSet) -> bool:
+    return data.count * len(data_columns(data.locations)) > DENSE_VALUES
+
+
 def _paired_vectors(data: TrainingSet) -> Vectors:
     return Vectors(data, paired=True)
