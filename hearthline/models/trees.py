@@ -1,6 +1,7 @@
 """Regression trees and random forests: MLlib's, or from sparse sums where those are too slow."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -14,12 +15,15 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.models.base import Search, Setting, TrainingSet
 from hearthline.models.features import data_columns
 from hearthline.models.mllib import COLUMNS, MllibModel, Vectors
 from hearthline.models.sparse_trees import SparseForest, SparseRows
-from hearthline.models.splits import SEED
+from hearthline.models.splits import FOLDS, SEED
+from hearthline.operators.validation import regression_metrics
+from hearthline.session import concurrently
 
 # The deepest tree that MLlib grows.
 MAX_DEPTH = 30
@@ -76,6 +80,8 @@ class TreeLearner:
 
     def cross_validate(self, data: TrainingSet) -> Search:
         """Neighbours in the grid that differ only in their number of trees share one fit."""
+        if _is_large(data):
+            return Search(self._sparse_fold_errors(data), partial(self.fit, data))
         vectors = data.summary(_paired_vectors)
 
         def grow(alike: list[TreeLearner], rows: DataFrame) -> list[Transformer]:
@@ -95,6 +101,29 @@ class TreeLearner:
         shape = self.n_estimators, self.max_depth, self._bins(data.count), self.min_leaf_share
         return data.summary(SparseRows).grow(*shape, self.seed, without_fold)
 
+    def _sparse_fold_errors(self, data: TrainingSet) -> list[list[float]]:
+        """Settings that differ only in depth and number of trees are parts of one forest."""
+        learners = [replace(self, **setting, grid=()) for setting in self.grid]
+        kinds = defaultdict(list)
+        for each in learners:
+            kinds[replace(each, max_depth=0, n_estimators=each.n_estimators and 1)].append(each)
+
+        def errors(fold: int) -> dict[TreeLearner, float]:
+            test, measured = data.rows.where(F.col("fold") == fold), {}
+            for kind, alike in kinds.items():
+                most = kind.n_estimators and max(each.n_estimators for each in alike)
+                deepest = max(each.max_depth for each in alike)
+                whole = replace(kind, n_estimators=most, max_depth=deepest)._grow_sparse(data, fold)
+                for each in alike:
+                    part = replace(whole, n_trees=each.n_estimators or 1, depth=each.max_depth)
+                    measured[each] = regression_metrics(part.transform(test)).first().mse
+            if None in measured.values():
+                raise ValueError(f"There are too few listings for {FOLDS} folds")
+            return measured
+
+        folds = concurrently(data.rows.sparkSession, (partial(errors, n) for n in range(FOLDS)))
+        return [[of_fold[each] for of_fold in folds] for each in learners]
+
     def _bins(self, n_rows: int) -> int:
         return min(max(math.isqrt(n_rows) + 1, FEWEST_BINS), self.max_bins)
 

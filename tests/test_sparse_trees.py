@@ -13,7 +13,7 @@ from hearthline.models.base import TrainingSet
 from hearthline.models.splits import hold_out
 from hearthline.models.storage import load_model, save_model
 from hearthline.models.trees import TreeLearner
-from hearthline.plans import fitting
+from hearthline.plans import fitting, training
 from hearthline.sources.tables import read_table
 from tests.support import dicts, physical_plan, table, write_tables
 from tests.test_trees import LISTINGS, _brute_force, _estimates
@@ -119,3 +119,21 @@ def test_recipes_over_many_locations_need_no_dense_fit(spark, tmp_path, no_dense
     data_dir = write_tables(tmp_path, training_listings=WIDE)
     forest = dicts(fitting.compare_candidate_recipes(spark, data_dir), "slot")[2]
     assert forest["is_best"] and forest["test_score"] > 0.99
+
+
+@pytest.mark.parametrize("sizes", [[None], [2, 3]])
+def test_settings_that_share_a_forest_have_the_errors_of_their_own(spark, always_sparse, sizes):
+    data = selection.training_side(hold_out(table(spark, "training_listings", LISTINGS)))
+    grid = [{"max_depth": depth, "n_estimators": n} for depth in (1, 2) for n in sizes]
+    together = TreeLearner("trees", grid=grid).cross_validate(data).fold_errors
+    others = TrainingSet(data.rows.where("fold != 1"), data.locations)
+    for setting, errors in zip(grid, together, strict=True):
+        alone = TreeLearner("trees").fit(others, setting)
+        measured = selection.measure(alone, data.rows.where("fold = 1"))
+        assert errors[1] == pytest.approx(measured["mse"])
+
+
+def test_selection_over_many_locations_needs_no_dense_fit(spark, tmp_path, no_dense_fit):
+    data_dir = write_tables(tmp_path, training_listings=WIDE)
+    *linear, tree, forest = dicts(training.train_best_model(spark, data_dir), "ordinal")
+    assert min(tree["r2"], forest["r2"]) > 0.99 and not any(row["is_best"] for row in linear)
