@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from hearthline.models import selection, sparse_trees, trees
 from hearthline.models.base import TrainingSet
+from hearthline.models.registry import Registry
 from hearthline.models.splits import hold_out
 from hearthline.models.storage import load_model, save_model
 from hearthline.models.trees import TreeLearner
 from hearthline.plans import fitting, training
 from hearthline.sources.tables import read_table
-from tests.support import dicts, physical_plan, table, write_tables
+from tests.support import AS_OF, dicts, physical_plan, table, write_tables
 from tests.test_trees import LISTINGS, _brute_force, _estimates
 
 # Made up for the test: more rows times locations than MLlib is given.
@@ -137,3 +138,14 @@ def test_selection_over_many_locations_needs_no_dense_fit(spark, tmp_path, no_de
     data_dir = write_tables(tmp_path, training_listings=WIDE)
     *linear, tree, forest = dicts(training.train_best_model(spark, data_dir), "ordinal")
     assert min(tree["r2"], forest["r2"]) > 0.99 and not any(row["is_best"] for row in linear)
+
+
+def test_retraining_over_many_locations_registers_a_tree(spark, tmp_path, no_dense_fit):
+    snapshots = [{"id": 1, "ts": AS_OF, "features": '{"bhk": 9, "bath": 9}'}]
+    data_dir = write_tables(tmp_path / "data", training_listings=WIDE, feature_logs=snapshots)
+    store = str(tmp_path / "store")
+    (row,) = dicts(training.drift_triggered_retraining(spark, data_dir, store))
+    assert row["model_type"] == "decision_tree" and row["test_r2"] == pytest.approx(1)
+    served = Registry(spark, store).nonlinear_models()["price_check_CO2"]
+    homes = table(spark, "training_listings", WIDE)
+    assert _estimates(served, homes) == [home["price"] for home in WIDE]
