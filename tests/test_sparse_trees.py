@@ -15,6 +15,7 @@ from hearthline.models.splits import hold_out
 from hearthline.models.storage import load_model, save_model
 from hearthline.models.trees import TreeLearner
 from hearthline.plans import fitting, training
+from hearthline.sources.csv import write_csv
 from hearthline.sources.tables import read_table
 from tests.support import AS_OF, dicts, physical_plan, table, write_tables
 from tests.test_trees import LISTINGS, _brute_force, _estimates
@@ -149,3 +150,24 @@ def test_retraining_over_many_locations_registers_a_tree(spark, tmp_path, no_den
     served = Registry(spark, store).nonlinear_models()["price_check_CO2"]
     homes = table(spark, "training_listings", WIDE)
     assert _estimates(served, homes) == [home["price"] for home in WIDE]
+
+
+def test_the_weekly_run_over_many_locations_can_publish_a_tree(spark, tmp_path, no_dense_fit):
+    # Made up for the test. Unit prices are 4, 5 and 6 by turns, and far off at the two last areas.
+    unit_prices = [0.04, 0.06, 0.04, 0.06, 0.05, 0.01, 0.09]
+    upload = [
+        {
+            "listing_id": i,
+            "location": f"Quarter {i % 500}",
+            "size": "2 BHK",
+            "total_sqft": str(1000 + 100 * (i % 7)),
+            "bath": 2.0,
+            "price": (1000 + 100 * (i % 7)) * unit_prices[i % 7],
+            "note": "ready",
+        }
+        for i in range(10_500)
+    ]
+    write_csv(table(spark, "raw_listings", upload), str(tmp_path / "data/raw/train_V1.csv"))
+    (row,) = dicts(training.train_latest_upload(spark, str(tmp_path)))
+    assert (row["clean_rows"], row["n_features"], row["model_type"]) == (7500, 503, "decision_tree")
+    assert row["r2"] == pytest.approx(1)
