@@ -17,7 +17,7 @@ from hearthline.models.trees import TreeLearner
 from hearthline.plans import fitting, training
 from hearthline.sources.csv import write_csv
 from hearthline.sources.tables import read_table
-from tests.support import AS_OF, dicts, physical_plan, table, write_tables
+from tests.support import AS_OF, dicts, mapping, physical_plan, table, write_tables
 from tests.test_trees import LISTINGS, _brute_force, _estimates
 
 # Made up for the test: more rows times locations than MLlib is given.
@@ -171,3 +171,22 @@ def test_the_weekly_run_over_many_locations_can_publish_a_tree(spark, tmp_path,
     (row,) = dicts(training.train_latest_upload(spark, str(tmp_path)))
     assert (row["clean_rows"], row["n_features"], row["model_type"]) == (7500, 503, "decision_tree")
     assert row["r2"] == pytest.approx(1)
+
+
+def test_a_wide_forest_ignores_held_out_prices_and_the_layout(
+    spark, tmp_path, monkeypatch, no_dense_fit
+):
+    def forest(name, listings):
+        data_dir = write_tables(tmp_path / name, training_listings=listings)
+        return fitting.fit_forest(spark, data_dir, n_trees=5, max_depth=4)
+
+    listings = [
+        {**row, "total_sqft": row["total_sqft"] + i % 97, "price": row["price"] + i % 13 / 10}
+        for i, row in enumerate(WIDE)
+    ]
+    first = forest("first", listings)
+    is_test = mapping(first, "listing_id", "is_test")
+    altered = [{**row, "price": 1e6} if is_test[row["listing_id"]] else row for row in listings]
+    monkeypatch.setattr(sparse_trees, "PARTITION_ROWS", 300)
+    second = forest("second", altered[::-1])
+    assert mapping(second, "listing_id", "prediction") == mapping(first, "listing_id", "prediction")
