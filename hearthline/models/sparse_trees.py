@@ -8,7 +8,7 @@ many locations there are, where MLlib would visit every indicator.
 import math
 import sys
 import weakref
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import ClassVar
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import NUMERIC_FEATURES
@@ -35,6 +35,9 @@ LOCATION = len(NUMERIC_FEATURES)
 PARTITION_ROWS = 250_000
 NODES_PER_RECORD = 20_000
 
+# A partition's sums for so many nodes of a tree are shuffled as one record, and merged together.
+NODES_PER_GROUP = 256
+
 # Thresholds are sought between ranges of values, each of about this relative width.
 RESOLUTION = 1 / 4096
 
@@ -50,7 +53,14 @@ DRAWS = np.searchsorted(
 # if its bin of ``feature`` is from ``low`` to ``high``, else to ``left``. A leaf leads to itself.
 Nodes = dict[str, np.ndarray]
 
-_SUMS = "node int, feature int, bin int, weight bigint, total bigint"
+# Three rows of int64: keys of the form ``node << 32 | feature << 28 | bin``, counts, price totals.
+Sums = np.ndarray
+
+_SUMS = "forest int, tree int, block int, sums binary"
+_SPLITS = (
+    "forest bigint, node bigint, feature bigint, bin bigint,"
+    " gain double, mean double, left_mean double, right_mean double"
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,30 +141,44 @@ class SparseRows:
         n_bins: int,
         min_leaf_share: float,
         seed: int,
-        without_fold: int | None = None,
-    ) -> SparseForest:
-        """Grow ``n_trees`` on a resample each, or for ``None`` one tree on the rows as they are."""
-        rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
-        rows = rows.select(*INPUTS, "units", F.xxhash64("listing_id", F.lit(seed)).alias("hash"))
-        min_leaf = max(min_leaf_share * rows.count(), 1)
+        without_folds: Sequence[int | None] = (None,),
+    ) -> list[SparseForest]:
+        """Grow ``n_trees`` on a resample each, or for ``None`` one tree on the rows as they are.
+
+        There is a forest for each fold to leave out, and one pass adds a level to all of them.
+        """
+        hashed = F.xxhash64("listing_id", F.lit(seed)).alias("hash")
+        rows = self.rows.select(*INPUTS, "fold", "units", hashed)
+        sizes = dict(rows.groupBy("fold").count().collect())
+        counts = [
+            sum(n for fold, n in sizes.items() if out is None or fold not in (out, None))
+            for out in without_folds
+        ]
+        min_leaves = [max(min_leaf_share * count, 1) for count in counts]
         thresholds = [_thresholds(ranges, n_bins) for ranges in self._ranges]
-        nodes, first_open, depth = _leaves(0, np.zeros(n_trees or 1)), 0, 0
-        while depth < max(max_depth, 1):
-            paths = {name: values for name, values in nodes.items() if name != "mean"}
-            shared = rows.sparkSession.sparkContext.broadcast(paths)
-            add_up = partial(_partial_sums, shared, thresholds, n_trees, depth, first_open)
+        forests = [_leaves(0, np.zeros(n_trees or 1)) for _ in without_folds]
+        depths, first_open = [0] * len(forests), dict.fromkeys(range(len(forests)), 0)
+        for depth in range(max(max_depth, 1)):
+            growing = [(n, without_folds[n], _paths(forests[n]), first_open[n]) for n in first_open]
+            shared = rows.sparkSession.sparkContext.broadcast(growing)
+            add_up = partial(_partial_sums, shared, thresholds, n_trees, depth)
             try:
-                best = _best_splits(rows.mapInArrow(add_up, _SUMS), min_leaf).toArrow()
+                level = _best_splits(rows.mapInArrow(add_up, _SUMS), min_leaves).toArrow()
             finally:
                 shared.destroy()
-            best = best.sort_by("node").to_pandas()
-            nodes["mean"][best["node"]] = best["mean"] * self.unit
-            splits = best[best["gain"] > 0]
-            if splits.empty or depth == max_depth:
+            first_open = {}
+            for n, best in level.sort_by("node").to_pandas().groupby("forest"):
+                forests[n]["mean"][best["node"]] = best["mean"] * self.unit
+                splits = best[best["gain"] > 0]
+                if not splits.empty and depth < max_depth:
+                    first_open[n], depths[n] = len(forests[n]["mean"]), depth + 1
+                    forests[n] = _with_splits(forests[n], splits, self.unit)
+            if not first_open:
                 break
-            first_open, depth = len(nodes["mean"]), depth + 1
-            nodes = _with_splits(nodes, splits, self.unit)
-        return SparseForest(self.locations, thresholds, nodes, n_trees or 1, depth)
+        return [
+            SparseForest(self.locations, thresholds, nodes, n_trees or 1, depth)
+            for nodes, depth in zip(forests, depths)
+        ]
 
 
 def _value_ranges(rows: DataFrame) -> list[pd.DataFrame]:
@@ -178,46 +202,61 @@ def _thresholds(ranges: pd.DataFrame, n_bins: int) -> list[float]:
     return middles.tolist()
 
 
-def _best_splits(sums: DataFrame, min_leaf: float) -> DataFrame:
+def _best_splits(sums: DataFrame, min_leaves: Sequence[float]) -> DataFrame:
+    """Merge the partitions' sums by group of nodes, batch by batch, and choose the splits."""
+
+    def choose(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest, merged = key[0].as_py(), np.empty((3, 0), np.int64)
+        for batch in batches:
+            parts = (np.frombuffer(x.as_buffer(), np.int64).reshape(3, -1) for x in batch["sums"])
+            merged = _summed(*np.hstack([merged, *parts]))
+        best = _best_of_nodes(merged, min_leaves[forest])
+        yield pa.RecordBatch.from_pydict({"forest": np.full(len(best["node"]), forest), **best})
+
+    return sums.groupBy("forest", "tree", "block").applyInArrow(choose, _SPLITS)
+
+
+def _best_of_nodes(sums: Sums, min_leaf: float) -> dict[str, np.ndarray]:
     """Each node's mean, and the split that lowers its squared error most; the first wins a tie."""
-    bins = (
-        sums.repartition("node")
-        .groupBy("node", "feature", "bin")
-        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-    )
-    in_order = Window.partitionBy("node", "feature").orderBy(F.desc("bin"))
-    from_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    frames = {"upper": from_here, "node": whole}
-    running = bins.withColumns(
-        {
-            f"{part}_{name}": F.sum(name).over(frame)
-            for part, frame in frames.items()
-            for name in ("weight", "total")
-        }
-    )
+    sums = sums.take(sums[0].argsort(), axis=1)
+    key, own, running = sums[0], sums[1:], sums[1:].cumsum(axis=1)
+    node, feature, bins = key >> 32, key >> 28 & 15, key & (2**28 - 1)
+    firsts, lengths = _runs(key >> 28)
+    upper = running.take(firsts + lengths - 1, axis=1).repeat(lengths, axis=1) - running + own
+    weight, total = upper.take(firsts, axis=1).repeat(lengths, axis=1)
     # An indicator sets its own location apart, and a threshold all the bins above it.
-    is_location = F.col("feature") == LOCATION
-    right, right_total = (
-        F.when(is_location, F.col(name)).otherwise(F.col(f"upper_{name}"))
-        for name in ("weight", "total")
-    )
-    left, left_total = F.col("node_weight") - right, F.col("node_total") - right_total
-    left_mean, right_mean = F.try_divide(left_total, left), right_total / right
-    gap = F.abs(left_mean - right_mean)
-    is_baseline = is_location & (F.col("bin") == 0)
-    allowed = ~is_baseline & (F.least(left, right) >= min_leaf) & (gap > NOISE * F.abs(right_mean))
-    split = F.struct(
-        F.when(allowed, gap * gap * left * right / (left + right)).otherwise(0.0).alias("gain"),
-        (-F.col("feature")).alias("feature_rank"),
-        (-F.col("bin")).alias("bin_rank"),
-        "feature",
-        "bin",
-        left_mean.alias("left_mean"),
-        right_mean.alias("right_mean"),
-        (F.col("node_total") / F.col("node_weight")).alias("mean"),
-    )
-    return running.groupBy("node").agg(F.max(split).alias("best")).select("node", "best.*")
+    right, right_total = np.where(feature == LOCATION, own, upper)
+    left, left_total = weight - right, total - right_total
+    left_mean, right_mean = left_total / np.maximum(left, 1), right_total / right
+    gap = np.abs(left_mean - right_mean)
+    is_baseline = (feature == LOCATION) & (bins == 0)
+    allowed = ~is_baseline & (np.minimum(left, right) >= min_leaf) & (gap > NOISE * abs(right_mean))
+    gain = np.where(allowed, gap * gap * left * right / weight, 0.0)
+    firsts, lengths = _runs(node)
+    highest = np.flatnonzero(gain == np.maximum.reduceat(gain, firsts).repeat(lengths))
+    best = highest[np.searchsorted(highest, firsts)]
+    splits = {"node": node, "feature": feature, "bin": bins, "gain": gain}
+    means = {"mean": total / weight, "left_mean": left_mean, "right_mean": right_mean}
+    return {name: values[best] for name, values in {**splits, **means}.items()}
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and its length."""
+    firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return firsts, np.diff(firsts, append=len(ordered))
+
+
+def _summed(keys: np.ndarray, weight: np.ndarray, total: np.ndarray) -> Sums:
+    group, distinct = pd.factorize(keys, size_hint=4096)
+    sums = np.zeros((3, len(distinct)), np.int64)
+    sums[0] = distinct
+    np.add.at(sums[1], group, weight)
+    np.add.at(sums[2], group, total)
+    return sums
+
+
+def _paths(nodes: Nodes) -> Nodes:
+    return {name: values for name, values in nodes.items() if name != "mean"}
 
 
 def _leaves(first: int, means: np.ndarray) -> Nodes:
@@ -261,7 +300,8 @@ def _draws(hashes: np.ndarray, tree: int) -> np.ndarray:
     mixed = hashes.view(np.uint64) + np.uint64(tree * 0x9E3779B97F4A7C15 % 2**64)
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return DRAWS.take((mixed >> 48).view(np.int64))
+    # A pickled table has a dtype object of its own, with which ``np.add.at`` is many times slower.
+    return DRAWS.take((mixed >> 48).view(np.int64)).view(np.int64)
 
 
 def _partial_sums(
@@ -269,7 +309,6 @@ def _partial_sums(
     thresholds: list[list[float]],
     n_trees: int | None,
     depth: int,
-    first_open: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A partition's count and price total for each newest node, feature and bin that it meets."""
@@ -280,20 +319,44 @@ def _partial_sums(
     order = np.lexsort(bins.T[::-1])
     bins, units, hashes = bins[order], homes["units"].values[order], homes["hash"].values[order]
     # Homes with equal bins form a cell. Each has its own draws, but they take one path together.
-    ends = np.flatnonzero(np.append(np.diff(bins, axis=0).any(axis=1), True))
-    cells = bins[ends]
+    # Cells that differ only in their location share a plan, and so their three numeric sums.
+    cells, cell = _distinct(bins)
+    plans, plan = _distinct(cells[:, :LOCATION])
+    plan_keys, location_keys = plans | np.arange(LOCATION) << 28, cells[:, -1] | LOCATION << 28
+    fold, folds = pd.factorize(homes["fold"].values[order], use_na_sentinel=False)
+    slot = fold * len(cells) + cell
     for tree in range(n_trees or 1):
         draws = np.ones_like(units) if n_trees is None else _draws(hashes, tree)
-        weight, total = (np.diff(x.cumsum().take(ends), prepend=0) for x in (draws, draws * units))
-        drawn = np.flatnonzero(weight > 0)
-        node = _reached(shared.value, tree, cells.take(drawn, axis=0), depth)
-        drawn, node = drawn[node >= first_open], node[node >= first_open]
-        terms = {"weight": weight[drawn], "total": total[drawn]}
-        for feature, own in enumerate(cells.take(drawn, axis=0).T):
-            group, key = pd.factorize(node << 32 | own, size_hint=4096)
-            keys = {"node": key >> 32, "feature": np.full(len(key), feature), "bin": key % 2**32}
-            sums = {name: values.astype(np.int32) for name, values in keys.items()}
-            for name, values in terms.items():
-                sums[name] = np.zeros(len(key), np.int64)
-                np.add.at(sums[name], group, values)
-            yield pa.RecordBatch.from_pydict(sums)
+        by_fold = np.zeros((2, len(folds), len(cells)), np.int64)
+        np.add.at(by_fold[0].ravel(), slot, draws)
+        np.add.at(by_fold[1].ravel(), slot, draws * units)
+        records = []
+        for forest, out, nodes, first_open in shared.value:
+            kept = by_fold if out is None else by_fold.compress(pd.notna(folds) & (folds != out), 1)
+            weight, total = kept.sum(axis=1)
+            drawn = np.flatnonzero(weight > 0)
+            node = _reached(nodes, tree, cells.take(drawn, axis=0), depth)
+            is_open = node >= first_open
+            drawn, node = drawn[is_open], node[is_open] << 32
+            terms = weight.take(drawn), total.take(drawn)
+            by_location = _summed(node | location_keys.take(drawn), *terms)
+            key, *terms = _summed(node | plan.take(drawn), *terms)
+            keys = (key >> 32 << 32)[:, None] | plan_keys.take(key & (2**32 - 1), axis=0)
+            by_number = _summed(keys.ravel(), *(values.repeat(LOCATION) for values in terms))
+            sums = np.hstack([by_number, by_location])
+            records += [(forest, tree, *packed) for packed in _packed(sums)]
+        if records:
+            columns = map(pa.array, zip(*records), ("int32", "int32", "int32", "binary"))
+            yield pa.record_batch(list(columns), ["forest", "tree", "block", "sums"])
+
+
+def _distinct(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of sorted bins, and which of them each row equals."""
+    is_first = np.diff(ordered, axis=0, prepend=np.int32(-1)).any(axis=1)
+    return ordered[is_first], is_first.cumsum() - 1
+
+
+def _packed(sums: Sums) -> Iterator[tuple[int, bytes]]:
+    blocks = (sums[0] >> 32) // NODES_PER_GROUP
+    for block in pd.unique(blocks):
+        yield block, sums.compress(blocks == block, axis=1).tobytes()

@@ -74,7 +74,7 @@ class TreeLearner:
 
     def fit(self, data: TrainingSet, setting: Setting) -> MllibModel | SparseForest:
         if _is_large(data):
-            return replace(self, **setting)._grow_sparse(data)
+            return replace(self, **setting)._grow_sparse(data, [None])[0]
         vectors = data.summary(_paired_vectors)
         return vectors.fit(replace(self, **setting)._estimator(vectors.count))
 
@@ -97,9 +97,9 @@ class TreeLearner:
         fits = [partial(grow, list(alike)) for _, alike in kinds]
         return Search(vectors.fold_errors(fits), partial(self.fit, data))
 
-    def _grow_sparse(self, data: TrainingSet, without_fold: int | None = None) -> SparseForest:
+    def _grow_sparse(self, data: TrainingSet, without: Sequence[int | None]) -> list[SparseForest]:
         shape = self.n_estimators, self.max_depth, self._bins(data.count), self.min_leaf_share
-        return data.summary(SparseRows).grow(*shape, self.seed, without_fold)
+        return data.summary(SparseRows).grow(*shape, self.seed, without)
 
     def _sparse_fold_errors(self, data: TrainingSet) -> list[list[float]]:
         """Settings that differ only in depth and number of trees are parts of one forest."""
@@ -107,16 +107,20 @@ class TreeLearner:
         kinds = defaultdict(list)
         for each in learners:
             kinds[replace(each, max_depth=0, n_estimators=each.n_estimators and 1)].append(each)
+        parts = {}
+        for kind, alike in kinds.items():
+            most = kind.n_estimators and max(each.n_estimators for each in alike)
+            deepest = max(each.max_depth for each in alike)
+            largest = replace(kind, n_estimators=most, max_depth=deepest)
+            forests = largest._grow_sparse(data, range(FOLDS))
+            for each in alike:
+                size = {"n_trees": each.n_estimators or 1, "depth": each.max_depth}
+                parts[each] = [replace(whole, **size) for whole in forests]
 
         def errors(fold: int) -> dict[TreeLearner, float]:
             test, measured = data.rows.where(F.col("fold") == fold), {}
-            for kind, alike in kinds.items():
-                most = kind.n_estimators and max(each.n_estimators for each in alike)
-                deepest = max(each.max_depth for each in alike)
-                whole = replace(kind, n_estimators=most, max_depth=deepest)._grow_sparse(data, fold)
-                for each in alike:
-                    part = replace(whole, n_trees=each.n_estimators or 1, depth=each.max_depth)
-                    measured[each] = regression_metrics(part.transform(test)).first().mse
+            for each, by_fold in parts.items():
+                measured[each] = regression_metrics(by_fold[fold].transform(test)).first().mse
             if None in measured.values():
                 raise ValueError(f"There are too few listings for {FOLDS} folds")
             return measured

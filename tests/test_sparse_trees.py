@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from hearthline.models import selection, sparse_trees, trees
 from hearthline.models.base import TrainingSet
 from hearthline.models.registry import Registry
-from hearthline.models.splits import hold_out
+from hearthline.models.splits import FOLDS, hold_out
 from hearthline.models.storage import load_model, save_model
 from hearthline.models.trees import TreeLearner
 from hearthline.plans import fitting, training
+from hearthline.session import settings
 from hearthline.sources.csv import write_csv
 from hearthline.sources.tables import read_table
 from tests.support import AS_OF, dicts, mapping, physical_plan, table, write_tables
@@ -52,6 +53,18 @@ def data(spark, always_sparse):
     return TrainingSet(table(spark, "training_listings", LISTINGS))
 
 
+@pytest.fixture
+def shuffled_by_level(monkeypatch):
+    counts, best_splits = [], sparse_trees._best_splits
+
+    def counted(sums, *limits):
+        counts.append(sums.count())
+        return best_splits(sums, *limits)
+
+    monkeypatch.setattr(sparse_trees, "_best_splits", counted)
+    return counts
+
+
 def _dense(locations):
     numbers = [[row["total_sqft"], row["bath"], row["bhk"]] for row in LISTINGS]
     indicators = [[row["location"].lower() == name for name in locations] for row in LISTINGS]
@@ -190,3 +203,18 @@ def test_a_wide_forest_ignores_held_out_prices_and_the_layout(
     monkeypatch.setattr(sparse_trees, "PARTITION_ROWS", 300)
     second = forest("second", altered[::-1])
     assert mapping(second, "listing_id", "prediction") == mapping(first, "listing_id", "prediction")
+
+
+def test_folds_share_a_pass_and_shuffle_no_row_per_location(spark, shuffled_by_level):
+    data = selection.training_side(hold_out(table(spark, "training_listings", WIDE)))
+    TreeLearner("forest", n_estimators=2, grid=[{"max_depth": 2}]).cross_validate(data)
+    partitions = data.summary(sparse_trees.SparseRows).rows.rdd.getNumPartitions()
+    assert len(shuffled_by_level) == 2
+    assert max(shuffled_by_level) <= partitions * 2 * FOLDS
+
+
+def test_sums_may_be_merged_in_any_groups_and_batches(spark, data, monkeypatch):
+    monkeypatch.setattr(sparse_trees, "NODES_PER_GROUP", 3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        tree = TreeLearner("tree", max_depth=4).fit(data, {})
+    assert _estimates(tree, data.rows) == pytest.approx(_brute_force(*_dense(data.locations), 4))
