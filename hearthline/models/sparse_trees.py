@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import NUMERIC_FEATURES
@@ -81,16 +81,24 @@ class SparseForest:
         return SparkSession.active().sparkContext.broadcast(self.nodes)
 
     def transform(self, homes: DataFrame) -> DataFrame:
+        coded = with_location_code(homes, self.locations)
+        return coded.select(*homes.columns, self.estimate().alias("estimate"))
+
+    def estimate(self) -> Column:
+        """The estimate for homes with a ``location_code``. Those with equal bins share the work."""
         shared, thresholds, n_trees, depth = self._shared, self.thresholds, self.n_trees, self.depth
 
         @F.pandas_udf("double")
         def estimate(inputs: pd.DataFrame) -> pd.Series:
             nodes, bins = shared.value, _bins(inputs, thresholds)
-            means = (nodes["mean"][_reached(nodes, tree, bins, depth)] for tree in range(n_trees))
-            return pd.Series(sum(means) / n_trees).where(inputs.notna().all(axis=1).to_numpy())
+            order = np.lexsort(bins.T)
+            cells, cell = _distinct(bins[order])
+            means = (nodes["mean"][_reached(nodes, tree, cells, depth)] for tree in range(n_trees))
+            estimates = np.empty(len(bins))
+            estimates[order] = (sum(means) / n_trees)[cell]
+            return pd.Series(estimates).where(inputs.notna().all(axis=1).to_numpy())
 
-        coded = with_location_code(homes, self.locations)
-        return coded.select(*homes.columns, estimate(F.struct(*INPUTS)).alias("estimate"))
+        return estimate(F.struct(*INPUTS))
 
     def export(self, folder: str) -> dict:
         spark, path = SparkSession.active(), child(folder, self.name)
@@ -126,7 +134,7 @@ class SparseRows:
         self.unit = 2.0 ** (math.frexp(size * DRAWS.max())[1] - 62)
         units = F.rint(F.col("price") / self.unit).cast("long").alias("units")
         coded = with_location_code(data.rows, data.locations)
-        coded = coded.select("listing_id", "fold", *INPUTS, units)
+        coded = coded.select("listing_id", "fold", *INPUTS, "price", units)
         cores = coded.sparkSession.sparkContext.defaultParallelism
         parts = max(cores, math.ceil(data.count / PARTITION_ROWS))
         dealt = coded.repartitionByRange(parts, *INPUTS, "listing_id")
@@ -180,6 +188,12 @@ class SparseRows:
             for nodes, depth in zip(forests, depths)
         ]
 
+    def errors(self, forests: Sequence[SparseForest], fold: int) -> list[float | None]:
+        """Each forest's mean squared error on a fold, all from one pass."""
+        misses = [(F.col("price") - f.estimate()).alias(f"miss_{n}") for n, f in enumerate(forests)]
+        missed = self.rows.where(F.col("fold") == fold).select(misses)
+        return list(missed.agg(*(F.avg(F.col(c) * F.col(c)) for c in missed.columns)).first())
+
 
 def _value_ranges(rows: DataFrame) -> list[pd.DataFrame]:
     """For each numeric feature, the narrow ranges that its values fall in, with their counts."""

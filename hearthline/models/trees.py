@@ -15,14 +15,12 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.models.base import Search, Setting, TrainingSet
 from hearthline.models.features import data_columns
 from hearthline.models.mllib import COLUMNS, MllibModel, Vectors
 from hearthline.models.sparse_trees import SparseForest, SparseRows
 from hearthline.models.splits import FOLDS, SEED
-from hearthline.operators.validation import regression_metrics
 from hearthline.session import concurrently
 
 # The deepest tree that MLlib grows.
@@ -117,16 +115,15 @@ class TreeLearner:
                 size = {"n_trees": each.n_estimators or 1, "depth": each.max_depth}
                 parts[each] = [replace(whole, **size) for whole in forests]
 
-        def errors(fold: int) -> dict[TreeLearner, float]:
-            test, measured = data.rows.where(F.col("fold") == fold), {}
-            for each, by_fold in parts.items():
-                measured[each] = regression_metrics(by_fold[fold].transform(test)).first().mse
-            if None in measured.values():
+        def errors(fold: int) -> list[float]:
+            forests = [parts[each][fold] for each in learners]
+            measured = data.summary(SparseRows).errors(forests, fold)
+            if None in measured:
                 raise ValueError(f"There are too few listings for {FOLDS} folds")
             return measured
 
         folds = concurrently(data.rows.sparkSession, (partial(errors, n) for n in range(FOLDS)))
-        return [[of_fold[each] for of_fold in folds] for each in learners]
+        return [list(of_setting) for of_setting in zip(*folds)]
 
     def _bins(self, n_rows: int) -> int:
         return min(max(math.isqrt(n_rows) + 1, FEWEST_BINS), self.max_bins)

@@ -218,3 +218,20 @@ def test_sums_may_be_merged_in_any_groups_and_batches(spark, data, monkeypatch):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         tree = TreeLearner("tree", max_depth=4).fit(data, {})
     assert _estimates(tree, data.rows) == pytest.approx(_brute_force(*_dense(data.locations), 4))
+
+
+def test_fold_errors_need_no_further_read_of_the_listings(spark, always_sparse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = hold_out(table(spark, "training_listings", LISTINGS)).train
+    data = TrainingSet(rows.mapInArrow(counted, rows.schema))
+    data.summary(sparse_trees.SparseRows)
+    read_so_far = reads.value
+    search = TreeLearner("tree", grid=[{"max_depth": 0}, {"max_depth": 1}]).cross_validate(data)
+    assert np.shape(search.fold_errors) == (2, FOLDS)
+    assert reads.value == read_so_far > 0
