@@ -32,9 +32,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 INPUTS = (*NUMERIC_FEATURES, "location_code")
 LOCATION = len(NUMERIC_FEATURES)
 
-PARTITION_ROWS = 250_000
+# Every partition shuffles its own sums of a location, so few large ones shuffle less.
+PARTITION_ROWS = 1_000_000
 NODES_PER_RECORD = 20_000
 
+# Resamples are drawn for so many rows at a time, which fit the processor's cache.
+DRAW_ROWS = 16_384
+
 # A partition's sums for so many nodes of a tree are shuffled as one record, and merged together.
 NODES_PER_GROUP = 256
 
@@ -136,7 +140,7 @@ class SparseRows:
         coded = with_location_code(data.rows, data.locations)
         coded = coded.select("listing_id", "fold", *INPUTS, "price", units)
         cores = coded.sparkSession.sparkContext.defaultParallelism
-        parts = max(cores, math.ceil(data.count / PARTITION_ROWS))
+        parts = cores * math.ceil(data.count / PARTITION_ROWS / cores)
         dealt = coded.repartitionByRange(parts, *INPUTS, "listing_id")
         self.rows = dealt.sortWithinPartitions(*INPUTS).cache()
         weakref.finalize(self, self.rows.unpersist).atexit = False
@@ -340,10 +344,11 @@ def _partial_sums(
     fold, folds = pd.factorize(homes["fold"].values[order], use_na_sentinel=False)
     slot = fold * len(cells) + cell
     for tree in range(n_trees or 1):
-        draws = np.ones_like(units) if n_trees is None else _draws(hashes, tree)
         by_fold = np.zeros((2, len(folds), len(cells)), np.int64)
-        np.add.at(by_fold[0].ravel(), slot, draws)
-        np.add.at(by_fold[1].ravel(), slot, draws * units)
+        for some in (slice(first, first + DRAW_ROWS) for first in range(0, len(slot), DRAW_ROWS)):
+            draws = np.ones_like(units[some]) if n_trees is None else _draws(hashes[some], tree)
+            np.add.at(by_fold[0].ravel(), slot[some], draws)
+            np.add.at(by_fold[1].ravel(), slot[some], draws * units[some])
         records = []
         for forest, out, nodes, first_open in shared.value:
             kept = by_fold if out is None else by_fold.compress(pd.notna(folds) & (folds != out), 1)

@@ -235,3 +235,13 @@ def test_fold_errors_need_no_further_read_of_the_listings(spark, always_sparse):
     search = TreeLearner("tree", grid=[{"max_depth": 0}, {"max_depth": 1}]).cross_validate(data)
     assert np.shape(search.fold_errors) == (2, FOLDS)
     assert reads.value == read_so_far > 0
+
+
+def test_partitions_fill_all_cores_and_leave_the_forest_as_it_is(spark, data, monkeypatch):
+    learner, cores = TreeLearner("forest", 2, n_estimators=2), spark.sparkContext.defaultParallelism
+    expected = _estimates(learner.fit(data, {}), data.rows)
+    monkeypatch.setattr(sparse_trees, "PARTITION_ROWS", len(LISTINGS) // cores - 1)
+    again = TrainingSet(data.rows.where("listing_id IS NOT NULL"))
+    assert again.summary(sparse_trees.SparseRows).rows.rdd.getNumPartitions() == 2 * cores
+    monkeypatch.setattr(sparse_trees, "DRAW_ROWS", 3)
+    assert _estimates(learner.fit(again, {}), data.rows) == expected
