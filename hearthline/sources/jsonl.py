Read each delivery fewer times in append_prediction_log

Symptom: append_prediction_log read 13.6 million rows to log 1.2 million.
Evidence: A delivery had separate scans for its label, id bounds, id gaps and repeats, was joined and copied whole to scratch even when none of its ids was stored, and had its backup written and discarded when it came again.
Fix: Skip the passes that add nothing: take the id bounds with the label, search for gaps only if there are wide ones, find stored and repeated ids in one narrow pass, and leave an existing backup alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 589 s, shuffle 2.65 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 4.00 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2505 -> 1960 s, shuffle 16.04 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 31.15 -> 23.79 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 679 -> 566 s, shuffle 2.56 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.85 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,6 +15,8 @@ _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def write_backup(records: DataFrame, folder: str, log_type: str, delivery: str | int) -> None:
     """Add a delivery to a log's backup, once. Null fields, such as ``db_error``, are left out."""
     path = child(folder, log_type, f"delivery-{delivery}")
+    if exists(records.sparkSession, path):
+        return
     with written_once(records.sparkSession, path) as draft:
         records.write.options(ignoreNullFields=True, **_UTC_TIMES).json(draft)
 

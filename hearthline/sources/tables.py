@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -25,6 +25,10 @@ DELIVERY = "delivery"
 ID_BINS = 4096
 ID_RANGES = 16
 
+# Ids that occur in this share of the blocks between their ends leave no gap worth a search.
+ID_BLOCK_BITS = 12
+FILLED_BLOCKS = 0.8
+
 # An upsert table writes all its rows anew once in so many batches.
 COMPACT_EVERY = 16
 
@@ -46,13 +50,20 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def id_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+def id_extent(key: str) -> Column:
+    """An integer column's lowest and highest value, and about how many blocks it occurs in."""
+    blocks = F.approx_count_distinct(F.shiftright(key, ID_BLOCK_BITS))
+    return F.struct(F.min(key), F.max(key), blocks).alias("extent")
+
+
+def id_ranges(rows: DataFrame, key: str, extent: Row | None = None) -> list[tuple[int, int]]:
     """A few ranges that hold all values of an integer column and leave out its widest gaps.
 
     A stray old id thus gets a range of its own, instead of one that spans all history.
+    If the ``id_extent`` of the rows is known already, giving it saves a pass over them.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    if low is None or high - low < ID_BINS:
+    low, high, blocks = extent or rows.agg(id_extent(key)).first()["extent"]
+    if low is None or blocks >= FILLED_BLOCKS * ((high - low) >> ID_BLOCK_BITS):
         return [] if low is None else [(low, high)]
     bins = rows.groupBy(F.shiftright(key, ((high - low) // ID_BINS).bit_length()))
     spans = sorted(tuple(row[1:]) for row in bins.agg(F.min(key), F.max(key)).dropna().collect())
@@ -66,9 +77,11 @@ def _touches(ranges: Sequence[tuple[int, int]], lowest: str, highest: str) -> Co
     return reduce(or_, overlaps, F.lit(False))
 
 
-def near_ids_of(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def near_ids_of(
+    stored: DataFrame, rows: DataFrame, key: str, extent: Row | None = None
+) -> DataFrame:
     """The stored rows whose integer key could match one of ``rows``. A scan skips the others."""
-    return stored.where(_touches(id_ranges(rows, key), key, key))
+    return stored.where(_touches(id_ranges(rows, key, extent), key, key))
 
 
 def without_ids_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import math
 import uuid
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from hearthline.plans import logs
 from hearthline.plans.logs_sql import RESTORE_PREDICTIONS_FROM_BACKUP
 from hearthline.schemas import DOUBLE, LOG_TIME_COLUMNS, TABLES
 from hearthline.sources.logs import ID_TAKEN
-from hearthline.sources.tables import KeyedTable, read_table
+from hearthline.sources.tables import KeyedTable, id_ranges, read_table
 from tests.support import (
     ago,
     assert_same_rows,
@@ -56,6 +57,69 @@ def test_of_two_rows_under_one_id_in_a_delivery_one_is_refused(spark, tmp_path):
     assert reasons == {stored["prediction"]: None, 3 - stored["prediction"]: ID_TAKEN}
 
 
+def _passes_to_deliver(spark, folder, ids):
+    """How often the rows of a delivery are read while it is appended."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(chunks):
+        for chunk in chunks:
+            reads.add(chunk.num_rows)
+            yield chunk
+
+    complete = {"variant": "v", "ts": ago(days=1)}
+    rows = table(spark, "prediction_logs", ({**complete, "id": n} for n in ids))
+    logs.append_delivery(rows.mapInArrow(counted, rows.schema), folder)
+    return reads.value / len(ids)
+
+
+def test_a_new_delivery_is_read_four_times_and_a_repeated_one_twice(spark, tmp_path):
+    even, odd = range(0, 20_000, 100), range(1, 20_000, 100)
+    passes = [_passes_to_deliver(spark, str(tmp_path), ids) for ids in (even, odd, odd)]
+    assert passes == [4, 4, 2]
+    stored = read_table(spark, str(tmp_path), "prediction_logs")
+    assert sorted(row["id"] for row in dicts(stored)) == sorted([*even, *odd])
+    assert logs.parse_prediction_backup(spark, str(tmp_path)).count() == stored.count()
+
+
+@pytest.mark.parametrize(
+    ("delivery", "added", "outcomes"),
+    [
+        ([], [], []),
+        ([{}, {"id": 1, "ts": None}], [], [(None, "id is null"), (1, "ts is null")]),
+        ([{"id": 1}, {"id": 3, "bhk": 9}], [], [(1, None), (3, ID_TAKEN)]),
+        ([{"id": 2}, {"id": 2}], [2], [(2, None), (2, None)]),
+        ([{"id": 2}, {"id": 2, "variant": None}], [2], [(2, None), (2, "variant is null")]),
+        ([{"id": 1}, {"id": 1}, {"id": 2}], [2], [(1, None), (1, None), (2, None)]),
+        ([{"id": 1, "bhk": 9}, {"id": 2}, {"id": 2}], [2], [(1, ID_TAKEN), (2, None), (2, None)]),
+    ],
+)
+def test_odd_deliveries_to_a_log_that_has_rows(spark, tmp_path, delivery, added, outcomes):
+    folder = str(tmp_path)
+    _deliver(spark, folder, {"id": 1}, {"id": 3})
+    _deliver(spark, folder, *delivery)
+    stored = dicts(read_table(spark, folder, "prediction_logs"))
+    assert sorted(row["id"] for row in stored) == sorted([1, 3, *added])
+    backup = dicts(logs.parse_prediction_backup(spark, folder))
+    reasons = Counter((row["prediction_id"], row["db_error"]) for row in backup)
+    assert reasons == Counter([(1, None), (3, None), *outcomes])
+
+
+def test_each_stored_row_of_an_id_is_compared_with_a_delivered_one(spark, tmp_path):
+    folder, row = str(tmp_path), {"id": 1, "variant": "v", "ts": ago(days=1)}
+    copied = table(spark, "prediction_logs", [row, {**row, "bhk": 9}])
+    logs.log_table(spark, folder, "prediction_logs").append(copied)
+    _deliver(spark, folder, row)
+    backup = dicts(logs.parse_prediction_backup(spark, folder))
+    assert Counter(line["db_error"] for line in backup) == {None: 1, ID_TAKEN: 1}
+
+
+def test_only_wide_gaps_divide_the_ids_that_are_looked_up(spark):
+    recent = spark.range(10**9, 10**9 + 100_001, 50)
+    assert id_ranges(recent, "id") == [(10**9, 10**9 + 100_000)]
+    stray, *others = id_ranges(recent.union(spark.range(7, 8)), "id")
+    assert stray == (7, 7) and (others[0][0], others[-1][1]) == (10**9, 10**9 + 100_000)
+
+
 def test_a_delivered_table_is_logged_unchanged(spark, awkward_dir, tmp_path):
     log = logs.append_delivered_table(spark, awkward_dir, str(tmp_path))
     assert_same_rows(log.drop("log_date"), read_table(spark, awkward_dir, "prediction_logs"))
