@@ -7,7 +7,7 @@ from hearthline.functions.times import DAY, HOUR
 from hearthline.plans.logs import parse_prediction_backup
 from hearthline.schemas import TABLES
 from hearthline.sources.tables import read_table
-from hearthline.streaming import backups, matching, metrics
+from hearthline.streaming import backups, matching, metrics, runner
 from hearthline.streaming.matching_sql import STREAM_FEEDBACK_JOIN
 from hearthline.streaming.runner import StreamJob, follow, replay
 from tests.support import ago, arrow_table, assert_same_rows, dicts, mapping, run_sql
@@ -87,6 +87,35 @@ def test_a_job_keeps_its_settings_to_itself(spark, tmp_path):
     assert list((tmp_path / "checkpoints").rglob("*.changelog")) and spark.conf.getAll == before
 
 
+def test_requests_are_remembered_without_counting_the_state(spark, tmp_path):
+    _arrive(tmp_path / "inbox", "prediction_requests", {"request_id": 1, "ts": ago(hours=1)})
+    requests = follow(spark, str(tmp_path / "inbox"), "prediction_requests")
+    query = metrics.rate_job(requests, str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    states = query.recentProgress[0].stateOperators
+    assert sorted((s.numRowsUpdated, s.numRowsTotal) for s in states) == [(1, 0), (5, 0)]
+
+
+def test_odd_requests_count_once_after_resuming_a_counted_state(spark, tmp_path, monkeypatch):
+    inbox, failing = tmp_path / "inbox", {"service": "s", "ts": ago(hours=1)}
+    valid = {**failing, "location": "", "total_sqft": "900", "bhk": "2", "bath": "1"}
+    odd = [failing, {**valid, "request_id": 1}, {**valid, "request_id": 2, "ts": None}]
+
+    def windows_after(*arrivals):
+        _arrive(inbox, "prediction_requests", *arrivals)
+        requests = follow(spark, str(inbox), "prediction_requests")
+        rates = dicts(metrics.rate_job(requests, str(tmp_path)).catch_up(), "service")
+        return [(row["service"], row["n_requests"], row["n_errors"]) for row in rates]
+
+    with monkeypatch.context() as patch:
+        counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+        patch.setitem(runner.STATE_ON_DISK, counting, "true")
+        assert windows_after(*odd, *odd) == [("s", 2, 1)] * 5
+    later = [{**valid, "request_id": 3}, {**failing, "request_id": 4, "service": None}]
+    for arrivals in ([*odd, *later], [], later):
+        assert windows_after(*arrivals) == [(None, 1, 1)] * 5 + [("s", 3, 1)] * 5
+
+
 def test_a_late_snapshot_revises_open_windows(spark, tmp_path):
     inbox = tmp_path / "inbox"
     for n, (bhk, action) in enumerate([(3, "none"), (9, "alert_only")]):
