Keep a session's requests together in experiment_health

Symptom: experiment_health shuffled 88 MB for 41 MB of input.
Evidence: The join by id moved 49 MB and scattered each session over all tasks, so the totals per session that followed still sent 901,083 rows and 38 MB for 1.2 million predictions.
Fix: Join only id, session, date and arm to the rated ids, by blocks of 1,024 consecutive ids, so that neighbouring requests compress well and are totalled in one task. No broadcast is asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 170 -> 144 s, shuffle 0.96 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 342 -> 84 MB; at 6 GB of input CPU 420 -> 353 s, shuffle 6.03 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 442 -> 235 MB; with hot keys, at 1 GB of input CPU 167 -> 171 s, shuffle 0.85 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 342 -> 84 MB.

@@ -272,10 +272,11 @@ def decide_by_composite_score(
 
 def daily_split_and_reach(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     """Per day and arm: actual against planned traffic, and the share of sessions that rate."""
-    arm = arm_of_variant(F.col("variant"))
+    log_date, arm = utc_date("ts").alias("log_date"), arm_of_variant(F.col("variant")).alias("arm")
+    armed = predictions.select("id", "session_id", log_date, arm)
     sessions = (
-        flag_with_feedback(predictions, ratings_only(feedback))
-        .groupBy(utc_date("ts").alias("log_date"), arm.alias("arm"), "session_id")
+        flag_with_feedback(armed, ratings_only(feedback), keep_neighbours=True)
+        .groupBy("log_date", "arm", "session_id")
         .agg(F.count("*").alias("requests"), F.bool_or("has_feedback").alias("rated"))
     )
     arms = sessions.groupBy("log_date", "arm").agg(

@@ -29,6 +29,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def hashed_if_shuffled(lookup: DataFrame) -> DataFrame:
+    """Ask for a hash join, which sorts neither side, unless Spark would broadcast the lookup."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup if estimated_bytes(lookup) <= limit else lookup.hint("shuffle_hash")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

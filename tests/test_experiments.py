@@ -1,6 +1,7 @@
 """Every promotion rule, what a decision does to the registry, and the approximate reports."""
 
 import math
+import re
 from collections import defaultdict
 
 import pytest
@@ -9,10 +10,22 @@ from hearthline.functions.times import WEEK
 from hearthline.models.registry import Registry
 from hearthline.models.storage import load_model
 from hearthline.operators.experiments import decide_promotion
+from hearthline.operators.feedback import flag_with_feedback
 from hearthline.plans import experiments
+from hearthline.plans.experiments_sql import EXPERIMENT_HEALTH
 from hearthline.plans.monitoring import approx_latency_percentiles
 from hearthline.sources.frames import local_frame
-from tests.support import ago, dicts, read_rows, stopping_at, table, write_tables
+from tests.support import (
+    ago,
+    assert_same_rows,
+    dicts,
+    physical_plan,
+    read_rows,
+    run_sql,
+    stopping_at,
+    table,
+    write_tables,
+)
 
 PRODUCTION, CANDIDATE = "price_check_BO3", "price_check_CO7"
 
@@ -175,3 +188,45 @@ def test_approximate_percentiles_are_within_a_thousandth_in_rank(spark, request,
         for name, share in {"p95_ms": 0.95, "p99_ms": 0.99}.items():
             low, high = math.floor((share - 0.001) * n), math.ceil((share + 0.001) * n) + 1
             assert values[max(low, 1) - 1] <= row[name] <= values[min(high, n) - 1]
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_the_health_check_shuffles_narrow_rows_in_blocks_of_ids(spark, awkward_dir):
+    plan = physical_plan(experiments.experiment_health(spark, awkward_dir))
+    shuffles = "\n".join(re.findall(r"\) Exchange\n(Input .*\nArguments: .*)", plan))
+    assert "hashpartitioning(shiftright(id#" in shuffles
+    assert not re.search(r"\b(ts|variant)#", shuffles)
+    assert "Broadcast" not in plan and "SortMergeJoin" not in plan
+
+
+def test_the_health_check_does_not_shuffle_the_log_for_a_few_ratings(spark, awkward_dir):
+    assert "BroadcastHashJoin" in physical_plan(experiments.experiment_health(spark, awkward_dir))
+
+
+def _odd_logs():
+    """Null, repeated and extreme ids, and sessions that cross blocks of ids, days and arms."""
+    ids = [None, None, -(2**63), -1025, -1024, -1, 0, 5, 5, 6, 1023, 1024, 1029, 2**63 - 1]
+    sessions, variants = ["a", "", None, "b", "c"], [PRODUCTION, CANDIDATE, None]
+    predictions = [
+        {"id": n, "ts": ago(days=at % 2), "variant": variants[at % 3], "session_id": session}
+        for at, (n, session) in enumerate(zip(ids * 3, sessions * 9))
+    ]
+    rated = [None, -(2**63), -1024, 5, 5, 7, 1024, 2**63 - 1]
+    feedback = [{"prediction_id": n, "feedback_type": "rating"} for n in rated]
+    feedback += [{"prediction_id": 6, "feedback_type": kind} for kind in ("Rating", None)]
+    return predictions, feedback
+
+
+@pytest.mark.parametrize("empty", [None, "prediction_logs", "user_feedback"])
+def test_the_health_check_on_odd_and_empty_logs(spark, tmp_path, empty):
+    logs = dict(zip(("prediction_logs", "user_feedback"), _odd_logs()))
+    logs.pop(empty, None)
+    data_dir = write_tables(tmp_path, **logs)
+    health = experiments.experiment_health(spark, data_dir)
+    assert_same_rows(health, run_sql(EXPERIMENT_HEALTH, data_dir))
+
+
+def test_joining_by_blocks_flags_the_same_predictions(spark):
+    predictions, feedback = _odd_logs()
+    logs = table(spark, "prediction_logs", predictions), table(spark, "user_feedback", feedback)
+    assert_same_rows(flag_with_feedback(*logs, keep_neighbours=True), flag_with_feedback(*logs))
